@@ -1,0 +1,19 @@
+"""Feeding a stored event log to a streaming job, to backfill its tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+BACKFILL_BATCHES = 3
+
+
+def replay(events: DataFrame, landing: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+    """Stream the events in about ``batches`` even batches, so that a stopped backfill keeps what it has done.
+
+    A file stream cannot take less than a file at a time, so the log is first laid out anew in the unused
+    folder ``landing``, in files by time of receipt.
+    """
+    files_per_batch = max(1, events.rdd.getNumPartitions() // batches)
+    events.repartitionByRange(files_per_batch * batches, "received_at", "event_id").write.parquet(landing)
+    reader = events.sparkSession.readStream.schema(events.schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)
