@@ -49,6 +49,11 @@ def as_rows(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def computed_once(value: Column) -> Column:
+    """For ``withColumn``: a costly value that Catalyst must not copy into the filters and lambdas that use it."""
+    return F.explode(F.array(value))
+
+
 def rounded_quotient(numerator: Column, denominator: Column) -> Column:
     """An integer over a positive integer, rounded half away from zero; null for a zero denominator.
 

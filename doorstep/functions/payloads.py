@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,35 +44,32 @@ PROPERTY_TYPES = {name: kind for properties in EVENT_PROPERTIES.values() for nam
 # The values of the ``outcome`` property.
 DELIVERED, RETURNED, CANCELLED = "Delivered", "RTO", "Cancelled"
 
-# The JSON values that may stand for each column type, as patterns over the names Spark gives to variant types.
+# The JSON values that may stand for each column type, as a test on the name that Spark gives to a variant's type.
 _ACCEPTED_JSON = {
-    "string": "STRING",
-    "boolean": "BOOLEAN",
-    "int": "BIGINT",
-    "bigint": "BIGINT",
-    "double": "BIGINT|DOUBLE|DECIMAL",
-    "array<string>": "ARRAY<STRING>|ARRAY<VOID>",
+    "string": "= 'STRING'",
+    "boolean": "= 'BOOLEAN'",
+    "int": "= 'BIGINT'",
+    "bigint": "= 'BIGINT'",
+    "double": "rlike '^(BIGINT|DOUBLE|DECIMAL)'",
+    "array<string>": "in ('ARRAY<STRING>', 'ARRAY<VOID>')",
 }
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def parse_payload(payload: Column, properties: Iterable[str]) -> Column:
-    """Parse once, for ``is_json_object`` and ``typed_property`` to read from in a later projection.
+def parsed_payload(properties: Collection[str]) -> Column:
+    """The ``payload`` column as a struct of the named properties; null unless it is one valid JSON object.
 
-    Spark stops after the first JSON value and would accept any text that follows it. Parsing the payload as
-    the first of two array elements makes it read to the end. Members stay variants so their type can be checked.
+    A property is null if it is missing or not of its documented type. Spark alone is more lenient in two ways.
+    It would turn a number into text, so members are read as variants and their type is checked. And it would
+    stop reading after the first value, so the payload is parsed as the first of two elements of an array.
     """
-    members = ", ".join(f"{name} variant" for name in properties)
-    return F.from_json(F.concat(F.lit("["), payload, F.lit(",null]")), f"array<struct<{members}>>", _STRICT_JSON)
-
 
-def is_json_object(parsed: Column) -> Column:
-    return F.get(parsed, 0).isNotNull() & (F.size(parsed) == 2)
+    def typed(name: str) -> str:
+        kind, member = PROPERTY_TYPES[name], f"pair[0].{name}"
+        return f"if(schema_of_variant({member}) {_ACCEPTED_JSON[kind]}, try_cast({member} as {kind}), null) as {name}"
 
-
-def typed_property(parsed: Column, name: str) -> Column:
-    """The property in its documented type; null if it is missing, of another type, or in invalid JSON."""
-    kind = PROPERTY_TYPES[name]
-    member = F.get(parsed, 0)[name]
-    fits = (F.size(parsed) == 2) & F.schema_of_variant(member).rlike(f"^(?:{_ACCEPTED_JSON[kind]})")
-    return F.when(fits, member.try_cast(kind))
+    members = ", ".join(f"{name} variant" for name in properties)
+    pair = f"from_json('[' || payload || ',null]', 'array<struct<{members}>>', {_STRICT_JSON})"
+    checked = f"if(size(pair) = 2 and pair[0] is not null, struct({', '.join(map(typed, properties))}), null)"
+    # The lambda only gives the parsed value a name, so that it is parsed once.
+    return F.expr(f"transform(array({pair}), pair -> {checked})[0]")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.bands import score_and_band
@@ -18,6 +19,7 @@ from doorstep.models.folds import SEED
 from doorstep.models.logistic import TOP_DRIVERS
 from doorstep.models.training import TooFewLabels, TrainingSet
 from doorstep.sources.literals import small_table
+from doorstep.sources.scratch import fresh_folder
 
 
 @dataclass(frozen=True)
@@ -62,11 +64,28 @@ class BoostedTrees:
         )
         return cls(training.encoder, estimator.fit(training.examples))
 
+    def weighted_trees(self, spark: SparkSession) -> list[tuple[dict[int, Row], float]]:
+        """Each tree's nodes by id, and its weight. A saved model is the only place where Spark shows the nodes."""
+        folder = fresh_folder(spark, "trees")
+        self.ensemble.save(folder)
+        nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").orderBy("treeID")
+        by_tree = groupby(nodes.take(self.ensemble.totalNumNodes), key=lambda node: node.treeID)
+        return list(zip(({node.id: node for node in tree} for _, tree in by_tree), self.ensemble.treeWeights))
+
     def importance_table(self, spark: SparkSession, top: int = TOP_DRIVERS) -> DataFrame:
-        """The features with the largest shares of the trees' impurity reduction, ties going by name."""
-        shares = zip(self.encoder.names(), self.ensemble.featureImportances.toArray().tolist())
-        ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))[:top]
-        rows = [(rank, name, share) for rank, (name, share) in enumerate(ranked, start=1)]
+        """The features with the largest shares of the model's impurity reduction, ties going by name.
+
+        A split counts by the weight of its tree. Spark's own importances leave that out, although the first tree
+        is applied in full and the others at the learning rate, and so rank noise above the strongest signals.
+        """
+        names = self.encoder.names
+        gains = [0.0] * len(names)
+        for tree, weight in self.weighted_trees(spark):
+            for node in tree.values():
+                if node.leftChild >= 0:
+                    gains[node.split.featureIndex] += weight * node.gain * node.rawCount
+        ranked = sorted(zip(names, gains), key=lambda pair: (-pair[1], pair[0]))[:top]
+        rows = [(rank, name, gain / (sum(gains) or 1)) for rank, (name, gain) in enumerate(ranked, start=1)]
         return small_table(spark, rows, "driver_rank int, feature string, importance double")
 
     def calibrate(self, held_out: DataFrame) -> PipelineModel:
@@ -75,7 +94,8 @@ class BoostedTrees:
         calibration = fit_calibration(judged, "raw_probability", "calibrated_probability")
         if calibration is None:
             raise TooFewLabels("There are no held-out orders to calibrate on")
-        return PipelineModel([self.encoder, self.ensemble, calibration.setFeaturesCol("probability").setFeatureIndex(1)])
+        calibration.setFeaturesCol("probability").setFeatureIndex(1)
+        return PipelineModel([*self.encoder.stages(), self.ensemble, calibration])
 
 
 def score_orders(model: PipelineModel, orders: DataFrame) -> DataFrame:

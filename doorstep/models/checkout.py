@@ -74,7 +74,7 @@ def fit_checkout_model(labelled: DataFrame, features: FeatureSet, key: str) -> P
     if not training.size:
         raise TooFewLabels("There are no resolved checkouts to train on")
     estimator = LogisticRegression(family="binomial", regParam=RIDGE_PENALTY / training.size, standardization=False)
-    return PipelineModel([training.encoder, estimator.fit(training.examples)])
+    return PipelineModel([*training.encoder.stages(), estimator.fit(training.examples)])
 
 
 def score_checkouts(model: PipelineModel, checkouts: DataFrame) -> DataFrame:

@@ -11,17 +11,16 @@ once from the model. Explaining an order then takes one table lookup per tree, i
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import combinations, groupby
+from itertools import combinations
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from doorstep.functions.columns import total
 from doorstep.models.boosted import BoostedTrees
-from doorstep.sources.scratch import fresh_folder
 
 # Seven splits have 128 patterns of answers; one more level would give 32,768.
 MAX_DEPTH = 3
@@ -30,15 +29,6 @@ MAX_DEPTH = 3
 _LOG_ODDS_PER_MARGIN = 2.0
 
 
-def _read_trees(spark: SparkSession, model: BoostedTrees) -> list[dict[int, Row]]:
-    """Each tree's nodes by id, from the saved model: the only place where Spark shows them to Python."""
-    folder = fresh_folder(spark, "trees")
-    model.ensemble.save(folder)
-    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").orderBy("treeID")
-    stored = nodes.take(model.ensemble.totalNumNodes)
-    return [{node.id: node for node in tree} for _, tree in groupby(stored, key=lambda node: node.treeID)]
-
-
 def _shapley_table(tree: Mapping[int, Row], player_of: Sequence[int]) -> tuple[list[Row], float, np.ndarray]:
     """A tree's splits, its mean output, and each player's value per pattern, where bit ``i`` says split ``i`` goes left."""
     splits = [node for node in tree.values() if node.leftChild >= 0]
@@ -71,9 +61,9 @@ def explain_orders(model: BoostedTrees, orders: DataFrame, inputs: Sequence[str]
     """
     if model.ensemble.getMaxDepth() > MAX_DEPTH:
         raise ValueError(f"Only trees up to depth {MAX_DEPTH} can be explained")
-    player_of = [inputs.index(source) for source in model.encoder.sources()]
+    player_of = [inputs.index(entry.source) for entry in model.encoder.inputs]
     base, tables = 0.0, []
-    for tree, weight in zip(_read_trees(orders.sparkSession, model), model.ensemble.treeWeights):
+    for tree, weight in model.weighted_trees(orders.sparkSession):
         splits, mean, values = _shapley_table(tree, player_of)
         questions = [(node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]) for node in splits]
         base += mean * weight * _LOG_ODDS_PER_MARGIN

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import Transformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +21,8 @@ from doorstep.operators.ordered import running_totals
 from doorstep.operators.skew import lookup_summary
 from doorstep.sources.scratch import materialize
 
-# A model's levels are part of the model and travel to every task. Far more than this means an id was taken for a category.
-MAX_MODEL_INDICATORS = 5_000
+# A model's levels are part of the model and travel to every task. More than this means that a column holds ids.
+MAX_MODEL_LEVELS = 5_000
 
 # Merging partial variances leaves a constant column a deviation of about this size, relative to its mean.
 _CONSTANT_NOISE = 1e-12
@@ -102,10 +102,14 @@ def _levels_in_row(categorical: Sequence[str]) -> Column:
     return F.explode(F.array(*levels)).alias("level")
 
 
+def _distinct_levels(rows: DataFrame, categorical: Sequence[str]) -> DataFrame:
+    return rows.select(_levels_in_row(categorical)).where("level.value is not null").distinct()
+
+
 def learn_indicators(rows: DataFrame, categorical: Sequence[str]) -> DataFrame:
     """One row per indicator: its ``level`` (column position and value), ``feature`` name and ``feature_index``."""
     position, value = F.col("level.position"), F.col("level.value")
-    levels = materialize(rows.select(_levels_in_row(categorical)).where(value.isNotNull()).distinct())
+    levels = materialize(_distinct_levels(rows, categorical))
     baselines = levels.agg(F.array(*(F.min(F.when(position == index, value)) for index in range(len(categorical)))))
     indicators = levels.where(value != baselines.scalar()[position]).withColumn("place", F.lit(1))
     return running_totals(indicators, [], ["level"], ["place"]).select(
@@ -122,41 +126,52 @@ def one_hot(orders: DataFrame, learn_from: DataFrame, features: FeatureSet = ORD
     return lookup_summary(levels, indicators, "level", spread_by="order_id", how="inner").drop("level")
 
 
-class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """A pipeline stage that adds the ``features`` vector, and is saved and loaded with the model it feeds."""
+class ModelInput(NamedTuple):
+    """One entry of a model's vector: its name, the feature or column it comes from, and its SQL expression."""
+
+    name: str
+    source: str
+    expression: str
+
+
+def _indicator(column: str, level: str) -> ModelInput:
+    # Levels come from the data, so they enter the SQL text as bytes, which need no quoting.
+    return ModelInput(f"{column}_{level}", column, f"double({column} <=> string(X'{level.encode().hex()}'))")
+
+
+@dataclass(frozen=True)
+class FeatureEncoder:
+    """A learned encoding of rows as a ``features`` vector."""
 
-    scaling = Param(Params._dummy(), "scaling", "pairs of a numeric feature and its standardising expression")
-    levels = Param(Params._dummy(), "levels", "pairs of a categorical column and its levels that have an indicator")
+    inputs: tuple[ModelInput, ...]
 
     @classmethod
     def learn(cls, rows: DataFrame, features: FeatureSet) -> FeatureEncoder:
-        indicators = learn_indicators(rows, features.categorical).orderBy("feature_index").take(MAX_MODEL_INDICATORS + 1)
-        if len(indicators) > MAX_MODEL_INDICATORS:
-            raise ValueError(f"{', '.join(features.categorical)} have over {MAX_MODEL_INDICATORS} levels together")
-        levels = [
-            [column, [row.level.value for row in indicators if row.level.position == position]]
-            for position, column in enumerate(features.categorical)
-        ]
-        return cls()._set(scaling=list(map(list, learn_scaling(rows, features.numeric).items())), levels=levels)
-
+        seen = _distinct_levels(rows, features.categorical).orderBy("level").take(MAX_MODEL_LEVELS + 1)
+        if len(seen) > MAX_MODEL_LEVELS:
+            raise ValueError(f"{', '.join(features.categorical)} have over {MAX_MODEL_LEVELS} levels together")
+        inputs = [ModelInput(name, name, scaled) for name, scaled in learn_scaling(rows, features.numeric).items()]
+        for position, column in enumerate(features.categorical):
+            levels = [row.level.value for row in seen if row.level.position == position]
+            inputs += [_indicator(column, level) for level in levels[1:]]
+        return cls(tuple(inputs))
+
+    @property
     def names(self) -> list[str]:
-        """The name of each entry of the vector."""
-        indicators = [f"{column}_{value}" for column, values in self.getOrDefault(self.levels) for value in values]
-        return [name for name, _ in self.getOrDefault(self.scaling)] + indicators
-
-    def sources(self) -> list[str]:
-        """The numeric feature or categorical column behind each entry of the vector."""
-        indicators = [column for column, values in self.getOrDefault(self.levels) for _ in values]
-        return [name for name, _ in self.getOrDefault(self.scaling)] + indicators
+        return [entry.name for entry in self.inputs]
 
     def values(self) -> Column:
         """The row's vector as an array of doubles."""
+        return F.expr(f"array({', '.join(entry.expression for entry in self.inputs)})")
+
+    def stages(self) -> list[Transformer]:
+        """The encoding as built-in pipeline stages, so that a saved model loads in any Spark without this package."""
+        columns = {f"_input_{index}": entry.expression for index, entry in enumerate(self.inputs)}
+        selected = ", ".join(f"{expression} as {name}" for name, expression in columns.items())
+        return [
+            SQLTransformer(statement=f"select *, {selected} from __THIS__"),
+            VectorAssembler(inputCols=list(columns), outputCol="features"),
+        ]
 
-        def indicators(column: str, values: list[str]) -> Column:
-            return F.transform(F.lit(values), lambda value: value.eqNullSafe(F.col(column)).cast("double"))
-
-        numbers = F.expr(f"array({', '.join(expression for _, expression in self.getOrDefault(self.scaling))})")
-        return F.concat(numbers, *(indicators(*pair) for pair in self.getOrDefault(self.levels) if pair[1]))
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("features", array_to_vector(self.values()))
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("features", array_to_vector(self.values()))

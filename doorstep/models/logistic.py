@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import record
+from doorstep.functions.columns import computed_once, record
 from doorstep.models.features import FeatureEncoder
 from doorstep.models.training import TooFewLabels, TrainingSet
 from doorstep.sources.literals import small_table
@@ -49,7 +49,8 @@ class LogisticRisk:
         return cls(training.encoder, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     def _contributions(self) -> Column:
-        return F.zip_with(self.encoder.values(), F.lit(self.coefficients), lambda value, weight: value * weight)
+        terms = (f"{entry.expression} * ({weight!r}D)" for entry, weight in zip(self.encoder.inputs, self.coefficients))
+        return F.expr(f"array({', '.join(terms)})")
 
     def probability(self) -> Column:
         """The model's probability for a row. The class weights inflate it; it ranks well but is not calibrated."""
@@ -58,19 +59,25 @@ class LogisticRisk:
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """The coefficients ranked by absolute size, followed by the unranked intercept."""
-        ranked = sorted(zip(self.encoder.names(), self.coefficients), key=lambda pair: (-abs(pair[1]), pair[0]))
+        ranked = sorted(zip(self.encoder.names, self.coefficients), key=lambda pair: (-abs(pair[1]), pair[0]))
         rows = [(name, value, rank, rank <= TOP_DRIVERS) for rank, (name, value) in enumerate(ranked, start=1)]
         return small_table(spark, [*rows, ("intercept", self.intercept, None, False)], COEFFICIENT_SCHEMA)
 
     def order_factors(self, orders: DataFrame, count: int = FACTORS_PER_ORDER) -> DataFrame:
         """The ``count`` features that raise each order's log-odds most, ties going by name."""
-        named = F.zip_with(
-            self._contributions(), F.lit(self.encoder.names()), lambda term, name: record(negated=-term, feature=name)
-        )
-        leading = orders.select("order_id", F.posexplode(F.slice(F.sort_array(named), 1, count)))
-        return leading.select(
-            "order_id",
-            (F.col("pos") + 1).alias("factor_rank"),
-            "col.feature",
-            (0.0 - F.col("col.negated")).alias("contribution"),
+        terms, names = F.col("terms"), F.lit(self.encoder.names)
+        # Sorting plain numbers is cheap, so it is used to find the few features worth naming and ranking.
+        bar = F.array_min(F.slice(F.sort_array(terms, asc=False), 1, count))
+        contenders = F.filter(F.sequence(F.lit(0), F.lit(len(self.coefficients) - 1)), lambda at: terms[at] >= F.col("bar"))
+        ranked = F.sort_array(F.transform(contenders, lambda at: record(negated=-terms[at], feature=names[at])))
+        return (
+            orders.select("order_id", self._contributions().alias("terms"))
+            .withColumn("bar", computed_once(bar))
+            .select("order_id", F.posexplode(F.slice(ranked, 1, count)))
+            .select(
+                "order_id",
+                (F.col("pos") + 1).alias("factor_rank"),
+                "col.feature",
+                (0.0 - F.col("col.negated")).alias("contribution"),
+            )
         )

@@ -12,7 +12,7 @@ from doorstep.models.features import FeatureEncoder, FeatureSet
 from doorstep.sources.scratch import materialize
 
 # A fit makes hundreds of passes: much smaller tasks cost more to schedule than to run, much larger ones spill.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 20_000, 1_000_000
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 30_000, 1_000_000
 
 
 class TooFewLabels(ValueError):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.clock import hours
 from doorstep.functions.payloads import ASSIGNED, RESOLVED
-from doorstep.operators.events import is_event, with_properties
+from doorstep.operators.events import is_event, payload_of
 from doorstep.operators.skew import balanced_join
 from doorstep.sources.scratch import materialize
 
@@ -17,8 +17,15 @@ MATCH_DAYS = 30
 def decisions_and_outcomes(events: DataFrame) -> DataFrame:
     """The two kinds of event that ``match_outcomes`` pairs, cut down to what it needs. May be a stream."""
     steps = events.where(is_event(ASSIGNED, RESOLVED) & F.col("order_session_id").isNotNull())
-    typed = with_properties(with_properties(steps, ASSIGNED, "intervention_type"), RESOLVED, "outcome")
-    return typed.select("event_id", "event_name", "event_time", "order_session_id", "risk_score", "intervention_type", "outcome")
+    return steps.select(
+        "event_id",
+        "event_name",
+        "event_time",
+        "order_session_id",
+        "risk_score",
+        payload_of(ASSIGNED, "intervention_type").intervention_type.alias("intervention_type"),
+        payload_of(RESOLVED, "outcome").outcome.alias("outcome"),
+    )
 
 
 def match_outcomes(steps: DataFrame) -> DataFrame:

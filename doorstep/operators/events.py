@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import first_match
-from doorstep.functions.payloads import EVENT_PROPERTIES, PROPERTY_TYPES, is_json_object, parse_payload, typed_property
+from doorstep.functions.columns import computed_once, first_match
+from doorstep.functions.payloads import EVENT_PROPERTIES, PROPERTY_TYPES, parsed_payload
+
+# Events follow each other by the sender's clock, the id settling ties. Arrival order plays no part.
+EVENT_ORDER = ("event_time", "event_id")
 
 
 def is_event(*names: str) -> Column:
@@ -14,26 +17,18 @@ def is_event(*names: str) -> Column:
 
 
 def event_position() -> Column:
-    """Orders events by the sender's clock, the id settling ties. Arrival order plays no part."""
-    return F.struct("event_time", "event_id")
+    return F.struct(*EVENT_ORDER)
 
 
 def events_of(events: DataFrame, name: str, *properties: str) -> DataFrame:
     """The events of one type with the named payload properties as typed columns. Repeats are kept."""
-    # Exploding a one-element array keeps Catalyst from copying the parse into later filters.
-    parsed = F.explode(F.array(parse_payload(F.col("payload"), properties)))
-    typed = {property_name: typed_property(F.col("payload"), property_name) for property_name in properties}
-    return events.where(is_event(name)).withColumn("payload", parsed).withColumns(typed).drop("payload")
-
+    parsed = events.where(is_event(name)).withColumn("payload", computed_once(parsed_payload(properties)))
+    return parsed.select("*", "payload.*").drop("payload")
 
-def with_properties(events: DataFrame, name: str, *properties: str) -> DataFrame:
-    """All events, with the named payload properties filled in on those of one type.
 
-    If a query ends up using none of the properties, Catalyst drops the parse with them.
-    """
-    parsed = F.when(is_event(name), parse_payload(F.col("payload"), properties))
-    typed = {property_name: typed_property(F.col("_parsed"), property_name) for property_name in properties}
-    return events.withColumn("_parsed", parsed).withColumns(typed).drop("_parsed")
+def payload_of(name: str, *properties: str) -> Column:
+    """A struct of the named properties on events of one type; other events get null without being parsed."""
+    return F.when(is_event(name), parsed_payload(properties))
 
 
 def once_each(events: DataFrame, *columns: str | Column) -> DataFrame:
@@ -46,26 +41,25 @@ def validate(events: DataFrame) -> DataFrame:
 
     Only rejected events keep their raw ``payload``.
     """
-    parsed = F.col("_parsed")
     reason = first_match(
         [
             (~is_event(*EVENT_PROPERTIES), "unknown_event_name"),
             (F.col("order_session_id").isNull(), "missing_session"),
             (F.col("user_id").isNull(), "missing_user"),
-            (~is_json_object(parsed), "bad_payload"),
+            (F.expr(" and ".join(f"{event} is null" for event in EVENT_PROPERTIES)), "bad_payload"),
         ]
     )
 
-    def documented(name: str) -> Column:
-        carriers = (event for event, properties in EVENT_PROPERTIES.items() if name in properties)
-        return F.when(is_event(*carriers), typed_property(parsed, name)).alias(name)
+    def from_its_event(name: str) -> Column:
+        carriers = (f"{event}.{name}" for event, properties in EVENT_PROPERTIES.items() if name in properties)
+        return F.coalesce(*carriers).alias(name)
 
     return (
-        events.withColumn("_parsed", parse_payload(F.col("payload"), PROPERTY_TYPES))
+        events.withColumns({event: payload_of(event, *properties) for event, properties in EVENT_PROPERTIES.items()})
         .withColumn("reject_reason", reason)
         .select(
             *(name for name in events.columns if name != "payload"),
-            *map(documented, PROPERTY_TYPES),
+            *map(from_its_event, PROPERTY_TYPES),
             "reject_reason",
             F.when(F.col("reject_reason").isNotNull(), F.col("payload")).alias("payload"),
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import first_match
+from doorstep.functions.columns import computed_once, first_match
 from doorstep.functions.csv_records import has_fields, text_fields, typed_value
 from doorstep.sources.tables import ORDERS, TEXT
 
@@ -34,11 +34,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         ]
     )
     rejected = F.col("reason").isNotNull()
-    # Exploding one-element arrays keeps Catalyst from copying the parse into every filter and field that uses it.
     return (
         lines.where(~line.rlike(_BLANK_OR_HEADER))
-        .withColumn("text", F.explode(F.array(fields)))
-        .withColumn("order", F.explode(F.array(typed)))
+        .withColumn("text", computed_once(fields))
+        .withColumn("order", computed_once(typed))
         .withColumn("bad_column", F.when(text["order_id"].isNotNull(), unfit))
         .withColumn("reason", reason)
         .select(

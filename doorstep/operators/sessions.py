@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from doorstep.functions import payloads
 from doorstep.functions.columns import holds
 from doorstep.functions.economics import NO_FRICTION, STANDARD_ECONOMICS, Economics
-from doorstep.operators.events import event_position, events_of, is_event, once_each, with_properties
+from doorstep.operators.events import EVENT_ORDER, events_of, once_each, payload_of
 
 LOG_COLUMNS = (
     "order_session_id",
@@ -47,45 +47,46 @@ STEP_EVENTS = {
     "resolved": payloads.RESOLVED,
 }
 
-# Payload properties by event type. An order is fixed by the first completion; for the rest the last word counts.
-_FROM_FIRST = {payloads.COMPLETED: ("order_id", "order_value_inr", "fee_charged_inr", "final_payment_method")}
-_FROM_LAST = {
-    payloads.ASSIGNED: ("intervention_type",),
-    payloads.RESOLVED: ("outcome", "rto_reason_code"),
-    payloads.ABANDONED: ("abandonment_step", "time_on_step_ms"),
+# Which event of a type speaks for the session, and for what. The first completion fixes the order; otherwise the
+# last word counts.
+_SPEAKING_EVENTS = {
+    payloads.COMPLETED: ("min", ("order_id", "order_value_inr", "fee_charged_inr", "final_payment_method")),
+    payloads.ASSIGNED: ("max", ("intervention_type",)),
+    payloads.RESOLVED: ("max", ("outcome", "rto_reason_code")),
+    payloads.ABANDONED: ("max", ("abandonment_step", "time_on_step_ms")),
 }
 
 
 def session_steps(events: DataFrame) -> DataFrame:
-    """The events that belong to a session, with the payload properties that ``session_aggregates`` read."""
-    steps = events.where(F.col("order_session_id").isNotNull())
-    for name, properties in (_FROM_FIRST | _FROM_LAST).items():
-        steps = with_properties(steps, name, *properties)
-    return steps.drop("payload")
+    """The events that belong to a session, with the parsed payloads that ``session_aggregates`` read."""
+    parsed = {event: payload_of(event, *properties) for event, (_, properties) in _SPEAKING_EVENTS.items()}
+    return events.where("order_session_id is not null").withColumns(parsed).drop("payload")
 
 
 def session_refunds(events: DataFrame) -> DataFrame:
-    """The refund events with their ``refund_amount_inr``. They are the only events whose repeats would matter."""
-    return events_of(events.where(F.col("order_session_id").isNotNull()), payloads.REFUNDED, "refund_amount_inr")
+    """Each refund once, with its session and ``refund_amount_inr``. Repeats of other events do no harm."""
+    refunds = events_of(events.where("order_session_id is not null"), payloads.REFUNDED, "refund_amount_inr")
+    return once_each(refunds, "order_session_id", "refund_amount_inr")
 
 
 def session_aggregates() -> list[Column]:
     """Everything the log knows about a session but its refunds."""
-    position = event_position()
 
-    def reached(event: str) -> Column:
-        return holds(F.bool_or(is_event(event)))
+    def chosen(extreme: str, condition: str, column: str) -> str:
+        return f"{extreme}(if({condition}, struct({', '.join(EVENT_ORDER)}, {column}), null)).{column}"
 
-    columns = {"started_at": F.min("event_time")}
-    columns |= {name: F.min_by(name, F.when(F.col(name).isNotNull(), position)) for name in SHARED_FIELDS}
-    for pick, sources in ((F.min_by, _FROM_FIRST), (F.max_by, _FROM_LAST)):
-        for event, properties in sources.items():
-            among_these = F.when(is_event(event), position)
-            columns |= {name: pick(name, among_these) for name in properties}
+    def reached(event: str, condition: str = "true") -> str:
+        return f"bool_or(event_name = '{event}' and {condition})"
+
+    columns = {"started_at": "min(event_time)"}
+    columns |= {name: chosen("min", f"{name} is not null", name) for name in SHARED_FIELDS}
+    for event, (extreme, properties) in _SPEAKING_EVENTS.items():
+        payload = chosen(extreme, f"event_name = '{event}'", event)
+        columns |= {name: f"{payload}.{name}" for name in properties}
     columns |= {step: reached(event) for step, event in STEP_EVENTS.items()}
-    columns["abandoned"] = reached(payloads.ABANDONED) & ~columns["completed"]
-    columns["got_score"] = holds(F.bool_or(is_event(payloads.SCORED) & F.col("risk_score").isNotNull()))
-    return [column.alias(name) for name, column in columns.items()]
+    columns["abandoned"] = f"{reached(payloads.ABANDONED)} and not {reached(payloads.COMPLETED)}"
+    columns["got_score"] = reached(payloads.SCORED, "risk_score is not null")
+    return [F.expr(f"{aggregate} as {name}") for name, aggregate in columns.items()]
 
 
 def session_log(events: DataFrame) -> DataFrame:
@@ -93,8 +94,7 @@ def session_log(events: DataFrame) -> DataFrame:
 
     A reader pays only for the columns it selects: unused payloads are not parsed, and unused refunds not joined.
     """
-    refunds = once_each(session_refunds(events), "order_session_id", "refund_amount_inr")
-    refunded = refunds.groupBy("order_session_id").agg(F.sum("refund_amount_inr").alias("refunded_inr"))
+    refunded = session_refunds(events).groupBy("order_session_id").agg(F.sum("refund_amount_inr").alias("refunded_inr"))
     sessions = session_steps(events).groupBy("order_session_id").agg(*session_aggregates())
     return sessions.join(refunded, "order_session_id", "left").fillna({"refunded_inr": 0})
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.clock import hour_start, hours
 from doorstep.functions.columns import sum_or_zero
-from doorstep.functions.payloads import EVENT_PROPERTIES, SCORED, SHOWN, is_json_object, parse_payload
+from doorstep.functions.payloads import EVENT_PROPERTIES, SCORED, SHOWN, parsed_payload
 from doorstep.operators.events import events_of, is_event, once_each
 from doorstep.operators.ordered import quantile, rank_values, value_counts
 
@@ -33,12 +33,11 @@ def field_audit(events: DataFrame) -> DataFrame:
     """Per event name: repeats, missing required fields, unreadable payloads, and late or early arrivals."""
     sent, received = F.col("event_time"), F.col("received_at")
     faults = {name: F.col(field).isNull() for name, field in REQUIRED_FIELDS.items()} | {
-        "bad_payloads": ~is_json_object(F.col("payload")),
+        "bad_payloads": parsed_payload([]).isNull(),
         "late_events": received > sent + hours(LATE_AFTER_HOURS),
         "early_events": received < sent,
     }
-    judged = events.withColumn("payload", parse_payload(F.col("payload"), [])).withColumns(faults)
-    deliveries = judged.groupBy("event_id", "event_name", *faults).count()
+    deliveries = events.withColumns(faults).groupBy("event_id", "event_name", *faults).count()
     return deliveries.groupBy("event_name").agg(
         is_event(*EVENT_PROPERTIES).alias("known_type"),
         F.sum("count").alias("delivered_rows"),

@@ -1,0 +1,41 @@
+"""Append-only tables of events, laid out so that a job can read just the weeks it needs."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
+
+from doorstep.sources import hadoop
+from doorstep.sources.literals import empty_table
+
+WEEK = "event_week"
+
+
+def week_of(time: Column) -> Column:
+    return F.trunc(time, "week")
+
+
+class EventArchive:
+    """Parquet rows of a declared schema, partitioned by the week of their ``event_time``."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
+
+    def append(self, events: DataFrame) -> None:
+        """Write to a new sub-folder; in a shared one, the commit would also publish what a killed write left there."""
+        weekly = events.select(*self.schema.names, week_of(F.col("event_time")).alias(WEEK))
+        weekly.write.partitionBy(WEEK).parquet(f"{self.folder}/write={uuid.uuid4()}")
+
+    def read(self, since: Column | None = None) -> DataFrame:
+        """All events, or those from the time ``since`` on, for which earlier weeks are not opened."""
+        if not hadoop.find(self.spark, self.folder, f"write=*/{WEEK}=*"):
+            return empty_table(self.spark, self.schema)
+        stored = self.spark.read.schema(StructType([*self.schema, StructField(WEEK, DateType())])).parquet(self.folder)
+        if since is not None:
+            stored = stored.where((F.col(WEEK) >= week_of(since)) & (F.col("event_time") >= since))
+        return stored.select(*self.schema.names)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -13,4 +14,9 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     """Hand the rows over through Arrow; a plain list would need Python workers every time the table is read."""
     fields = StructType.fromDDL(schema)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
-    return spark.createDataFrame(pa.table(columns), fields)
+    return spark.createDataFrame(pa.table(columns), fields) if rows else empty_table(spark, fields)
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that Catalyst knows to be empty, so that joins with it are planned away."""
+    return spark.range(1).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,3 +34,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, for results that are read several times."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def held(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``frame`` for the block. It keeps its lineage, so a lost executor's share is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from doorstep.sources import hadoop
+
 TEXT = T.StringType()
 INT = T.IntegerType()
 BIGINT = T.LongType()
@@ -28,13 +29,16 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def exists(self, spark: SparkSession, data_dir: str) -> bool:
+        return bool(hadoop.find(spark, data_dir, f"{self.name}.parquet"))
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = 1_000) -> DataFrame:
         """Follow the table as files land in it, ``files_per_batch`` at a time."""
         # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
-        pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir)) + f"/{{{self.name}.parquet}}"
+        pattern = f"{hadoop.literally(data_dir)}/{{{self.name}.parquet}}"
         return spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 

@@ -8,18 +8,19 @@ nothing is ever deleted: old versions are left to the storage's retention rules.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from doorstep.sources import hadoop
+
 FULL, CHANGES = "full", "changes"
 MAX_PENDING_CHANGES = 16
-_VERSION_NAME = re.compile(rf"(\d{{10}})-({FULL}|{CHANGES})")
+_VERSION_PATH = re.compile(rf"/(\d{{10}})-({FULL}|{CHANGES})(?:/_SUCCESS)?$")
 
 
 class Version(NamedTuple):
@@ -53,24 +54,15 @@ class VersionedFolder:
 
     def _next_path(self, kind: str) -> str:
         """A folder not used yet, not even by a write that was stopped."""
-        started = self._versions(path.getName() for path in self._glob("*"))
-        return f"{self.folder}/{started[-1].number + 1 if started else 1:010d}-{kind}"
+        last = max((version.number for version in self._versions("*")), default=0)
+        return f"{self.folder}/{last + 1:010d}-{kind}"
 
     def _complete(self) -> list[Version]:
-        return self._versions(path.getParent().getName() for path in self._glob("*/_SUCCESS"))
-
-    def _versions(self, names: Iterable[str]) -> list[Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, names))
-        return sorted(Version(int(match[1]), match[2], f"{self.folder}/{match[0]}") for match in matches)
-
-    def _glob(self, pattern: str) -> list[JavaObject]:
-        files, path = self._locate(f"{self.folder}/{pattern}")
-        return [status.getPath() for status in files.globStatus(path) or ()]
+        return self._versions("*/_SUCCESS")
 
-    def _locate(self, location: str) -> tuple[JavaObject, JavaObject]:
-        """The Hadoop file system and path, so that any storage Spark can write to will do."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    def _versions(self, pattern: str) -> list[Version]:
+        matches = filter(None, map(_VERSION_PATH.search, hadoop.find(self.spark, self.folder, pattern)))
+        return sorted(Version(int(match[1]), match[2], f"{self.folder}/{match[1]}-{match[2]}") for match in matches)
 
 
 class VersionedModel(VersionedFolder):
@@ -79,8 +71,7 @@ class VersionedModel(VersionedFolder):
     def replace(self, model: PipelineModel) -> None:
         folder = self._next_path(FULL)
         model.save(folder)
-        files, marker = self._locate(f"{folder}/_SUCCESS")
-        files.createNewFile(marker)
+        hadoop.touch(self.spark, f"{folder}/_SUCCESS")
 
     def read(self) -> PipelineModel:
         return PipelineModel.load(self.current()[0].path)

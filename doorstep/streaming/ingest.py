@@ -6,51 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from doorstep.functions.payloads import PROPERTY_TYPES
+from doorstep.functions.clock import moment
 from doorstep.operators.events import validate
+from doorstep.sources.archive import EventArchive
+from doorstep.sources.literals import empty_table
+from doorstep.sources.scratch import held
 from doorstep.sources.tables import EVENTS
-from doorstep.streaming.job import StreamJob
-
-ACCEPTED, QUARANTINED = "accepted", "quarantined"
+from doorstep.streaming.job import StreamJob, for_each_update
 
 
 class TelemetryIngest(StreamJob):
-    """Writes each event once, typed under ``status=accepted`` or with its reason under ``status=quarantined``.
-
-    Both go through one file sink, whose log commits them together and exactly once.
+    """Writes each event once: typed to ``events`` or, as it came and with a ``reject_reason``, to ``quarantine``.
 
-    By default every event id is remembered for good. For a feed that delivers in order of ``received_at``, give the
-    most it can be out of order as ``receipt_slack``, such as ``"2 hours"``. Ids are then forgotten after that time,
-    and nothing is lost: a repeat carries the time of its first receipt, so whatever is older has been seen.
+    A batch adds only the ids that its table lacks, which drops repeats however late they come and makes a batch
+    safe to run again, with no streaming state. A repeat is an exact copy, times included, so it is looked for
+    only among the stored events of the batch's own time span.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, receipt_slack: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.receipt_slack = receipt_slack
-        self.path = f"{self.folder}/events"
+        judged = validate(empty_table(spark, EVENTS.schema))
+        typed, raw = judged.drop("payload", "reject_reason"), judged.select(*EVENTS.columns, "reject_reason")
+        self.events = EventArchive(spark, f"{self.folder}/events", typed.schema)
+        self.quarantine = EventArchive(spark, f"{self.folder}/quarantine", raw.schema)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        status = F.when(F.col("reject_reason").isNull(), ACCEPTED).otherwise(QUARANTINED)
-        judged = validate(self._first_deliveries(source)).withColumn("status", status)
-        return judged.writeStream.format("parquet").partitionBy("status").option("path", self.path)
+        return for_each_update(source, self._apply)
 
     def read(self) -> DataFrame:
-        return self._stored(ACCEPTED).drop("payload", "reject_reason", "status")
-
-    def quarantine(self) -> DataFrame:
-        """The unusable events as they came, with a ``reject_reason``."""
-        return self._stored(QUARANTINED).select(*EVENTS.columns, "reject_reason")
-
-    def _first_deliveries(self, events: DataFrame) -> DataFrame:
-        if self.receipt_slack is None:
-            return events.dropDuplicates(["event_id"])
-        # A watermark needs a zoned time; reading the shop's clock as UTC keeps daylight saving out of it.
-        receipt = F.concat(F.col("received_at").cast("string"), F.lit("Z")).cast("timestamp")
-        watched = events.withColumn("_receipt", receipt).withWatermark("_receipt", self.receipt_slack)
-        return watched.dropDuplicates(["event_id", "_receipt"]).drop("_receipt")
-
-    def _stored(self, status: str) -> DataFrame:
-        columns = {field.name: field.dataType.simpleString() for field in EVENTS.schema}
-        columns |= PROPERTY_TYPES | {"reject_reason": "string", "status": "string"}
-        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        return self.spark.read.schema(schema).parquet(self.path).where(F.col("status") == status)
+        return self.events.read()
+
+    def _apply(self, delivered: DataFrame) -> None:
+        sent, received = delivered.agg(F.min("event_time"), F.min("received_at")).first()
+        if sent is None:
+            return
+        usable = F.col("reject_reason").isNull()
+        with held(validate(delivered.distinct())) as judged:
+            for archive, rows in ((self.events, judged.where(usable)), (self.quarantine, judged.where(~usable))):
+                known = archive.read(since=moment(sent)).where(F.col("received_at") >= moment(received))
+                archive.append(rows.join(known.select("event_id"), "event_id", "left_anti"))

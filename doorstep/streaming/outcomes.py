@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from doorstep.functions.clock import moment
+from doorstep.functions.clock import hours, moment
 from doorstep.operators.decision_outcomes import MATCH_DAYS, decisions_and_outcomes, match_outcomes
-from doorstep.sources.scratch import materialize
+from doorstep.operators.skew import lookup
+from doorstep.sources.archive import EventArchive
+from doorstep.sources.literals import empty_table
+from doorstep.sources.scratch import held
+from doorstep.sources.tables import EVENTS
 from doorstep.streaming.job import StreamJob, for_each_update
 
 
@@ -24,7 +26,8 @@ class DecisionOutcomes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.steps_path = f"{self.folder}/steps"
+        layout = decisions_and_outcomes(empty_table(spark, EVENTS.schema)).schema
+        self.steps = EventArchive(spark, f"{self.folder}/steps", layout)
         self.matches = self._table("matches", "decision_event_id")
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
@@ -34,16 +37,16 @@ class DecisionOutcomes(StreamJob):
         return self.matches.read()
 
     def _apply(self, arrived: DataFrame) -> None:
-        arrived = materialize(arrived)
+        with held(arrived):
+            # A batch that is delivered again is appended again, which is no different from an event that is.
+            self.steps.append(arrived)
+            self.matches.upsert(match_outcomes(self._with_earlier_steps(arrived)))
+
+    def _with_earlier_steps(self, arrived: DataFrame) -> DataFrame:
+        """The stored decisions of the batch's sessions that it can affect, and every outcome those can have."""
         earliest = arrived.agg(F.min("event_time")).first()[0]
         if earliest is None:
-            self.matches.upsert(match_outcomes(arrived))
-            return
-        # A batch that is delivered again is appended again, which is no different from an event that is.
-        monthly = arrived.withColumn("event_month", F.trunc("event_time", "month"))
-        monthly.write.mode("append").partitionBy("event_month").parquet(self.steps_path)
-        since = moment(earliest - timedelta(days=MATCH_DAYS))
-        stored = self.spark.read.schema(monthly.schema).parquet(self.steps_path)
-        recent = stored.where((F.col("event_month") >= F.trunc(since, "month")) & (F.col("event_time") >= since))
-        touched = recent.join(arrived.select("order_session_id").distinct(), "order_session_id", "left_semi")
-        self.matches.upsert(match_outcomes(touched.select(*arrived.columns)))
+            return arrived
+        recent = self.steps.read(since=moment(earliest) - hours(24 * MATCH_DAYS))
+        touched = arrived.select("order_session_id").distinct()
+        return lookup(recent, touched, "order_session_id", spread_by="event_id", how="inner")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from doorstep.functions.columns import sum_or_zero
-from doorstep.operators.events import once_each
 from doorstep.operators.sessions import LOG_COLUMNS, session_aggregates, session_refunds, session_steps
 from doorstep.streaming.job import StreamJob, for_each_update
 
@@ -22,10 +21,9 @@ class LiveSessionLog(StreamJob):
         self.sessions = self._table("sessions", "order_session_id")
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        refunds = once_each(session_refunds(source), "order_session_id", "refund_amount_inr")
         log = (
             session_steps(source)
-            .unionByName(refunds, allowMissingColumns=True)
+            .unionByName(session_refunds(source), allowMissingColumns=True)
             .groupBy("order_session_id")
             .agg(*session_aggregates(), sum_or_zero("refund_amount_inr").alias("refunded_inr"))
         )
