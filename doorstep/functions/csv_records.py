@@ -1,13 +1,12 @@
 """Strict reading of single CSV records.
 
 Spark's CSV parser repairs what it can: it pads short records, closes open quotes and reads ``1,290`` or
-``NaN`` as numbers. A feed that must hand bad lines back to their sender needs the checks below around it.
+``NaN`` as numbers. ``from_csv`` also carries the rest of a line with a stray U+FFFF over into the next rows. A feed
+that must hand bad lines back to their sender uses these expressions instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -26,21 +25,23 @@ _SPELLING = {
 }
 
 
-def has_fields(line: Column, count: int) -> Column:
-    """The line is exactly ``count`` fields, each free of quotes or properly enclosed in them."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
+def csv_fields(line: Column) -> Column:
+    """The unquoted text of each field; null unless every field is free of quotes or properly enclosed in them."""
 
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
-def text_fields(line: Column, names: Sequence[str]) -> Column:
-    """A well-formed record as a struct of unquoted texts; empty fields are null."""
-    return F.from_csv(line, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    closed = F.concat(line, F.lit(","))
+    with_quotes = F.transform(F.regexp_extract_all(closed, F.lit(f"({_FIELD}),")), unquoted)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(closed.rlike(rf"\A(?:{_FIELD},)++\z"), with_quotes)
 
 
 def typed_value(text: Column, kind: DataType) -> Column:
-    """The field's value, or null if the text is not a faultless value of that type."""
+    """The field's value; null if the text is empty or not a faultless value of that type."""
     name = kind.simpleString()
     if name == "string":
-        return text
+        return F.nullif(text, F.lit(""))
     value = text.try_cast(kind)
     fits = text.rlike(rf"\A{_SPELLING[name]}\z")
     return F.when(fits & (F.abs(value) < float("inf")) if name == "double" else fits, value)

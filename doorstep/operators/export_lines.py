@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import computed_once, first_match
-from doorstep.functions.csv_records import has_fields, text_fields, typed_value
+from doorstep.functions.columns import computed_once, first_match, holds
+from doorstep.functions.csv_records import csv_fields, typed_value
 from doorstep.sources.tables import ORDERS, TEXT
 
 _BLANK_OR_HEADER = r'\A(?:\z|(?:order_id|"order_id")(?:,|\z))'
@@ -19,32 +19,29 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     that applies: ``field_count``, ``missing_order_id``, or ``bad_value`` with the leftmost ``bad_column``.
     """
     line, text, order = F.col("raw_line"), F.col("text"), F.col("order")
-    fields = F.when(has_fields(line, len(ORDERS.columns)), text_fields(line, ORDERS.columns))
-    typed = F.struct(*(typed_value(text[field.name], field.dataType).alias(field.name) for field in ORDERS.schema))
+    cells = [(field, F.get(text, place)) for place, field in enumerate(ORDERS.schema)]
+    typed = F.struct(*(typed_value(cell, field.dataType).alias(field.name) for field, cell in cells))
     unfit = first_match(
-        (text[field.name].isNotNull() & order[field.name].isNull(), field.name)
-        for field in ORDERS.schema
-        if field.dataType != TEXT
+        ((cell != "") & order[field.name].isNull(), field.name) for field, cell in cells if field.dataType != TEXT
     )
     reason = first_match(
         [
-            (text.isNull(), "field_count"),
-            (text["order_id"].isNull(), "missing_order_id"),
-            (F.col("bad_column").isNotNull(), "bad_value"),
+            (~holds(F.size(text) == len(cells)), "field_count"),
+            (order["order_id"].isNull(), "missing_order_id"),
+            (unfit.isNotNull(), "bad_value"),
         ]
     )
     rejected = F.col("reason").isNotNull()
     return (
         lines.where(~line.rlike(_BLANK_OR_HEADER))
-        .withColumn("text", computed_once(fields))
+        .withColumn("text", computed_once(csv_fields(line)))
         .withColumn("order", computed_once(typed))
-        .withColumn("bad_column", F.when(text["order_id"].isNotNull(), unfit))
         .withColumn("reason", reason)
         .select(
             "line_id",
             "file_name",
             "reason",
-            "bad_column",
+            F.when(F.col("reason") == "bad_value", unfit).alias("bad_column"),
             F.when(rejected, line).alias("raw_line"),
             F.when(~rejected, order).alias("order"),
         )

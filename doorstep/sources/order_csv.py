@@ -48,5 +48,7 @@ class OrderExport(VersionedFolder):
 
 
 def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read trusted order files, failing on the first bad record; untrusted ones belong in the order feed."""
-    return spark.read.schema(ORDERS.schema).options(**CSV_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    """Read trusted order files, failing on a wrong header or bad record; others belong in the order feed."""
+    # Left unset, the escape's own escape is NUL, and the reader then drops that character from quoted text.
+    reading = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false", "charToEscapeQuoteEscaping": '"'}
+    return spark.read.schema(ORDERS.schema).options(**CSV_DIALECT, **reading).csv(path)

@@ -11,7 +11,7 @@ from doorstep.operators.skew import ROWS_PER_TASK_SETTING
 from doorstep.session import build_session
 from doorstep.sources.tables import ALL_TABLES
 from tests.awkward_shop import awkward_tables
-from tests.support import add_file
+from tests.support import add_file, configured
 
 
 @pytest.fixture(scope="session")
@@ -32,12 +32,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def tiny_tasks(spark) -> Iterator[None]:
     """Count a key as hot from 25 rows and broadcast nothing by estimate, so small tables run as huge ones would."""
-    settings = {ROWS_PER_TASK_SETTING: "25", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with configured(spark, {ROWS_PER_TASK_SETTING: "25", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.fixture(scope="session")

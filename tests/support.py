@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -16,6 +18,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from doorstep.sources.tables import ALL_TABLES, Table
 
 
+# Keeps even a handful of rows spread over all shuffle partitions.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def arrow_table(table: Table, rows: Iterable[Mapping]) -> pa.Table:
     """The rows in the table's schema; columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema))

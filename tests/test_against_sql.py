@@ -1,15 +1,19 @@
-"""Every query that has a plain SQL definition returns exactly what that definition does."""
+"""Every query that has a plain SQL definition returns the same rows, without all-pairs joins or row-wise Python."""
+
+import re
 
 import pytest
 
 from doorstep.plans.catalog import all_queries, has_sql, sql_definition
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, physical_plan, rows_of, sql_rows
 
 pytestmark = pytest.mark.parametrize("name", [name for name in all_queries() if has_sql(name)])
 
 
 def check(spark, name, data_dir):
-    assert_same_rows(rows_of(all_queries()[name](spark, data_dir)), sql_rows(sql_definition(name), data_dir))
+    result = all_queries()[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_same_rows(rows_of(result), sql_rows(sql_definition(name), data_dir))
 
 
 def test_on_the_shop(spark, shop, name):
