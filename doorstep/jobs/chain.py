@@ -27,6 +27,7 @@ class PolicyChain:
         self.risk_folder, self.policy_folder = f"{folder}/risk_model", f"{folder}/interventions"
         self.orders_csv = OrderExport(spark, f"{folder}/orders_csv")
         self.scored_orders = VersionedTable(spark, f"{self.risk_folder}/{risk_model.SCORED_ORDERS}")
+        self.policy_basis = VersionedTable(spark, f"{self.policy_folder}/{interventions.BASIS}")
         self.comparison = VersionedTable(spark, f"{self.policy_folder}/{interventions.POLICY_COMPARISON}")
 
     def export(self, orders: DataFrame) -> None:
@@ -45,7 +46,7 @@ class PolicyChain:
         stages = [
             (self.orders_csv, lambda: self.export(orders)),
             (self.scored_orders, self.score),
-            (self.comparison, self.intervene),
+            (self.policy_basis, self.intervene),
         ]
         done = max((number for number, (output, _) in enumerate(stages, start=1) if output.exists()), default=0)
         for output, stage in stages[done:]:

@@ -16,7 +16,7 @@ from doorstep.sources.versioned import publish_table, publish_tables
 
 log = logging.getLogger(__name__)
 
-RESULTS, POLICY_COMPARISON = "results", "policy_comparison"
+RESULTS, POLICY_COMPARISON, BASIS = "results", "policy_comparison", "basis"
 
 
 def run(
@@ -34,19 +34,23 @@ def run_on_scored(
 ) -> dict[str, DataFrame]:
     """Replace the per-order results and their reports, for orders that have an ``rto_prob``.
 
-    The policy comparison is written last, so its presence means that the run is complete.
+    The ``basis`` of the run, its source of risk and its cut-offs, is written last and so marks it as complete.
     """
     cutoffs = learn_cutoffs(scored)
     treated = apply_policies(scored, economics, cutoffs)
     results = publish_table(treated.select(*ORDERS.columns, *RESULT_COLUMNS), f"{folder}/{RESULTS}")
     # The reports read the written results; two of them need the choices behind those, which are a projection away.
     choices = apply_policies(results, economics, cutoffs)
-    basis = [(risk_source, cutoffs.rto_prob_p75, cutoffs.ltv_p75)]
     reports = {
-        "basis": small_table(scored.sparkSession, basis, "risk_source string, rto_prob_p75 double, ltv_p75 double"),
         "intervention_mix": policy_reports.intervention_mix(choices, economics),
         "segment_summary": policy_reports.segment_summary(results),
         "harsh_hits": policy_reports.harsh_hits(choices),
         POLICY_COMPARISON: policy_reports.policy_comparison(results),
     }
-    return {RESULTS: results} | publish_tables(reports, folder)
+    written = {RESULTS: results} | publish_tables(reports, folder)
+    basis = small_table(
+        scored.sparkSession,
+        [(risk_source, cutoffs.rto_prob_p75, cutoffs.ltv_p75)],
+        "risk_source string, rto_prob_p75 double, ltv_p75 double",
+    )
+    return written | {BASIS: publish_table(basis, f"{folder}/{BASIS}")}

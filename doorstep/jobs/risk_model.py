@@ -15,6 +15,7 @@ from doorstep.models.folds import TEST, TRAIN, VALIDATION, fold_summary, with_fo
 from doorstep.models.logistic import LogisticRisk
 from doorstep.models.training import prepare
 from doorstep.operators import score_quality
+from doorstep.session import side_by_side
 from doorstep.sources.scratch import materialize
 from doorstep.sources.versioned import VersionedModel, publish_table, publish_tables
 
@@ -50,7 +51,9 @@ class Candidates:
     ) -> Candidates:
         folded = with_folds(orders)
         training = prepare(folded.where(_in_fold(TRAIN)), features)
-        logistic, trees = LogisticRisk.fit(training), BoostedTrees.fit(training, boosting)
+        logistic, trees = side_by_side(
+            orders.sparkSession, lambda: LogisticRisk.fit(training), lambda: BoostedTrees.fit(training, boosting)
+        )
         calibrated = trees.calibrate(folded.where(_in_fold(VALIDATION)))
         held_out = score_orders(calibrated, folded.where(_in_fold(VALIDATION, TEST)))
         judged = materialize(held_out.withColumn("logistic_probability", logistic.probability()))
@@ -82,16 +85,17 @@ def publish_findings(candidates: Candidates, folder: str) -> dict[str, DataFrame
     held_out = candidates.held_out.withColumn("probability", F.col("rto_probability"))
     sweep = score_quality.threshold_sweep(held_out.where(_in_fold(VALIDATION)), ["fold"])
     tested = held_out.where(_in_fold(TEST))
-    hand_off = tested.withColumn("actual_rto", F.col("rto_status").cast("int"))
-    tables = {
+    reports = {
         "folds": fold_summary(candidates.folded),
         "operating_threshold": score_quality.operating_threshold(sweep, ["fold"]),
         "bands": score_quality.band_calibration(tested),
         "logistic_drivers": candidates.logistic.coefficient_table(spark).where("is_top_driver"),
         "boosted_drivers": candidates.trees.importance_table(spark),
-        SCORED_ORDERS: hand_off.drop("fold", "probability", "raw_probability", "logistic_probability"),
     }
-    return publish_comparison(candidates, folder) | publish_tables(tables, folder)
+    written = publish_comparison(candidates, folder) | publish_tables(reports, folder)
+    scored = tested.drop("fold", "probability", "raw_probability", "logistic_probability")
+    hand_off = scored.withColumn("actual_rto", F.col("rto_status").cast("int"))
+    return written | {SCORED_ORDERS: publish_table(hand_off, f"{folder}/{SCORED_ORDERS}")}
 
 
 def train_and_score(orders: DataFrame, folder: str, boosting: Boosting = STANDARD_BOOSTING) -> dict[str, DataFrame]:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.models.features import FeatureEncoder, FeatureSet
+from doorstep.session import side_by_side
 from doorstep.sources.scratch import materialize
 
 # A fit makes hundreds of passes: much smaller tasks cost more to schedule than to run, much larger ones spill.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 30_000, 1_000_000
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 15_000, 1_000_000
 
 
 class TooFewLabels(ValueError):
@@ -43,9 +44,9 @@ def prepare(labelled: DataFrame, features: FeatureSet, key: str = "order_id") ->
     The examples are placed and ordered by ``key`` and then materialised. Seeded row sampling therefore picks the
     same rows whatever the input's file layout, and again when a lost executor's share is read anew.
     """
-    encoder = FeatureEncoder.learn(labelled, features)
-    size, returned = labelled.agg(F.count("*"), F.count_if("rto_status")).first()
-    cores = labelled.sparkSession.sparkContext.defaultParallelism
+    spark, labels = labelled.sparkSession, labelled.agg(F.count("*"), F.count_if("rto_status"))
+    encoder, (size, returned) = side_by_side(spark, lambda: FeatureEncoder.learn(labelled, features), labels.first)
+    cores = spark.sparkContext.defaultParallelism
     tasks = max(1, min(size // MIN_ROWS_PER_TASK, cores), math.ceil(size / MAX_ROWS_PER_TASK))
     encoded = encoder.transform(labelled.repartition(tasks, key).sortWithinPartitions(key))
     examples = materialize(encoded.select("features", F.col("rto_status").cast("double").alias("label")))

@@ -1,9 +1,12 @@
-"""A Spark session with the settings the command line runs under."""
+"""Starting a Spark session, and running independent jobs in it at the same time."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -22,3 +25,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Return the running session or start one; without ``master`` the launcher's choice applies."""
     builder = SparkSession.builder.appName("doorstep").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit the steps' Spark jobs together, so that one's small stages leave no executor idle; results in order."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

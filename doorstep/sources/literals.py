@@ -14,7 +14,7 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     """Hand the rows over through Arrow; a plain list would need Python workers every time the table is read."""
     fields = StructType.fromDDL(schema)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
-    return spark.createDataFrame(pa.table(columns), fields) if rows else empty_table(spark, fields)
+    return spark.createDataFrame(pa.table(columns), fields).coalesce(1) if rows else empty_table(spark, fields)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from doorstep.session import side_by_side
 from doorstep.sources import hadoop
 
 FULL, CHANGES = "full", "changes"
@@ -128,5 +130,6 @@ def publish_table(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def publish_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """``publish_table`` for each, in order, under its name."""
-    return {name: publish_table(rows, f"{folder}/{name}") for name, rows in tables.items()}
+    """``publish_table`` for all at the same time, each under its name."""
+    writes = (partial(publish_table, rows, f"{folder}/{name}") for name, rows in tables.items())
+    return dict(zip(tables, side_by_side(next(iter(tables.values())).sparkSession, *writes)))

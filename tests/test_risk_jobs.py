@@ -99,9 +99,9 @@ def test_the_chain_resumes_from_complete_hand_offs_only(spark, small_shop, tmp_p
         return rows_of(PolicyChain(spark, tmp_path, Boosting(trees=3)).run(ORDERS.read(spark, small_shop)))
 
     first = run_after_stop_in()
-    assert_same_rows(run_after_stop_in("policy_comparison"), first)
+    assert_same_rows(run_after_stop_in("basis", "policy_comparison"), first)
     assert len(fits) == 1
-    assert_same_rows(run_after_stop_in("policy_comparison", "scored_orders"), first)
+    assert_same_rows(run_after_stop_in("basis", "policy_comparison", "scored_orders"), first)
     assert len(fits) == 2 and len(list(tmp_path.glob("orders_csv/*"))) == 1
 
 
