@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import add
 
@@ -54,6 +54,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value evaluated once, and outside generated code, which is slow once it gets long."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def rounded_quotient(numerator: Column, denominator: Column) -> Column:
     """An integer over a positive integer, rounded half away from zero; null for a zero denominator.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,23 +53,45 @@ _ACCEPTED_JSON = {
     "double": "rlike '^(BIGINT|DOUBLE|DECIMAL)'",
     "array<string>": "in ('ARRAY<STRING>', 'ARRAY<VOID>')",
 }
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_JSON_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
 
 
-def parsed_payload(properties: Collection[str]) -> Column:
-    """The ``payload`` column as a struct of the named properties; null unless it is one valid JSON object.
+def _read(column: str, members: Mapping[str, str], result: str) -> str:
+    """SQL for ``result``, an expression over ``doc``: the payload parsed once with the given member types.
 
-    A property is null if it is missing or not of its documented type. Spark alone is more lenient in two ways.
-    It would turn a number into text, so members are read as variants and their type is checked. And it would
-    stop reading after the first value, so the payload is parsed as the first of two elements of an array.
+    Spark stops reading after the first JSON value. To make it see any text that follows, the payload is parsed as
+    the first element of the array ``doc.pair``. Any error, in syntax or in a member's type, fills ``doc.flaw``.
     """
+    schema = f"pair array<struct<{', '.join(f'{name} {kind}' for name, kind in members.items())}>>, flaw string"
+    parsed = f"""from_json('{{"pair":[' || {column} || ',null]}}', '{schema}', {_JSON_OPTIONS})"""
+    return f"transform(array({parsed}), doc -> {result})[0]"
 
-    def typed(name: str) -> str:
-        kind, member = PROPERTY_TYPES[name], f"pair[0].{name}"
-        return f"if(schema_of_variant({member}) {_ACCEPTED_JSON[kind]}, try_cast({member} as {kind}), null) as {name}"
 
-    members = ", ".join(f"{name} variant" for name in properties)
-    pair = f"from_json('[' || payload || ',null]', 'array<struct<{members}>>', {_STRICT_JSON})"
-    checked = f"if(size(pair) = 2 and pair[0] is not null, struct({', '.join(map(typed, properties))}), null)"
-    # The lambda only gives the parsed value a name, so that it is parsed once.
-    return F.expr(f"transform(array({pair}), pair -> {checked})[0]")
+def _checked(name: str, kind: str) -> str:
+    member = f"doc.pair[0].{name}"
+    return f"if(schema_of_variant({member}) {_ACCEPTED_JSON[kind]}, try_cast({member} as {kind}), null) as {name}"
+
+
+def _maybe_not_text(value: str) -> str:
+    """Spark reads any JSON value as text if asked to. Only text that looks like another value can have been one."""
+    return f"(instr('-0123456789[{{', left({value}, 1)) > 0 or {value} in ('true', 'false')) is true"
+
+
+def parsed_payload(properties: Collection[str], column: str = "payload") -> Column:
+    """A payload column as a struct of the named properties; null unless it is one valid JSON object.
+
+    A property is null if it is missing or not of its documented type. Payloads are read straight into those types.
+    The few for which that fails or leaves a doubt are read again as variants, which tell their type but cost more.
+    """
+    kinds = {name: PROPERTY_TYPES[name] for name in properties}
+    is_object = "doc.flaw is null and size(doc.pair) = 2 and get(doc.pair, 0) is not null"
+    doubts = [_maybe_not_text(f"doc.pair[0].{name}") for name, kind in kinds.items() if kind == "string"]
+    doubts += [
+        f"exists(doc.pair[0].{name}, item -> {_maybe_not_text('item')}) is true"
+        for name, kind in kinds.items()
+        if kind == "array<string>"
+    ]
+    checked = ", ".join(_checked(name, kind) for name, kind in kinds.items())
+    carefully = _read(column, dict.fromkeys(kinds, "variant"), f"if({is_object}, struct({checked}), null)")
+    beyond_doubt = " and ".join([is_object, *(f"not ({doubt})" for doubt in doubts)])
+    return F.expr(_read(column, kinds, f"if({beyond_doubt}, doc.pair[0], {carefully})"))

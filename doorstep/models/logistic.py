@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import computed_once, record
+from doorstep.functions.columns import as_rows, computed_once, record
 from doorstep.models.features import FeatureEncoder
 from doorstep.models.training import TooFewLabels, TrainingSet
 from doorstep.sources.literals import small_table
@@ -49,8 +49,9 @@ class LogisticRisk:
         return cls(training.encoder, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     def _contributions(self) -> Column:
-        terms = (f"{entry.expression} * ({weight!r}D)" for entry, weight in zip(self.encoder.inputs, self.coefficients))
-        return F.expr(f"array({', '.join(terms)})")
+        """Each input's term of the log-odds, in the order of the inputs' names."""
+        by_name = sorted(zip(self.encoder.inputs, self.coefficients))
+        return F.expr(f"array({', '.join(f'{entry.expression} * ({weight!r}D)' for entry, weight in by_name)})")
 
     def probability(self) -> Column:
         """The model's probability for a row. The class weights inflate it; it ranks well but is not calibrated."""
@@ -65,19 +66,17 @@ class LogisticRisk:
 
     def order_factors(self, orders: DataFrame, count: int = FACTORS_PER_ORDER) -> DataFrame:
         """The ``count`` features that raise each order's log-odds most, ties going by name."""
-        terms, names = F.col("terms"), F.lit(self.encoder.names)
-        # Sorting plain numbers is cheap, so it is used to find the few features worth naming and ranking.
-        bar = F.array_min(F.slice(F.sort_array(terms, asc=False), 1, count))
-        contenders = F.filter(F.sequence(F.lit(0), F.lit(len(self.coefficients) - 1)), lambda at: terms[at] >= F.col("bar"))
-        ranked = F.sort_array(F.transform(contenders, lambda at: record(negated=-terms[at], feature=names[at])))
-        return (
-            orders.select("order_id", self._contributions().alias("terms"))
-            .withColumn("bar", computed_once(bar))
-            .select("order_id", F.posexplode(F.slice(ranked, 1, count)))
-            .select(
-                "order_id",
-                (F.col("pos") + 1).alias("factor_rank"),
-                "col.feature",
-                (0.0 - F.col("col.negated")).alias("contribution"),
-            )
+        terms, leading = F.col("terms"), F.col("leading")
+        ranked = orders.select("order_id", computed_once(self._contributions()).alias("terms")).withColumn(
+            "leading", F.slice(F.reverse(F.sort_array(terms)), 1, count)
         )
+        # Only numbers are sorted. Each is then found again, after the place of the one before it if the two are equal.
+        skipped, factors = F.lit(0), []
+        for rank in range(min(count, len(self.coefficients))):
+            rest = F.slice(terms, skipped + 1, len(self.coefficients))
+            ranked = ranked.withColumn(f"place_{rank}", skipped + F.array_position(rest, leading[rank]).cast("int"))
+            place = F.col(f"place_{rank}")
+            skipped = F.when(F.get(leading, rank + 1) == leading[rank], place).otherwise(0)
+            factors.append(record(factor_rank=rank + 1, place=place, contribution=leading[rank] + 0.0))
+        feature = F.element_at(F.lit(sorted(self.encoder.names)), F.col("place")).alias("feature")
+        return ranked.select("order_id", as_rows(factors)).select("order_id", "factor_rank", feature, "contribution")

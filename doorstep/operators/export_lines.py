@@ -5,46 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import computed_once, first_match, holds
+from doorstep.functions.columns import as_rows, first_match, holds, let, record
 from doorstep.functions.csv_records import csv_fields, typed_value
+from doorstep.operators.skew import lookup_summary
+from doorstep.sources.scratch import materialize
 from doorstep.sources.tables import ORDERS, TEXT
 
 _BLANK_OR_HEADER = r'\A(?:\z|(?:order_id|"order_id")(?:,|\z))'
 
 
+def _typed_order(fields: Column) -> Column:
+    columns = enumerate(ORDERS.schema)
+    return F.struct(*(typed_value(F.get(fields, place), column.dataType).alias(column.name) for place, column in columns))
+
+
+def _verdict(fields: Column, order: Column) -> Column:
+    unfit = first_match(
+        (order[column.name].isNull() & (F.get(fields, place) != ""), column.name)
+        for place, column in enumerate(ORDERS.schema)
+        if column.dataType != TEXT
+    )
+    faults = [
+        (~holds(F.size(fields) == len(ORDERS.schema)), "field_count"),
+        (order["order_id"].isNull(), "missing_order_id"),
+        (unfit.isNotNull(), "bad_value"),
+    ]
+    return record(reason=first_match(faults), unfit=unfit, order=order)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Judge every line that is neither empty nor a header.
 
     An accepted line gets its typed ``order`` struct. A rejected one keeps its text and gets the first ``reason``
     that applies: ``field_count``, ``missing_order_id``, or ``bad_value`` with the leftmost ``bad_column``.
     """
-    line, text, order = F.col("raw_line"), F.col("text"), F.col("order")
-    cells = [(field, F.get(text, place)) for place, field in enumerate(ORDERS.schema)]
-    typed = F.struct(*(typed_value(cell, field.dataType).alias(field.name) for field, cell in cells))
-    unfit = first_match(
-        ((cell != "") & order[field.name].isNull(), field.name) for field, cell in cells if field.dataType != TEXT
-    )
-    reason = first_match(
-        [
-            (~holds(F.size(text) == len(cells)), "field_count"),
-            (order["order_id"].isNull(), "missing_order_id"),
-            (unfit.isNotNull(), "bad_value"),
-        ]
-    )
+    line = F.col("raw_line")
+    verdict = let(csv_fields(line), lambda fields: let(_typed_order(fields), lambda order: _verdict(fields, order)))
+    judged = lines.where(~line.rlike(_BLANK_OR_HEADER)).select("*", as_rows([verdict]))
     rejected = F.col("reason").isNotNull()
-    return (
-        lines.where(~line.rlike(_BLANK_OR_HEADER))
-        .withColumn("text", computed_once(csv_fields(line)))
-        .withColumn("order", computed_once(typed))
-        .withColumn("reason", reason)
-        .select(
-            "line_id",
-            "file_name",
-            "reason",
-            F.when(F.col("reason") == "bad_value", unfit).alias("bad_column"),
-            F.when(rejected, line).alias("raw_line"),
-            F.when(~rejected, order).alias("order"),
-        )
+    return judged.select(
+        "line_id",
+        "file_name",
+        "reason",
+        F.when(F.col("reason") == "bad_value", F.col("unfit")).alias("bad_column"),
+        F.when(rejected, line).alias("raw_line"),
+        F.when(~rejected, F.col("order")).alias("order"),
     )
 
 
@@ -72,9 +77,9 @@ def not_yet_superseded(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
 def with_change_kind(merged: DataFrame, original: DataFrame) -> DataFrame:
     """Label each merged order ``inserted``, ``updated`` or ``unchanged`` against the table before any merge."""
-    restated = merged.where(F.col("source_line_id").isNotNull())
+    restated = materialize(merged.where(F.col("source_line_id").isNotNull()))
     # Only restated orders can differ, so the bulk of the table stays out of the comparison.
-    earlier = original.join(restated.select("order_id"), "order_id", "left_semi")
+    earlier = lookup_summary(original, restated.select("order_id"), "order_id", spread_by="order_id", how="inner")
     row = F.struct(*ORDERS.columns)
     kind = first_match([(F.col("before").isNull(), "inserted"), (F.col("before") != row, "updated")], "unchanged")
     compared = restated.join(earlier.select("order_id", row.alias("before")), "order_id", "left")

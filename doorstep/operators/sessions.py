@@ -1,6 +1,6 @@
 """The session log: one row per checkout, with its decision, result, delivery outcome and refunds.
 
-Every column is a fixed-size aggregate that does not care about the order of its input. The log therefore needs
+Every column is an aggregate that keeps one value and ignores the order of its input. The log therefore needs
 no window, collapses a runaway session before the shuffle, and is built by the same code in batch and streaming.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from doorstep.functions import payloads
 from doorstep.functions.columns import holds
 from doorstep.functions.economics import NO_FRICTION, STANDARD_ECONOMICS, Economics
-from doorstep.operators.events import EVENT_ORDER, events_of, once_each, payload_of
+from doorstep.operators.events import EVENT_ORDER, events_of, once_each
 
 LOG_COLUMNS = (
     "order_session_id",
@@ -57,36 +57,39 @@ _SPEAKING_EVENTS = {
 }
 
 
-def session_steps(events: DataFrame) -> DataFrame:
-    """The events that belong to a session, with the parsed payloads that ``session_aggregates`` read."""
-    parsed = {event: payload_of(event, *properties) for event, (_, properties) in _SPEAKING_EVENTS.items()}
-    return events.where("order_session_id is not null").withColumns(parsed).drop("payload")
-
-
 def session_refunds(events: DataFrame) -> DataFrame:
     """Each refund once, with its session and ``refund_amount_inr``. Repeats of other events do no harm."""
-    refunds = events_of(events.where("order_session_id is not null"), payloads.REFUNDED, "refund_amount_inr")
-    return once_each(refunds, "order_session_id", "refund_amount_inr")
+    return once_each(events_of(events, payloads.REFUNDED, "refund_amount_inr"), "order_session_id", "refund_amount_inr")
+
 
+def _chosen(extreme: str, condition: str, column: str) -> str:
+    return f"{extreme}(if({condition}, struct({', '.join(EVENT_ORDER)}, {column}), null)).{column}"
 
-def session_aggregates() -> list[Column]:
-    """Everything the log knows about a session but its refunds."""
 
-    def chosen(extreme: str, condition: str, column: str) -> str:
-        return f"{extreme}(if({condition}, struct({', '.join(EVENT_ORDER)}, {column}), null)).{column}"
+def _reached(event: str, condition: str = "true") -> str:
+    return f"bool_or(event_name = '{event}' and {condition})"
 
-    def reached(event: str, condition: str = "true") -> str:
-        return f"bool_or(event_name = '{event}' and {condition})"
 
+def summarize_sessions(events: DataFrame, *more: Column) -> DataFrame:
+    """Everything the log knows about a session but its refunds, and ``more`` aggregates. May be a stream.
+
+    Payloads are parsed after the aggregation, so only for the chosen events of the sessions that a reader keeps.
+    """
     columns = {"started_at": "min(event_time)"}
-    columns |= {name: chosen("min", f"{name} is not null", name) for name in SHARED_FIELDS}
-    for event, (extreme, properties) in _SPEAKING_EVENTS.items():
-        payload = chosen(extreme, f"event_name = '{event}'", event)
-        columns |= {name: f"{payload}.{name}" for name in properties}
-    columns |= {step: reached(event) for step, event in STEP_EVENTS.items()}
-    columns["abandoned"] = f"{reached(payloads.ABANDONED)} and not {reached(payloads.COMPLETED)}"
-    columns["got_score"] = reached(payloads.SCORED, "risk_score is not null")
-    return [F.expr(f"{aggregate} as {name}") for name, aggregate in columns.items()]
+    columns |= {name: _chosen("min", f"{name} is not null", name) for name in SHARED_FIELDS}
+    columns |= {event: _chosen(end, f"event_name = '{event}'", "payload") for event, (end, _) in _SPEAKING_EVENTS.items()}
+    columns |= {step: _reached(event) for step, event in STEP_EVENTS.items()}
+    columns["abandoned"] = f"{_reached(payloads.ABANDONED)} and not {_reached(payloads.COMPLETED)}"
+    columns["got_score"] = _reached(payloads.SCORED, "risk_score is not null")
+    parsed = {event: payloads.parsed_payload(properties, event) for event, (_, properties) in _SPEAKING_EVENTS.items()}
+    return (
+        events.where("order_session_id is not null")
+        .groupBy("order_session_id")
+        .agg(*(F.expr(f"{aggregate} as {name}") for name, aggregate in columns.items()), *more)
+        .withColumns(parsed)
+        .selectExpr("*", *(f"{event}.*" for event in parsed))
+        .drop(*parsed)
+    )
 
 
 def session_log(events: DataFrame) -> DataFrame:
@@ -95,8 +98,7 @@ def session_log(events: DataFrame) -> DataFrame:
     A reader pays only for the columns it selects: unused payloads are not parsed, and unused refunds not joined.
     """
     refunded = session_refunds(events).groupBy("order_session_id").agg(F.sum("refund_amount_inr").alias("refunded_inr"))
-    sessions = session_steps(events).groupBy("order_session_id").agg(*session_aggregates())
-    return sessions.join(refunded, "order_session_id", "left").fillna({"refunded_inr": 0})
+    return summarize_sessions(events).join(refunded, "order_session_id", "left").fillna({"refunded_inr": 0})
 
 
 def had_friction() -> Column:

@@ -23,9 +23,12 @@ MAX_HOT_KEYS = 1_000
 MAX_PARTS = 8_192
 _SAMPLES_PER_TASK = 100
 
+# A narrow table is broadcast up to this many times the rows per task: a million rows by default.
+BROADCAST_FACTOR = 10
+
 
 def rows_per_task(spark: SparkSession) -> int:
-    """How many rows of one key a task may get, and how many rows a broadcast table may have."""
+    """How many rows of one key a task may get."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
@@ -85,9 +88,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, *, spread_by: str,
 
 
 def lookup_summary(facts: DataFrame, summary: DataFrame, key: str, *, spread_by: str, how: str = "left") -> DataFrame:
-    """``lookup`` for an aggregate that is usually small: it is counted, and broadcast if it really is."""
+    """``lookup`` for a narrow table that is usually small: it is counted, and broadcast if it really is."""
     summary = materialize(summary)
-    if summary.count() <= rows_per_task(facts.sparkSession):
+    if summary.count() <= BROADCAST_FACTOR * rows_per_task(facts.sparkSession):
         return facts.join(F.broadcast(summary), key, how)
     return lookup(facts, summary, key, spread_by=spread_by, how=how)
 

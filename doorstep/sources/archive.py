@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,21 +20,22 @@ def week_of(time: Column) -> Column:
 
 
 class EventArchive:
-    """Parquet rows of a declared schema, partitioned by the week of their ``event_time``."""
+    """Parquet rows of a declared schema, partitioned by the ``sections`` columns and the week of ``event_time``."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, sections: Sequence[str] = ()) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.sections = sections
 
     def append(self, events: DataFrame) -> None:
         """Write to a new sub-folder; in a shared one, the commit would also publish what a killed write left there."""
         weekly = events.select(*self.schema.names, week_of(F.col("event_time")).alias(WEEK))
-        weekly.write.partitionBy(WEEK).parquet(f"{self.folder}/write={uuid.uuid4()}")
+        weekly.write.partitionBy(*self.sections, WEEK).parquet(f"{self.folder}/write={uuid.uuid4()}")
 
     def read(self, since: Column | None = None) -> DataFrame:
         """All events, or those from the time ``since`` on, for which earlier weeks are not opened."""
-        if not hadoop.find(self.spark, self.folder, f"write=*/{WEEK}=*"):
+        if not hadoop.find(self.spark, self.folder, "write=*/*=*"):
             return empty_table(self.spark, self.schema)
         stored = self.spark.read.schema(StructType([*self.schema, StructField(WEEK, DateType())])).parquet(self.folder)
         if since is not None:

@@ -10,38 +10,48 @@ from doorstep.functions.clock import moment
 from doorstep.operators.events import validate
 from doorstep.sources.archive import EventArchive
 from doorstep.sources.literals import empty_table
-from doorstep.sources.scratch import held
 from doorstep.sources.tables import EVENTS
 from doorstep.streaming.job import StreamJob, for_each_update
 
+ACCEPTED, QUARANTINED = "accepted", "quarantined"
+
 
 class TelemetryIngest(StreamJob):
-    """Writes each event once: typed to ``events`` or, as it came and with a ``reject_reason``, to ``quarantine``.
+    """Writes each event once: typed under ``status=accepted``, or as it came under ``status=quarantined``.
 
-    A batch adds only the ids that its table lacks, which drops repeats however late they come and makes a batch
+    A batch adds only the ids that the table lacks, which drops repeats however late they come and makes a batch
     safe to run again, with no streaming state. A repeat is an exact copy, times included, so it is looked for
     only among the stored events of the batch's own time span.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        judged = validate(empty_table(spark, EVENTS.schema))
-        typed, raw = judged.drop("payload", "reject_reason"), judged.select(*EVENTS.columns, "reject_reason")
-        self.events = EventArchive(spark, f"{self.folder}/events", typed.schema)
-        self.quarantine = EventArchive(spark, f"{self.folder}/quarantine", raw.schema)
+        layout = _judged(empty_table(spark, EVENTS.schema)).schema
+        self.events = EventArchive(spark, f"{self.folder}/events", layout, sections=["status"])
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return for_each_update(source, self._apply)
 
     def read(self) -> DataFrame:
-        return self.events.read()
+        return self.events.read().where(F.col("status") == ACCEPTED).drop("payload", "reject_reason", "status")
+
+    def quarantine(self) -> DataFrame:
+        """The unusable events, each with its ``reject_reason``."""
+        return self.events.read().where(F.col("status") == QUARANTINED).select(*EVENTS.columns, "reject_reason")
 
     def _apply(self, delivered: DataFrame) -> None:
         sent, received = delivered.agg(F.min("event_time"), F.min("received_at")).first()
-        if sent is None:
-            return
-        usable = F.col("reject_reason").isNull()
-        with held(validate(delivered.distinct())) as judged:
-            for archive, rows in ((self.events, judged.where(usable)), (self.quarantine, judged.where(~usable))):
-                known = archive.read(since=moment(sent)).where(F.col("received_at") >= moment(received))
-                archive.append(rows.join(known.select("event_id"), "event_id", "left_anti"))
+        if sent is not None:
+            known = self.events.read(since=moment(sent)).where(F.col("received_at") >= moment(received))
+            self.events.append(_judged(_unseen(delivered, known)))
+
+
+def _unseen(delivered: DataFrame, known: DataFrame) -> DataFrame:
+    """One copy of each delivered event whose id is not known."""
+    # Catalyst would move an anti-join below the distinct, where all copies of one event would meet in one task.
+    flagged = delivered.distinct().join(known.select("event_id", F.lit(True).alias("known")), "event_id", "left")
+    return flagged.where(F.col("known").isNull()).drop("known")
+
+
+def _judged(events: DataFrame) -> DataFrame:
+    return validate(events).withColumn("status", F.when(F.col("reject_reason").isNull(), ACCEPTED).otherwise(QUARANTINED))

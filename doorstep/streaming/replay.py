@@ -13,7 +13,7 @@ def replay(events: DataFrame, landing: str, batches: int = BACKFILL_BATCHES) ->
     A file stream cannot take less than a file at a time, so the log is first laid out anew in the unused
     folder ``landing``, in files by time of receipt.
     """
-    files_per_batch = max(1, events.rdd.getNumPartitions() // batches)
+    files_per_batch = max(1, events.rdd.getNumPartitions())
     events.repartitionByRange(files_per_batch * batches, "received_at", "event_id").write.parquet(landing)
     reader = events.sparkSession.readStream.schema(events.schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from doorstep.functions.columns import sum_or_zero
-from doorstep.operators.sessions import LOG_COLUMNS, session_aggregates, session_refunds, session_steps
+from doorstep.operators.sessions import LOG_COLUMNS, session_refunds, summarize_sessions
 from doorstep.streaming.job import StreamJob, for_each_update
 
 
 class LiveSessionLog(StreamJob):
     """Inserts new sessions and updates known ones. A batch reads and writes only the sessions it touches.
 
-    The state is one fixed-size row per session, and the ids of the refunds.
+    The state is one row per session, and the ids of the refunds.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -21,12 +21,9 @@ class LiveSessionLog(StreamJob):
         self.sessions = self._table("sessions", "order_session_id")
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        log = (
-            session_steps(source)
-            .unionByName(session_refunds(source), allowMissingColumns=True)
-            .groupBy("order_session_id")
-            .agg(*session_aggregates(), sum_or_zero("refund_amount_inr").alias("refunded_inr"))
-        )
+        # A stream cannot join two aggregates, so the refund amounts enter the one aggregation as rows of their own.
+        steps = source.unionByName(session_refunds(source), allowMissingColumns=True)
+        log = summarize_sessions(steps, sum_or_zero("refund_amount_inr").alias("refunded_inr"))
         return for_each_update(log.select(*LOG_COLUMNS), self.sessions.upsert)
 
     def read(self) -> DataFrame:

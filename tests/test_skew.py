@@ -30,7 +30,7 @@ def facts(spark, rows):
 
 @pytest.fixture
 def dimension(spark):
-    return small_table(spark, [("hot", -1), *((f"k{number}", number) for number in range(200))], "key string, extra bigint")
+    return small_table(spark, [("hot", -1), *((f"k{number}", number) for number in range(260))], "key string, extra bigint")
 
 
 def test_heavy_keys_and_only_those_are_hot(facts):

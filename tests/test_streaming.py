@@ -55,7 +55,7 @@ def test_the_table_is_right_after_every_delivery_and_restart(spark, tmp_path, na
 def test_every_event_ends_up_once_in_the_table_or_in_quarantine(spark, awkward_shop, tmp_path):
     job = TelemetryIngest(spark, tmp_path)
     accepted = by_key(job.catch_up(EVENTS.stream(spark, awkward_shop, files_per_batch=1)), "event_id")
-    rejected = by_key(job.quarantine.read(), "event_id")
+    rejected = by_key(job.quarantine(), "event_id")
     delivered = {event["event_id"]: event for event in TABLES[EVENTS]}
     assert sorted([*accepted, *rejected]) == sorted(delivered)
     assert {row.pop("reject_reason") for row in rejected.values()} == {"unknown_event_name", "missing_session", "missing_user", "bad_payload"}
