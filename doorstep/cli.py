@@ -17,7 +17,16 @@ from doorstep.plans.catalog import all_queries
 from doorstep.plans.streams import SCORING_STARTS
 from doorstep.session import build_session
 from doorstep.sources.order_csv import OrderExport, read_orders_csv
-from doorstep.sources.tables import EVENTS, EXPORT_LINES, ORDERS, PROFILES, REQUESTS, RETURN_REASONS, SCORES
+from doorstep.sources.tables import (
+    EVENTS,
+    EXPORT_LINES,
+    ORDERS,
+    PROFILES,
+    REQUESTS,
+    RETURN_REASONS,
+    SCORES,
+    register_views,
+)
 from doorstep.sources.versioned import publish_table
 from doorstep.streaming.ingest import TelemetryIngest
 from doorstep.streaming.job import StreamJob
@@ -49,6 +58,13 @@ def query(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     return {args.name: publish_table(result, args.out) if args.out else result}
 
 
+def sql(spark: SparkSession, args: argparse.Namespace) -> Outputs:
+    """Run a Spark SQL query with the shop's tables as views and, with --out, write its result."""
+    register_views(spark, args.data)
+    result = spark.sql(args.text)
+    return {args.text: publish_table(result, args.out) if args.out else result}
+
+
 def merge_orders(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Merge the export lines into the orders table, which on the first run starts as a copy of the orders."""
     feed = OrderFeed(spark, args.out)
@@ -133,11 +149,12 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         options.set_defaults(command=command)
         options.add_argument("--data", default=".", help="folder with the shop's Parquet tables")
-        options.add_argument("--out", required=command is not query, help="folder to write to")
+        options.add_argument("--out", required=command not in (query, sql), help="folder to write to")
         options.add_argument("--show", type=int, default=20, help="rows to print of each result")
         return options
 
     add(query).add_argument("name", choices=all_queries(), metavar="NAME")
+    add(sql).add_argument("text")
     for command in (merge_orders, export_orders, train, ship, score, intervene, chain):
         options = add(command)
         options.add_argument("--orders-csv", help="read the orders from these CSV files instead of from --data")

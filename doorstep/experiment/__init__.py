@@ -1 +1 @@
-"""The randomised test of dynamic friction: its design, population, metrics, guardrails and verdict."""
+"""The randomised test of the per-order policy: its design, population, metrics, guardrails and verdict."""

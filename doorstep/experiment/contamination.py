@@ -62,7 +62,9 @@ def households(requests: DataFrame, arms: DataFrame) -> DataFrame:
         .select("user_id", F.coalesce("anchor", "user_id").alias("household_id"), "arm")
     )
     both_arms = F.bool_or(F.col("arm") == CONTROL) & F.bool_or(F.col("arm") == VARIANT)
-    homes = members.groupBy("household_id").agg(F.count("*").alias("household_size"), holds(both_arms).alias("mixed_arms"))
+    homes = members.groupBy("household_id").agg(
+        F.count("*").alias("household_size"), holds(both_arms).alias("mixed_arms")
+    )
     housed = lookup(members, homes, "household_id", spread_by="user_id")
     return housed.select("user_id", "household_id", "household_size", "arm", "mixed_arms")
 

@@ -22,7 +22,7 @@ ARMS = {"control": CONTROL, "variant": VARIANT}
 class Design:
     """The pre-registered plan. ``name`` seeds the assignment, so a new experiment deals users afresh."""
 
-    name: str = "dynamic-friction"
+    name: str = "checkout-interventions"
     first_day: date = date(2025, 9, 1)
     ramp_days: int = 2
     ramp_percent: int = 5

@@ -39,9 +39,11 @@ def clustered_mean(total: Column, size: Column) -> Column:
 
 
 def arm_means(user_totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """A ``control`` and a ``variant`` ``clustered_mean`` per group, from each user's ``arm``, ``total`` and ``size``."""
+    """The ``control`` and ``variant`` clustered means per group, from users' ``arm``, ``total`` and ``size``."""
     total = F.col("total").cast("double")
-    means = (clustered_mean(F.when(F.col("arm") == arm, total), F.col("size")).alias(side) for side, arm in ARMS.items())
+    means = (
+        clustered_mean(F.when(F.col("arm") == arm, total), F.col("size")).alias(side) for side, arm in ARMS.items()
+    )
     return user_totals.groupBy(*by).agg(*means)
 
 

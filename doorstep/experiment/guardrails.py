@@ -123,7 +123,7 @@ def _ending_marks(events: DataFrame) -> DataFrame:
     Once repeats are dropped, plain counts of the marks give sessions and abandonments, in batch or on a stream.
     """
     in_arm = F.col("experiment_variant").isin(*ARMS.values())
-    endings = events.where(is_event(COMPLETED, ABANDONED) & F.col("order_session_id").isNotNull() & is_elevated() & in_arm)
+    endings = events.where(is_event(COMPLETED, ABANDONED) & is_elevated() & in_arm).dropna(subset="order_session_id")
     marks = F.when(is_event(COMPLETED), F.lit(["ended", "completed"])).otherwise(F.lit(["ended"]))
     return endings.select(
         F.col("event_time").cast("date").alias("event_day"),
@@ -140,7 +140,8 @@ def daily_abandonment(events: DataFrame, design: Design = PLANNED) -> DataFrame:
     for side, arm in ARMS.items():
         figures[f"{side}_sessions"] = arm_sum(arm, ended)
         figures[f"{side}_abandoned"] = arm_sum(arm, ended) - arm_sum(arm, completed)
-    daily = _ending_marks(events).distinct().groupBy("event_day").agg(*(value.alias(name) for name, value in figures.items()))
+    marks = _ending_marks(events).distinct()
+    daily = marks.groupBy("event_day").agg(*(value.alias(name) for name, value in figures.items()))
     variant, control = ([F.col(f"{side}_abandoned"), F.col(f"{side}_sessions")] for side in ("variant", "control"))
     return daily.withColumns(
         {

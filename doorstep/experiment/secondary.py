@@ -97,13 +97,16 @@ def repeat_purchase_rates(sessions: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.min("order_date").alias("next_order_at"))
     )
-    followed = users.join(next_orders, "user_id", "left").withColumn("seen_until", orders.agg(F.max("order_date")).scalar())
+    last_order_at = orders.agg(F.max("order_date")).scalar()
+    followed = users.join(next_orders, "user_id", "left").withColumn("seen_until", last_order_at)
 
     def retention(arm: str, days: int) -> Column:
         deadline = start + hours(24 * days)
         observed = deadline <= F.col("seen_until")
         repeated = observed & (F.col("next_order_at") <= deadline)
-        return record(arm=arm, horizon_days=days, observed_users=arm_sum(arm, observed), repeat_users=arm_sum(arm, repeated))
+        return record(
+            arm=arm, horizon_days=days, observed_users=arm_sum(arm, observed), repeat_users=arm_sum(arm, repeated)
+        )
 
     report = fixed_report(followed, (retention(*row) for row in product(ARMS.values(), REPEAT_HORIZON_DAYS)))
     return report.withColumn("repeat_rate", F.try_divide("repeat_users", "observed_users"))

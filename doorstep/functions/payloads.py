@@ -53,7 +53,9 @@ _ACCEPTED_JSON = {
     "double": "rlike '^(BIGINT|DOUBLE|DECIMAL)'",
     "array<string>": "in ('ARRAY<STRING>', 'ARRAY<VOID>')",
 }
-_JSON_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
+_JSON_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
+)
 
 
 def _read(column: str, members: Mapping[str, str], result: str) -> str:

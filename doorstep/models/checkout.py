@@ -17,16 +17,16 @@ from doorstep.models.training import TooFewLabels, prepare
 from doorstep.operators.customer_context import with_profiles
 from doorstep.operators.rule_scores import LARGE_ORDER_ABOVE
 
-# Amounts and counts are heavy-tailed, so they enter by a logarithm. Return rates get one made-up return in five
-# made-up orders, so that a single order does not make a customer look perfect or hopeless.
+# Amounts and counts are heavy-tailed, so they enter by a logarithm. Return rates start from one return in
+# five orders, so that a single order makes nobody look perfect or hopeless, and are bounded against bad counts.
 CHECKOUT_FEATURES = FeatureSet(
     numeric={
         "log_order_value": "asinh(order_value_inr)",
         "log_tenure_days": "asinh(user_tenure_days)",
         "log_orders": "asinh(historical_orders)",
         "log_lifetime_value": "asinh(customer_lifetime_value)",
-        "return_rate": "least(try_divide(historical_rto_count + 1D, historical_orders + 5D), 1D)",
-        "cod_return_rate": "least(try_divide(previous_cod_rtos + 1D, previous_cod_orders + 5D), 1D)",
+        "return_rate": "tanh(try_divide(historical_rto_count + 1D, historical_orders + 5D))",
+        "cod_return_rate": "tanh(try_divide(previous_cod_rtos + 1D, previous_cod_orders + 5D))",
         "in_spike_cohort": "in_spike_cohort",
         "large_first_cod_order": "large_first_cod_order",
     },
@@ -46,7 +46,8 @@ RIDGE_PENALTY = 10.0
 def _with_derived_inputs(checkouts: DataFrame, time: str) -> DataFrame:
     described = checkouts.withColumns({"time_of_day": day_part(F.hour(time)), "new_vs_returning_user": user_stage()})
     large_first = is_cod() & (F.col("new_vs_returning_user") == NEW) & (F.col("order_value_inr") > LARGE_ORDER_ABOVE)
-    return described.withColumns({"in_spike_cohort": holds(in_spike_cohort()), "large_first_cod_order": holds(large_first)})
+    interactions = {"in_spike_cohort": holds(in_spike_cohort()), "large_first_cod_order": holds(large_first)}
+    return described.withColumns(interactions)
 
 
 def order_inputs(orders: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ _LOG_ODDS_PER_MARGIN = 2.0
 
 
 def _shapley_table(tree: Mapping[int, Row], player_of: Sequence[int]) -> tuple[list[Row], float, np.ndarray]:
-    """A tree's splits, its mean output, and each player's value per pattern, where bit ``i`` says split ``i`` goes left."""
+    """A tree's splits, its mean output, and each player's value per pattern; a set bit is a split that goes left."""
     splits = [node for node in tree.values() if node.leftChild >= 0]
     patterns = np.arange(1 << len(splits))
     goes_left = {node.id: (patterns >> bit) & 1 for bit, node in enumerate(splits)}
@@ -49,7 +49,8 @@ def _shapley_table(tree: Mapping[int, Row], player_of: Sequence[int]) -> tuple[l
     values = np.zeros((len(patterns), max(player_of) + 1))
     for known, before in worth.items():
         for player in players - known:
-            values[:, player] += (worth[known | {player}] - before) / (len(players) * comb(len(players) - 1, len(known)))
+            chance = 1 / (len(players) * comb(len(players) - 1, len(known)))
+            values[:, player] += chance * (worth[known | {player}] - before)
     return splits, float(worth[frozenset()][0]), values
 
 

@@ -57,10 +57,11 @@ _STORED_NUMBERS = (
     "previous_cod_orders",
     "previous_cod_rtos",
 )
+_CALENDAR_NUMBERS = {"order_hour": "hour(order_date)", "order_dow": "weekday(order_date)"}
 
 # The inputs of the order risk models.
 ORDER_FEATURES = FeatureSet(
-    numeric={name: name for name in _STORED_NUMBERS} | {"order_hour": "hour(order_date)", "order_dow": "weekday(order_date)"},
+    numeric={name: name for name in _STORED_NUMBERS} | _CALENDAR_NUMBERS,
     categorical=(
         "city_tier",
         "item_category",

@@ -26,8 +26,8 @@ def _summed_counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("order_count", "rto_count")]
 
 
-def top_risk_cohorts(orders: DataFrame, min_orders: int = MIN_TRUSTED_ORDERS, top: int = 5) -> DataFrame:
-    """The lever combinations with the highest rounded return rate among those large enough to trust."""
+def cohort_stats(orders: DataFrame) -> DataFrame:
+    """Size, rounded return rate with its lower bound, mean order value and loss of each combination of the levers."""
     size, returns = F.col("order_count"), F.col("rto_count")
     mean_value = rounded_quotient(F.sum(F.col("order_value_inr").cast(WIDE_INTEGER)), F.count("order_value_inr"))
     # Rounding to nine places first clears the square root's noise off values that are exactly a half.
@@ -35,7 +35,6 @@ def top_risk_cohorts(orders: DataFrame, min_orders: int = MIN_TRUSTED_ORDERS, to
     return (
         orders.groupBy(*LEVERS)
         .agg(*_counts(), mean_value.alias("avg_order_value"))
-        .where(size >= min_orders)
         .select(
             *LEVERS,
             size,
@@ -45,11 +44,15 @@ def top_risk_cohorts(orders: DataFrame, min_orders: int = MIN_TRUSTED_ORDERS, to
             "avg_order_value",
             (returns * FLAT_RETURN_COST).alias("estimated_rto_loss_inr"),
         )
-        .orderBy(F.desc("rto_rate_pct"), *map(F.asc_nulls_last, LEVERS))
-        .limit(top)
     )
 
 
+def top_risk_cohorts(orders: DataFrame, min_orders: int = MIN_TRUSTED_ORDERS, top: int = 5) -> DataFrame:
+    """The cohorts with the highest rounded return rate among those large enough to trust, ties going by name."""
+    trusted = cohort_stats(orders).where(F.col("order_count") >= min_orders)
+    return trusted.orderBy(F.desc("rto_rate_pct"), *map(F.asc_nulls_last, LEVERS)).limit(top)
+
+
 def drilldown(orders: DataFrame, min_orders: int = MIN_TRUSTED_ORDERS) -> DataFrame:
     """Rate, lift over the whole shop and loss for every subset of the levers, named in ``grain``."""
     size, returns = F.col("order_count"), F.col("rto_count")

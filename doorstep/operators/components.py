@@ -11,7 +11,8 @@ from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,16 +63,18 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def _shortcut(edges: DataFrame) -> DataFrame:
     """Flatten the paths that happen to lie within one bounded run of a partition, which saves whole passes."""
 
-    def flatten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while run := list(islice(batches, _BATCHES_PER_SHORTCUT)):
-            codes, names = pd.factorize(pd.concat(run).to_numpy().ravel(), sort=True)
-            ends, root = codes.reshape(-1, 2), np.arange(len(names))
-            while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-                np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+            sides = pa.Table.from_batches(run).columns
+            names = pa.chunked_array(sides[0].chunks + sides[1].chunks).unique().sort()
+            ends = np.array([pc.index_in(side, names).to_numpy() for side in sides])
+            root = np.arange(len(names))
+            while (ends := ends[:, ends[0] != ends[1]]).size:
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
                 while not np.array_equal(root[root], root):
                     root = root[root]
                 ends = root[ends]
-            hung = root != np.arange(len(names))
-            yield pd.DataFrame({"node": names[hung], "anchor": names[root[hung]]})
+            hung = np.flatnonzero(root != np.arange(len(names)))
+            yield pa.record_batch({"node": names.take(hung), "anchor": names.take(root[hung])})
 
-    return edges.select("node", "anchor").mapInPandas(flatten, "node string, anchor string")
+    return edges.select("node", "anchor").mapInArrow(flatten, "node string, anchor string")

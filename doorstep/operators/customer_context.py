@@ -32,7 +32,8 @@ def history_before_order(orders: DataFrame) -> DataFrame:
         "cod_rtos": holds(is_cod() & returned).cast("int"),
     }
     placeable = F.col("user_id").isNotNull() & F.col("order_date").isNotNull()
-    steps = orders.where(placeable).withColumns(contributions).select("order_id", "user_id", "order_date", *contributions)
+    counted = orders.where(placeable).withColumns(contributions)
+    steps = counted.select("order_id", "user_id", "order_date", *contributions)
     summed = running_totals(steps, ["user_id"], ["order_date", "order_id"], list(contributions))
     earlier = ((F.col(f"running_{name}") - F.col(name)).alias(f"prior_{name}") for name in contributions)
     unplaced = orders.where(~placeable).select("order_id", *(F.lit(0) for _ in contributions))

@@ -32,13 +32,19 @@ def match_outcomes(steps: DataFrame) -> DataFrame:
     """One row per decision and outcome of its session within 30 days after it, or one with nulls if there is none."""
     steps = materialize(steps.distinct())
     decisions = steps.where(is_event(ASSIGNED)).selectExpr(
-        "event_id as decision_event_id", "order_session_id", "event_time as decided_at", "risk_score", "intervention_type"
+        "event_id as decision_event_id",
+        "order_session_id",
+        "event_time as decided_at",
+        "risk_score",
+        "intervention_type",
     )
     outcomes = steps.where(is_event(RESOLVED)).selectExpr(
         "event_id as outcome_event_id", "order_session_id", "event_time as resolved_at", "outcome"
     )
     in_time = F.col("resolved_at").between(F.col("decided_at"), F.col("decided_at") + hours(24 * MATCH_DAYS))
-    pairs = balanced_join(decisions, outcomes, "order_session_id", left_id="decision_event_id", right_id="outcome_event_id")
+    pairs = balanced_join(
+        decisions, outcomes, "order_session_id", left_id="decision_event_id", right_id="outcome_event_id"
+    )
     matched = pairs.where(in_time)
     unmatched = decisions.join(matched.select("decision_event_id").distinct(), "decision_event_id", "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True).select(

@@ -16,7 +16,7 @@ _BLANK_OR_HEADER = r'\A(?:\z|(?:order_id|"order_id")(?:,|\z))'
 
 def _typed_order(fields: Column) -> Column:
     columns = enumerate(ORDERS.schema)
-    return F.struct(*(typed_value(F.get(fields, place), column.dataType).alias(column.name) for place, column in columns))
+    return record(**{column.name: typed_value(F.get(fields, place), column.dataType) for place, column in columns})
 
 
 def _verdict(fields: Column, order: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Checks that the derived fields of an order agree with the fields they come from."""
+"""Checking, and recomputing, the fields of an order that follow from its other fields."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.clock import day_part
-from doorstep.functions.columns import WIDE_INTEGER, record
-from doorstep.functions.orders import NEW, RETURNING
+from doorstep.functions.columns import WIDE_INTEGER, record, rounded_quotient
+from doorstep.functions.orders import NEW, RETURNING, user_stage
 from doorstep.operators.summaries import fixed_report
 
 # The shop's limits in rupees, and the precision to which the history rate is stored.
@@ -64,6 +64,24 @@ def field_audit(orders: DataFrame) -> DataFrame:
     )
 
 
+def derived_fields(orders: DataFrame) -> DataFrame:
+    """What each order's derived fields should be, null where a source is missing: the values to repair them with."""
+    hour, count = F.hour("order_date"), F.col("historical_orders")
+    saved = F.try_subtract("cart_value", "order_value_inr")
+    thousandths = rounded_quotient(F.col("historical_rto_count").cast(WIDE_INTEGER) * 1000, F.when(count > 0, count))
+    return orders.select(
+        "order_id",
+        hour.alias("order_hour"),
+        F.weekday("order_date").alias("order_dow"),
+        day_part(hour).alias("time_of_day"),
+        F.when(saved < 0, 0).otherwise(saved).alias("discount_amount"),
+        (F.col("order_value_inr") >= FREE_SHIPPING_FROM).alias("ships_free"),
+        (thousandths / 1000).alias("historical_rto_rate"),
+        (count <= 1).alias("is_first_order"),
+        user_stage().alias("new_vs_returning_user"),
+    )
+
+
 def field_violations(orders: DataFrame) -> DataFrame:
     """Every order and rule that it breaks: the repair list behind ``field_audit``."""
     broken = F.array(*(F.when(~verdict, rule) for rule, verdict in _verdicts().items()))

@@ -146,7 +146,8 @@ def sensitivity(
 def accounting_variants(base: Economics = STANDARD_ECONOMICS) -> dict[str, Economics]:
     """The standard profit model beside versions that each give up one of its simplifications."""
     discounted = tuple(
-        replace(action, fee=-PREPAID_DISCOUNT) if action.name == PREPAID_INCENTIVE else action for action in base.actions
+        replace(action, fee=-PREPAID_DISCOUNT) if action.name == PREPAID_INCENTIVE else action
+        for action in base.actions
     )
     return {
         "standard": base,

@@ -35,10 +35,12 @@ def reported_refusals(events: DataFrame, reasons: DataFrame) -> DataFrame:
 def review_queue(reported: DataFrame) -> DataFrame:
     """One row per user whose standing refusals have reached the limit."""
     standing = reported.where(F.col("refused") & F.col("user_id").isNotNull())
-    totals = standing.groupBy("user_id").agg(F.count("*").alias("refusals"), F.max("event_time").alias("last_refusal_at"))
+    totals = standing.groupBy("user_id").agg(
+        F.count("*").alias("refusals"), F.max("event_time").alias("last_refusal_at")
+    )
     # Spark applies a limit on a row number before the shuffle, so each task passes on three rows per user at most.
     numbered = standing.withColumn("nth", F.row_number().over(Window.partitionBy("user_id").orderBy("event_time")))
-    reaching = numbered.where(F.col("nth") == REFUSAL_LIMIT).select("user_id", F.col("event_time").alias("third_refusal_at"))
+    reaching = numbered.where(F.col("nth") == REFUSAL_LIMIT).withColumnRenamed("event_time", "third_refusal_at")
     return totals.join(reaching, "user_id").select(
         "user_id",
         "refusals",

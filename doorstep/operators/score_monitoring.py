@@ -87,7 +87,8 @@ def with_band_period(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     dated = orders.withColumn("order_day", placed.cast("date"))
     joined = lookup_summary(dated, _periods_by_day(calendar, orders), "order_day", spread_by="order_id")
     in_force = F.filter(
-        "periods", lambda period: (period.valid_from <= placed) & (period.valid_to.isNull() | (period.valid_to > placed))
+        "periods",
+        lambda period: (period.valid_from <= placed) & (period.valid_to.isNull() | (period.valid_to > placed)),
     )
     return joined.select(*orders.columns, F.get(in_force, 0).alias("period"))
 

@@ -77,7 +77,8 @@ def summarize_sessions(events: DataFrame, *more: Column) -> DataFrame:
     """
     columns = {"started_at": "min(event_time)"}
     columns |= {name: _chosen("min", f"{name} is not null", name) for name in SHARED_FIELDS}
-    columns |= {event: _chosen(end, f"event_name = '{event}'", "payload") for event, (end, _) in _SPEAKING_EVENTS.items()}
+    for event, (extreme, _) in _SPEAKING_EVENTS.items():
+        columns[event] = _chosen(extreme, f"event_name = '{event}'", "payload")
     columns |= {step: _reached(event) for step, event in STEP_EVENTS.items()}
     columns["abandoned"] = f"{_reached(payloads.ABANDONED)} and not {_reached(payloads.COMPLETED)}"
     columns["got_score"] = _reached(payloads.SCORED, "risk_score is not null")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.clock import hour_start, hours
@@ -102,9 +102,14 @@ def friction_reach(events: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64("user_id"), _SKETCH_BITS).alias("sketch")
     )
     so_far = Window.partitionBy("intervention_type").orderBy("event_day")
-    return daily.select(
+    return daily.withColumn("merged", F.hll_union_agg("sketch").over(so_far)).select(
         "intervention_type",
         "event_day",
-        F.hll_sketch_estimate("sketch").alias("daily_users"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("users_so_far"),
+        _distinct_estimate("sketch").alias("daily_users"),
+        _distinct_estimate("merged").alias("users_so_far"),
     )
+
+
+def _distinct_estimate(sketch: str) -> Column:
+    """An unmerged sketch's estimate depends on the order of its input; merged with itself, only on the users."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

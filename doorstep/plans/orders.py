@@ -50,6 +50,11 @@ def order_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_audit.field_violations(ORDERS.read(spark, data_dir))
 
 
+def order_derived_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's calendar, cart and history fields, recomputed from the fields they come from."""
+    return order_audit.derived_fields(ORDERS.read(spark, data_dir))
+
+
 def user_history_before_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders, returns and spending as they stood just before each of their orders."""
     return customer_context.history_before_order(ORDERS.read(spark, data_dir))

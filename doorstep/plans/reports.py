@@ -13,6 +13,11 @@ def top_risk_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.top_risk_cohorts(ORDERS.read(spark, data_dir))
 
 
+def cohort_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return rate, its lower bound, mean order value and loss for every cohort, however small."""
+    return cohorts.cohort_stats(ORDERS.read(spark, data_dir))
+
+
 def cohort_risk_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return rate, lift and loss for every combination of payment method, tier, category and time of day."""
     return cohorts.drilldown(ORDERS.read(spark, data_dir))

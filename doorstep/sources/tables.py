@@ -138,3 +138,10 @@ BAND_CALENDAR = _table(
 RETURN_REASONS = _table("return_reasons", rto_reason_code=TEXT, cause=TEXT)
 
 ALL_TABLES = (ORDERS, EXPORT_LINES, SCORES, PROFILES, REQUESTS, EVENTS, TICKETS, SIGNALS, BAND_CALENDAR, RETURN_REASONS)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make each table that the folder holds a temporary view of the same name, for questions asked in SQL."""
+    for table in ALL_TABLES:
+        if table.exists(spark, data_dir):
+            table.read(spark, data_dir).createOrReplaceTempView(table.name)

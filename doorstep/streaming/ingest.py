@@ -54,4 +54,5 @@ def _unseen(delivered: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _judged(events: DataFrame) -> DataFrame:
-    return validate(events).withColumn("status", F.when(F.col("reject_reason").isNull(), ACCEPTED).otherwise(QUARANTINED))
+    status = F.when(F.col("reject_reason").isNull(), ACCEPTED).otherwise(QUARANTINED)
+    return validate(events).withColumn("status", status)

@@ -23,7 +23,9 @@ VALUES = [-40, 0, 150, 155, 450, 500, 1000, 5000, 5010, 6500, 150_000, 9_000_000
 VERSIONS = ["7", "7.0", "6.12.0", "10.1.0", "007.0.0", "7.1.0-beta", "7.0.0.1", " 7.0", "7.0\n", "web", "9" * 30]
 TIERS = ["Tier 1", "Tier 2", "Tier 3", "Tier 3", "tier 3", "Tier 2 ", ""]
 CATEGORIES = ["Electronics", "Electronics", "Mobiles", "Fashion", "Décor, Gifts", 'Frames 8" wide', "a\r\nb", "${x}\\'"]
-REASONS = {"DOOR": "refusal", "NO_CASH": "refusal", "DAMAGED": "courier", "WRONG_HUB": "logistics", "AWAY": "unreachable"}
+REASONS = {
+    "DOOR": "refusal", "NO_CASH": "refusal", "DAMAGED": "courier", "WRONG_HUB": "logistics", "AWAY": "unreachable"
+}
 START = datetime(2025, 9, 1)
 
 # Half past two on this day does not exist in the test session's time zone.
@@ -175,7 +177,9 @@ def awkward_tables(seed: int = 11) -> dict[Table, list[dict]]:
     events = [event for request in requests for event in _session_events(dice, request, ids)]
     dice.shuffle(events)
     orders = [_order(dice, number) for number in range(700)]
-    restated = [dice.choice([orders[number], _order(dice, number + 20)]) for number in dice.choices(range(640, 700), k=250)]
+    restated = [
+        dice.choice([orders[number], _order(dice, number + 20)]) for number in dice.choices(range(640, 700), k=250)
+    ]
     signals = [
         {
             "signal_id": number,

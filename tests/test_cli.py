@@ -18,6 +18,7 @@ def test_list_describes_every_query(capsys):
     ("command", "table"),
     [
         (["query", "base_rto_rates"], "."),
+        (["sql", "SELECT order_date::DATE AS order_day, count(*) AS orders FROM placed_orders GROUP BY 1"], "."),
         (["merge-orders"], "quarantine"),
         (["decide"], "manual_review"),
         (["stream", "latency"], "hours"),

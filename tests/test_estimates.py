@@ -5,7 +5,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from doorstep.experiment.design import Design, assign_arms
 from doorstep.operators import policies, telemetry
@@ -41,7 +40,9 @@ def test_approximate_quartiles(spark, any_shop):
 
 
 def test_approximate_quartiles_over_many_partitions(spark):
-    orders = spark.range(0, 400_000, 1, 32).selectExpr("id as customer_lifetime_value", "id as live_score", "id as shadow_probability")
+    orders = spark.range(0, 400_000, 1, 32).selectExpr(
+        "id as customer_lifetime_value", "id as live_score", "id as shadow_probability"
+    )
     assert_near_rank(policies.approximate_quartiles(orders).first().approx_p75, range(400_000), 0.75, 0.001)
 
 
@@ -71,20 +72,24 @@ def test_friction_reach(spark, any_shop):
         assert row["users_so_far"] == pytest.approx(len(so_far), rel=0.05, abs=2)
 
 
-def test_friction_reach_with_many_returning_users(spark):
-    events = spark.range(200_000).selectExpr(
+def test_returning_users_and_repeats_do_not_move_a_large_reach(spark):
+    events = spark.range(400_000).selectExpr(
         "'friction_ui_shown' as event_name",
         "timestamp_ntz '2025-09-01' + make_dt_interval(int(id div 100000)) as event_time",
-        "string(id % 150000) as user_id",
+        "string(id % if(id < 200000, 100000, 150000)) as user_id",
         """'{"intervention_type": "Fee_20_COD"}' as payload""",
     )
-    last_day = telemetry.friction_reach(events).orderBy(F.desc("event_day")).first()
-    assert (last_day.daily_users, last_day.users_so_far) == pytest.approx((100_000, 150_000), rel=0.05)
+    days = telemetry.friction_reach(events.coalesce(1)).orderBy("event_day").collect()
+    assert (days[2].daily_users, days[2].users_so_far) == pytest.approx((100_000, 150_000), rel=0.05)
+    assert (days[1].users_so_far, days[3].users_so_far) == (days[0].daily_users, days[2].users_so_far)
+    assert telemetry.friction_reach(events.union(events).repartition(5)).orderBy("event_day").collect() == days
 
 
 def test_arms_are_dealt_evenly_to_all_eligible_users(spark, any_shop):
     eligible = "event_name = 'rto_risk_scored' AND risk_band IN ('High', 'Very High') AND user_id IS NOT NULL"
-    users = sorted(row["user_id"] for row in sql_rows(f"SELECT DISTINCT user_id FROM checkout_events WHERE {eligible}", any_shop))
+    users = sorted(
+        row["user_id"] for row in sql_rows(f"SELECT DISTINCT user_id FROM checkout_events WHERE {eligible}", any_shop)
+    )
     dealt = by_key(experiment.sticky_arm_assignment(spark, any_shop), "user_id")
     assert sorted(dealt) == users
     for row in dealt.values():

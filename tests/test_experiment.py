@@ -28,18 +28,27 @@ def sessions(spark, rows):
 
 
 def uninstalls(spark, moments):
-    return frame_of(spark, SIGNALS, [{"user_id": user, "signal_time": at, "signal_type": "uninstall"} for user, at in moments])
+    return frame_of(
+        spark, SIGNALS, [{"user_id": user, "signal_time": at, "signal_type": "uninstall"} for user, at in moments]
+    )
 
 
 def test_repeat_sessions_of_one_user_do_not_narrow_the_interval(spark):
     profits = [("a", "Control", 0.0), ("b", "Control", 10.0), ("c", "Variant", 10.0), ("d", "Variant", 30.0)]
-    once, often = (primary_effect(sessions(spark, [(*row, False, MIDDAY) for row in profits] * n)).first() for n in (1, 50))
+    once, often = (
+        primary_effect(sessions(spark, [(*row, False, MIDDAY) for row in profits] * n)).first() for n in (1, 50)
+    )
     assert (once.effect, once.std_error, once.relative_lift) == pytest.approx((15.0, (25 + 100) ** 0.5, 3.0))
     assert (often.std_error, often.control_sessions, often.control_users) == pytest.approx((once.std_error, 100, 2))
 
 
 def test_equal_profits_have_no_error(spark):
-    rows = [(f"{arm}{user}", arm, 107.4, False, MIDDAY) for arm in ("Control", "Variant") for user in range(9) for _ in range(user)]
+    rows = [
+        (f"{arm}{user}", arm, 107.4, False, MIDDAY)
+        for arm in ("Control", "Variant")
+        for user in range(9)
+        for _ in range(user)
+    ]
     assert primary_effect(sessions(spark, rows)).first().std_error == 0.0
 
 
@@ -84,7 +93,10 @@ def test_chatter_is_counted_by_day_and_arm(spark):
         ("c", "where is my parcel"),
         (None, "some people are charged extra"),
     ]
-    tickets = [{"ticket_id": at, "user_id": user, "opened_at": MIDDAY, "message_text": text} for at, (user, text) in enumerate(messages)]
+    tickets = [
+        {"ticket_id": at, "user_id": user, "opened_at": MIDDAY, "message_text": text}
+        for at, (user, text) in enumerate(messages)
+    ]
     arms = small_table(spark, [("v", "Variant"), ("c", "Control")], "user_id string, arm string")
     assert {tuple(row.values()) for row in rows_of(fee_chatter(frame_of(spark, TICKETS, tickets), arms))} == {
         (date(2025, 9, 10), "Variant", 4, 3, 2, 1, 0.5, 0),
@@ -95,5 +107,7 @@ def test_chatter_is_counted_by_day_and_arm(spark):
 
 def test_the_chatter_report_covers_every_ticket(spark, shop):
     days = rows_of(experiment.fee_chatter_in_tickets(spark, shop))
-    tickets, on_fee, chatter = (sum(day[name] for day in days) for name in ("tickets", "fee_tickets", "chatter_tickets"))
+    tickets, on_fee, chatter = (
+        sum(day[name] for day in days) for name in ("tickets", "fee_tickets", "chatter_tickets")
+    )
     assert TICKETS.read(spark, shop).count() == tickets > on_fee > chatter > 0

@@ -60,7 +60,9 @@ def test_percentages_are_exact_where_doubles_are_not(spark):
 def test_a_gap_of_exactly_the_limit_compares_equal(spark):
     assert 0.15 - 0.10 < 0.05
     huge = [15 * 10**12, 10**14, 10**13, 10**14]
-    cases = [([15, 100, 10, 100], 0.0), (huge, 0.0), ([16, 100, 1, 10], 1.0), ([1, 9, 1, 9], -1.0), ([1, 1, 0, 0], None)]
+    cases = [
+        ([15, 100, 10, 100], 0.0), (huge, 0.0), ([16, 100, 1, 10], 1.0), ([1, 9, 1, 9], -1.0), ([1, 1, 0, 0], None)
+    ]
     check(spark, "array<bigint>", lambda x: compare_gap(x[0], x[1], x[2], x[3], 5), cases)
 
 
@@ -77,7 +79,10 @@ def test_versions_are_compared_number_by_number(spark):
 
 def test_only_a_whole_json_object_is_a_payload(spark):
     readable = ["{}", ' {"latency_ms": 1}\n', '{"debug": {"a": 1, "a": 2}}']
-    broken = [None, "", "null", "1", "[{}]", "{} x", "{}{}", "{},{}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "cut']
+    broken = [
+        None, "", "null", "1", "[{}]", "{} x", "{}{}", "{},{}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "cut'
+    ]
+    broken += ['{"latency_ms": 1x}', '{"latency_ms": "a\\q"}', '{"a": "\t"}', '{"latency_ms": [1}', '{"a": 01}', "{"]
     cases = [(payload, payload in readable) for payload in readable + broken]
     check(spark, "string", lambda _: parsed_payload(["latency_ms"]).isNotNull(), cases)
     check(spark, "string", lambda _: parsed_payload([]).isNotNull(), cases)
@@ -86,12 +91,19 @@ def test_only_a_whole_json_object_is_a_payload(spark):
 @pytest.mark.parametrize(
     ("name", "values"),
     [
-        ("model_version", {'"m1"': "m1", '""': "", '"\\u00e9"': "é", "12": None, "true": None, "{}": None, "null": None}),
+        (
+            "model_version",
+            {'"m1"': "m1", '""': "", '"\\u00e9"': "é", "12": None, "true": None, "{}": None, "null": None},
+        ),
+        ("order_id", {'"12"': "12", '"true"': "true", '"{}"': "{}", "-1.5": None, "false": None, '["a"]': None}),
         ("latency_ms", {"12": 12, "-1": -1, '"12"': None, "1.5": None, "true": None, str(2**63): None}),
         ("delivery_attempts", {"2": 2, str(2**31): None}),
         ("expected_profit_delta", {"0": 0.0, "23.2": 23.2, "1e-3": 0.001, '"1.5"': None}),
         ("guardrail_triggered", {"true": True, '"true"': None, "1": None}),
-        ("top_risk_factors", {'["a","a",null]': ["a", "a", None], "[]": [], "[null]": [None], '["a",1]': None, '"a"': None}),
+        (
+            "top_risk_factors",
+            {'["a","a",null]': ["a", "a", None], "[]": [], "[null]": [None], '["a",1]': None, '"a"': None},
+        ),
     ],
 )
 def test_a_property_of_another_type_is_null(spark, name, values):

@@ -25,7 +25,10 @@ from tests.support import MANY_PARTITIONS, by_key, configured, frame_of, pairwis
 @pytest.mark.parametrize("size", [1, 7, 60, 900, 200_000])
 def test_folds_hold_their_shares_of_each_label(spark, size):
     orders = spark.range(size).selectExpr("'O' || id as order_id", "if(id % 50 = 49, null, id % 5 = 0) as rto_status")
-    counts = {(label, fold): count for label, fold, count in with_folds(orders).groupBy("rto_status", "fold").count().collect()}
+    counts = {
+        (label, fold): count
+        for label, fold, count in with_folds(orders).groupBy("rto_status", "fold").count().collect()
+    }
     assert sum(counts.values()) == size - size // 50
     for label in (True, False):
         labelled = sum(count for key, count in counts.items() if key[0] == label)
@@ -36,7 +39,8 @@ def test_folds_hold_their_shares_of_each_label(spark, size):
 def test_folds_ignore_the_layout_and_do_not_follow_the_ids(spark, shop):
     orders = ORDERS.read(spark, shop)
     folds = by_key(risk.stratified_split(spark, shop), "order_id")
-    assert by_key(with_folds(orders.repartition(5, "pincode")).select("order_id", "rto_status", "fold"), "order_id") == folds
+    rearranged = with_folds(orders.repartition(5, "pincode")).select("order_id", "rto_status", "fold")
+    assert by_key(rearranged, "order_id") == folds
     first_half = Counter(folds[order]["fold"] for order in sorted(folds)[: len(folds) // 2])
     assert first_half["test"] / first_half.total() == pytest.approx(0.15, abs=0.015)
 
@@ -57,7 +61,9 @@ def design_matrix(data_dir):
     ids = [row["order_id"] for row in numbers]
     names = [*list(numbers[0])[1:], *sorted({row["feature"] for row in ones})]
     is_set = {(row["order_id"], row["feature"]) for row in ones}
-    inputs = np.array([[row.get(name, (row["order_id"], name) in is_set) for name in names] for row in numbers], dtype=float)
+    inputs = np.array(
+        [[row.get(name, (row["order_id"], name) in is_set) for name in names] for row in numbers], dtype=float
+    )
     status = {row["order_id"]: row["rto_status"] for row in sql_rows("FROM placed_orders", data_dir)}
     return ids, names, inputs, np.array([status[order] for order in ids], dtype=float)
 
@@ -67,7 +73,8 @@ def test_logistic_coefficients_minimise_the_penalised_loss(spark, request, table
     data_dir = request.getfixturevalue(tables)
     _, names, inputs, labels = design_matrix(data_dir)
     x, y = np.column_stack([inputs, np.ones(len(labels))])[~np.isnan(labels)], labels[~np.isnan(labels)]
-    weights, penalised = 0.5 * len(y) / (2 * np.where(y == 1, y.sum(), (1 - y).sum())), np.append(np.ones(len(names)), 0)
+    weights = 0.5 * len(y) / (2 * np.where(y == 1, y.sum(), (1 - y).sum()))
+    penalised = np.append(np.ones(len(names)), 0)
 
     def objective(beta):
         return weights @ (np.logaddexp(0, x @ beta) - y * (x @ beta)) + 0.5 * penalised @ beta**2
@@ -75,11 +82,14 @@ def test_logistic_coefficients_minimise_the_penalised_loss(spark, request, table
     best = np.zeros(x.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-x @ best))
-        best -= np.linalg.solve((x.T * weights * p * (1 - p)) @ x + np.diag(penalised), x.T @ (weights * (p - y)) + penalised * best)
+        gradient = x.T @ (weights * (p - y)) + penalised * best
+        curvature = (x.T * weights * p * (1 - p)) @ x + np.diag(penalised)
+        best -= np.linalg.solve(curvature, gradient)
 
     table = by_key(risk.logistic_risk_drivers(spark, data_dir), "feature")
     assert set(table) == {*names, "intercept"}
-    assert objective(np.array([table[name]["coefficient"] for name in [*names, "intercept"]])) <= objective(best) * 1.0001
+    published = np.array([table[name]["coefficient"] for name in [*names, "intercept"]])
+    assert objective(published) <= objective(best) * 1.0001
     ranked = sorted(names, key=lambda name: (-abs(table[name]["coefficient"]), name))
     assert [table[name]["driver_rank"] for name in [*ranked, "intercept"]] == [*range(1, len(names) + 1), None]
     assert [name for name in ranked if table[name]["is_top_driver"]] == ranked[:15]
@@ -96,7 +106,9 @@ def test_order_factors_follow_from_the_coefficients(spark, awkward_shop):
     assert [factors["blank", rank]["feature"] for rank in (1, 2, 3)] == sorted(names)[:3]
     for order, terms in zip(ids, inputs * [table[name]["coefficient"] for name in names]):
         for rank, (negated, name) in enumerate(sorted(zip(-terms, names))[:3], start=1):
-            assert (factors[order, rank]["feature"], factors[order, rank]["contribution"]) == (name, pytest.approx(-negated))
+            assert (factors[order, rank]["feature"], factors[order, rank]["contribution"]) == (
+                name, pytest.approx(-negated)
+            )
 
 
 @pytest.mark.parametrize("query", [risk.logistic_risk_drivers, risk.logistic_order_factors])
@@ -121,17 +133,23 @@ def test_the_indicator_that_decides_the_label_is_the_top_driver(spark, small_sho
 
 
 def test_explanations_are_the_shapley_values_and_add_up_to_the_prediction(spark, small_shop):
-    features = FeatureSet({"order_value_inr": "order_value_inr", "historical_rto_rate": "historical_rto_rate"}, ("city_tier", "payment_method"))
+    features = FeatureSet(
+        {"order_value_inr": "order_value_inr", "historical_rto_rate": "historical_rto_rate"},
+        ("city_tier", "payment_method"),
+    )
     players = [*features.numeric, *features.categorical]
     orders = ORDERS.read(spark, small_shop)
     labelled = orders.where(is_labelled())
     model = BoostedTrees.fit(prepare(labelled, features), Boosting(trees=6))
     explained = by_key(explain_orders(model, orders, players), "order_id")
-    predicted = by_key(score_orders(model.calibrate(labelled), orders).withColumn("values", model.encoder.values()), "order_id")
+    predicted = by_key(
+        score_orders(model.calibrate(labelled), orders).withColumn("values", model.encoder.values()), "order_id"
+    )
     assert set(explained) == set(predicted)
     for order, row in explained.items():
         assert row["raw_probability"] == pytest.approx(predicted[order]["raw_probability"])
-        assert row["base_log_odds"] + sum(row[f"{name}_contribution"] for name in players) == pytest.approx(row["log_odds"])
+        contributions = sum(row[f"{name}_contribution"] for name in players)
+        assert row["base_log_odds"] + contributions == pytest.approx(row["log_odds"])
 
     trees = model.weighted_trees(spark)
 
@@ -140,7 +158,9 @@ def test_explanations_are_the_shapley_values_and_add_up_to_the_prediction(spark,
             return node.prediction
         children, index = (tree[node.leftChild], tree[node.rightChild]), node.split.featureIndex
         if model.encoder.inputs[index].source in known:
-            return expected_output(tree, children[values[index] > node.split.leftCategoriesOrThreshold[0]], values, known)
+            return expected_output(
+                tree, children[values[index] > node.split.leftCategoriesOrThreshold[0]], values, known
+            )
         return sum(child.rawCount * expected_output(tree, child, values, known) for child in children) / node.rawCount
 
     def log_odds(values, known):
@@ -157,15 +177,21 @@ def test_explanations_are_the_shapley_values_and_add_up_to_the_prediction(spark,
 @pytest.mark.parametrize("tables", ["small_shop", "awkward_shop"])
 def test_isotonic_calibration_is_the_least_squares_monotone_fit(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    rows = sql_rows("FROM order_scores LEFT JOIN placed_orders USING (order_id) WHERE shadow_probability IS NOT NULL", data_dir)
-    raw, labels = np.array([(row["shadow_probability"], row["rto_status"]) for row in rows if row["rto_status"] is not None]).T
+    rows = sql_rows(
+        "FROM order_scores LEFT JOIN placed_orders USING (order_id) WHERE shadow_probability IS NOT NULL", data_dir
+    )
+    raw, labels = np.array(
+        [(row["shadow_probability"], row["rto_status"]) for row in rows if row["rto_status"] is not None]
+    ).T
     points, position = np.unique(raw, return_inverse=True)
     sizes, sums = (np.append(0, np.bincount(position, weights).cumsum()) for weights in (None, labels))
-    # The fit at a point is the largest, over all starts before it, of the smallest mean over all ends after it.
-    fitted = [
-        ((sums[None, at + 1 :] - sums[: at + 1, None]) / (sizes[None, at + 1 :] - sizes[: at + 1, None])).min(axis=1).max()
-        for at in range(len(points))
-    ]
+
+    def fit_at(at):
+        """The largest, over all starts up to the point, of the smallest mean over all ends from it on."""
+        means = (sums[None, at + 1 :] - sums[: at + 1, None]) / (sizes[None, at + 1 :] - sizes[: at + 1, None])
+        return means.min(axis=1).max()
+
+    fitted = [fit_at(at) for at in range(len(points))]
     with configured(spark, MANY_PARTITIONS):
         calibrated = by_key(scores.isotonic_calibration(spark, data_dir), "order_id")
     expected = {row["order_id"]: np.interp(row["shadow_probability"], points, fitted) for row in rows}
@@ -176,10 +202,13 @@ def test_retraining_on_outcomes_beats_the_logged_score(spark, shop):
     rows = by_key(risk.outcome_feedback_retrain(spark, shop), "order_session_id")
     later = sql_rows(
         f"SELECT order_session_id, outcome FROM ({sql_definition('checkout_session_log')}) JOIN checkout_requests "
-        "USING (order_session_id) WHERE outcome IN ('RTO', 'Delivered') AND risk_score >= 0 AND requested_at >= '2025-10-13'",
+        "USING (order_session_id) WHERE outcome IN ('RTO', 'Delivered') "
+        "AND risk_score IS NOT NULL AND requested_at >= '2025-10-13'",
         shop,
     )
-    assert {key: row["actual_rto"] for key, row in rows.items()} == {row["order_session_id"]: row["outcome"] == "RTO" for row in later}
+    assert {key: row["actual_rto"] for key, row in rows.items()} == {
+        row["order_session_id"]: row["outcome"] == "RTO" for row in later
+    }
     actual, logged, retrained = np.array([list(row.values())[1:] for row in rows.values()]).T
     assert np.mean((retrained - actual) ** 2) < np.mean((logged - actual) ** 2)
     assert pairwise_auc(actual, retrained) >= pairwise_auc(actual, logged) - 0.01
@@ -193,6 +222,7 @@ def test_later_outcomes_do_not_leak_into_the_retrained_model(spark, awkward_shop
         by_key(retrain_on_outcomes(log, requests, profiles, datetime(2025, 9, 8)), "order_session_id")
         for log in (events, events.withColumn("payload", F.coalesce(delivered, "payload")))
     )
-    assert any(row["actual_rto"] for row in as_logged.values()) and not any(row["actual_rto"] for row in altered.values())
+    assert any(row["actual_rto"] for row in as_logged.values())
+    assert not any(row["actual_rto"] for row in altered.values())
     for session, row in as_logged.items():
         assert altered[session]["retrained_probability"] == pytest.approx(row["retrained_probability"])

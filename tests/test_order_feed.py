@@ -17,7 +17,9 @@ def line(**fields):
 
 
 def export(spark, lines):
-    return frame_of(spark, EXPORT_LINES, [{"line_id": at, "file_name": "f", "raw_line": text} for at, text in enumerate(lines)])
+    return frame_of(
+        spark, EXPORT_LINES, [{"line_id": at, "file_name": "f", "raw_line": text} for at, text in enumerate(lines)]
+    )
 
 
 def test_each_fault_gets_its_reason(spark):
@@ -62,7 +64,9 @@ def test_text_is_read_exactly_as_it_was_written(spark, quoting):
         return text.getvalue().removesuffix("\r\n")
 
     parsed = by_key(parse_lines(export(spark, map(record, written))), "line_id")
-    assert [parsed[at]["order"] for at in range(len(written))] == [dict.fromkeys(ORDERS.columns) | row for row in written]
+    assert [parsed[at]["order"] for at in range(len(written))] == [
+        dict.fromkeys(ORDERS.columns) | row for row in written
+    ]
 
 
 def test_a_rejected_line_never_hides_an_accepted_one(spark, tmp_path):

@@ -47,12 +47,16 @@ def test_reports_read_only_their_columns_and_push_their_filters(plan_of):
     assert "EqualTo(event_name,rto_risk_scored)" in plan_of("sticky_arm_assignment")
 
 
-@pytest.mark.parametrize(("name", "parses"), [("checkout_funnel", 0), ("app_version_gate", 1), ("checkout_session_log", 4)])
+@pytest.mark.parametrize(
+    ("name", "parses"), [("checkout_funnel", 0), ("app_version_gate", 1), ("checkout_session_log", 4)]
+)
 def test_only_needed_payloads_are_parsed_and_each_once(plan_of, name, parses):
     assert plan_of(name).count("from_json(") == READS_PER_PARSE * parses
 
 
-@pytest.mark.parametrize("name", ["checkout_session_log", "primary_metric_effect", "experiment_population", "ramp_exposure"])
+@pytest.mark.parametrize(
+    "name", ["checkout_session_log", "primary_metric_effect", "experiment_population", "ramp_exposure"]
+)
 def test_sessions_and_users_are_never_put_through_a_window(plan_of, name):
     assert steps(plan_of(name), "Window") == 0
 

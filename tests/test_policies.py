@@ -18,7 +18,9 @@ from tests.support import assert_same_rows, by_key, rows_of, sql_rows
 
 def scored(spark, *orders):
     rows = [(number, *order) for number, order in enumerate(orders)]
-    return small_table(spark, rows, "order_id int, order_value_inr bigint, rto_prob double, customer_lifetime_value bigint")
+    return small_table(
+        spark, rows, "order_id int, order_value_inr bigint, rto_prob double, customer_lifetime_value bigint"
+    )
 
 
 @pytest.mark.parametrize(
@@ -33,7 +35,9 @@ def scored(spark, *orders):
     ],
 )
 def test_expected_profit(spark, accounting, value, risk, profits):
-    priced = expected_profit_by_action(scored(spark, (value, risk, 0)), policy_reports.accounting_variants()[accounting])
+    priced = expected_profit_by_action(
+        scored(spark, (value, risk, 0)), policy_reports.accounting_variants()[accounting]
+    )
     assert [row["expected_profit"] for row in rows_of(priced)] == pytest.approx(profits)
 
 
@@ -49,14 +53,17 @@ def test_the_guardrail_softens_the_choice_for_valuable_customers(spark):
         (150, 0.9, 900): ("Prepaid_Incentive", True),
     }
     best = by_key(best_actions(scored(spark, *choices)), "order_id")
-    assert [(best[at]["dynamic_intervention"], best[at]["guardrail_triggered"]) for at in sorted(best)] == list(choices.values())
+    chosen = [(best[at]["dynamic_intervention"], best[at]["guardrail_triggered"]) for at in sorted(best)]
+    assert chosen == list(choices.values())
 
 
 def test_accounting_variants_move_the_comparison_the_expected_way(spark, small_shop):
     rows = by_key(policy.policy_comparison_by_accounting(spark, small_shop), "accounting", "policy")
     standard = [{name: row[name] for name in list(row)[1:]} for key, row in rows.items() if key[0] == "standard"]
     assert_same_rows(standard, sql_rows(sql_definition("policy_comparison"), small_shop))
-    dynamic = {accounting: row["total_expected_profit_inr"] for (accounting, name), row in rows.items() if name == "Dynamic"}
+    dynamic = {
+        accounting: row["total_expected_profit_inr"] for (accounting, name), row in rows.items() if name == "Dynamic"
+    }
     assert dynamic["incentive_costs_its_discount"] < dynamic["standard"] < dynamic["incentive_raises_conversion"]
     assert dynamic["returns_lose_their_margin"] < dynamic["standard"]
     assert all(row["incremental_pct"] >= 0 for (_, name), row in rows.items() if name == "Dynamic")

@@ -20,7 +20,8 @@ def test_top_cohorts_need_volume_and_break_ties_by_name(spark):
     top = rows_of(cohorts.top_risk_cohorts(frame_of(spark, ORDERS, orders)))
     assert [row["city_tier"] for row in top] == ["B", "b", None, "c", "d"]
     # 50 - 196 * sqrt(0.25 / 6400) is exactly 48.775.
-    assert (top[1]["rto_rate_lower_bound_95ci_pct"], top[1]["avg_order_value"], top[0]["avg_order_value"]) == (48.78, -3, None)
+    assert top[1]["rto_rate_lower_bound_95ci_pct"] == 48.78
+    assert [row["avg_order_value"] for row in top[:2]] == [None, -3]
 
 
 def test_loss_report(spark):
@@ -48,7 +49,9 @@ def test_a_gap_in_trading_tells_the_two_windows_apart(spark):
 @pytest.fixture
 def sweep(spark):
     rows = [("m", 0.9, True), ("m", 0.8, False), ("m", 0.7, True), ("m", 0.6, False), ("none returned", 0.2, False)]
-    return score_quality.threshold_sweep(small_table(spark, rows, "model string, probability double, rto_status boolean"), ["model"])
+    return score_quality.threshold_sweep(
+        small_table(spark, rows, "model string, probability double, rto_status boolean"), ["model"]
+    )
 
 
 def test_quality_metrics(sweep):

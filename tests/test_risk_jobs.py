@@ -30,13 +30,17 @@ def assert_scores_follow_probabilities(rows):
     for row in rows:
         score = row["rto_risk_score"]
         assert 0 <= row["rto_probability"] <= 1 and score == pytest.approx(100 * row["rto_probability"], abs=0.0500001)
-        assert row["risk_band"] == ("Low" if score <= 20 else "Medium" if score <= 45 else "High" if score <= 70 else "Very High")
+        assert row["risk_band"] == (
+            "Low" if score <= 20 else "Medium" if score <= 45 else "High" if score <= 70 else "Very High"
+        )
 
 
 def test_the_test_fold_is_scored_accurately(spark, shop, written):
     scored = written("scored_orders")
     test_fold = by_key(with_folds(ORDERS.read(spark, shop)).where("fold = 'test'"), "order_id")
-    assert sorted((row["order_id"], row["actual_rto"]) for row in scored) == sorted((key, row["rto_status"]) for key, row in test_fold.items())
+    assert sorted((row["order_id"], row["actual_rto"]) for row in scored) == sorted(
+        (key, row["rto_status"]) for key, row in test_fold.items()
+    )
     actual, predicted = np.array([(row["actual_rto"], row["rto_probability"]) for row in scored]).T
     assert pairwise_auc(actual, predicted) >= 0.74
     assert predicted.mean() == pytest.approx(actual.mean(), abs=0.04)
@@ -52,7 +56,9 @@ def test_the_metrics_are_those_of_the_written_predictions(written):
         ("GBM_Calibrated", "test"),
     }
     for key, row in metrics.items():
-        actual, predicted = np.array([(p["rto_status"], p["probability"]) for p in predictions if (p["model"], p["fold"]) == key]).T
+        actual, predicted = np.array(
+            [(p["rto_status"], p["probability"]) for p in predictions if (p["model"], p["fold"]) == key]
+        ).T
         recomputed = {
             "orders": len(actual),
             "rto_count": actual.sum(),
@@ -108,11 +114,15 @@ def test_the_chain_resumes_from_complete_hand_offs_only(spark, small_shop, tmp_p
 def test_the_shipped_model_scores_every_order_like_the_trained_one(spark, shop, awkward_shop, tmp_path):
     orders = ORDERS.read(spark, shop)
     trained = by_key(score_orders(risk_model.ship_model(orders, tmp_path), orders), "order_id")
-    loaded = by_key(risk_model.score_with_shipped_model(orders.withColumn("delivery_attempts", F.lit(9)), tmp_path), "order_id")
+    loaded = by_key(
+        risk_model.score_with_shipped_model(orders.withColumn("delivery_attempts", F.lit(9)), tmp_path), "order_id"
+    )
     assert {key: (row["rto_probability"], row["unresolved"]) for key, row in loaded.items()} == {
         key: (row["rto_probability"], row["rto_status"] is None) for key, row in trained.items()
     }
-    resolved = [(row["rto_status"], row["rto_probability"]) for row in trained.values() if row["rto_status"] is not None]
+    resolved = [
+        (row["rto_status"], row["rto_probability"]) for row in trained.values() if row["rto_status"] is not None
+    ]
     actual, predicted = np.array(resolved).T
     assert pairwise_auc(actual, predicted) >= 0.74 and predicted.mean() == pytest.approx(actual.mean(), abs=0.03)
 

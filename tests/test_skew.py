@@ -20,7 +20,10 @@ pytestmark = pytest.mark.usefixtures("tiny_tasks")
 @pytest.fixture(scope="module")
 def rows():
     dice = random.Random(3)
-    return [(number, dice.choice(["hot", None, f"k{dice.randrange(300)}"]), dice.randrange(-50, 500)) for number in range(3_000)]
+    return [
+        (number, dice.choice(["hot", None, f"k{dice.randrange(300)}"]), dice.randrange(-50, 500))
+        for number in range(3_000)
+    ]
 
 
 @pytest.fixture
@@ -30,7 +33,9 @@ def facts(spark, rows):
 
 @pytest.fixture
 def dimension(spark):
-    return small_table(spark, [("hot", -1), *((f"k{number}", number) for number in range(260))], "key string, extra bigint")
+    return small_table(
+        spark, [("hot", -1), *((f"k{number}", number) for number in range(260))], "key string, extra bigint"
+    )
 
 
 def test_heavy_keys_and_only_those_are_hot(facts):
@@ -54,7 +59,9 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(spark, facts, dimension):
 
 
 def test_a_summary_is_broadcast_only_when_counted_small(facts, dimension):
-    assert "BroadcastHashJoin" in physical_plan(lookup_summary(facts, dimension.where("extra < 9"), "key", spread_by="id"))
+    assert "BroadcastHashJoin" in physical_plan(
+        lookup_summary(facts, dimension.where("extra < 9"), "key", spread_by="id")
+    )
     assert "Broadcast" not in physical_plan(lookup_summary(facts, dimension, "key", spread_by="id"))
 
 
@@ -80,7 +87,9 @@ def test_quantiles_are_exact_in_hot_and_tiny_groups(facts, rows):
     ranked = rank_values(value_counts(facts, ["key"], "amount"), ["key"])
     found = by_key(ranked.groupBy("key").agg(F.array(*map(quantile, fractions)).alias("values")), "key")
     for group, row in found.items():
-        assert row["values"] == pytest.approx(np.quantile([amount for _, key, amount in rows if key == group], fractions))
+        assert row["values"] == pytest.approx(
+            np.quantile([amount for _, key, amount in rows if key == group], fractions)
+        )
 
 
 @pytest.mark.parametrize(("values", "expected"), [([1, 2, None, 3, 4], 3.25), ([7], 7.0), ([None], None), ([], None)])
@@ -90,7 +99,7 @@ def test_upper_quartile(spark, values, expected):
 
 @pytest.mark.parametrize("rows_per_shortcut", [1, 40, 10_000])
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, monkeypatch, rows_per_shortcut):
-    names = [f"n{number}" for number in range(700)] + ["", "Ｚ", "😀"]
+    names = [f"n{number}" for number in range(700)] + ["", "Ｚ", "😀", "n1\0a", "n1\0b"]
     random.Random(5).shuffle(names)
     chain, hub, ring = names[:400], names[400:690], names[690:]
     links = [*pairwise(chain), *((max(hub), leaf) for leaf in hub if leaf != max(hub)), *pairwise([*ring, ring[0]])]

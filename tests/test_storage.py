@@ -71,7 +71,9 @@ def test_any_text_survives_the_csv_export(spark, tmp_path):
     def text():
         return "".join(dice.choices(alphabet, k=dice.randint(1, 5)))
 
-    orders = [{"order_id": f"{text()}{number}", "user_id": text(), "new_vs_returning_user": text()} for number in range(3_000)]
+    orders = [
+        {"order_id": f"{text()}{number}", "user_id": text(), "new_vs_returning_user": text()} for number in range(3_000)
+    ]
     original = frame_of(spark, ORDERS, orders)
     export = OrderExport(spark, tmp_path)
     export.replace(original)
@@ -79,8 +81,12 @@ def test_any_text_survives_the_csv_export(spark, tmp_path):
 
 
 def test_an_export_is_ordered_across_files_and_replaces_the_last(spark, tmp_path):
-    days = [None if number % 7 == 0 else datetime(2025, 3, 9, 2, 30) + timedelta(days=number % 40) for number in range(400)]
-    orders = [{"order_id": f"O{number}", "order_date": day, "rto_status": number % 2 == 0} for number, day in enumerate(days)]
+    days = [
+        None if number % 7 == 0 else datetime(2025, 3, 9, 2, 30) + timedelta(days=number % 40) for number in range(400)
+    ]
+    orders = [
+        {"order_id": f"O{number}", "order_date": day, "rto_status": number % 2 == 0} for number, day in enumerate(days)
+    ]
     export = OrderExport(spark, tmp_path)
     export.replace(frame_of(spark, ORDERS, [{"order_id": "stale"}]))
     with configured(spark, MANY_PARTITIONS):

@@ -25,7 +25,9 @@ JOBS = {
     "session_log_upsert_stream": LiveSessionLog,
     "decision_outcome_stream": DecisionOutcomes,
     "abandonment_stop_stream": AbandonmentStop,
-    "repeat_refuser_stream": lambda spark, folder: RefuserQueue(spark, folder, frame_of(spark, RETURN_REASONS, TABLES[RETURN_REASONS])),
+    "repeat_refuser_stream": lambda spark, folder: RefuserQueue(
+        spark, folder, frame_of(spark, RETURN_REASONS, TABLES[RETURN_REASONS])
+    ),
 }
 
 
@@ -58,7 +60,9 @@ def test_every_event_ends_up_once_in_the_table_or_in_quarantine(spark, awkward_s
     rejected = by_key(job.quarantine(), "event_id")
     delivered = {event["event_id"]: event for event in TABLES[EVENTS]}
     assert sorted([*accepted, *rejected]) == sorted(delivered)
-    assert {row.pop("reject_reason") for row in rejected.values()} == {"unknown_event_name", "missing_session", "missing_user", "bad_payload"}
+    assert {row.pop("reject_reason") for row in rejected.values()} == {
+        "unknown_event_name", "missing_session", "missing_user", "bad_payload"
+    }
     assert all(row == delivered[key] for key, row in rejected.items())
 
 
