@@ -117,10 +117,10 @@ def soft_guardrails(sessions: DataFrame, tickets: DataFrame, signals: DataFrame)
     )
 
 
-def _ending_marks(events: DataFrame) -> DataFrame:
+def ending_marks(events: DataFrame) -> DataFrame:
     """Per checkout ending of an eligible event: a mark that the session ended that day, and one if it completed.
 
-    Once repeats are dropped, plain counts of the marks give sessions and abandonments, in batch or on a stream.
+    Once repeats are dropped, plain counts of the marks give sessions and abandonments. May be a stream.
     """
     in_arm = F.col("experiment_variant").isin(*ARMS.values())
     endings = events.where(is_event(COMPLETED, ABANDONED) & is_elevated() & in_arm).dropna(subset="order_session_id")
@@ -133,15 +133,14 @@ def _ending_marks(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_abandonment(events: DataFrame, design: Design = PLANNED) -> DataFrame:
-    """Per day: abandonment in both arms and whether the gap calls for the emergency stop. May be a stream."""
+def daily_abandonment(marks: DataFrame, design: Design = PLANNED) -> DataFrame:
+    """Per day of ``ending_marks``: abandonment in both arms, and whether the gap calls for the emergency stop."""
     ended, completed = F.col("mark") == "ended", F.col("mark") == "completed"
     figures = {}
     for side, arm in ARMS.items():
         figures[f"{side}_sessions"] = arm_sum(arm, ended)
         figures[f"{side}_abandoned"] = arm_sum(arm, ended) - arm_sum(arm, completed)
-    marks = _ending_marks(events).distinct()
-    daily = marks.groupBy("event_day").agg(*(value.alias(name) for name, value in figures.items()))
+    daily = marks.distinct().groupBy("event_day").agg(*(value.alias(name) for name, value in figures.items()))
     variant, control = ([F.col(f"{side}_abandoned"), F.col(f"{side}_sessions")] for side in ("variant", "control"))
     return daily.withColumns(
         {

@@ -10,6 +10,7 @@ from doorstep.functions.economics import COD_RESTRICTION
 from doorstep.functions.payloads import RESOLVED, RETURNED
 from doorstep.operators.checkout_rules import REFUSAL_LIMIT
 from doorstep.operators.events import event_position, events_of
+from doorstep.operators.skew import broadcast_if_small
 
 
 def reported_refusals(events: DataFrame, reasons: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def reported_refusals(events: DataFrame, reasons: DataFrame) -> DataFrame:
     outcomes = events_of(events.where(F.col("order_session_id").isNotNull()), RESOLVED, "outcome", "rto_reason_code")
     refused = holds((F.col("outcome") == RETURNED) & (F.col("cause") == "refusal"))
     return (
-        outcomes.join(reasons, "rto_reason_code", "left")
+        outcomes.join(broadcast_if_small(reasons), "rto_reason_code", "left")
         .withColumn("refused", refused)
         .groupBy("order_session_id")
         .agg(

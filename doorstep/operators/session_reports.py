@@ -10,6 +10,7 @@ from doorstep.functions.economics import STANDARD_ECONOMICS, Economics
 from doorstep.functions.payloads import RETURNED
 from doorstep.operators.ordered import quantile, rank_values, value_counts
 from doorstep.operators.sessions import is_returned, realized_profit
+from doorstep.operators.skew import broadcast_if_small
 
 FUNNEL_STEPS = ("scored", "assigned", "shown", "interacted", "selected", "completed", "abandoned", "resolved")
 
@@ -75,7 +76,7 @@ def refund_reconciliation(log: DataFrame, reasons: DataFrame) -> DataFrame:
         log.fillna({"fee_charged_inr": 0})
         .where((fee > 0) | (refunded > 0))
         .withColumn("rto_reason_code", F.when(F.col("outcome") == RETURNED, F.col("rto_reason_code")))
-        .join(reasons, "rto_reason_code", "left")
+        .join(broadcast_if_small(reasons), "rto_reason_code", "left")
         .withColumn("refund_due_inr", F.when(F.col("cause").isin(*REFUNDABLE_CAUSES), fee).otherwise(0))
         .select(
             "order_session_id",

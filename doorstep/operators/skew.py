@@ -87,10 +87,19 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, *, spread_by: str,
     return facts.join(dimension, [key, "_salt"], how).drop("_salt")
 
 
+def _is_small(table: DataFrame) -> bool:
+    return table.count() <= BROADCAST_FACTOR * rows_per_task(table.sparkSession)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a stored, narrow table and mark it for broadcast if it may be; otherwise its join is left to Spark."""
+    return F.broadcast(table) if _is_small(table) else table
+
+
 def lookup_summary(facts: DataFrame, summary: DataFrame, key: str, *, spread_by: str, how: str = "left") -> DataFrame:
     """``lookup`` for a narrow table that is usually small: it is counted, and broadcast if it really is."""
     summary = materialize(summary)
-    if summary.count() <= BROADCAST_FACTOR * rows_per_task(facts.sparkSession):
+    if _is_small(summary):
         return facts.join(F.broadcast(summary), key, how)
     return lookup(facts, summary, key, spread_by=spread_by, how=how)
 

@@ -61,12 +61,17 @@ def latency_budget(events: DataFrame, budget_ms: int = LATENCY_BUDGET_MS) -> Dat
     )
 
 
-def hourly_latency(events: DataFrame, budget_ms: int = LATENCY_BUDGET_MS) -> DataFrame:
-    """Per clock hour: exact counts of timed and slow calls, and a sketched 95th percentile. May be a stream."""
+def timed_calls(events: DataFrame) -> DataFrame:
+    """The scoring events that have a latency, cut down to what ``hourly_latency`` needs. May be a stream."""
+    timed = events_of(events, SCORED, "latency_ms").dropna(subset="latency_ms")
+    return timed.select(hour_start(F.col("event_time")).alias("hour_start"), "event_id", "latency_ms")
+
+
+def hourly_latency(calls: DataFrame, budget_ms: int = LATENCY_BUDGET_MS) -> DataFrame:
+    """Per clock hour of ``timed_calls``: exact counts of all and of slow calls, and a sketched 95th percentile."""
     latency = F.col("latency_ms")
-    timed = events_of(events, SCORED, "latency_ms").where(latency.isNotNull())
     return (
-        once_each(timed, hour_start(F.col("event_time")).alias("hour_start"), latency)
+        calls.distinct()
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("timed_calls"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,25 +13,22 @@ from pyspark.sql.types import DateType, StructField, StructType
 from doorstep.sources import hadoop
 from doorstep.sources.literals import empty_table
 
-WEEK = "event_week"
-
-
-def week_of(time: Column) -> Column:
-    return F.trunc(time, "week")
+WEEK = "week"
 
 
+@dataclass(frozen=True)
 class EventArchive:
-    """Parquet rows of a declared schema, partitioned by the ``sections`` columns and the week of ``event_time``."""
+    """Parquet rows of a declared schema, partitioned by the ``sections`` columns and the week of column ``time``."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, sections: Sequence[str] = ()) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.schema = schema
-        self.sections = sections
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    time: str = "event_time"
+    sections: Sequence[str] = ()
 
     def append(self, events: DataFrame) -> None:
         """Write to a new sub-folder; in a shared one, the commit would also publish what a killed write left there."""
-        weekly = events.select(*self.schema.names, week_of(F.col("event_time")).alias(WEEK))
+        weekly = events.select(*self.schema.names, F.trunc(self.time, "week").alias(WEEK))
         weekly.write.partitionBy(*self.sections, WEEK).parquet(f"{self.folder}/write={uuid.uuid4()}")
 
     def read(self, since: Column | None = None) -> DataFrame:
@@ -39,5 +37,5 @@ class EventArchive:
             return empty_table(self.spark, self.schema)
         stored = self.spark.read.schema(StructType([*self.schema, StructField(WEEK, DateType())])).parquet(self.folder)
         if since is not None:
-            stored = stored.where((F.col(WEEK) >= week_of(since)) & (F.col("event_time") >= since))
+            stored = stored.where((F.col(WEEK) >= F.trunc(since, "week")) & (F.col(self.time) >= since))
         return stored.select(*self.schema.names)

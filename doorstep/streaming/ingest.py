@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from doorstep.functions.clock import moment
 from doorstep.operators.events import validate
 from doorstep.sources.archive import EventArchive
 from doorstep.sources.literals import empty_table
 from doorstep.sources.tables import EVENTS
-from doorstep.streaming.job import StreamJob, for_each_update
+from doorstep.streaming.job import StreamJob, earliest, for_each_update
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
@@ -40,10 +39,9 @@ class TelemetryIngest(StreamJob):
         return self.events.read().where(F.col("status") == QUARANTINED).select(*EVENTS.columns, "reject_reason")
 
     def _apply(self, delivered: DataFrame) -> None:
-        sent, received = delivered.agg(F.min("event_time"), F.min("received_at")).first()
-        if sent is not None:
-            known = self.events.read(since=moment(sent)).where(F.col("received_at") >= moment(received))
-            self.events.append(_judged(_unseen(delivered, known)))
+        sent, received = earliest(delivered, "event_time", "received_at")
+        known = self.events.read(since=sent).where(F.col("received_at") >= received)
+        self.events.append(_judged(_unseen(delivered, known)))
 
 
 def _unseen(delivered: DataFrame, known: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """What all streaming jobs share.
 
-No job drops an event for being late, since outcomes, corrections and refunds come days or weeks after a checkout.
-State is therefore kept on disk in RocksDB rather than expired. A job that is started again on the same folder goes
-on where it stopped, and a batch that is delivered twice changes nothing.
+No job drops an event for being late, since outcomes, corrections and refunds come days or weeks after a checkout, so
+none uses a watermark. Where a batch can only affect a known span of time, the job keeps no streaming state and reads
+that span back from an archive. Where it can affect any session, the job keeps one row per session in RocksDB.
+
+A job that is started again on the same folder goes on where it stopped, and a batch run twice changes nothing.
 """
 
 from __future__ import annotations
@@ -11,7 +13,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from doorstep.sources.versioned import VersionedTable
@@ -69,6 +72,12 @@ class StreamJob(ABC):
         return VersionedTable(self.spark, f"{self.folder}/{name}", key)
 
 
+def earliest(batch: DataFrame, *columns: str) -> list[Column]:
+    """The batch's first time in each column, as literals that a scan can skip files by; null for an empty batch."""
+    first = batch.agg(*(F.min(name).cast("string") for name in columns)).first()
+    return [F.lit(value).cast(batch.schema[name].dataType) for name, value in zip(columns, first)]
+
+
 def for_each_update(rows: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Hand ``apply`` the new or changed rows of every batch."""
     return rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))

@@ -2,39 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from doorstep.experiment.design import PLANNED, Design
-from doorstep.experiment.guardrails import daily_abandonment
-from doorstep.operators.telemetry import hourly_latency
-from doorstep.streaming.job import StreamJob, for_each_update
+from doorstep.experiment.guardrails import daily_abandonment, ending_marks
+from doorstep.operators.skew import broadcast_if_small
+from doorstep.operators.telemetry import hourly_latency, timed_calls
+from doorstep.sources.archive import EventArchive
+from doorstep.sources.literals import empty_table
+from doorstep.sources.scratch import held
+from doorstep.sources.tables import EVENTS
+from doorstep.streaming.job import StreamJob, earliest, for_each_update
 
+Step = Callable[[DataFrame], DataFrame]
 
-class AbandonmentStop(StreamJob):
-    """Daily abandonment in both arms, with the flag that stops the experiment."""
 
-    def __init__(self, spark: SparkSession, folder: str, design: Design = PLANNED) -> None:
+class PeriodMonitor(StreamJob):
+    """Archives the few ``facts`` it needs from each event, and works out ``figures`` anew for each period touched.
+
+    A count of distinct events or sessions cannot be kept by adding to it, as any batch may hold repeats.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, period: str, facts: Step, figures: Step) -> None:
         super().__init__(spark, folder)
-        self.design = design
-        self.days = self._table("days", "event_day")
+        self.period, self.facts, self.figures = period, facts, figures
+        layout = facts(empty_table(spark, EVENTS.schema)).schema
+        self.archive = EventArchive(spark, f"{self.folder}/facts", layout, time=period)
+        self.table = self._table("figures", period)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        return for_each_update(daily_abandonment(source, self.design), self.days.upsert)
+        return for_each_update(self.facts(source), self._apply)
 
     def read(self) -> DataFrame:
-        return self.days.read()
+        return self.table.read()
 
+    def _apply(self, arrived: DataFrame) -> None:
+        with held(arrived):
+            self.archive.append(arrived.distinct())
+            touched = broadcast_if_small(arrived.select(self.period).distinct())
+            recent = self.archive.read(*earliest(arrived, self.period))
+            self.table.upsert(self.figures(recent.join(touched, self.period)))
 
-class LatencyWatch(StreamJob):
-    """Hourly scoring latency against its budget."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.hours = self._table("hours", "hour_start")
+class AbandonmentStop(PeriodMonitor):
+    """Daily abandonment in both arms, with the flag that stops the experiment."""
 
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        return for_each_update(hourly_latency(source), self.hours.upsert)
+    def __init__(self, spark: SparkSession, folder: str, design: Design = PLANNED) -> None:
+        super().__init__(spark, folder, "event_day", ending_marks, partial(daily_abandonment, design=design))
 
-    def read(self) -> DataFrame:
-        return self.hours.read()
+
+class LatencyWatch(PeriodMonitor):
+    """Hourly scoring latency against its budget."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder, "hour_start", timed_calls, hourly_latency)

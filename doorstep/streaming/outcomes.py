@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from doorstep.functions.clock import hours, moment
+from doorstep.functions.clock import hours
 from doorstep.operators.decision_outcomes import MATCH_DAYS, decisions_and_outcomes, match_outcomes
 from doorstep.operators.skew import lookup
 from doorstep.sources.archive import EventArchive
 from doorstep.sources.literals import empty_table
 from doorstep.sources.scratch import held
 from doorstep.sources.tables import EVENTS
-from doorstep.streaming.job import StreamJob, for_each_update
+from doorstep.streaming.job import StreamJob, earliest, for_each_update
 
 
 class DecisionOutcomes(StreamJob):
@@ -44,9 +43,7 @@ class DecisionOutcomes(StreamJob):
 
     def _with_earlier_steps(self, arrived: DataFrame) -> DataFrame:
         """The stored decisions of the batch's sessions that it can affect, and every outcome those can have."""
-        earliest = arrived.agg(F.min("event_time")).first()[0]
-        if earliest is None:
-            return arrived
-        recent = self.steps.read(since=moment(earliest) - hours(24 * MATCH_DAYS))
+        (first,) = earliest(arrived, "event_time")
+        recent = self.steps.read(since=first - hours(24 * MATCH_DAYS))
         touched = arrived.select("order_session_id").distinct()
         return lookup(recent, touched, "order_session_id", spread_by="event_id", how="inner")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BACKFILL_BATCHES = 3
 
@@ -14,6 +15,9 @@ def replay(events: DataFrame, landing: str, batches: int = BACKFILL_BATCHES) ->
     folder ``landing``, in files by time of receipt.
     """
     files_per_batch = max(1, events.rdd.getNumPartitions())
-    events.repartitionByRange(files_per_batch * batches, "received_at", "event_id").write.parquet(landing)
+    # The row's place in the log lets even a flood of copies of one event spread over several files.
+    placed = events.withColumn("_place", F.monotonically_increasing_id())
+    in_order = placed.repartitionByRange(files_per_batch * batches, "received_at", "event_id", "_place")
+    in_order.drop("_place").write.parquet(landing)
     reader = events.sparkSession.readStream.schema(events.schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)

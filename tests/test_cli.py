@@ -21,7 +21,7 @@ def test_list_describes_every_query(capsys):
         (["sql", "SELECT order_date::DATE AS order_day, count(*) AS orders FROM placed_orders GROUP BY 1"], "."),
         (["merge-orders"], "quarantine"),
         (["decide"], "manual_review"),
-        (["stream", "latency"], "hours"),
+        (["stream", "latency"], "figures"),
     ],
 )
 def test_commands_write_where_they_are_told(spark, small_shop, tmp_path, command, table):

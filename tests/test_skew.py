@@ -28,7 +28,7 @@ def rows():
 
 @pytest.fixture
 def facts(spark, rows):
-    return small_table(spark, rows, "id bigint, key string, amount bigint")
+    return small_table(spark, rows, "id bigint, key string, amount bigint").repartition(4)
 
 
 @pytest.fixture
