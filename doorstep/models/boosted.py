@@ -34,6 +34,7 @@ class Boosting:
 
 
 STANDARD_BOOSTING = Boosting()
+IMPORTANCE_SCHEMA = "driver_rank int, feature string, importance double"
 
 # Trees between two checkpoints of the running predictions, which is the most work a lost executor costs.
 _TREES_PER_CHECKPOINT = 20
@@ -86,7 +87,7 @@ class BoostedTrees:
                     gains[node.split.featureIndex] += weight * node.gain * node.rawCount
         ranked = sorted(zip(names, gains), key=lambda pair: (-pair[1], pair[0]))[:top]
         rows = [(rank, name, gain / (sum(gains) or 1)) for rank, (name, gain) in enumerate(ranked, start=1)]
-        return small_table(spark, rows, "driver_rank int, feature string, importance double")
+        return small_table(spark, rows, IMPORTANCE_SCHEMA)
 
     def calibrate(self, held_out: DataFrame) -> PipelineModel:
         """Encoder, trees and a calibration on orders the trees have not seen, as one model that can be saved."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +13,7 @@ from doorstep.functions.columns import holds
 from doorstep.functions.orders import NEW, in_spike_cohort, is_cod, user_stage
 from doorstep.functions.payloads import DELIVERED, RETURNED
 from doorstep.models.features import FeatureSet
-from doorstep.models.training import TooFewLabels, prepare
+from doorstep.models.training import prepare
 from doorstep.operators.customer_context import with_profiles
 from doorstep.operators.rule_scores import LARGE_ORDER_ABOVE
 
@@ -70,12 +70,15 @@ def feedback_examples(log: DataFrame, requests: DataFrame, profiles: DataFrame)
 
 
 def fit_checkout_model(labelled: DataFrame, features: FeatureSet, key: str) -> PipelineModel:
-    """A ridge logistic model. Its classes are not reweighted, so its probabilities need no calibration."""
+    """A ridge logistic model. Its classes are not reweighted, so its probabilities need no calibration.
+
+    One featureless example of each outcome serves as a prior, so that checkouts can be scored from a shop's first day.
+    """
     training = prepare(labelled, features, key)
-    if not training.size:
-        raise TooFewLabels("There are no resolved checkouts to train on")
-    estimator = LogisticRegression(family="binomial", regParam=RIDGE_PENALTY / training.size, standardization=False)
-    return PipelineModel([*training.encoder.stages(), estimator.fit(training.examples)])
+    featureless = array_to_vector(F.array_repeat(F.lit(0.0), len(training.encoder.inputs)))
+    prior = labelled.sparkSession.range(0, 2, 1, 1).select(featureless, F.col("id").cast("double"))
+    estimator = LogisticRegression(regParam=RIDGE_PENALTY / (training.size + 2), standardization=False)
+    return PipelineModel([*training.encoder.stages(), estimator.fit(training.examples.union(prior))])
 
 
 def score_checkouts(model: PipelineModel, checkouts: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ TOP_DRIVERS = 15
 FACTORS_PER_ORDER = 3
 
 COEFFICIENT_SCHEMA = "feature string, coefficient double, driver_rank int, is_top_driver boolean"
-FACTOR_SCHEMA = "order_id string, factor_rank int, feature string, contribution double"
 
 
 def balanced_weights(returned: int, kept: int) -> tuple[float, float]:

@@ -13,7 +13,7 @@ from doorstep.session import side_by_side
 from doorstep.sources.scratch import materialize
 
 # A fit makes hundreds of passes: much smaller tasks cost more to schedule than to run, much larger ones spill.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 15_000, 1_000_000
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 30_000, 1_000_000
 
 
 class TooFewLabels(ValueError):
@@ -47,7 +47,7 @@ def prepare(labelled: DataFrame, features: FeatureSet, key: str = "order_id") ->
     spark, labels = labelled.sparkSession, labelled.agg(F.count("*"), F.count_if("rto_status"))
     encoder, (size, returned) = side_by_side(spark, lambda: FeatureEncoder.learn(labelled, features), labels.first)
     cores = spark.sparkContext.defaultParallelism
-    tasks = max(1, min(size // MIN_ROWS_PER_TASK, cores), math.ceil(size / MAX_ROWS_PER_TASK))
+    tasks = max(1, min(math.ceil(size / MIN_ROWS_PER_TASK), cores), math.ceil(size / MAX_ROWS_PER_TASK))
     encoded = encoder.transform(labelled.repartition(tasks, key).sortWithinPartitions(key))
     examples = materialize(encoded.select("features", F.col("rto_status").cast("double").alias("label")))
     return TrainingSet(encoder, examples, returned, size - returned)

@@ -4,14 +4,10 @@ from __future__ import annotations
 
 import inspect
 import re
-from collections.abc import Callable
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
-
 from doorstep.plans import checkouts, experiment, orders, policy, reports, risk, scores, streams
-
-Query = Callable[[SparkSession, str], DataFrame]
+from doorstep.plans.inputs import Query
 
 TOPICS = (orders, reports, risk, scores, policy, checkouts, experiment, streams)
 

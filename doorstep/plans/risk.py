@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from datetime import datetime
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.functions.orders import is_labelled
 from doorstep.jobs import checkout, risk_model
 from doorstep.models import features
+from doorstep.models.boosted import IMPORTANCE_SCHEMA
 from doorstep.models.explanations import explain_orders
 from doorstep.models.features import ORDER_FEATURES
 from doorstep.models.folds import fold_summary, with_folds
-from doorstep.models.logistic import COEFFICIENT_SCHEMA, FACTOR_SCHEMA, LogisticRisk
-from doorstep.models.training import prepare
+from doorstep.models.logistic import COEFFICIENT_SCHEMA, LogisticRisk
+from doorstep.models.training import TooFewLabels, prepare
 from doorstep.operators import customer_context, rule_scores
+from doorstep.plans.inputs import Query
 from doorstep.sources.literals import small_table
 from doorstep.sources.scratch import fresh_folder
 from doorstep.sources.tables import EVENTS, ORDERS, PROFILES, REQUESTS
 from doorstep.sources.versioned import publish_table
 
+log = logging.getLogger(__name__)
+
 FEEDBACK_TEST_FROM = datetime(2025, 10, 13)
 
 
@@ -60,27 +67,43 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.one_hot(orders, learn_from=orders.where(is_labelled()))
 
 
-def _logistic_on_all(orders: DataFrame) -> LogisticRisk | None:
-    training = prepare(orders.where(is_labelled()), ORDER_FEATURES)
-    return LogisticRisk.fit(training) if training.has_both_labels else None
+def _no_rows_without_labels(schema: str) -> Callable[[Query], Query]:
+    """For queries that describe a model: where none can be fitted, say so and return an empty table."""
+
+    def guard(query: Query) -> Query:
+        @wraps(query)
+        def guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+            try:
+                return query(spark, data_dir)
+            except TooFewLabels as reason:
+                log.warning("%s has no rows. %s.", query.__name__, reason)
+                return small_table(spark, [], schema)
+
+        return guarded
+
+    return guard
+
+
+def _logistic_on_all(orders: DataFrame) -> LogisticRisk:
+    return LogisticRisk.fit(prepare(orders.where(is_labelled()), ORDER_FEATURES))
 
 
+@_no_rows_without_labels(COEFFICIENT_SCHEMA)
 def logistic_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked coefficients of the class-balanced logistic model; empty unless both outcomes occur."""
-    model = _logistic_on_all(ORDERS.read(spark, data_dir))
-    return model.coefficient_table(spark) if model else small_table(spark, [], COEFFICIENT_SCHEMA)
+    return _logistic_on_all(ORDERS.read(spark, data_dir)).coefficient_table(spark)
 
 
+@_no_rows_without_labels("order_id string, factor_rank int, feature string, contribution double")
 def logistic_order_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three features that raise each order's risk most, for support staff; the coefficients are written too."""
     orders = ORDERS.read(spark, data_dir)
     model = _logistic_on_all(orders)
-    if model is None:
-        return small_table(spark, [], FACTOR_SCHEMA)
     publish_table(model.coefficient_table(spark), fresh_folder(spark, "logistic-coefficients"))
     return model.order_factors(orders)
 
 
+@_no_rows_without_labels(IMPORTANCE_SCHEMA)
 def boosted_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen features that the boosted trees rely on most."""
     return risk_model.fit_trees(with_folds(ORDERS.read(spark, data_dir))).importance_table(spark)
@@ -93,12 +116,19 @@ def boosted_order_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_orders(risk_model.fit_trees(with_folds(orders)), orders, inputs)
 
 
+@_no_rows_without_labels(
+    "model string, fold string, orders bigint, rto_count bigint, "
+    "roc_auc double, pr_auc double, precision double, recall double, f1 double, brier_score double"
+)
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic against the boosted model on the validation fold and, after calibration, on the test fold."""
     candidates = risk_model.Candidates.fit(ORDERS.read(spark, data_dir))
     return risk_model.publish_comparison(candidates, fresh_folder(spark, "model-comparison"))["metrics"]
 
 
+@_no_rows_without_labels(
+    "order_id string, actual_rto int, rto_probability double, rto_risk_score double, risk_band string"
+)
 def risk_model_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the whole risk job and returns the test orders with their calibrated probability, score and band."""
     outputs = risk_model.train_and_score(ORDERS.read(spark, data_dir), fresh_folder(spark, "risk-model"))

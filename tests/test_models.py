@@ -16,10 +16,10 @@ from doorstep.models.features import ORDER_FEATURES, FeatureSet
 from doorstep.models.folds import with_folds
 from doorstep.models.logistic import LogisticRisk, balanced_weights
 from doorstep.models.training import TooFewLabels, prepare
-from doorstep.plans import risk, scores
+from doorstep.plans import risk, scores, streams
 from doorstep.plans.catalog import sql_definition
-from doorstep.sources.tables import EVENTS, ORDERS, PROFILES, REQUESTS
-from tests.support import MANY_PARTITIONS, by_key, configured, frame_of, pairwise_auc, rows_of, sql_rows
+from doorstep.sources.tables import EVENTS, ORDERS, PROFILES, REQUESTS, SCORES
+from tests.support import MANY_PARTITIONS, add_file, by_key, configured, frame_of, pairwise_auc, rows_of, sql_rows
 
 
 @pytest.mark.parametrize("size", [1, 7, 60, 900, 200_000])
@@ -111,11 +111,32 @@ def test_order_factors_follow_from_the_coefficients(spark, awkward_shop):
             )
 
 
-@pytest.mark.parametrize("query", [risk.logistic_risk_drivers, risk.logistic_order_factors])
-def test_no_logistic_rows_without_both_labels(spark, empty_shop, query):
+@pytest.mark.parametrize(
+    "query",
+    [
+        risk.stratified_split,
+        risk.logistic_order_factors,
+        risk.boosted_risk_drivers,
+        risk.model_comparison,
+        risk.risk_model_train_and_score,
+        risk.outcome_feedback_retrain,
+        scores.isotonic_calibration,
+    ],
+)
+def test_no_rows_without_orders(spark, empty_shop, query):
     assert query(spark, empty_shop).count() == 0
 
 
+def test_a_shop_without_returns_yet(spark, tmp_path):
+    add_file(tmp_path, ORDERS, [{"order_id": "kept", "rto_status": False, "order_date": datetime(2025, 1, 1)}])
+    add_file(tmp_path, SCORES, [{"order_id": "unknown", "shadow_probability": 0.3}])
+    add_file(tmp_path, REQUESTS, [{"order_session_id": "S1", "requested_at": datetime(2025, 9, 1)}])
+    add_file(tmp_path, PROFILES, [])
+    assert risk.logistic_risk_drivers(spark, tmp_path).count() == 0
+    assert scores.isotonic_calibration(spark, tmp_path).first().calibrated_probability is None
+    assert streams.checkout_scoring_stream(spark, tmp_path).first().rto_probability == pytest.approx(1 / 3)
+
+
 def test_trees_need_something_to_learn_from(spark):
     with pytest.raises(TooFewLabels):
         BoostedTrees.fit(prepare(frame_of(spark, ORDERS, []), ORDER_FEATURES))
