@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep.operators.sessions import LOG_COLUMNS
 from doorstep.sources.scratch import fresh_folder
 from doorstep.sources.tables import EVENTS, ORDERS, PROFILES, REQUESTS, RETURN_REASONS
 from doorstep.streaming.ingest import TelemetryIngest
@@ -27,7 +28,7 @@ def telemetry_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_log_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session log, built up batch by batch as outcomes, corrections and refunds arrive."""
     events = replay(EVENTS.read(spark, data_dir), fresh_folder(spark, "landing"))
-    return LiveSessionLog(spark, fresh_folder(spark, "session-log")).catch_up(events)
+    return LiveSessionLog(spark, fresh_folder(spark, "session-log")).catch_up(events).select(*LOG_COLUMNS)
 
 
 def decision_outcome_stream(spark: SparkSession, data_dir: str) -> DataFrame:

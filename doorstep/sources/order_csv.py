@@ -36,7 +36,7 @@ class OrderExport(VersionedFolder):
         order = (F.col("order_date").asc_nulls_last(), F.col("order_id"))
         ranged = orders.repartitionByRange(*order).sortWithinPartitions(*order)
         writer = ranged.select(*map(_as_written, ORDERS.schema)).write.format("csv")
-        self.publish(writer.options(**CSV_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE))
+        self._publish(writer.options(**CSV_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE))
 
     @property
     def path(self) -> str:

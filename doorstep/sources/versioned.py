@@ -20,16 +20,21 @@ from pyspark.sql.types import StructType
 from doorstep.session import side_by_side
 from doorstep.sources import hadoop
 
-FULL, CHANGES = "full", "changes"
-MAX_PENDING_CHANGES = 16
-_VERSION_PATH = re.compile(rf"/(\d{{10}})-({FULL}|{CHANGES})(?:/_SUCCESS)?$")
+FOLD_WIDTH = 8
+_VERSION_PATH = re.compile(r"/(\d{10})-(?:full|changes-since-(\d+))$")
 
 
 class Version(NamedTuple):
+    """A write that stands in for all versions from number ``since`` on; 0 makes it the whole output."""
+
     number: int
-    kind: str
+    since: int
     path: str
 
+    @property
+    def span(self) -> int:
+        return self.number - self.since + 1
+
 
 class VersionedFolder:
     """The numbered versions of one output, whatever their file format."""
@@ -40,38 +45,42 @@ class VersionedFolder:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._complete())
+        return any(map(self._is_complete, self._newest_first()))
 
     def current(self) -> list[Version]:
-        """The newest complete full version, followed by the complete change sets written since."""
-        versions = self._complete()
-        if not versions:
+        """The versions that make up the output: the newest full one, then the changes to it. No other is needed."""
+        needed: list[Version] = []
+        for version in self._newest_first():
+            if (not needed or version.number < needed[0].since) and self._is_complete(version):
+                needed.insert(0, version)
+        if not needed:
             raise FileNotFoundError(f"Nothing has been completely written to {self.folder}")
-        start = max(version.number for version in versions if version.kind == FULL)
-        return [version for version in versions if version.number >= start]
+        return needed
+
+    def _next_path(self, kind: str = "full") -> str:
+        return f"{self.folder}/{self._next_number():010d}-{kind}"
 
-    def publish(self, writer: DataFrameWriter, kind: str = FULL) -> None:
-        """Save as the next version."""
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(self._next_path(kind))
+    def _next_number(self) -> int:
+        """A number not used yet, not even by a write that was stopped."""
+        return max((version.number for version in self._newest_first()), default=0) + 1
 
-    def _next_path(self, kind: str) -> str:
-        """A folder not used yet, not even by a write that was stopped."""
-        last = max((version.number for version in self._versions("*")), default=0)
-        return f"{self.folder}/{last + 1:010d}-{kind}"
+    def _publish(self, writer: DataFrameWriter, since: int = 0) -> None:
+        path = self._next_path(f"changes-since-{since}" if since else "full")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
 
-    def _complete(self) -> list[Version]:
-        return self._versions("*/_SUCCESS")
+    def _is_complete(self, version: Version) -> bool:
+        return bool(hadoop.find(self.spark, version.path, "_SUCCESS"))
 
-    def _versions(self, pattern: str) -> list[Version]:
-        matches = filter(None, map(_VERSION_PATH.search, hadoop.find(self.spark, self.folder, pattern)))
-        return sorted(Version(int(match[1]), match[2], f"{self.folder}/{match[1]}-{match[2]}") for match in matches)
+    def _newest_first(self) -> list[Version]:
+        names = filter(None, map(_VERSION_PATH.search, hadoop.find(self.spark, self.folder, "*")))
+        return sorted((Version(int(name[1]), int(name[2] or 0), self.folder + name[0]) for name in names), reverse=True)
 
 
 class VersionedModel(VersionedFolder):
     """A saved Spark ML pipeline."""
 
     def replace(self, model: PipelineModel) -> None:
-        folder = self._next_path(FULL)
+        folder = self._next_path()
         model.save(folder)
         hadoop.touch(self.spark, f"{folder}/_SUCCESS")
 
@@ -88,33 +97,37 @@ class VersionedTable(VersionedFolder):
         self._schema: StructType | None = None
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, FULL)
+        self._write(rows, since=0)
 
     def upsert(self, rows: DataFrame) -> None:
         """Let ``rows`` take the place of all stored rows with their keys. Repeating it changes nothing.
 
-        Only ``rows`` are written; every ``MAX_PENDING_CHANGES`` updates the table is rewritten as one version.
+        Only ``rows`` are written. To keep reading cheap the newest versions are folded into one, but an older
+        version joins in only when as many updates have followed it as it holds, so rewrites get ever rarer.
         """
-        if not self.key:
-            raise ValueError(f"{self.folder} has no key to update by")
-        self._write(rows, CHANGES if self.exists() else FULL)
-        if len(self.current()) > MAX_PENDING_CHANGES:
-            self.replace(self.read())
+        self._write(rows, since=self._next_number() if self.exists() else 0)
+        oldest, *newer = self.current()[-FOLD_WIDTH:]
+        if len(newer) == FOLD_WIDTH - 1 and oldest.span <= sum(version.span for version in newer):
+            self._write(self._combined(oldest, *newer), oldest.since)
 
     def read(self) -> DataFrame:
-        full, *pending = self.current()
-        rows = self._scan(full)
-        if not pending:
+        return self._combined(*self.current())
+
+    def _combined(self, oldest: Version, *newer: Version) -> DataFrame:
+        rows = self._scan(oldest)
+        if not newer:
             return rows
-        changes = self._scan(*pending)
+        if not self.key:
+            raise ValueError(f"{self.folder} has been updated by key, so the key is needed to read it")
+        changes = self._scan(*newer)
         version = F.element_at(F.split("_metadata.file_path", "/"), -2)
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
         newest = changes.withColumn("_version", version).withColumn("_age", age).where("_age = 1")
         untouched = rows.join(changes.select(*self.key).distinct(), self.key, "left_anti")
         return untouched.select(*rows.columns).union(newest.select(*rows.columns))
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        self.publish(rows.write.format("parquet"), kind)
+    def _write(self, rows: DataFrame, since: int) -> None:
+        self._publish(rows.write.format("parquet"), since)
         self._schema = rows.schema
 
     def _scan(self, *versions: Version) -> DataFrame:

@@ -41,14 +41,7 @@ class TelemetryIngest(StreamJob):
     def _apply(self, delivered: DataFrame) -> None:
         sent, received = earliest(delivered, "event_time", "received_at")
         known = self.events.read(since=sent).where(F.col("received_at") >= received)
-        self.events.append(_judged(_unseen(delivered, known)))
-
-
-def _unseen(delivered: DataFrame, known: DataFrame) -> DataFrame:
-    """One copy of each delivered event whose id is not known."""
-    # Catalyst would move an anti-join below the distinct, where all copies of one event would meet in one task.
-    flagged = delivered.distinct().join(known.select("event_id", F.lit(True).alias("known")), "event_id", "left")
-    return flagged.where(F.col("known").isNull()).drop("known")
+        self.events.append(_judged(delivered.distinct().join(known, "event_id", "left_anti")))
 
 
 def _judged(events: DataFrame) -> DataFrame:

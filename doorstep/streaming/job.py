@@ -10,15 +10,16 @@ A job that is started again on the same folder goes on where it stopped, and a b
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from doorstep.session import configured
 from doorstep.sources.versioned import VersionedTable
 
+STATE_PARTITIONS_SETTING = "spark.doorstep.statePartitions"
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,19 +28,6 @@ STATE_DEFAULTS = {
 }
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings the session has no opinion on for a moment; a query copies its settings as it starts."""
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in missing:
-            spark.conf.set(name, defaults[name])
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
-
-
 class StreamJob(ABC):
     """A streaming query with its tables and checkpoint in ``folder``, which all executors must be able to reach."""
 
@@ -58,10 +46,7 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at the interval ``every``, such as ``"1 minute"``, or else stop once the backlog is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(source).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        state_partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _unless_set(self.spark, STATE_DEFAULTS | state_partitions):
-            return writer.start()
+        return self.writer(source).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process whatever has arrived since the last run, and return the result."""
@@ -72,6 +57,22 @@ class StreamJob(ABC):
         return VersionedTable(self.spark, f"{self.folder}/{name}", key)
 
 
+class StatefulJob(StreamJob):
+    """A job that keeps streaming state: on disk unless the session says otherwise, and in one store per core.
+
+    Every batch opens every store, so the partition count of a large batch job would be far too many. The count
+    is fixed by the first run; set ``STATE_PARTITIONS_SETTING`` if the cluster is not at its full size by then.
+    """
+
+    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        settings = {name: self.spark.conf.get(name, default) for name, default in STATE_DEFAULTS.items()}
+        settings["spark.sql.shuffle.partitions"] = self.spark.conf.get(STATE_PARTITIONS_SETTING, cores)
+        # A query copies the session's settings as it starts.
+        with configured(self.spark, settings):
+            return super().start(source, every)
+
+
 def earliest(batch: DataFrame, *columns: str) -> list[Column]:
     """The batch's first time in each column, as literals that a scan can skip files by; null for an empty batch."""
     first = batch.agg(*(F.min(name).cast("string") for name in columns)).first()

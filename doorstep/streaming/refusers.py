@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from doorstep.operators.refusals import reported_refusals, review_queue
-from doorstep.streaming.job import StreamJob, for_each_update
+from doorstep.streaming.job import StatefulJob, for_each_update
 
 
-class RefuserQueue(StreamJob):
+class RefuserQueue(StatefulJob):
     """Tracks each session's last outcome, and rebuilds the queue from the sessions that were ever refused.
 
     Those are a small part of all sessions, and rebuilding lets a corrected outcome take a user off the queue.

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from doorstep.functions.columns import sum_or_zero
-from doorstep.operators.sessions import LOG_COLUMNS, session_refunds, summarize_sessions
-from doorstep.streaming.job import StreamJob, for_each_update
+from doorstep.operators.sessions import session_refunds, summarize_sessions
+from doorstep.streaming.job import StatefulJob, for_each_update
 
 
-class LiveSessionLog(StreamJob):
+class LiveSessionLog(StatefulJob):
     """Inserts new sessions and updates known ones. A batch reads and writes only the sessions it touches.
 
-    The state is one row per session, and the ids of the refunds.
+    The table has all columns of ``sessions.session_log``, so reports and the experiment can be read from it without
+    going back to the events. The state is one row per session, and the ids of the refunds.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -24,7 +25,7 @@ class LiveSessionLog(StreamJob):
         # A stream cannot join two aggregates, so the refund amounts enter the one aggregation as rows of their own.
         steps = source.unionByName(session_refunds(source), allowMissingColumns=True)
         log = summarize_sessions(steps, sum_or_zero("refund_amount_inr").alias("refunded_inr"))
-        return for_each_update(log.select(*LOG_COLUMNS), self.sessions.upsert)
+        return for_each_update(log, self.sessions.upsert)
 
     def read(self) -> DataFrame:
         return self.sessions.read()

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from doorstep.operators.skew import ROWS_PER_TASK_SETTING
-from doorstep.session import build_session
+from doorstep.session import build_session, configured
 from doorstep.sources.tables import ALL_TABLES
 from tests.awkward_shop import awkward_tables
-from tests.support import add_file, configured
+from tests.support import add_file
 
 
 @pytest.fixture(scope="session")

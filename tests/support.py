@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -22,17 +22,6 @@ from doorstep.sources.tables import ALL_TABLES, Table
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")

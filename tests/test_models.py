@@ -18,8 +18,9 @@ from doorstep.models.logistic import LogisticRisk, balanced_weights
 from doorstep.models.training import TooFewLabels, prepare
 from doorstep.plans import risk, scores, streams
 from doorstep.plans.catalog import sql_definition
+from doorstep.session import configured
 from doorstep.sources.tables import EVENTS, ORDERS, PROFILES, REQUESTS, SCORES
-from tests.support import MANY_PARTITIONS, add_file, by_key, configured, frame_of, pairwise_auc, rows_of, sql_rows
+from tests.support import MANY_PARTITIONS, add_file, by_key, frame_of, pairwise_auc, rows_of, sql_rows
 
 
 @pytest.mark.parametrize("size", [1, 7, 60, 900, 200_000])

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from doorstep.operators import components
 from doorstep.operators.ordered import quantile, rank_values, running_totals, upper_quartile, value_counts
 from doorstep.operators.skew import balanced_join, find_hot_keys, lookup, lookup_summary
+from doorstep.session import configured
 from doorstep.sources.literals import small_table
-from tests.support import MANY_PARTITIONS, assert_same_rows, by_key, configured, physical_plan, rows_of
+from tests.support import MANY_PARTITIONS, assert_same_rows, by_key, physical_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
 

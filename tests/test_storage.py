@@ -8,13 +8,14 @@ from types import SimpleNamespace
 
 import pytest
 
+from doorstep.session import configured
 from doorstep.sources import versioned
 from doorstep.sources.literals import small_table
 from doorstep.sources.order_csv import OrderExport
 from doorstep.sources.scratch import fresh_folder, shared_folder
 from doorstep.sources.tables import ORDERS
 from doorstep.sources.versioned import VersionedTable
-from tests.support import MANY_PARTITIONS, by_key, configured, frame_of, rows_of
+from tests.support import MANY_PARTITIONS, by_key, frame_of, rows_of
 
 
 def pairs(spark, *rows):
@@ -50,17 +51,27 @@ def test_a_half_written_version_is_neither_read_nor_touched(spark, tmp_path):
     assert list(stopped.glob("*.parquet"))
 
 
-def test_upserts_replace_all_rows_of_a_key_and_are_folded_together(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 3)
+def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, key=["key"])
     table.upsert(pairs(spark, ("a", 1), ("b", 1), ("b", 2)))
     table.upsert(pairs(spark, ("b", 3), ("c", 3)))
     table.upsert(pairs(spark, ("c", 4), ("c", 5)))
-    assert content(table) == [("a", 1), ("b", 3), ("c", 4), ("c", 5)]
-    assert len(table.current()) == 3
     table.upsert(pairs(spark))
     assert content(table) == [("a", 1), ("b", 3), ("c", 4), ("c", 5)]
-    assert len(table.current()) == 1
+    with pytest.raises(ValueError, match="key"):
+        VersionedTable(spark, tmp_path).read()
+
+
+def test_many_upserts_leave_few_versions_and_seldom_rewrite_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD_WIDTH", 3)
+    table, expected = VersionedTable(spark, tmp_path, key=["key"]), {}
+    for number in range(24):
+        update = {f"k{number}": number, f"k{number // 3}": -number}
+        table.upsert(pairs(spark, *update.items()))
+        expected |= update
+        assert len(table.current()) <= 5
+    assert content(table) == sorted(expected.items())
+    assert len(list(tmp_path.glob("*-full"))) <= 5
 
 
 def test_any_text_survives_the_csv_export(spark, tmp_path):

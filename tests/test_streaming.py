@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from doorstep.operators.sessions import LOG_COLUMNS, session_log
 from doorstep.plans import streams
 from doorstep.plans.catalog import sql_definition
 from doorstep.sources.tables import EVENTS, ORDERS, PROFILES, REQUESTS, RETURN_REASONS
@@ -50,6 +51,10 @@ def test_the_table_is_right_after_every_delivery_and_restart(spark, tmp_path, na
         for rows in delivery:
             add_file(data, EVENTS, rows)
         result = JOBS[name](spark, folder).catch_up(EVENTS.stream(spark, data, files_per_batch=1))
+        if name == "session_log_upsert_stream":
+            in_batch = session_log(EVENTS.read(spark, data))
+            assert by_key(result, "order_session_id") == by_key(in_batch, "order_session_id")
+            result = result.select(*LOG_COLUMNS)
         assert_same_rows(rows_of(result), sql_rows(sql_definition(name), data))
         forget_last_commit(folder)
 
