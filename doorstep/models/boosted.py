@@ -7,7 +7,7 @@ from itertools import groupby
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,6 +102,10 @@ class BoostedTrees:
 def score_orders(model: PipelineModel, orders: DataFrame) -> DataFrame:
     """Add the trees' ``raw_probability``, and the calibrated ``rto_probability`` with its score and band."""
     probability = clip(F.col("calibrated_probability"), 0.0, 1.0)
-    return model.transform(orders).select(
+    *encoding, trees, calibration = model.stages
+    # The assembler makes sparse vectors, which the trees take twice as long to read.
+    dense = array_to_vector(vector_to_array(F.col("features")))
+    encoded = PipelineModel(encoding).transform(orders).withColumn("features", dense)
+    return calibration.transform(trees.transform(encoded)).select(
         *orders.columns, _raw_probability(), probability.alias("rto_probability"), *score_and_band(probability)
     )

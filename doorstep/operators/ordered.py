@@ -20,6 +20,7 @@ def running_totals(
 
     ``order`` must be unique within a group and the columns free of nulls. Ordinary groups take one window.
     Hot groups are cut into ranges that are summed side by side and then offset by the ranges before them.
+    With no ``by`` columns the frame is one group, which goes through a single task only if it is not hot.
     ``frame`` is read more than once, so pass a stored table or a materialised frame.
     """
     hot = find_hot_keys(frame, by)

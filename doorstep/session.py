@@ -11,6 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
+    # Takes effect only when Python starts the JVM, which on one machine has to hold the executors' data too.
+    "spark.driver.memory": "6g",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",

@@ -18,7 +18,6 @@ from tests.support import add_file
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A local session whose time zone has daylight saving, which no result may depend on."""
     settings = {
-        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
