@@ -63,7 +63,9 @@ class Economics:
 
     def conversion(self, drop: Column | float) -> Column:
         """The probability that the customer still checks out."""
-        return clip(F.lit(1 - drop), MIN_CONVERSION, self.max_conversion)
+        if isinstance(drop, Column):
+            return clip(1 - drop, MIN_CONVERSION, self.max_conversion)
+        return F.lit(float(min(max(1 - drop, MIN_CONVERSION), self.max_conversion)))
 
     def remaining_risk(self, probability: Column, reduction: Column | float) -> Column:
         """The probability of a return once the action has had its effect."""

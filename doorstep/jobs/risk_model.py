@@ -92,10 +92,12 @@ def publish_findings(candidates: Candidates, folder: str) -> dict[str, DataFrame
         "logistic_drivers": candidates.logistic.coefficient_table(spark).where("is_top_driver"),
         "boosted_drivers": candidates.trees.importance_table(spark),
     }
-    written = publish_comparison(candidates, folder) | publish_tables(reports, folder)
+    compared, reported = side_by_side(
+        spark, lambda: publish_comparison(candidates, folder), lambda: publish_tables(reports, folder)
+    )
     scored = tested.drop("fold", "probability", "raw_probability", "logistic_probability")
     hand_off = scored.withColumn("actual_rto", F.col("rto_status").cast("int"))
-    return written | {SCORED_ORDERS: publish_table(hand_off, f"{folder}/{SCORED_ORDERS}")}
+    return compared | reported | {SCORED_ORDERS: publish_table(hand_off, f"{folder}/{SCORED_ORDERS}")}
 
 
 def train_and_score(orders: DataFrame, folder: str, boosting: Boosting = STANDARD_BOOSTING) -> dict[str, DataFrame]:

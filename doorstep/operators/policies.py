@@ -20,6 +20,7 @@ from doorstep.functions.orders import NEW, RETURNING, is_cod, user_stage
 from doorstep.operators.actions import PriceList, reaches
 from doorstep.operators.ordered import UPPER_QUARTILE, quantile, rank_values, running_totals, upper_quartile
 from doorstep.operators.summaries import fixed_report
+from doorstep.session import side_by_side
 from doorstep.sources.scratch import materialize
 
 FEE_COHORT = ("payment_method", "city_tier", "item_category")
@@ -79,8 +80,12 @@ def learn_cutoffs(scored: DataFrame) -> Cutoffs:
     summary = materialize(scored.groupingSets(grains, *FEE_COHORT, *measures).agg(*_cohort_risk()))
     # Rows of the other grains have nulls in these columns, just like the missing values that must be left out.
     counts = summary.unpivot(F.col("orders").alias("weight"), list(measures), "measure", "value").dropna()
-    quartiles = dict(rank_values(counts, ["measure"]).groupBy("measure").agg(quantile(UPPER_QUARTILE)).collect())
-    riskiest = summary.dropna(subset=FEE_COHORT).orderBy(*_riskiest_first()).select(*FEE_COHORT).take(FEE_COHORT_COUNT)
+    cohorts = summary.dropna(subset=FEE_COHORT).orderBy(*_riskiest_first()).select(*FEE_COHORT)
+    quartiles, riskiest = side_by_side(
+        scored.sparkSession,
+        lambda: dict(rank_values(counts, ["measure"]).groupBy("measure").agg(quantile(UPPER_QUARTILE)).collect()),
+        lambda: cohorts.take(FEE_COHORT_COUNT),
+    )
     return Cutoffs(*map(quartiles.get, measures), tuple(cohort.asDict() for cohort in riskiest))
 
 

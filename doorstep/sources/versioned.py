@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from doorstep.operators.skew import broadcast_if_small
 from doorstep.session import side_by_side
 from doorstep.sources import hadoop
 
@@ -123,7 +124,7 @@ class VersionedTable(VersionedFolder):
         version = F.element_at(F.split("_metadata.file_path", "/"), -2)
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
         newest = changes.withColumn("_version", version).withColumn("_age", age).where("_age = 1")
-        untouched = rows.join(changes.select(*self.key).distinct(), self.key, "left_anti")
+        untouched = rows.join(broadcast_if_small(changes.select(*self.key).distinct()), self.key, "left_anti")
         return untouched.select(*rows.columns).union(newest.select(*rows.columns))
 
     def _write(self, rows: DataFrame, since: int) -> None:
