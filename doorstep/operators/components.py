@@ -24,7 +24,7 @@ _BATCHES_PER_SHORTCUT = 100
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
-    """Map each text ``node`` to the smallest node of its component, its ``anchor``.
+    """Map each ``node``, a text or a number, to the smallest node of its component, its ``anchor``.
 
     ``edges`` has the same two columns, each edge pointing from its larger end to its smaller. The smallest
     node of a component gets no row.
@@ -35,6 +35,17 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     return edges
 
 
+def local_roots(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For a graph within one task, given as two rows of node numbers: the smallest node that each node reaches."""
+    root = np.arange(nodes)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+        ends = root[ends]
+    return root
+
+
 def _lowest_anchors(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("anchor").alias("lowest"))
 
@@ -67,14 +78,9 @@ def _shortcut(edges: DataFrame) -> DataFrame:
         while run := list(islice(batches, _BATCHES_PER_SHORTCUT)):
             sides = pa.Table.from_batches(run).columns
             names = pa.chunked_array(sides[0].chunks + sides[1].chunks).unique().sort()
-            ends = np.array([pc.index_in(side, names).to_numpy() for side in sides])
-            root = np.arange(len(names))
-            while (ends := ends[:, ends[0] != ends[1]]).size:
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while not np.array_equal(root[root], root):
-                    root = root[root]
-                ends = root[ends]
+            root = local_roots(np.array([pc.index_in(side, names).to_numpy() for side in sides]), len(names))
             hung = np.flatnonzero(root != np.arange(len(names)))
             yield pa.record_batch({"node": names.take(hung), "anchor": names.take(root[hung])})
 
-    return edges.select("node", "anchor").mapInArrow(flatten, "node string, anchor string")
+    kind = edges.schema["node"].dataType.simpleString()
+    return edges.select("node", "anchor").mapInArrow(flatten, f"node {kind}, anchor {kind}")

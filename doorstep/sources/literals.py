@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,3 +20,9 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that Catalyst knows to be empty, so that joins with it are planned away."""
     return spark.range(1).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
+
+
+def long_array(values: Iterable[int]) -> Column:
+    """A constant array, handed over as one text that Catalyst folds; ``lit`` would make a JVM call per element."""
+    text = ",".join(map(str, values))
+    return (F.split(F.lit(text), ",") if text else F.array()).cast("array<bigint>")

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Parquet measures a row group only every hundred rows unless told otherwise, too late for rows of megabytes.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints. Only a one-machine session may go without."""
@@ -36,6 +39,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` as a Parquet table, so that later passes read only their columns and counting is free."""
+    folder = fresh_folder(frame.sparkSession, purpose)
+    frame.write.options(**SMALL_ROW_GROUPS).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def held(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the block. It keeps its lineage, so a lost executor's share is computed again."""
