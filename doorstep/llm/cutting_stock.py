@@ -22,7 +22,7 @@ class Pattern(NamedTuple):
     copies: int
 
 
-def plan_patterns(histogram: Mapping[int, int], capacity: int, gap: float = 2e-4) -> list[Pattern]:
+def plan_patterns(histogram: Mapping[int, int], capacity: int, gap: float = 2e-5) -> list[Pattern]:
     """Patterns that hold exactly the histogram's items in nearly the fewest bins.
 
     The linear program is solved to within the relative ``gap`` and rounded down. The few items left over, fewer than

@@ -49,7 +49,7 @@ def cut_documents(docs: DataFrame, tokenizer: SharedTokenizer, end_id: int, capa
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, schema)
 
 
-def place_pieces(pieces: DataFrame, capacity: int = 2048, length_classes: int = 256) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int = 2048, length_classes: int = 512) -> DataFrame:
     """Add each piece's ``sequence_id``, dense from 0, and its gapless ``offset`` there; other columns are kept.
 
     Lengths are rounded up to one of ``length_classes`` steps for planning, which keeps the linear program small
