@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from doorstep.llm.ragged import Ragged, ranges
 from doorstep.llm.tasks import text_function
 from doorstep.llm.tiling import RollingHash, Tile, greedy_tiles
-from doorstep.llm.words import hashed_words
+from doorstep.llm.words import Words
 from doorstep.sources.scratch import stored
 
 _TILES = pa.list_(pa.struct([(name, pa.int64()) for name in Tile._fields]))
@@ -88,7 +88,7 @@ def _leak_functions(benchmark: DataFrame, tiling: Tiling) -> Iterator[Callable[[
     for block in range(blocks):
         items = benchmark.where(F.col("text").isNotNull() & (F.pmod(F.hash("text"), blocks) == block))
         items = items.groupBy("text").agg(F.min("item_id").cast("bigint").alias("item_id")).toArrow()
-        index = SeedIndex(items["item_id"].to_pylist(), hashed_words(items["text"].combine_chunks()), tiling)
+        index = SeedIndex(items["item_id"].to_pylist(), Words(items["text"].combine_chunks()).hashed(), tiling)
         yield leaks_in(benchmark.sparkSession.sparkContext.broadcast(index))
 
 
@@ -109,7 +109,7 @@ class SeedIndex:
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the items it leaks with their coverage and tiles."""
-        docs, found = hashed_words(texts), [[] for _ in range(len(texts))]
+        docs, found = Words(texts).hashed(), [[] for _ in range(len(texts))]
         for doc, seeds in self._shared_seeds(docs):
             for item in self._coverable_items(seeds):
                 words = self._items.row(item)

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-_REWEIGHTINGS = 5
-_STEPS = 60
-_FEWEST_ROWS_PER_FEATURE = 2
+_STEPS = 300
+# The standard errors that a feature's association may have by chance.
+_CHANCE = 2.5
 
 
 class SparseRows(NamedTuple):
@@ -35,26 +36,32 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def evidence(features: SparseRows, levels: np.ndarray, width: int) -> np.ndarray:
+    """By how many standard errors beyond chance each feature's presence differs between two adjacent levels."""
+    sizes, strongest = np.bincount(levels), np.zeros(width)
+    present = np.bincount(levels[features.rows] * width + features.columns, minlength=len(sizes) * width)
+    for (low, low_size), (high, high_size) in pairwise(zip(present.reshape(-1, width), sizes)):
+        share = (low + high + 2) / (low_size + high_size + 4)
+        error = np.sqrt(share * (1 - share) * (1 / low_size + 1 / high_size))
+        strongest = np.maximum(strongest, np.abs(low / low_size - high / high_size) / error - _CHANCE)
+    return strongest
+
+
 def fit_cumulative_link(
-    features: SparseRows, levels: np.ndarray, width: int, penalty: float
+    features: SparseRows, levels: np.ndarray, scale: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ``width`` weights and the rising thresholds for rows with ``levels`` 0, 1, ..., each of which occurs.
+    """The weights and the rising thresholds for rows with ``levels`` 0, 1, ..., each of which occurs.
 
-    The ridge fit is repeated with every feature scaled by the root of its last weight, which tends to the lasso. Few
-    ratings then suffice to tell the handful of telling words from the many that occur by chance.
+    The ridge ``penalty`` applies to each weight divided by its feature's ``scale``; a scale of 0 leaves it out.
     """
-    scale = (np.bincount(features.columns, minlength=width) >= _FEWEST_ROWS_PER_FEATURE).astype(float)
-    weights, spacing = np.zeros(width), np.zeros(levels.max(initial=0))
-    for _ in range(_REWEIGHTINGS if spacing.size else 0):
-        active = scale > 1e-2
-        rows, columns, values = (part[active[features.columns]] for part in features)
-        scaled = SparseRows(rows, (np.cumsum(active) - 1)[columns], values * scale[columns])
-        start = np.concatenate([spacing, weights[active] / scale[active]])
-        spacing, found = np.split(_minimise(objective(scaled, levels, penalty), start), [len(spacing)])
-        weights = np.zeros(width)
-        weights[active] = found * scale[active]
-        scale = np.sqrt(np.abs(weights))
-    return weights, _thresholds(spacing)
+    weights, cuts, active = np.zeros(len(scale)), levels.max(initial=0), scale > 0
+    if not cuts:
+        return weights, np.zeros(0)
+    rows, columns, values = (part[active[features.columns]] for part in features)
+    scaled = SparseRows(rows, (np.cumsum(active) - 1)[columns], values * scale[columns])
+    best = _minimise(objective(scaled, levels, penalty), np.zeros(cuts + active.sum()))
+    weights[active] = best[cuts:] * scale[active]
+    return weights, _thresholds(best[:cuts])
 
 
 def _thresholds(spacing: np.ndarray) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Grading documents with an ordinal model learned from rated examples.
 
-A text's features are its hashed words, the pairs of character classes it uses, and how often a word repeats the one
-before. One set of weights gives a score, and ordered thresholds give the probability of reaching each grade, so a
-single model serves a lenient selection and a strict one.
+A text's features are its hashed words and their stems, the pairs of character classes it uses, and how often a word
+repeats the one before. One set of weights gives a score, and ordered thresholds give the probability of reaching each
+grade, so a single model serves a lenient selection and a strict one.
 """
 
 from __future__ import annotations
@@ -16,14 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid
+from doorstep.llm.ordinal import SparseRows, evidence, fit_cumulative_link, sigmoid
 from doorstep.llm.ragged import Ragged
 from doorstep.llm.tasks import text_function
-from doorstep.llm.words import hashed_words
+from doorstep.llm.words import Words
 from doorstep.sources.literals import small_table
 
 _FEATURE_BITS = 20
 WIDTH = 1 << _FEATURE_BITS
+# A word's beginning stands for its stem, so that inflected forms share their evidence.
+_STEM_BYTES = 6
 
 # Each byte's character class. Lower-case letters and everything beyond ASCII are class 0.
 _CLASS_MEMBERS = (string.ascii_uppercase, string.digits, string.whitespace, *string.punctuation)
@@ -40,10 +42,13 @@ _GRADING = "struct<score: double, expected_grade: double, tail_probability: doub
 
 def text_features(texts: pa.Array) -> SparseRows:
     """The root of each feature's count per word, in row order; damped for short texts, which say little."""
-    words, utf8 = hashed_words(texts), Ragged.of_texts(texts)
+    split, utf8 = Words(texts), Ragged.of_texts(texts)
+    words, inflected = split.hashed(), np.flatnonzero(split.byte_lengths > _STEM_BYTES)
     owners = words.owners()
-    buckets = np.maximum((words.values >> 64 - _FEATURE_BITS).view(np.int64), _REPEAT_FEATURE + 1)
-    buckets[1:][(words.values[1:] == words.values[:-1]) & (owners[1:] == owners[:-1])] = _REPEAT_FEATURE
+    hashes = np.concatenate([words.values, split.hashed(_STEM_BYTES).values[inflected]])
+    buckets = np.maximum((hashes >> 64 - _FEATURE_BITS).view(np.int64), _REPEAT_FEATURE + 1)
+    buckets[1 : len(owners)][(words.values[1:] == words.values[:-1]) & (owners[1:] == owners[:-1])] = _REPEAT_FEATURE
+    owners = np.concatenate([owners, owners[inflected]])
     word_keys, word_counts = np.unique(owners << _FEATURE_BITS | buckets, return_counts=True)
 
     classes = _CLASS_OF_BYTE.take(utf8.values)
@@ -95,7 +100,9 @@ class QualityModel:
         columns, values = (part.to_numpy() for part in lists.flatten().flatten())
         features = SparseRows(lists.value_parent_indices().to_numpy(), columns.astype(np.int64), values)
         grades, levels = np.unique(table["grade"].to_numpy().astype(np.int64), return_inverse=True)
-        weights, thresholds = fit_cumulative_link(features, levels, WIDTH, penalty)
+        # The few features of shape always take part. Of the many words, only those that the ratings speak for do.
+        scale = evidence(features, levels, WIDTH) + (np.arange(WIDTH) <= _REPEAT_FEATURE)
+        weights, thresholds = fit_cumulative_link(features, levels, scale, penalty)
         return cls(grades if grades.size else np.array([0]), thresholds, np.flatnonzero(weights), weights[weights != 0])
 
     def save(self, spark: SparkSession, folder: str) -> None:

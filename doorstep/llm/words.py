@@ -26,19 +26,27 @@ def word_spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
 
 
-def hashed_words(texts: pa.Array) -> Ragged:
-    """Each text's runs of letters and digits, in any script and lower-cased, as 64-bit hashes."""
-    data, offsets = Ragged.of_texts(pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pN\pM]", " ")))
-    inside = (data - ord("a") < 26) | (data - ord("0") < 10) | (data > 0x7F)
-    starts, ends = word_spans(inside, offsets)
-    windows, lengths = ByteWindows(data), ends - starts
-    hashes = _stirred(windows.read(starts, lengths))
-    longer, done = np.flatnonzero(lengths > 8), 8
-    while longer.size:
-        hashes[longer] = _stirred(hashes[longer] ^ windows.read(starts[longer] + done, lengths[longer] - done))
-        done += 8
-        longer = longer[lengths[longer] > done]
-    return Ragged(hashes, np.searchsorted(starts, offsets))
+class Words:
+    """Each text's runs of letters and digits, in any script and lower-cased."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        plain = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pN\pM]", " ")
+        data, offsets = Ragged.of_texts(pc.utf8_lower(plain))
+        self._starts, ends = word_spans((data - ord("a") < 26) | (data - ord("0") < 10) | (data > 0x7F), offsets)
+        self._windows, self._offsets = ByteWindows(data), np.searchsorted(self._starts, offsets)
+        self.byte_lengths = ends - self._starts
+
+    def hashed(self, first_bytes: int | None = None) -> Ragged:
+        """A 64-bit hash of every word, or of just its beginning, text by text."""
+        starts, lengths = self._starts, self.byte_lengths.clip(0, first_bytes)
+        hashes = _stirred(self._windows.read(starts, lengths))
+        longer, done = np.flatnonzero(lengths > 8), 8
+        while longer.size:
+            more = self._windows.read(starts[longer] + done, lengths[longer] - done)
+            hashes[longer] = _stirred(hashes[longer] ^ more)
+            done += 8
+            longer = longer[lengths[longer] > done]
+        return Ragged(hashes, self._offsets)
 
 
 def _stirred(values: np.ndarray) -> np.ndarray:
