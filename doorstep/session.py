@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -34,6 +36,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let executors import the library without having it installed. Only a session's first call does anything."""
+    archive = Path(SparkFiles.getRootDirectory()) / spark.sparkContext.applicationId / "doorstep.zip"
+    if archive.exists():
+        return
+    archive.parent.mkdir(parents=True, exist_ok=True)
+    package = Path(__file__).parent
+    with zipfile.ZipFile(archive, "w") as bundle:
+        for source in package.rglob("*.py"):
+            bundle.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    spark.sparkContext.addPyFile(str(archive))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings for the block, and leave the session as it was."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -22,7 +23,10 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
 
 
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """An array handed over as one text that Catalyst folds; ``lit`` would make a JVM call per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def long_array(values: Iterable[int]) -> Column:
-    """A constant array, handed over as one text that Catalyst folds; ``lit`` would make a JVM call per element."""
-    text = ",".join(map(str, values))
-    return (F.split(F.lit(text), ",") if text else F.array()).cast("array<bigint>")
+    return constant_array(values, "bigint")

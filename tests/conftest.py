@@ -35,14 +35,25 @@ def tiny_tasks(spark) -> Iterator[None]:
         yield
 
 
+def _sample_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_data("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_shop() -> str:
+    return _sample_data("sf0.1")
 
 
 @pytest.fixture(scope="session")
