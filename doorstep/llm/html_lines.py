@@ -37,13 +37,13 @@ _BLOCKS = _PROSE | set(
 _CLOSED_BY_SIBLING = set("dd dt li option td th tr".split())
 _FURNITURE_TAGS = set("aside audio button canvas dialog footer form menu nav object select svg template video".split())
 
-# Words in class names, ids and roles that mark page furniture, and first words of names that only describe a state.
+# Words in class names, ids and roles that mark page furniture, and words of names that only describe a layout.
 _FURNITURE_WORDS = set(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
     related share sharing sidebar social sponsor sponsored subscribe""".split()
 )
-_STATE_WORDS = {"category", "has", "is", "no", "tag", "with", "without"}
+_LAYOUT_WORDS = set("category closed has is layout no open tag with without".split())
 
 
 class Line(NamedTuple):
@@ -124,7 +124,7 @@ def _marks_inside(outer: int, tag: str, attributes: str) -> int:
     attributes = attributes.lower()
     names = [name for value in _NAMES.findall(attributes) for name in value.strip("\"'").split()]
     split_names = [re.findall("[a-z]+", name) for name in names]
-    words = {word for parts in split_names if _STATE_WORDS.isdisjoint(parts[:1]) for word in parts}
+    words = {word for parts in split_names if _LAYOUT_WORDS.isdisjoint(parts) for word in parts}
     if tag == "main" or ("main" in names and not words & _FURNITURE_WORDS and not outer & FURNITURE):
         outer = outer & ~FURNITURE | IN_MAIN
     elif words & _FURNITURE_WORDS and tag not in _HEADINGS:

@@ -24,10 +24,11 @@ from xxhash import xxh64_intdigest
 
 from doorstep.llm.frames import keep_rows
 from doorstep.llm.ragged import Ragged, ranges
-from doorstep.llm.tasks import ship_library, text_function
+from doorstep.llm.tasks import text_function
 from doorstep.llm.words import word_spans
 from doorstep.operators.components import local_roots, smallest_connected
 from doorstep.operators.skew import broadcast_if_small, lookup
+from doorstep.session import ship_library
 from doorstep.sources.scratch import stored
 
 _SEED = 42

@@ -2,37 +2,21 @@
 
 from __future__ import annotations
 
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-import doorstep
+from doorstep.session import ship_library
 
 # Small enough for a chunk's working arrays to stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
 CHUNK_ROWS = 1 << 10
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import the library without having it installed. Only a session's first call does anything."""
-    archive = Path(SparkFiles.getRootDirectory()) / spark.sparkContext.applicationId / "doorstep.zip"
-    if archive.exists():
-        return
-    archive.parent.mkdir(parents=True, exist_ok=True)
-    package = Path(doorstep.__file__).parent
-    with zipfile.ZipFile(archive, "w") as bundle:
-        for source in package.rglob("*.py"):
-            bundle.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark.sparkContext.addPyFile(str(archive))
-
-
 def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
     """Consecutive runs of whole texts with their row ranges; null counts as empty, and a long text stands alone."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")

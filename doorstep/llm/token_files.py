@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from doorstep.llm.ragged import Ragged
 from doorstep.llm.range_coder import decode_block, encode_block
-from doorstep.llm.tasks import ship_library, text_chunks
+from doorstep.llm.tasks import text_chunks
 from doorstep.llm.tokenizer import SharedTokenizer
+from doorstep.session import ship_library
 from doorstep.sources.literals import long_array, small_table
 from doorstep.sources.scratch import SMALL_ROW_GROUPS
 

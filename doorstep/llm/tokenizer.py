@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from doorstep.llm.ragged import GOLDEN, ByteWindows, Ragged, ranges
-from doorstep.llm.tasks import ship_library
+from doorstep.session import ship_library
 
 Encoder = Callable[[pa.Array], Ragged]
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.llm.ball_tree import NO_ID, NO_SCORE, BallTree, Leaders
-from doorstep.llm.tasks import ship_library
+from doorstep.session import ship_library
 from doorstep.sources.scratch import stored
 
 _WAVE_GROWTH = 8
