@@ -9,30 +9,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.columns import as_rows, record
+from doorstep.functions.orders import is_labelled
 from doorstep.models.boosted import STANDARD_BOOSTING, BoostedTrees, Boosting, score_orders
 from doorstep.models.features import ORDER_FEATURES, PRE_DELIVERY_FEATURES, FeatureSet
 from doorstep.models.folds import TEST, TRAIN, VALIDATION, fold_summary, with_folds
 from doorstep.models.logistic import LogisticRisk
-from doorstep.models.training import prepare
+from doorstep.models.training import TooFewLabels, TrainingSet, prepare
 from doorstep.operators import score_quality
 from doorstep.session import side_by_side
+from doorstep.sources.literals import small_table
 from doorstep.sources.scratch import materialize
 from doorstep.sources.versioned import VersionedModel, publish_table, publish_tables
 
 LOGISTIC, BOOSTED, CALIBRATED = "LogisticRegression", "GradientBoosting", "GBM_Calibrated"
+COMPARED = ((LOGISTIC, VALIDATION), (BOOSTED, VALIDATION), (LOGISTIC, TEST), (CALIBRATED, TEST))
 METRIC_DECIMALS = 4
-SCORED_ORDERS = "scored_orders"
+SCORED_ORDERS, MODEL, SCORES = "scored_orders", "model", "scores"
 
 
 def _in_fold(*folds: str) -> Column:
     return F.col("fold").isin(*folds)
 
 
+def _training_fold(folded: DataFrame, features: FeatureSet, boosting: Boosting) -> TrainingSet:
+    return prepare(folded.where(_in_fold(TRAIN)), features, max_rows=boosting.max_training_rows)
+
+
+def fit_explanatory_model(orders: DataFrame) -> LogisticRisk:
+    """The logistic model on all resolved orders. Its coefficients explain nothing unless both outcomes occur."""
+    training = prepare(orders.where(is_labelled()), ORDER_FEATURES)
+    if not training.has_both_labels:
+        raise TooFewLabels("Explaining risk needs both returned and kept orders")
+    return LogisticRisk.fit(training)
+
+
+def publish_factors(orders: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Write each order's leading risk ``factors``, and the ``coefficients`` from which they can be recomputed."""
+    model = fit_explanatory_model(orders)
+    tables = {"coefficients": model.coefficient_table(orders.sparkSession), "factors": model.order_factors(orders)}
+    return publish_tables(tables, folder)
+
+
 def fit_trees(
     folded: DataFrame, features: FeatureSet = ORDER_FEATURES, boosting: Boosting = STANDARD_BOOSTING
 ) -> BoostedTrees:
     """Trees, and the encoding of their inputs, learned from the training fold alone."""
-    return BoostedTrees.fit(prepare(folded.where(_in_fold(TRAIN)), features), boosting)
+    return BoostedTrees.fit(_training_fold(folded, features, boosting), boosting)
 
 
 @dataclass(frozen=True)
@@ -50,13 +72,13 @@ class Candidates:
         cls, orders: DataFrame, features: FeatureSet = ORDER_FEATURES, boosting: Boosting = STANDARD_BOOSTING
     ) -> Candidates:
         folded = with_folds(orders)
-        training = prepare(folded.where(_in_fold(TRAIN)), features)
+        training = _training_fold(folded, features, boosting)
         logistic, trees = side_by_side(
             orders.sparkSession, lambda: LogisticRisk.fit(training), lambda: BoostedTrees.fit(training, boosting)
         )
         calibrated = trees.calibrate(folded.where(_in_fold(VALIDATION)))
         held_out = score_orders(calibrated, folded.where(_in_fold(VALIDATION, TEST)))
-        judged = materialize(held_out.withColumn("logistic_probability", logistic.probability()))
+        judged = materialize(logistic.with_probability(held_out, "logistic_probability"))
         return cls(folded, logistic, trees, calibrated, judged)
 
     def predictions(self) -> DataFrame:
@@ -69,9 +91,11 @@ class Candidates:
 
 
 def publish_comparison(candidates: Candidates, folder: str) -> dict[str, DataFrame]:
-    """Write the ``predictions``, and the ``metrics`` computed from them as written."""
+    """Write the ``predictions``, and the ``metrics`` computed from them as written; those of an empty fold are null."""
     predictions, by = publish_table(candidates.predictions(), f"{folder}/predictions"), ["model", "fold"]
     exact = score_quality.quality_metrics(score_quality.threshold_sweep(predictions, by), by)
+    compared = small_table(predictions.sparkSession, COMPARED, "model string, fold string")
+    exact = compared.join(exact, by, "left").fillna({"orders": 0, "rto_count": 0})
     rounded = {name: F.round(name, METRIC_DECIMALS) for name, kind in exact.dtypes if kind == "double"}
     return {"predictions": predictions, "metrics": publish_table(exact.withColumns(rounded), f"{folder}/metrics")}
 
@@ -109,13 +133,13 @@ def ship_model(orders: DataFrame, folder: str, boosting: Boosting = STANDARD_BOO
     """Train and calibrate on what is known before delivery, and save encoder, trees and calibration as one."""
     folded = with_folds(orders)
     model = fit_trees(folded, PRE_DELIVERY_FEATURES, boosting).calibrate(folded.where(_in_fold(VALIDATION)))
-    VersionedModel(orders.sparkSession, f"{folder}/model").replace(model)
+    VersionedModel(orders.sparkSession, f"{folder}/{MODEL}").replace(model)
     return model
 
 
 def score_with_shipped_model(orders: DataFrame, folder: str) -> DataFrame:
     """Load the model that ``ship_model`` saved in the folder and write its ``scores`` for every order."""
-    scored = score_orders(VersionedModel(orders.sparkSession, f"{folder}/model").read(), orders)
+    scored = score_orders(VersionedModel(orders.sparkSession, f"{folder}/{MODEL}").read(), orders)
     unresolved = F.col("rto_status").isNull().alias("unresolved")
     scores = scored.select("order_id", unresolved, "rto_probability", "rto_risk_score", "risk_band")
-    return publish_table(scores, f"{folder}/scores")
+    return publish_table(scores, f"{folder}/{SCORES}")

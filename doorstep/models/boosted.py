@@ -7,13 +7,13 @@ from itertools import groupby
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.bands import score_and_band
 from doorstep.functions.columns import clip
-from doorstep.models.calibration import fit_calibration
+from doorstep.models.calibration import fit_calibration, identity_calibration
 from doorstep.models.features import FeatureEncoder
 from doorstep.models.folds import SEED
 from doorstep.models.logistic import TOP_DRIVERS
@@ -24,13 +24,18 @@ from doorstep.sources.scratch import fresh_folder
 
 @dataclass(frozen=True)
 class Boosting:
-    """How the trees are grown."""
+    """How the trees are grown.
+
+    Every level of every tree is a pass over the training rows. Where that is too much, ``max_training_rows`` bounds
+    them, by id hash within each label; calibration, evaluation and scoring still cover all orders.
+    """
 
     trees: int = 250
     depth: int = 3
     learning_rate: float = 0.05
     row_share: float = 0.8
     seed: int = SEED
+    max_training_rows: int | None = None
 
 
 STANDARD_BOOSTING = Boosting()
@@ -90,11 +95,13 @@ class BoostedTrees:
         return small_table(spark, rows, IMPORTANCE_SCHEMA)
 
     def calibrate(self, held_out: DataFrame) -> PipelineModel:
-        """Encoder, trees and a calibration on orders the trees have not seen, as one model that can be saved."""
+        """Encoder, trees and a calibration on orders the trees have not seen, as one model that can be saved.
+
+        Without any such order, the calibration leaves the trees' probabilities as they are.
+        """
         judged = self.ensemble.transform(self.encoder.transform(held_out)).select(_raw_probability(), "rto_status")
         calibration = fit_calibration(judged, "raw_probability", "calibrated_probability")
-        if calibration is None:
-            raise TooFewLabels("There are no held-out orders to calibrate on")
+        calibration = calibration or identity_calibration(held_out.sparkSession, "calibrated_probability")
         calibration.setFeaturesCol("probability").setFeatureIndex(1)
         return PipelineModel([*self.encoder.stages(), self.ensemble, calibration])
 
@@ -102,10 +109,6 @@ class BoostedTrees:
 def score_orders(model: PipelineModel, orders: DataFrame) -> DataFrame:
     """Add the trees' ``raw_probability``, and the calibrated ``rto_probability`` with its score and band."""
     probability = clip(F.col("calibrated_probability"), 0.0, 1.0)
-    *encoding, trees, calibration = model.stages
-    # The assembler makes sparse vectors, which the trees take twice as long to read.
-    dense = array_to_vector(vector_to_array(F.col("features")))
-    encoded = PipelineModel(encoding).transform(orders).withColumn("features", dense)
-    return calibration.transform(trees.transform(encoded)).select(
+    return model.transform(orders).select(
         *orders.columns, _raw_probability(), probability.alias("rto_probability"), *score_and_band(probability)
     )

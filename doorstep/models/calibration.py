@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.orders import is_labelled
@@ -21,6 +21,11 @@ def fit_calibration(outcomes: DataFrame, raw: str, calibrated: str) -> IsotonicR
     return fitted if len(fitted.boundaries) else None
 
 
+def identity_calibration(spark: SparkSession, calibrated: str) -> IsotonicRegressionModel:
+    """The straight line from 0 to 1, which changes no probability."""
+    return fit_calibration(spark.range(2).selectExpr("double(id) as raw", "id = 1 as rto_status"), "raw", calibrated)
+
+
 def calibrate_shadow_model(orders: DataFrame, scores: DataFrame) -> DataFrame:
     """Every shadow probability with its calibrated value, learned from the orders that have been resolved."""
     shadow = scores.select("order_id", "shadow_probability").where(F.col("shadow_probability").isNotNull())

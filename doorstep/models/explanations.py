@@ -4,15 +4,15 @@ The game is that of Lundberg et al., "Consistent Individualized Feature Attribut
 a split on an unknown feature is averaged over by the training rows that went each way. Interactions are shared
 out among the features that take part, and the indicators of one category play as one feature.
 
-A shallow tree can answer its splits in only a few ways, so the values for every pattern of answers are worked out
-once from the model. Explaining an order then takes one table lookup per tree, in Arrow batches and with no shuffle.
+The game is a sum over leaves, and a leaf's part depends only on which features on its path an order agrees with.
+Explaining an order therefore takes one small table lookup per leaf, at any depth, in Arrow batches and with no shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import combinations
-from math import comb
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,37 +21,78 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.columns import total
 from doorstep.models.boosted import BoostedTrees
-
-# Seven splits have 128 patterns of answers; one more level would give 32,768.
-MAX_DEPTH = 3
+from doorstep.session import ship_library
 
 # Spark's trees add up to half the log-odds.
 _LOG_ODDS_PER_MARGIN = 2.0
 
 
-def _shapley_table(tree: Mapping[int, Row], player_of: Sequence[int]) -> tuple[list[Row], float, np.ndarray]:
-    """A tree's splits, its mean output, and each player's value per pattern; a set bit is a split that goes left."""
-    splits = [node for node in tree.values() if node.leftChild >= 0]
-    patterns = np.arange(1 << len(splits))
-    goes_left = {node.id: (patterns >> bit) & 1 for bit, node in enumerate(splits)}
+class _Turn(NamedTuple):
+    """A split on the way to a leaf: the vector entry it asks about, the side taken, and the rows' share on it."""
+
+    place: int
+    limit: float
+    goes_left: bool
+    share: float
+
+
+class _Leaf(NamedTuple):
+    """A leaf's output in log-odds, and the turns of its path by player."""
+
+    output: float
+    turns: dict[int, tuple[_Turn, ...]]
+
+    def shares(self) -> np.ndarray:
+        return np.array([np.prod([turn.share for turn in turns]) for turns in self.turns.values()])
+
+    def shapley_values(self, patterns: np.ndarray) -> np.ndarray:
+        """One row per player and one column per pattern, whose bits say which players' turns an order follows.
+
+        The leaf is reached with a product of one factor per player: its bit if known, else its share. The Shapley
+        value of such a game is the integral of a polynomial, which Gauss-Legendre quadrature gives exactly.
+        """
+        follows, shares = patterns >> np.arange(len(self.turns))[:, None] & 1, self.shares()[:, None]
+        values = np.zeros(follows.shape)
+        for point, weight in zip(*_QUADRATURES[len(self.turns) // 2]):
+            factors = shares + (follows - shares) * (point + 1) / 2
+            values += weight / 2 * factors.prod(axis=0) / factors
+        return self.output * (follows - shares) * values
+
+
+# Enough points for the 30 levels that Spark allows a tree.
+_QUADRATURES = [np.polynomial.legendre.leggauss(points) for points in range(1, 17)]
+
 
-    def outcome(node: Row, known: frozenset[int]) -> np.ndarray:
+def _leaves(tree: Mapping[int, Row], scale: float, player_of: Sequence[int]) -> Iterator[_Leaf]:
+    paths: list[tuple[Row, dict]] = [(tree[0], {})]
+    for node, turns in paths:
         if node.leftChild < 0:
-            return np.full(len(patterns), node.prediction)
-        left, right = tree[node.leftChild], tree[node.rightChild]
-        usual = left.rawCount / (left.rawCount + right.rawCount)
-        share = goes_left[node.id] if player_of[node.split.featureIndex] in known else usual
-        return share * outcome(left, known) + (1 - share) * outcome(right, known)
-
-    players = frozenset(player_of[node.split.featureIndex] for node in splits)
-    coalitions = (frozenset(group) for size in range(len(players) + 1) for group in combinations(players, size))
-    worth = {known: outcome(tree[0], known) for known in coalitions}
-    values = np.zeros((len(patterns), max(player_of) + 1))
-    for known, before in worth.items():
-        for player in players - known:
-            chance = 1 / (len(players) * comb(len(players) - 1, len(known)))
-            values[:, player] += chance * (worth[known | {player}] - before)
-    return splits, float(worth[frozenset()][0]), values
+            yield _Leaf(node.prediction * scale, turns)
+            continue
+        left, right, place = tree[node.leftChild], tree[node.rightChild], node.split.featureIndex
+        for child in (left, right):
+            share = child.rawCount / (left.rawCount + right.rawCount)
+            turn = _Turn(place, node.split.leftCategoriesOrThreshold[0], child is left, share)
+            paths.append((child, turns | {player_of[place]: (*turns.get(player_of[place], ()), turn)}))
+
+
+def _contributions(trees: Sequence[Sequence[_Leaf]], places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Shapley values by player and order, from the encoder's entries in the same shape."""
+    shares = np.zeros(values.shape)
+    for leaves in trees:
+        asked = {(player, *turn[:2]) for leaf in leaves for player, turns in leaf.turns.items() for turn in turns}
+        left = {(place, limit): values[player] * (places[player] == place) <= limit for player, place, limit in asked}
+        for leaf in leaves:
+            pattern = np.zeros(values.shape[1], np.intp)
+            for bit, turns in enumerate(leaf.turns.values()):
+                pattern += reduce(np.logical_and, (left[turn[:2]] == turn.goes_left for turn in turns)) << bit
+            if 1 << len(leaf.turns) <= len(pattern):
+                patterns = np.arange(1 << len(leaf.turns))
+            else:
+                patterns, pattern = np.unique(pattern, return_inverse=True)
+            for player, table in zip(leaf.turns, leaf.shapley_values(patterns)):
+                shares[player] += table.take(pattern)
+    return shares
 
 
 def explain_orders(model: BoostedTrees, orders: DataFrame, inputs: Sequence[str]) -> DataFrame:
@@ -60,29 +101,24 @@ def explain_orders(model: BoostedTrees, orders: DataFrame, inputs: Sequence[str]
     ``base_log_odds``, the same for all orders, and the contributions add up to ``log_odds``, which gives the trees'
     uncalibrated ``raw_probability``.
     """
-    if model.ensemble.getMaxDepth() > MAX_DEPTH:
-        raise ValueError(f"Only trees up to depth {MAX_DEPTH} can be explained")
-    player_of = [inputs.index(entry.source) for entry in model.encoder.inputs]
-    base, tables = 0.0, []
-    for tree, weight in model.weighted_trees(orders.sparkSession):
-        splits, mean, values = _shapley_table(tree, player_of)
-        questions = [(node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]) for node in splits]
-        base += mean * weight * _LOG_ODDS_PER_MARGIN
-        tables.append((questions, values * weight * _LOG_ODDS_PER_MARGIN))
+    ship_library(orders.sparkSession)
+    players = model.encoder.sources
+    player_of = [players.index(entry.source) for entry in model.encoder.inputs]
+    weighted = model.weighted_trees(orders.sparkSession)
+    trees = [list(_leaves(tree, weight * _LOG_ODDS_PER_MARGIN, player_of)) for tree, weight in weighted]
+    base = float(sum(leaf.output * leaf.shares().prod() for leaves in trees for leaf in leaves))
     names = [f"{name}_contribution" for name in inputs]
 
     def contributions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = batch["values"].flatten().to_numpy().reshape(-1, len(player_of)).T.copy()
-            shares = np.zeros((len(names), batch.num_rows))
-            for questions, values in tables:
-                pattern = sum((features[index] <= limit) << bit for bit, (index, limit) in enumerate(questions))
-                for player in {player_of[index] for index, _ in questions}:
-                    shares[player] += values[:, player][pattern]
-            yield pa.record_batch([batch["order_id"], *shares], names=["order_id", *names])
+            entries = (batch[part].flatten().to_numpy().reshape(-1, len(players)).T.copy() for part in ("places", "values"))
+            shares = dict(zip(players, _contributions(trees, *entries)))
+            columns = (shares.get(name, np.zeros(batch.num_rows)) for name in inputs)
+            yield pa.record_batch([batch["order_id"], *columns], names=["order_id", *names])
 
     schema = ", ".join(["order_id string", *(f"{name} double" for name in names)])
-    explained = orders.select("order_id", model.encoder.values().alias("values")).mapInArrow(contributions, schema)
+    encoded = model.encoder.with_entries(orders).select("order_id", "places", "values")
+    explained = encoded.mapInArrow(contributions, schema)
     log_odds = base + total(map(F.col, names))
     return explained.select(
         "order_id",

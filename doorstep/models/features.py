@@ -6,13 +6,13 @@ unseen level sets no indicator. No row is ever dropped.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +21,6 @@ from doorstep.operators.ordered import running_totals
 from doorstep.operators.skew import lookup_summary
 from doorstep.sources.scratch import materialize
 
-# A model's levels are part of the model and travel to every task. More than this means that a column holds ids.
-MAX_MODEL_LEVELS = 5_000
-
 # Merging partial variances leaves a constant column a deviation of about this size, relative to its mean.
 _CONSTANT_NOISE = 1e-12
 
@@ -79,14 +76,20 @@ PRE_DELIVERY_FEATURES = ORDER_FEATURES.without("delivery_attempts")
 
 
 def learn_scaling(rows: DataFrame, numeric: Mapping[str, str]) -> dict[str, str]:
-    """For each numeric feature, the SQL expression that standardises it by the mean and deviation of ``rows``."""
+    """For each numeric feature, the SQL expression that standardises it by the mean and deviation of ``rows``.
+
+    The partitions' moments are merged by exact sums, so the order in which tasks finish changes no bit.
+    """
     numbers = {name: f"cast({expression} as double)" for name, expression in numeric.items()}
-    moments = rows.selectExpr(*(f"array(avg({number}), stddev_pop({number}))" for number in numbers.values())).first()
-    scaling = {}
-    for (name, number), (mean, deviation) in zip(numbers.items(), moments):
-        if mean is None:
-            scaling[name] = "0D"
-        else:
+    moments = (F.expr(f"array(count({number}), avg({number}), var_pop({number})) as {name}") for name, number in numbers.items())
+    partitions = rows.groupBy(F.spark_partition_id()).agg(*moments).collect()
+    scaling = dict.fromkeys(numbers, "0D")
+    for name, number in numbers.items():
+        if parts := [partition[name] for partition in partitions if partition[name][0]]:
+            size = sum(count for count, _, _ in parts)
+            mean = math.fsum(count * average for count, average, _ in parts) / size
+            squares = math.fsum(count * (variance + (average - mean) ** 2) for count, average, variance in parts)
+            deviation = math.sqrt(squares / size)
             unit = deviation if deviation > abs(mean) * _CONSTANT_NOISE else 1.0
             scaling[name] = f"coalesce(({number} - ({mean!r}D)) / {unit!r}D, 0D)"
     return scaling
@@ -128,51 +131,70 @@ def one_hot(orders: DataFrame, learn_from: DataFrame, features: FeatureSet = ORD
 
 
 class ModelInput(NamedTuple):
-    """One entry of a model's vector: its name, the feature or column it comes from, and its SQL expression."""
+    """One entry of a model's vector: its name, and the feature or column it comes from."""
 
     name: str
     source: str
-    expression: str
-
-
-def _indicator(column: str, level: str) -> ModelInput:
-    # Levels come from the data, so they enter the SQL text as bytes, which need no quoting.
-    return ModelInput(f"{column}_{level}", column, f"double({column} <=> string(X'{level.encode().hex()}'))")
 
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """A learned encoding of rows as a ``features`` vector."""
+    """A learned encoding of rows as a ``features`` vector, whose cost per row does not grow with the levels.
+
+    It consists of built-in pipeline stages, so a saved model holds its levels and loads in any Spark. ``coding``
+    gives each row its scaled numbers and level numbers, and ``assembly`` makes a sparse vector of them.
+    """
 
     inputs: tuple[ModelInput, ...]
+    indicator_counts: Mapping[str, int]
+    coding: tuple[Transformer, ...]
+    assembly: tuple[Transformer, ...]
 
     @classmethod
     def learn(cls, rows: DataFrame, features: FeatureSet) -> FeatureEncoder:
-        seen = _distinct_levels(rows, features.categorical).orderBy("level").take(MAX_MODEL_LEVELS + 1)
-        if len(seen) > MAX_MODEL_LEVELS:
-            raise ValueError(f"{', '.join(features.categorical)} have over {MAX_MODEL_LEVELS} levels together")
-        inputs = [ModelInput(name, name, scaled) for name, scaled in learn_scaling(rows, features.numeric).items()]
-        for position, column in enumerate(features.categorical):
-            levels = [row.level.value for row in seen if row.level.position == position]
-            inputs += [_indicator(column, level) for level in levels[1:]]
-        return cls(tuple(inputs))
+        columns = {f"_input_{name}": scaled for name, scaled in learn_scaling(rows, features.numeric).items()}
+        extremes = rows.agg(F.count("*"), *(F.array(F.min(name), F.max(name)).alias(name) for name in features.categorical))
+        extremes = extremes.first()
+        varied = [name for name in features.categorical if len(set(extremes[name])) > 1]
+        for name in varied:
+            # The first level comes from the data, so it enters the SQL text as bytes, which need no quoting.
+            columns[f"_level_{name}"] = f"'{name}_' || nullif({name}, string(X'{extremes[name][0].encode().hex()}'))"
+        selected = ", ".join(f"{expression} as {name}" for name, expression in columns.items())
+        coding, assembly, levels = [SQLTransformer(statement=f"select *, {selected} from __THIS__")], [], {}
+        if varied:
+            named, numbered, vectors = ([f"_{kind}_{name}" for name in varied] for kind in ("level", "number", "input"))
+            # Null and unseen levels get the last number, which is the one that the one-hot stage drops.
+            indexer = StringIndexer(inputCols=named, outputCols=numbered, handleInvalid="keep", stringOrderType="alphabetAsc")
+            coding.append(indexer.fit(coding[0].transform(rows)))
+            assembly.append(OneHotEncoder(inputCols=numbered, outputCols=vectors).fit(PipelineModel(coding).transform(rows)))
+            levels = dict(zip(varied, coding[1].labelsArray))
+        parts = [f"_input_{name}" for name in (*features.numeric, *varied)]
+        assembly.append(VectorAssembler(inputCols=parts, outputCol="features"))
+        inputs = [ModelInput(name, name) for name in features.numeric]
+        inputs += [ModelInput(level, name) for name in varied for level in levels[name]]
+        return cls(tuple(inputs), {name: len(levels[name]) for name in varied}, tuple(coding), tuple(assembly))
 
     @property
     def names(self) -> list[str]:
         return [entry.name for entry in self.inputs]
 
-    def values(self) -> Column:
-        """The row's vector as an array of doubles."""
-        return F.expr(f"array({', '.join(entry.expression for entry in self.inputs)})")
+    @property
+    def sources(self) -> list[str]:
+        return list(dict.fromkeys(entry.source for entry in self.inputs))
 
     def stages(self) -> list[Transformer]:
-        """The encoding as built-in pipeline stages, so that a saved model loads in any Spark without this package."""
-        columns = {f"_input_{index}": entry.expression for index, entry in enumerate(self.inputs)}
-        selected = ", ".join(f"{expression} as {name}" for name, expression in columns.items())
-        return [
-            SQLTransformer(statement=f"select *, {selected} from __THIS__"),
-            VectorAssembler(inputCols=list(columns), outputCol="features"),
-        ]
+        return [*self.coding, *self.assembly]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("features", array_to_vector(self.values()))
+        return PipelineModel(self.stages()).transform(rows).select(*rows.columns, "features")
+
+    def with_entries(self, rows: DataFrame) -> DataFrame:
+        """Add the vector as arrays with one element for each of the ``sources``: its ``places`` and its ``values``."""
+        places, values, first = [], [], 0
+        for name in self.sources:
+            count = self.indicator_counts.get(name)
+            places.append(f"{first} + least(int(_number_{name}), {count - 1})" if count else str(first))
+            values.append(f"double(_number_{name} < {count})" if count else f"_input_{name}")
+            first += count or 1
+        arrays = f"array({', '.join(places)}) as places", f"array({', '.join(values)}) as values"
+        return PipelineModel(list(self.coding)).transform(rows).select(*rows.columns, *map(F.expr, arrays))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import as_rows, computed_once, record
+from doorstep.functions.columns import record
 from doorstep.models.features import FeatureEncoder
 from doorstep.models.training import TooFewLabels, TrainingSet
-from doorstep.sources.literals import small_table
+from doorstep.sources.literals import constant_array, small_table
 
 # The weight of the summed log-loss against half the sum of squared coefficients.
 INVERSE_PENALTY = 0.5
@@ -36,8 +37,11 @@ class LogisticRisk:
 
     @classmethod
     def fit(cls, training: TrainingSet) -> LogisticRisk:
+        """With one label only, the optimum is to predict that label with certainty, whatever the features."""
+        if not training.size:
+            raise TooFewLabels("There are no resolved orders to train on")
         if not training.has_both_labels:
-            raise TooFewLabels("The logistic model needs both returned and kept orders")
+            return cls(training.encoder, [0.0] * len(training.encoder.inputs), math.inf if training.returned else -math.inf)
         returned_weight, kept_weight = balanced_weights(training.returned, training.kept)
         weight = F.when(F.col("label") == 1, returned_weight).otherwise(kept_weight)
         # Spark averages the loss where INVERSE_PENALTY weighs its sum, and the weights add up to the row count.
@@ -47,15 +51,15 @@ class LogisticRisk:
         fitted = estimator.fit(training.examples.withColumn("weight", weight))
         return cls(training.encoder, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
-    def _contributions(self) -> Column:
-        """Each input's term of the log-odds, in the order of the inputs' names."""
-        by_name = sorted(zip(self.encoder.inputs, self.coefficients))
-        return F.expr(f"array({', '.join(f'{entry.expression} * ({weight!r}D)' for entry, weight in by_name)})")
+    def _terms(self) -> Column:
+        """What each of a row's ``with_entries`` adds to its log-odds."""
+        coefficients = constant_array(self.coefficients, "double")
+        return F.zip_with("places", "values", lambda place, value: coefficients[place] * value)
 
-    def probability(self) -> Column:
-        """The model's probability for a row. The class weights inflate it; it ranks well but is not calibrated."""
-        log_odds = F.aggregate(self._contributions(), F.lit(self.intercept), lambda so_far, term: so_far + term)
-        return 1 / (1 + F.exp(-log_odds))
+    def with_probability(self, orders: DataFrame, name: str) -> DataFrame:
+        """Add the model's probability. The class weights inflate it; it ranks well but is not calibrated."""
+        log_odds = F.aggregate(self._terms(), F.lit(self.intercept), lambda so_far, term: so_far + term)
+        return self.encoder.with_entries(orders).select(*orders.columns, (1 / (1 + F.exp(-log_odds))).alias(name))
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """The coefficients ranked by absolute size, followed by the unranked intercept."""
@@ -65,17 +69,22 @@ class LogisticRisk:
 
     def order_factors(self, orders: DataFrame, count: int = FACTORS_PER_ORDER) -> DataFrame:
         """The ``count`` features that raise each order's log-odds most, ties going by name."""
-        terms, leading = F.col("terms"), F.col("leading")
-        ranked = orders.select("order_id", computed_once(self._contributions()).alias("terms")).withColumn(
-            "leading", F.slice(F.reverse(F.sort_array(terms)), 1, count)
+        names = self.encoder.names
+        by_name = sorted(range(len(names)), key=names.__getitem__)
+        name_ranks = constant_array(sorted(range(len(names)), key=by_name.__getitem__), "int")
+
+        def candidate(place: Column, term: Column | float) -> Column:
+            return record(negated=0.0 - term, name_rank=name_ranks[place])
+
+        # Indicators that are not set all add 0, so only the first few by name can be among the leaders.
+        unset = F.array_except(constant_array(by_name[: count + len(self.encoder.sources)], "int"), "places")
+        candidates = F.concat(
+            F.zip_with("places", self._terms(), candidate), F.transform(unset, lambda place: candidate(place, 0.0))
+        )
+        leading = F.posexplode(F.slice(F.sort_array(candidates), 1, count)).alias("before", "factor")
+        return self.encoder.with_entries(orders).select("order_id", leading).select(
+            "order_id",
+            (F.col("before") + 1).alias("factor_rank"),
+            constant_array(sorted(names), "string")[F.col("factor.name_rank")].alias("feature"),
+            (0.0 - F.col("factor.negated")).alias("contribution"),
         )
-        # Only numbers are sorted. Each is then found again, after the place of the one before it if the two are equal.
-        skipped, factors = F.lit(0), []
-        for rank in range(min(count, len(self.coefficients))):
-            rest = F.slice(terms, skipped + 1, len(self.coefficients))
-            ranked = ranked.withColumn(f"place_{rank}", skipped + F.array_position(rest, leading[rank]).cast("int"))
-            place = F.col(f"place_{rank}")
-            skipped = F.when(F.get(leading, rank + 1) == leading[rank], place).otherwise(0)
-            factors.append(record(factor_rank=rank + 1, place=place, contribution=leading[rank] + 0.0))
-        feature = F.element_at(F.lit(sorted(self.encoder.names)), F.col("place")).alias("feature")
-        return ranked.select("order_id", as_rows(factors)).select("order_id", "factor_rank", feature, "contribution")

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.models.features import FeatureEncoder, FeatureSet
-from doorstep.session import side_by_side
 from doorstep.sources.scratch import materialize
 
 # A fit makes hundreds of passes: much smaller tasks cost more to schedule than to run, much larger ones spill.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 30_000, 1_000_000
+# Tasks stay small until there are this many of them.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK, SMALL_TASKS = 30_000, 1_000_000, 64
 
 
 class TooFewLabels(ValueError):
-    """There are not enough resolved orders to fit or calibrate a model."""
+    """There are not enough resolved orders to fit a model."""
 
 
 @dataclass(frozen=True)
@@ -38,16 +38,41 @@ class TrainingSet:
         return self.returned > 0 and self.kept > 0
 
 
-def prepare(labelled: DataFrame, features: FeatureSet, key: str = "order_id") -> TrainingSet:
+def prepare(
+    labelled: DataFrame, features: FeatureSet, key: str = "order_id", max_rows: int | None = None
+) -> TrainingSet:
     """Learn the encoding from rows with an ``rto_status``, and lay them out for fitting.
 
-    The examples are placed and ordered by ``key`` and then materialised. Seeded row sampling therefore picks the
-    same rows whatever the input's file layout, and again when a lost executor's share is read anew.
+    The layout follows from the rows alone: their number sets the partitions, and ``key`` places and orders them.
+    Seeded row sampling therefore picks the same rows whatever the input files and the size of the cluster, and again
+    when a lost executor's share is read anew. With ``max_rows``, only a ``bounded_sample`` is used.
     """
-    spark, labels = labelled.sparkSession, labelled.agg(F.count("*"), F.count_if("rto_status"))
-    encoder, (size, returned) = side_by_side(spark, lambda: FeatureEncoder.learn(labelled, features), labels.first)
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(1, min(math.ceil(size / MIN_ROWS_PER_TASK), cores), math.ceil(size / MAX_ROWS_PER_TASK))
-    encoded = encoder.transform(labelled.repartition(tasks, key).sortWithinPartitions(key))
-    examples = materialize(encoded.select("features", F.col("rto_status").cast("double").alias("label")))
-    return TrainingSet(encoder, examples, returned, size - returned)
+    size, returned = _label_counts(labelled)
+    if max_rows is not None and size > max_rows:
+        labelled = bounded_sample(labelled, key, max_rows)
+        size, returned = _label_counts(labelled)
+    tasks = max(1, min(math.ceil(size / MIN_ROWS_PER_TASK), SMALL_TASKS), math.ceil(size / MAX_ROWS_PER_TASK))
+    laid_out = materialize(labelled.repartition(tasks, key).sortWithinPartitions(key))
+    encoder = FeatureEncoder.learn(laid_out, features)
+    # Without its metadata the vector is all numbers to the trees, so that every split is a threshold.
+    vector, label = F.col("features").alias("features", metadata={}), F.col("rto_status").cast("double").alias("label")
+    return TrainingSet(encoder, materialize(encoder.transform(laid_out).select(vector, label)), returned, size - returned)
+
+
+def bounded_sample(labelled: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows with the labels in proportion: of each label, those whose keys hash lowest.
+
+    A filter first turns away all but about twice as many, so only those are ranked.
+    """
+    size, returned = _label_counts(labelled)
+    quota = F.when(F.col("rto_status"), returned * max_rows // size).otherwise((size - returned) * max_rows // size)
+    label_size = F.when(F.col("rto_status"), returned).otherwise(size - returned)
+    draw = F.xxhash64(key) / 2.0**64 + 0.5
+    likely = materialize(labelled.where(draw * label_size < 2 * quota + 100).withColumn("drawn", F.lit(1)))
+    ranked = running_totals(likely, ["rto_status"], [F.xxhash64(key), key], ["drawn"])
+    return materialize(ranked.where(F.col("running_drawn") <= quota).select(*labelled.columns))
+
+
+def _label_counts(labelled: DataFrame) -> tuple[int, int]:
+    """The number of rows, and of returned ones."""
+    return labelled.agg(F.count("*"), F.count_if("rto_status")).first()

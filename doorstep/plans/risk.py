@@ -16,14 +16,13 @@ from doorstep.models.boosted import IMPORTANCE_SCHEMA
 from doorstep.models.explanations import explain_orders
 from doorstep.models.features import ORDER_FEATURES
 from doorstep.models.folds import fold_summary, with_folds
-from doorstep.models.logistic import COEFFICIENT_SCHEMA, LogisticRisk
-from doorstep.models.training import TooFewLabels, prepare
+from doorstep.models.logistic import COEFFICIENT_SCHEMA
+from doorstep.models.training import TooFewLabels
 from doorstep.operators import customer_context, rule_scores
 from doorstep.plans.inputs import Query
 from doorstep.sources.literals import small_table
 from doorstep.sources.scratch import fresh_folder
 from doorstep.sources.tables import EVENTS, ORDERS, PROFILES, REQUESTS
-from doorstep.sources.versioned import publish_table
 
 log = logging.getLogger(__name__)
 
@@ -84,23 +83,16 @@ def _no_rows_without_labels(schema: str) -> Callable[[Query], Query]:
     return guard
 
 
-def _logistic_on_all(orders: DataFrame) -> LogisticRisk:
-    return LogisticRisk.fit(prepare(orders.where(is_labelled()), ORDER_FEATURES))
-
-
 @_no_rows_without_labels(COEFFICIENT_SCHEMA)
 def logistic_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked coefficients of the class-balanced logistic model; empty unless both outcomes occur."""
-    return _logistic_on_all(ORDERS.read(spark, data_dir)).coefficient_table(spark)
+    return risk_model.fit_explanatory_model(ORDERS.read(spark, data_dir)).coefficient_table(spark)
 
 
 @_no_rows_without_labels("order_id string, factor_rank int, feature string, contribution double")
 def logistic_order_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three features that raise each order's risk most, for support staff; the coefficients are written too."""
-    orders = ORDERS.read(spark, data_dir)
-    model = _logistic_on_all(orders)
-    publish_table(model.coefficient_table(spark), fresh_folder(spark, "logistic-coefficients"))
-    return model.order_factors(orders)
+    return risk_model.publish_factors(ORDERS.read(spark, data_dir), fresh_folder(spark, "risk-factors"))["factors"]
 
 
 @_no_rows_without_labels(IMPORTANCE_SCHEMA)

@@ -1,21 +1,26 @@
 """Folds, models, calibration and explanations, against brute-force versions and held-out accuracy."""
 
+import subprocess
+import sys
 from collections import Counter
 from datetime import datetime
 from itertools import permutations
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from doorstep.functions.orders import is_labelled
+from doorstep.jobs import risk_model
 from doorstep.jobs.checkout import retrain_on_outcomes
 from doorstep.models.boosted import BoostedTrees, Boosting, score_orders
 from doorstep.models.explanations import explain_orders
 from doorstep.models.features import ORDER_FEATURES, FeatureSet
 from doorstep.models.folds import with_folds
-from doorstep.models.logistic import LogisticRisk, balanced_weights
-from doorstep.models.training import TooFewLabels, prepare
+from doorstep.models.logistic import balanced_weights
+from doorstep.models.training import TooFewLabels, bounded_sample, prepare
 from doorstep.plans import risk, scores, streams
 from doorstep.plans.catalog import sql_definition
 from doorstep.session import configured
@@ -96,13 +101,11 @@ def test_logistic_coefficients_minimise_the_penalised_loss(spark, request, table
     assert [name for name in ranked if table[name]["is_top_driver"]] == ranked[:15]
 
 
-def test_order_factors_follow_from_the_coefficients(spark, awkward_shop):
+def test_order_factors_follow_from_the_written_coefficients(spark, awkward_shop, tmp_path):
     ids, names, inputs, _ = design_matrix(awkward_shop)
     orders = ORDERS.read(spark, awkward_shop)
-    model = LogisticRisk.fit(prepare(orders.where(is_labelled()), ORDER_FEATURES))
-    table = by_key(model.coefficient_table(spark), "feature")
-    blank = frame_of(spark, ORDERS, [{"order_id": "blank"}])
-    factors = by_key(model.order_factors(orders.union(blank)), "order_id", "factor_rank")
+    written = risk_model.publish_factors(orders.union(frame_of(spark, ORDERS, [{"order_id": "blank"}])), tmp_path)
+    table, factors = by_key(written["coefficients"], "feature"), by_key(written["factors"], "order_id", "factor_rank")
     assert len(factors) == 3 * (len(ids) + 1)
     assert [factors["blank", rank]["feature"] for rank in (1, 2, 3)] == sorted(names)[:3]
     for order, terms in zip(ids, inputs * [table[name]["coefficient"] for name in names]):
@@ -138,6 +141,62 @@ def test_a_shop_without_returns_yet(spark, tmp_path):
     assert streams.checkout_scoring_stream(spark, tmp_path).first().rto_probability == pytest.approx(1 / 3)
 
 
+@pytest.mark.parametrize(("size", "returned"), [(1, True), (40, False)])
+def test_orders_with_one_label_are_still_scored_and_compared(spark, tmp_path, size, returned):
+    orders = frame_of(spark, ORDERS, [{"order_id": f"O{number}", "rto_status": returned} for number in range(size)])
+    written = risk_model.train_and_score(orders, tmp_path, Boosting(trees=2))
+    probabilities = [row["rto_probability"] for row in rows_of(written["scored_orders"])]
+    assert probabilities == [float(returned)] * round(0.15 * size)
+    metrics = [(row["orders"], row["roc_auc"]) for row in rows_of(written["metrics"])]
+    assert metrics == [(len(probabilities), None)] * 4
+
+
+SCORING_SCRIPT = """
+import sys
+from doorstep.cli import main
+from doorstep.session import build_session
+
+cores, data, out = sys.argv[1:]
+settings = {"spark.sql.shuffle.partitions": cores, "spark.checkpoint.dir": f"{out}/shared", "spark.driver.memory": "2g"}
+build_session(f"local[{cores}]", settings)
+main(["ship", "--trees", "4", "--data", data, "--out", out])
+main(["score", "--data", data, "--out", out])
+"""
+
+
+def test_scores_do_not_depend_on_the_number_of_cores(spark, large_shop, tmp_path):
+    assert with_folds(ORDERS.read(spark, large_shop)).where("fold = 'train'").count() > 90_000
+    commands = ([sys.executable, "-c", SCORING_SCRIPT, cores, large_shop, tmp_path / cores] for cores in "24")
+    runs = [subprocess.Popen(command, cwd=Path(__file__).parents[1]) for command in commands]
+    assert [run.wait(600) for run in runs] == [0, 0]
+    on_two, on_four = (spark.read.parquet(f"{tmp_path}/{cores}/scores/*") for cores in "24")
+    assert on_two.select("rto_probability").distinct().count() > 5 and on_two.exceptAll(on_four).isEmpty()
+
+
+def test_a_model_with_twenty_thousand_levels_trains_saves_loads_and_scores(spark, tmp_path):
+    free_text = [name for name in ORDER_FEATURES.categorical if name != "payment_method"]
+    rows = [
+        {"order_id": f"O{number}", "rto_status": number % 4 == 0, "payment_method": "CoD" * (number % 4 == 0)}
+        | {name: f"it's no. {number}" for name in free_text}
+        for number in range(4_200)
+    ]
+    orders = frame_of(spark, ORDERS, rows)
+    assert risk_model.ship_model(orders, tmp_path, Boosting(trees=2, depth=1)).stages[-2].numFeatures > 20_000
+    scores = by_key(risk_model.score_with_shipped_model(orders, tmp_path), "order_id")
+    assert all(scores[row["order_id"]]["rto_probability"] == row["rto_status"] for row in rows)
+    factors = by_key(risk_model.publish_factors(orders, tmp_path)["factors"], "order_id", "factor_rank")
+    assert factors["O0", 1]["feature"] == "payment_method_CoD"
+
+
+def test_a_bounded_sample_keeps_the_label_shares_whatever_the_layout(spark, tiny_tasks):
+    orders = spark.range(20_000).selectExpr("'O' || id as order_id", "id % 5 = 0 as rto_status", "id as amount")
+    sample = by_key(bounded_sample(orders, "order_id", 1_000), "order_id")
+    assert Counter(row["rto_status"] for row in sample.values()) == {True: 200, False: 800}
+    assert by_key(bounded_sample(orders.repartition(3), "order_id", 1_000), "order_id") == sample
+    training = prepare(orders, FeatureSet({"amount": "amount"}, ()), max_rows=1_000)
+    assert (training.returned, training.kept, training.examples.count()) == (200, 800, 1_000)
+
+
 def test_trees_need_something_to_learn_from(spark):
     with pytest.raises(TooFewLabels):
         BoostedTrees.fit(prepare(frame_of(spark, ORDERS, []), ORDER_FEATURES))
@@ -154,7 +213,8 @@ def test_the_indicator_that_decides_the_label_is_the_top_driver(spark, small_sho
     assert [row["driver_rank"] for row in rows_of(trees.importance_table(spark))] == list(range(1, 16))
 
 
-def test_explanations_are_the_shapley_values_and_add_up_to_the_prediction(spark, small_shop):
+@pytest.mark.parametrize("depth", [3, 6])
+def test_explanations_are_the_shapley_values_and_add_up_to_the_prediction(spark, small_shop, depth):
     features = FeatureSet(
         {"order_value_inr": "order_value_inr", "historical_rto_rate": "historical_rto_rate"},
         ("city_tier", "payment_method"),
@@ -162,11 +222,10 @@ def test_explanations_are_the_shapley_values_and_add_up_to_the_prediction(spark,
     players = [*features.numeric, *features.categorical]
     orders = ORDERS.read(spark, small_shop)
     labelled = orders.where(is_labelled())
-    model = BoostedTrees.fit(prepare(labelled, features), Boosting(trees=6))
+    model = BoostedTrees.fit(prepare(labelled, features), Boosting(trees=6, depth=depth))
     explained = by_key(explain_orders(model, orders, players), "order_id")
-    predicted = by_key(
-        score_orders(model.calibrate(labelled), orders).withColumn("values", model.encoder.values()), "order_id"
-    )
+    predicted = by_key(score_orders(model.calibrate(labelled), orders), "order_id")
+    vectors = dict(model.encoder.transform(orders).select("order_id", vector_to_array(F.col("features"))).collect())
     assert set(explained) == set(predicted)
     for order, row in explained.items():
         assert row["raw_probability"] == pytest.approx(predicted[order]["raw_probability"])
@@ -189,7 +248,7 @@ def test_explanations_are_the_shapley_values_and_add_up_to_the_prediction(spark,
         return 2 * sum(weight * expected_output(tree, tree[0], values, known) for tree, weight in trees)
 
     for order in sorted(explained)[:25]:
-        values = predicted[order]["values"]
+        values = vectors[order]
         for name in players:
             ahead = [set(queue[: queue.index(name)]) for queue in permutations(players)]
             gains = [log_odds(values, known | {name}) - log_odds(values, known) for known in ahead]
