@@ -27,3 +27,10 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def touch(spark: SparkSession, location: str) -> None:
     files, path = _locate(spark, location)
     files.createNewFile(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file to a path that is not in use, making its folder if need be."""
+    files, path = _locate(spark, target)
+    if files.exists(path) or not (files.mkdirs(path.getParent()) and files.rename(_locate(spark, source)[1], path)):
+        raise OSError(f"Could not move {source} to {target}")

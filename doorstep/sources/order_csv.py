@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from doorstep.sources import hadoop
 from doorstep.sources.tables import BOOLEAN, ORDERS
-from doorstep.sources.versioned import VersionedFolder
 
 CSV_DIALECT = {
     "encoding": "UTF-8",
@@ -22,33 +25,64 @@ CSV_DIALECT = {
 # Quoted line breaks make a CSV file unsplittable, so no file may outgrow what one task should read.
 ROWS_PER_FILE = 1_000_000
 
+# Readers skip names that start with an underscore.
+HISTORY, COMPLETE = "_exports", "_SUCCESS"
+_EXPORTED = f"orders-{'[0-9]' * 10}.csv"
+_TASK_AND_COUNTER = re.compile(r"/part-(\d+)-[^/]*c(\d+)\.csv$")
+
 
 def _as_written(field: StructField) -> Column:
     column = F.col(field.name)
     return F.initcap(column.cast("string")).alias(field.name) if field.dataType == BOOLEAN else column
 
 
-class OrderExport(VersionedFolder):
-    """A folder of CSV files whose rows, taken in file-name order, ascend by ``order_date``."""
+class OrderExport:
+    """A folder of CSV files whose rows, taken in file-name order, ascend by ``order_date``.
+
+    Any CSV reader that is pointed at the folder sees the newest export alone. Nothing is deleted: an export is
+    prepared under ``_exports``, where the files that it replaces are then kept.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+
+    def exists(self) -> bool:
+        """Whether the folder holds a complete export."""
+        return bool(hadoop.find(self.spark, self.folder, COMPLETE))
 
     def replace(self, orders: DataFrame) -> None:
         # The id takes part in the ranges so that a flood of equal or missing dates spreads over many files.
         order = (F.col("order_date").asc_nulls_last(), F.col("order_id"))
         ranged = orders.repartitionByRange(*order).sortWithinPartitions(*order)
         writer = ranged.select(*map(_as_written, ORDERS.schema)).write.format("csv")
-        self._publish(writer.options(**CSV_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE))
+        run = f"{self.folder}/{HISTORY}/{uuid.uuid4().hex}"
+        writer.options(**CSV_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).save(f"{run}/staged")
+        staged = hadoop.find(self.spark, f"{run}/staged", "part-*.csv")
+        # Spark's own file names stop sorting in order once a counter outgrows its padding.
+        staged.sort(key=lambda path: [int(number) for number in _TASK_AND_COUNTER.search(path).groups()])
 
-    @property
-    def path(self) -> str:
-        """The folder that holds the files of the newest complete export."""
-        return self.current()[0].path
+        for pattern in (COMPLETE, _EXPORTED):
+            for path in hadoop.find(self.spark, self.folder, pattern):
+                hadoop.move(self.spark, path, f"{run}/replaced/{path.rpartition('/')[2]}")
+        for number, path in enumerate(staged):
+            hadoop.move(self.spark, path, f"{self.folder}/orders-{number:010d}.csv")
+        hadoop.touch(self.spark, f"{self.folder}/{COMPLETE}")
 
     def read(self) -> DataFrame:
-        return read_orders_csv(self.spark, self.path)
+        return read_orders_csv(self.spark, self.folder)
 
 
 def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read trusted order files, failing on a wrong header or bad record; others belong in the order feed."""
+    """Read trusted order files; others belong in the order feed.
+
+    A wrong header, a bad record, a path without files and an export that was stopped halfway are all errors.
+    """
+    if hadoop.find(spark, path, HISTORY) and not hadoop.find(spark, path, COMPLETE):
+        raise FileNotFoundError(f"The export in {path} is not complete")
     # Left unset, the escape's own escape is NUL, and the reader then drops that character from quoted text.
     reading = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false", "charToEscapeQuoteEscaping": '"'}
-    return spark.read.schema(ORDERS.schema).options(**CSV_DIALECT, **reading).csv(path)
+    orders = spark.read.schema(ORDERS.schema).options(**CSV_DIALECT, **reading).csv(path)
+    if not orders.inputFiles():
+        raise FileNotFoundError(f"There are no CSV files in {path}")
+    return orders

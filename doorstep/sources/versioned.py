@@ -2,18 +2,20 @@
 
 Every write goes to a new numbered sub-folder and counts only once Spark has put its ``_SUCCESS`` marker
 there. A reader therefore never sees a half-written result, a job may read a table while replacing it, and
-nothing is ever deleted: old versions are left to the storage's retention rules. One writer at a time.
+nothing is ever deleted. Versions that ``current`` does not list may be cleared away; if one that it needs is gone,
+reading fails. One writer at a time.
 """
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +23,8 @@ from doorstep.operators.skew import broadcast_if_small
 from doorstep.session import side_by_side
 from doorstep.sources import hadoop
 
+log = logging.getLogger(__name__)
+
 FOLD_WIDTH = 8
 _VERSION_PATH = re.compile(r"/(\d{10})-(?:full|changes-since-(\d+))$")
 
@@ -43,31 +47,36 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        # Once this object has written, it is the one writer and need not list the folder again.
+        self._written: list[Version] = []
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return any(map(self._is_complete, self._newest_first()))
+        return bool(self._written) or any(map(self._is_complete, self._newest_first()))
 
     def current(self) -> list[Version]:
         """The versions that make up the output: the newest full one, then the changes to it. No other is needed."""
+        if self._written:
+            return self._written
         needed: list[Version] = []
         for version in self._newest_first():
-            if (not needed or version.number < needed[0].since) and self._is_complete(version):
+            if (not needed or version.number == needed[0].since - 1) and self._is_complete(version):
                 needed.insert(0, version)
         if not needed:
             raise FileNotFoundError(f"Nothing has been completely written to {self.folder}")
+        if needed[0].since:
+            raise FileNotFoundError(f"{self.folder} lacks version {needed[0].since - 1}, on which later ones build")
         return needed
 
-    def _next_path(self, kind: str = "full") -> str:
-        return f"{self.folder}/{self._next_number():010d}-{kind}"
-
-    def _next_number(self) -> int:
-        """A number not used yet, not even by a write that was stopped."""
-        return max((version.number for version in self._newest_first()), default=0) + 1
-
-    def _publish(self, writer: DataFrameWriter, since: int = 0) -> None:
-        path = self._next_path(f"changes-since-{since}" if since else "full")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+    def _publish(self, save: Callable[[str], None], since: int = 0) -> None:
+        """Have ``save`` write under a number not used yet, not even by a write that was stopped."""
+        before = [version for version in self.current() if version.number < since] if since else []
+        number = max((version.number for version in self._written or self._newest_first()), default=0) + 1
+        path = f"{self.folder}/{number:010d}-{f'changes-since-{since}' if since else 'full'}"
+        self._written = []
+        save(path)
+        self._written = [*before, Version(number, since, path)]
+        log.info("Wrote %s", path)
 
     def _is_complete(self, version: Version) -> bool:
         return bool(hadoop.find(self.spark, version.path, "_SUCCESS"))
@@ -81,9 +90,11 @@ class VersionedModel(VersionedFolder):
     """A saved Spark ML pipeline."""
 
     def replace(self, model: PipelineModel) -> None:
-        folder = self._next_path()
-        model.save(folder)
-        hadoop.touch(self.spark, f"{folder}/_SUCCESS")
+        def save(folder: str) -> None:
+            model.save(folder)
+            hadoop.touch(self.spark, f"{folder}/_SUCCESS")
+
+        self._publish(save)
 
     def read(self) -> PipelineModel:
         return PipelineModel.load(self.current()[0].path)
@@ -106,7 +117,7 @@ class VersionedTable(VersionedFolder):
         Only ``rows`` are written. To keep reading cheap the newest versions are folded into one, but an older
         version joins in only when as many updates have followed it as it holds, so rewrites get ever rarer.
         """
-        self._write(rows, since=self._next_number() if self.exists() else 0)
+        self._write(rows, since=self.current()[-1].number + 1 if self.exists() else 0)
         oldest, *newer = self.current()[-FOLD_WIDTH:]
         if len(newer) == FOLD_WIDTH - 1 and oldest.span <= sum(version.span for version in newer):
             self._write(self._combined(oldest, *newer), oldest.since)
@@ -128,7 +139,7 @@ class VersionedTable(VersionedFolder):
         return untouched.select(*rows.columns).union(newest.select(*rows.columns))
 
     def _write(self, rows: DataFrame, since: int) -> None:
-        self._publish(rows.write.format("parquet"), since)
+        self._publish(rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet, since)
         self._schema = rows.schema
 
     def _scan(self, *versions: Version) -> DataFrame:

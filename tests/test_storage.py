@@ -2,16 +2,16 @@
 
 import csv
 import random
+import shutil
 from datetime import datetime, timedelta
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from doorstep.session import configured
-from doorstep.sources import versioned
+from doorstep.sources import order_csv, versioned
 from doorstep.sources.literals import small_table
-from doorstep.sources.order_csv import OrderExport
+from doorstep.sources.order_csv import OrderExport, read_orders_csv
 from doorstep.sources.scratch import fresh_folder, shared_folder
 from doorstep.sources.tables import ORDERS
 from doorstep.sources.versioned import VersionedTable
@@ -62,6 +62,22 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path):
         VersionedTable(spark, tmp_path).read()
 
 
+@pytest.mark.parametrize("lost", [0, 1])
+def test_a_table_that_has_lost_its_base_or_a_change_cannot_be_read(spark, tmp_path, lost):
+    for key in "abc":
+        VersionedTable(spark, tmp_path, key=["key"]).upsert(pairs(spark, (key, 1)))
+    shutil.rmtree(sorted(tmp_path.iterdir())[lost])
+    with pytest.raises(FileNotFoundError, match=f"lacks version {lost + 1}"):
+        VersionedTable(spark, tmp_path, key=["key"]).read()
+
+
+def test_updates_go_on_after_a_stopped_one(spark, tmp_path):
+    VersionedTable(spark, tmp_path, key=["key"]).upsert(pairs(spark, ("a", 1)))
+    (tmp_path / "0000000002-changes-since-2").mkdir()
+    VersionedTable(spark, tmp_path, key=["key"]).upsert(pairs(spark, ("b", 2)))
+    assert content(VersionedTable(spark, tmp_path, key=["key"])) == [("a", 1), ("b", 2)]
+
+
 def test_many_upserts_leave_few_versions_and_seldom_rewrite_the_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "FOLD_WIDTH", 3)
     table, expected = VersionedTable(spark, tmp_path, key=["key"]), {}
@@ -70,7 +86,7 @@ def test_many_upserts_leave_few_versions_and_seldom_rewrite_the_table(spark, tmp
         table.upsert(pairs(spark, *update.items()))
         expected |= update
         assert len(table.current()) <= 5
-    assert content(table) == sorted(expected.items())
+    assert content(table) == content(VersionedTable(spark, tmp_path, key=["key"])) == sorted(expected.items())
     assert len(list(tmp_path.glob("*-full"))) <= 5
 
 
@@ -102,8 +118,28 @@ def test_an_export_is_ordered_across_files_and_replaces_the_last(spark, tmp_path
     export.replace(frame_of(spark, ORDERS, [{"order_id": "stale"}]))
     with configured(spark, MANY_PARTITIONS):
         export.replace(frame_of(spark, ORDERS, orders))
-    files = [list(csv.reader(path.read_text().splitlines())) for path in sorted(Path(export.path).glob("*.csv"))]
+    files = [list(csv.reader(path.read_text().splitlines())) for path in sorted(tmp_path.glob("*.csv"))]
     records = [record for lines in files for record in lines[1:]]
     assert len(files) > 1 and all(lines[0] == ORDERS.columns for lines in files)
     assert [record[2] for record in records] == sorted(str(day) for day in days if day) + [""] * days.count(None)
     assert {record[-1] for record in records} == {"True", "False"}
+    assert spark.read.csv(str(tmp_path), header=True).count() == len(orders)
+    assert spark.read.csv(f"{tmp_path}/*", header=True).count() == len(orders)
+
+
+def test_an_export_stays_ordered_past_a_thousand_files_from_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(order_csv, "ROWS_PER_FILE", 1)
+    orders = [{"order_id": f"O{number}", "order_date": datetime(2025, 1, 1) + timedelta(number)} for number in range(1_020)]
+    OrderExport(spark, tmp_path).replace(frame_of(spark, ORDERS, orders))
+    first_fields = [path.read_text().splitlines()[1].split(",")[0] for path in sorted(tmp_path.glob("*.csv"))]
+    assert first_fields == [order["order_id"] for order in orders]
+
+
+def test_no_files_and_a_stopped_export_are_errors_but_no_orders_are_not(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no CSV"):
+        read_orders_csv(spark, str(tmp_path))
+    OrderExport(spark, tmp_path).replace(frame_of(spark, ORDERS, []))
+    assert read_orders_csv(spark, str(tmp_path)).count() == 0
+    (tmp_path / "_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError, match="not complete"):
+        read_orders_csv(spark, str(tmp_path))
