@@ -7,53 +7,53 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.clock import hours
 from doorstep.functions.payloads import ASSIGNED, RESOLVED
-from doorstep.operators.events import is_event, payload_of
-from doorstep.operators.skew import balanced_join
-from doorstep.sources.scratch import materialize
+from doorstep.operators.events import events_of, without_copies
 
 MATCH_DAYS = 30
 
-
-def decisions_and_outcomes(events: DataFrame) -> DataFrame:
-    """The two kinds of event that ``match_outcomes`` pairs, cut down to what it needs. May be a stream."""
-    steps = events.where(is_event(ASSIGNED, RESOLVED) & F.col("order_session_id").isNotNull())
-    return steps.select(
-        "event_id",
-        "event_name",
-        "event_time",
-        "order_session_id",
-        "risk_score",
-        payload_of(ASSIGNED, "intervention_type").intervention_type.alias("intervention_type"),
-        payload_of(RESOLVED, "outcome").outcome.alias("outcome"),
-    )
-
-
-def match_outcomes(steps: DataFrame) -> DataFrame:
-    """One row per decision and outcome of its session within 30 days after it, or one with nulls if there is none."""
-    steps = materialize(steps.distinct())
-    decisions = steps.where(is_event(ASSIGNED)).selectExpr(
+MATCH_COLUMNS = (
+    "decision_event_id",
+    "outcome_event_id",
+    "order_session_id",
+    "decided_at",
+    "risk_score",
+    "intervention_type",
+    "resolved_at",
+    "outcome",
+)
+
+
+def decisions_and_matches(events: DataFrame, spread: int) -> DataFrame:
+    """A row for each decision on its own, and one with each outcome of its session within 30 days after it.
+
+    No row is ever taken back, so ``events`` may be a stream. Each side of a session is dealt over ``spread`` salts
+    and copied to the other side's, which cuts a runaway session's pairs into ``spread`` squared parts.
+    """
+    events = events.where(F.col("order_session_id").isNotNull())
+    decisions = events_of(events, ASSIGNED, "intervention_type").selectExpr(
         "event_id as decision_event_id",
         "order_session_id",
         "event_time as decided_at",
         "risk_score",
         "intervention_type",
     )
-    outcomes = steps.where(is_event(RESOLVED)).selectExpr(
+    outcomes = events_of(events, RESOLVED, "outcome").selectExpr(
         "event_id as outcome_event_id", "order_session_id", "event_time as resolved_at", "outcome"
     )
+    decisions, outcomes = without_copies(decisions, "decision_event_id"), without_copies(outcomes, "outcome_event_id")
+
+    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = side.withColumn(f"{own}_salt", F.pmod(F.hash(f"{own}_event_id"), spread))
+        return dealt.withColumn(f"{other}_salt", F.explode(F.lit(list(range(spread)))))
+
+    key = ["order_session_id", "decision_salt", "outcome_salt"]
+    pairs = salted(decisions, "decision", "outcome").join(salted(outcomes, "outcome", "decision"), key)
     in_time = F.col("resolved_at").between(F.col("decided_at"), F.col("decided_at") + hours(24 * MATCH_DAYS))
-    pairs = balanced_join(
-        decisions, outcomes, "order_session_id", left_id="decision_event_id", right_id="outcome_event_id"
-    )
-    matched = pairs.where(in_time)
-    unmatched = decisions.join(matched.select("decision_event_id").distinct(), "decision_event_id", "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True).select(
-        "decision_event_id",
-        "outcome_event_id",
-        "order_session_id",
-        "decided_at",
-        "risk_score",
-        "intervention_type",
-        "resolved_at",
-        "outcome",
-    )
+    return pairs.where(in_time).unionByName(decisions, allowMissingColumns=True).select(*MATCH_COLUMNS)
+
+
+def without_superseded(rows: DataFrame) -> DataFrame:
+    """Of ``decisions_and_matches``, keep a decision's own row only while it has no match."""
+    is_match = F.col("outcome_event_id").isNotNull()
+    matched = rows.where(is_match).select("decision_event_id").distinct()
+    return rows.where(is_match).unionByName(rows.where(~is_match).join(matched, "decision_event_id", "left_anti"))

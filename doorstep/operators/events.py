@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +37,29 @@ def payload_of(name: str, *properties: str) -> Column:
 
 def once_each(events: DataFrame, *columns: str | Column) -> DataFrame:
     """The given columns once per event. Repeats are exact copies, so they collapse before the shuffle."""
-    return events.select("event_id", *columns).distinct()
+    return without_copies(events.select("event_id", *columns), "event_id")
+
+
+def without_copies(rows: DataFrame, *key: str) -> DataFrame:
+    """Each row once, where rows with the same ``key``, by default all columns, are exact copies. May be a stream.
+
+    A stream remembers every key for good, since a copy may come at any time. It has no partial aggregation either,
+    so copies are first thinned out where they are read, and a flood of them cannot swamp one task.
+    """
+    key = list(key or rows.columns)
+    return thinned(rows, *key).dropDuplicates(key) if rows.isStreaming else rows.distinct()
+
+
+def thinned(rows: DataFrame, *key: str) -> DataFrame:
+    """Keep one row per ``key`` in each Arrow batch, without state or shuffle."""
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(list(key), use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return rows.mapInArrow(first_rows, rows.schema.toNullable())
 
 
 def validate(events: DataFrame) -> DataFrame:

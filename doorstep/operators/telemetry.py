@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.clock import hour_start, hours
 from doorstep.functions.columns import sum_or_zero
 from doorstep.functions.payloads import EVENT_PROPERTIES, SCORED, SHOWN, parsed_payload
-from doorstep.operators.events import events_of, is_event, once_each
+from doorstep.operators.events import events_of, is_event, once_each, without_copies
 from doorstep.operators.ordered import quantile, rank_values, value_counts
 
 LATENCY_BUDGET_MS = 150
@@ -71,7 +71,7 @@ def hourly_latency(calls: DataFrame, budget_ms: int = LATENCY_BUDGET_MS) -> Data
     """Per clock hour of ``timed_calls``: exact counts of all and of slow calls, and a sketched 95th percentile."""
     latency = F.col("latency_ms")
     return (
-        calls.distinct()
+        without_copies(calls, "event_id")
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("timed_calls"),

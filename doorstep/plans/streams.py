@@ -13,7 +13,6 @@ from doorstep.streaming.ingest import TelemetryIngest
 from doorstep.streaming.monitors import AbandonmentStop, LatencyWatch
 from doorstep.streaming.outcomes import DecisionOutcomes
 from doorstep.streaming.refusers import RefuserQueue
-from doorstep.streaming.replay import replay
 from doorstep.streaming.scoring import CheckoutScoring
 from doorstep.streaming.session_log import LiveSessionLog
 
@@ -27,7 +26,7 @@ def telemetry_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_log_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session log, built up batch by batch as outcomes, corrections and refunds arrive."""
-    events = replay(EVENTS.read(spark, data_dir), fresh_folder(spark, "landing"))
+    events = EVENTS.backlog(spark, data_dir)
     return LiveSessionLog(spark, fresh_folder(spark, "session-log")).catch_up(events).select(*LOG_COLUMNS)
 
 

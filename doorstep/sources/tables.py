@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from doorstep.sources import hadoop
+from doorstep.sources.scratch import fresh_folder
 
 TEXT = T.StringType()
 INT = T.IntegerType()
@@ -41,6 +42,17 @@ class Table:
         pattern = f"{hadoop.literally(data_dir)}/{{{self.name}.parquet}}"
         return spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
+    def backlog(self, spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+        """Stream what the table holds in about ``batches`` batches, so that a stopped backfill keeps what it has done.
+
+        A stream cannot take less than a file, so a table of a single file is first cut into several, as it stands.
+        """
+        rows = self.read(spark, data_dir)
+        if len(rows.inputFiles()) == 1:
+            data_dir = fresh_folder(spark, "backlog")
+            rows.write.option("maxRecordsPerFile", rows.count() // batches + 1).parquet(f"{data_dir}/{self.name}.parquet")
+        return self.stream(spark, data_dir, max(1, len(self.read(spark, data_dir).inputFiles()) // batches))
+
 
 def _table(name: str, /, **columns: T.DataType) -> Table:
     return Table(name, T.StructType([T.StructField(column, kind) for column, kind in columns.items()]))
@@ -122,6 +134,8 @@ EVENTS = _table(
 
 TICKETS = _table("support_tickets", ticket_id=BIGINT, user_id=TEXT, opened_at=TIME, topic=TEXT, message_text=TEXT)
 
+REVIEWED_MESSAGES = _table("reviewed_messages", message_id=BIGINT, channel=TEXT, message_text=TEXT, compares_fees=BOOLEAN)
+
 SIGNALS = _table("app_signals", signal_id=BIGINT, user_id=TEXT, signal_time=TIME, signal_type=TEXT, rating_value=INT)
 
 BAND_CALENDAR = _table(
@@ -137,7 +151,19 @@ BAND_CALENDAR = _table(
 
 RETURN_REASONS = _table("return_reasons", rto_reason_code=TEXT, cause=TEXT)
 
-ALL_TABLES = (ORDERS, EXPORT_LINES, SCORES, PROFILES, REQUESTS, EVENTS, TICKETS, SIGNALS, BAND_CALENDAR, RETURN_REASONS)
+ALL_TABLES = (
+    ORDERS,
+    EXPORT_LINES,
+    SCORES,
+    PROFILES,
+    REQUESTS,
+    EVENTS,
+    TICKETS,
+    REVIEWED_MESSAGES,
+    SIGNALS,
+    BAND_CALENDAR,
+    RETURN_REASONS,
+)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:

@@ -2,48 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from doorstep.operators.events import validate
-from doorstep.sources.archive import EventArchive
+from doorstep.operators.events import validate, without_copies
 from doorstep.sources.literals import empty_table
 from doorstep.sources.tables import EVENTS
-from doorstep.streaming.job import StreamJob, earliest, for_each_update
+from doorstep.streaming.job import StatefulJob, appending_to
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 
-class TelemetryIngest(StreamJob):
-    """Writes each event once: typed under ``status=accepted``, or as it came under ``status=quarantined``.
+class TelemetryIngest(StatefulJob):
+    """Writes each event once, by week: typed under ``status=accepted``, or as it came under ``status=quarantined``.
 
-    A batch adds only the ids that the table lacks, which drops repeats however late they come and makes a batch
-    safe to run again, with no streaming state. A repeat is an exact copy, times included, so it is looked for
-    only among the stored events of the batch's own time span.
+    The state is the ids seen so far, which drops a repeat however late it comes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        layout = _judged(empty_table(spark, EVENTS.schema)).schema
-        self.events = EventArchive(spark, f"{self.folder}/events", layout, sections=["status"])
-
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        return for_each_update(source, self._apply)
+        judged = _judged(without_copies(source, "event_id"))
+        return appending_to(judged, f"{self.folder}/events").partitionBy("status", "week")
 
     def read(self) -> DataFrame:
-        return self.events.read().where(F.col("status") == ACCEPTED).drop("payload", "reject_reason", "status")
+        return self._events(ACCEPTED).drop("payload", "reject_reason", "status", "week")
 
     def quarantine(self) -> DataFrame:
         """The unusable events, each with its ``reject_reason``."""
-        return self.events.read().where(F.col("status") == QUARANTINED).select(*EVENTS.columns, "reject_reason")
+        return self._events(QUARANTINED).select(*EVENTS.columns, "reject_reason")
 
-    def _apply(self, delivered: DataFrame) -> None:
-        sent, received = earliest(delivered, "event_time", "received_at")
-        known = self.events.read(since=sent).where(F.col("received_at") >= received)
-        self.events.append(_judged(delivered.distinct().join(known, "event_id", "left_anti")))
+    def _events(self, status: str) -> DataFrame:
+        layout = _judged(empty_table(self.spark, EVENTS.schema)).schema
+        return self.spark.read.schema(layout).parquet(f"{self.folder}/events").where(F.col("status") == status)
 
 
 def _judged(events: DataFrame) -> DataFrame:
     status = F.when(F.col("reject_reason").isNull(), ACCEPTED).otherwise(QUARANTINED)
-    return validate(events).withColumn("status", status)
+    return validate(events).withColumns({"status": status, "week": F.trunc("event_time", "week")})

@@ -1,8 +1,8 @@
 """What all streaming jobs share.
 
 No job drops an event for being late, since outcomes, corrections and refunds come days or weeks after a checkout, so
-none uses a watermark. Where a batch can only affect a known span of time, the job keeps no streaming state and reads
-that span back from an archive. Where it can affect any session, the job keeps one row per session in RocksDB.
+none uses a watermark. What a job must remember is keyed state in RocksDB, so a batch looks up only the keys it brings
+and never reads earlier events again.
 
 A job that is started again on the same folder goes on where it stopped, and a batch run twice changes nothing.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -25,6 +25,8 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join of two streams then keeps its four tables in one store.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -73,12 +75,11 @@ class StatefulJob(StreamJob):
             return super().start(source, every)
 
 
-def earliest(batch: DataFrame, *columns: str) -> list[Column]:
-    """The batch's first time in each column, as literals that a scan can skip files by; null for an empty batch."""
-    first = batch.agg(*(F.min(name).cast("string") for name in columns)).first()
-    return [F.lit(value).cast(batch.schema[name].dataType) for name, value in zip(columns, first)]
-
-
 def for_each_update(rows: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Hand ``apply`` the new or changed rows of every batch."""
     return rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
+
+
+def appending_to(rows: DataFrame, folder: str) -> DataStreamWriter:
+    """Add the new rows of every batch to Parquet files. Spark's log of them hides what a stopped batch left."""
+    return rows.writeStream.outputMode("append").format("parquet").option("path", folder)

@@ -1,62 +1,44 @@
-"""Live safety figures. Every day or hour is written as soon as it has events, and revised as more arrive."""
+"""Live safety figures. Every day or hour is written as soon as it has events, and revised as more arrive.
 
-from __future__ import annotations
+Only facts not seen before are added to their period's running counts, so a batch costs the same in a full period as
+in an empty one.
+"""
 
-from collections.abc import Callable
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from doorstep.experiment.design import PLANNED, Design
 from doorstep.experiment.guardrails import daily_abandonment, ending_marks
-from doorstep.operators.skew import broadcast_if_small
 from doorstep.operators.telemetry import hourly_latency, timed_calls
-from doorstep.sources.archive import EventArchive
-from doorstep.sources.literals import empty_table
-from doorstep.sources.scratch import held
-from doorstep.sources.tables import EVENTS
-from doorstep.streaming.job import StreamJob, earliest, for_each_update
-
-Step = Callable[[DataFrame], DataFrame]
+from doorstep.streaming.job import StatefulJob, for_each_update
 
 
-class PeriodMonitor(StreamJob):
-    """Archives the few ``facts`` it needs from each event, and works out ``figures`` anew for each period touched.
-
-    A count of distinct events or sessions cannot be kept by adding to it, as any batch may hold repeats.
-    """
+class AbandonmentStop(StatefulJob):
+    """Daily abandonment in both arms, with the flag that stops the experiment."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: str, facts: Step, figures: Step) -> None:
+    def __init__(self, spark: SparkSession, folder: str, design: Design = PLANNED) -> None:
         super().__init__(spark, folder)
-        self.period, self.facts, self.figures = period, facts, figures
-        layout = facts(empty_table(spark, EVENTS.schema)).schema
-        self.archive = EventArchive(spark, f"{self.folder}/facts", layout, time=period)
-        self.table = self._table("figures", period)
+        self.design = design
+        self.figures = self._table("figures", "event_day")
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        return for_each_update(self.facts(source), self._apply)
+        return for_each_update(daily_abandonment(ending_marks(source), self.design), self.figures.upsert)
 
     def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _apply(self, arrived: DataFrame) -> None:
-        with held(arrived):
-            self.archive.append(arrived.distinct())
-            touched = broadcast_if_small(arrived.select(self.period).distinct())
-            recent = self.archive.read(*earliest(arrived, self.period))
-            self.table.upsert(self.figures(recent.join(touched, self.period)))
+        return self.figures.read()
 
 
-class AbandonmentStop(PeriodMonitor):
-    """Daily abandonment in both arms, with the flag that stops the experiment."""
-
-    def __init__(self, spark: SparkSession, folder: str, design: Design = PLANNED) -> None:
-        super().__init__(spark, folder, "event_day", ending_marks, partial(daily_abandonment, design=design))
-
-
-class LatencyWatch(PeriodMonitor):
+class LatencyWatch(StatefulJob):
     """Hourly scoring latency against its budget."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, "hour_start", timed_calls, hourly_latency)
+        super().__init__(spark, folder)
+        self.figures = self._table("figures", "hour_start")
+
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        return for_each_update(hourly_latency(timed_calls(source)), self.figures.upsert)
+
+    def read(self) -> DataFrame:
+        return self.figures.read()

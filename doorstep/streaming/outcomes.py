@@ -5,45 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from doorstep.functions.clock import hours
-from doorstep.operators.decision_outcomes import MATCH_DAYS, decisions_and_outcomes, match_outcomes
-from doorstep.operators.skew import lookup
-from doorstep.sources.archive import EventArchive
+from doorstep.operators.decision_outcomes import decisions_and_matches, without_superseded
 from doorstep.sources.literals import empty_table
-from doorstep.sources.scratch import held
 from doorstep.sources.tables import EVENTS
-from doorstep.streaming.job import StreamJob, earliest, for_each_update
+from doorstep.streaming.job import StatefulJob, appending_to
 
 
-class DecisionOutcomes(StreamJob):
-    """Lists a decision as unmatched at once, and replaces that row when outcomes turn up, before or after it.
+class DecisionOutcomes(StatefulJob):
+    """Lists a decision as unmatched at once, and with its outcomes as they turn up, before or after it.
 
-    Spark's outer join of two streams could do neither: it holds unmatched rows back until a watermark passes, and
-    that watermark drops late events. So a batch is stored and joined to the stored events of its own sessions,
-    reaching back only 30 days from its earliest event.
+    Spark's outer join of two streams holds unmatched rows back until a watermark passes, and that watermark drops
+    late events. Its inner join needs none, so decisions are written beside the matches and set aside when read.
+
+    The state holds each decision and outcome ``spread`` times, and the first run on a folder fixes that number.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, spread: int = 3) -> None:
         super().__init__(spark, folder)
-        layout = decisions_and_outcomes(empty_table(spark, EVENTS.schema)).schema
-        self.steps = EventArchive(spark, f"{self.folder}/steps", layout)
-        self.matches = self._table("matches", "decision_event_id")
+        self.spread = spread
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        return for_each_update(decisions_and_outcomes(source), self._apply)
+        return appending_to(decisions_and_matches(source, self.spread), f"{self.folder}/matches")
 
     def read(self) -> DataFrame:
-        return self.matches.read()
-
-    def _apply(self, arrived: DataFrame) -> None:
-        with held(arrived):
-            # A batch that is delivered again is appended again, which is no different from an event that is.
-            self.steps.append(arrived)
-            self.matches.upsert(match_outcomes(self._with_earlier_steps(arrived)))
-
-    def _with_earlier_steps(self, arrived: DataFrame) -> DataFrame:
-        """The stored decisions of the batch's sessions that it can affect, and every outcome those can have."""
-        (first,) = earliest(arrived, "event_time")
-        recent = self.steps.read(since=first - hours(24 * MATCH_DAYS))
-        touched = arrived.select("order_session_id").distinct()
-        return lookup(recent, touched, "order_session_id", spread_by="event_id", how="inner")
+        layout = decisions_and_matches(empty_table(self.spark, EVENTS.schema), self.spread).schema
+        return without_superseded(self.spark.read.schema(layout).parquet(f"{self.folder}/matches"))

@@ -6,27 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from doorstep.operators.refusals import reported_refusals, review_queue
+from doorstep.operators.skew import broadcast_if_small
+from doorstep.sources.scratch import held, stored
 from doorstep.streaming.job import StatefulJob, for_each_update
 
 
 class RefuserQueue(StatefulJob):
-    """Tracks each session's last outcome, and rebuilds the queue from the sessions that were ever refused.
+    """Tracks each session's last outcome, and works out the queue's rows anew for just the users that a batch touches.
 
-    Those are a small part of all sessions, and rebuilding lets a corrected outcome take a user off the queue.
+    A correction touches both the session's user and its former one. A user who leaves the queue gets a row of nulls.
     """
 
     def __init__(self, spark: SparkSession, folder: str, reasons: DataFrame) -> None:
         super().__init__(spark, folder)
         self.reasons = reasons
         self.refusals = self._table("refusals", "order_session_id")
-        self.queue = self._table("queue")
+        self.queue = self._table("queue", "user_id")
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return for_each_update(reported_refusals(source, self.reasons), self._apply)
 
     def read(self) -> DataFrame:
-        return self.queue.read()
+        return self.queue.read().dropna(subset="refusals")
 
     def _apply(self, changed: DataFrame) -> None:
+        changed = stored(changed, "changed-refusals")
+        known = self.refusals.read() if self.refusals.exists() else changed.limit(0)
+        sessions = broadcast_if_small(changed.select("order_session_id"))
+        former = known.join(sessions, "order_session_id", "left_semi")
+        with held(changed.unionByName(former).select("user_id").dropna().distinct()) as users:
+            theirs = known.join(broadcast_if_small(users), "user_id", "left_semi")
+            standing = theirs.join(sessions, "order_session_id", "left_anti").unionByName(changed)
+            # The queue is written first: once the refusals are, a repeated batch would miss the former users.
+            self.queue.upsert(users.join(review_queue(standing), "user_id", "left"))
         self.refusals.upsert(changed)
-        self.queue.replace(review_queue(self.refusals.read()))

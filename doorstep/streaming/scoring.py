@@ -12,6 +12,8 @@ from doorstep.functions.bands import score_and_band
 from doorstep.functions.clock import moment
 from doorstep.functions.orders import is_labelled
 from doorstep.models import checkout
+from doorstep.operators.skew import broadcast_if_small
+from doorstep.sources.scratch import held
 from doorstep.sources.versioned import VersionedModel
 from doorstep.streaming.job import StreamJob, for_each_update
 
@@ -35,10 +37,15 @@ class CheckoutScoring(StreamJob):
         model, probability = self.model.read(), F.col("rto_probability")
 
         def score(requests: DataFrame) -> None:
-            scored = checkout.score_checkouts(model, checkout.request_inputs(requests, self.profiles))
-            self.scores.upsert(scored.select("order_session_id", probability, *score_and_band(probability)))
+            with held(requests):
+                scored = checkout.score_checkouts(model, checkout.request_inputs(requests, self.profiles_of(requests)))
+                self.scores.upsert(scored.select("order_session_id", probability, *score_and_band(probability)))
 
         return for_each_update(source, score)
 
     def read(self) -> DataFrame:
         return self.scores.read()
+
+    def profiles_of(self, requests: DataFrame) -> DataFrame:
+        """Just the profiles of a batch's users, picked out as they are read so that no other is shuffled."""
+        return self.profiles.join(broadcast_if_small(requests.select("user_id").distinct()), "user_id", "left_semi")

@@ -4,20 +4,21 @@ from datetime import datetime
 
 import pytest
 
+from doorstep.operators.events import thinned
 from doorstep.operators.sessions import LOG_COLUMNS, session_log
 from doorstep.plans import streams
 from doorstep.plans.catalog import sql_definition
+from doorstep.sources import hadoop
 from doorstep.sources.tables import EVENTS, ORDERS, PROFILES, REQUESTS, RETURN_REASONS
 from doorstep.streaming.ingest import TelemetryIngest
 from doorstep.streaming.job import STATE_DEFAULTS
 from doorstep.streaming.monitors import AbandonmentStop, LatencyWatch
 from doorstep.streaming.outcomes import DecisionOutcomes
 from doorstep.streaming.refusers import RefuserQueue
-from doorstep.streaming.replay import replay
 from doorstep.streaming.scoring import CheckoutScoring
 from doorstep.streaming.session_log import LiveSessionLog
 from tests.awkward_shop import awkward_tables
-from tests.support import add_file, assert_same_rows, by_key, frame_of, pairwise_auc, rows_of, sql_rows
+from tests.support import add_file, assert_same_rows, by_key, frame_of, pairwise_auc, physical_plan, rows_of, sql_rows
 
 TABLES = awkward_tables()
 
@@ -72,13 +73,13 @@ def test_every_event_ends_up_once_in_the_table_or_in_quarantine(spark, awkward_s
 
 
 def test_a_corrected_outcome_takes_a_user_off_the_queue(spark, tmp_path):
-    def outcome(number, session, result):
+    def outcome(number, session, result, user="U1"):
         return {
             "event_id": number,
             "event_name": "order_delivery_outcome",
             "event_time": datetime(2025, 9, number),
             "order_session_id": session,
-            "user_id": "U1",
+            "user_id": user,
             "payload": f'{{"outcome": "{result}", "rto_reason_code": "DOOR"}}',
         }
 
@@ -90,6 +91,36 @@ def test_a_corrected_outcome_takes_a_user_off_the_queue(spark, tmp_path):
     assert queue_after(outcome(5, "a", "RTO"), outcome(6, "b", "RTO"), outcome(7, "c", "RTO")) == [(3, 7)]
     assert queue_after(outcome(4, "a", "Delivered"), outcome(7, "c", "RTO")) == [(3, 7)]
     assert queue_after(outcome(8, "a", "Delivered")) == []
+    others = [outcome(number, f"other {number}", "RTO", "U2") for number in (20, 21, 22, 23)]
+    assert sorted(queue_after(outcome(9, "a", "RTO"), *others)) == [(3, 9), (4, 22)]
+    assert queue_after(outcome(10, "b", "RTO", "U3")) == [(4, 22)]
+    last_write = spark.read.parquet(str(max((tmp_path / "job" / "queue").iterdir())))
+    assert set(by_key(last_write, "user_id")) == {"U1", "U3"}
+
+
+@pytest.mark.parametrize("job", [TelemetryIngest, DecisionOutcomes, AbandonmentStop, LatencyWatch])
+def test_a_batch_needs_none_of_the_files_that_earlier_ones_wrote(spark, tmp_path, job, monkeypatch):
+    running = job(spark, tmp_path / "job")
+    add_file(tmp_path, EVENTS, TABLES[EVENTS][::2])
+    running.catch_up(EVENTS.stream(spark, tmp_path))
+    # The files are corrupted on purpose, so that reading any of them would fail the next batch.
+    for path in tmp_path.rglob("part-*.parquet"):
+        path.write_bytes(b"corrupted")
+    add_file(tmp_path, EVENTS, TABLES[EVENTS])
+    monkeypatch.setattr(hadoop, "find", lambda *arguments: pytest.fail(f"listed {arguments}"))
+    running.start(EVENTS.stream(spark, tmp_path)).awaitTermination()
+
+
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    flood = spark.range(0, 60_000, 1, 2).selectExpr("if(id % 1000 = 0, id, -1) as event_id")
+    kept = thinned(flood, "event_id")
+    assert kept.distinct().count() == 61 and kept.count() == 66 and "Exchange" not in physical_plan(kept)
+
+
+def test_scoring_shuffles_no_profile_that_the_batch_does_not_need(spark, shop, tmp_path, tiny_tasks):
+    job = CheckoutScoring(spark, tmp_path, PROFILES.read(spark, shop))
+    plan = physical_plan(job.profiles_of(frame_of(spark, REQUESTS, TABLES[REQUESTS][:50])))
+    assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin" not in plan
 
 
 def test_latency_counts_survive_repeats_and_restarts(spark, awkward_shop, tmp_path):
@@ -101,8 +132,7 @@ def test_latency_counts_survive_repeats_and_restarts(spark, awkward_shop, tmp_pa
 
 
 def test_a_backfill_takes_several_batches_and_leaves_the_session_as_it_was(spark, small_shop, tmp_path):
-    events = EVENTS.read(spark, small_shop)
-    query = LiveSessionLog(spark, tmp_path / "job").start(replay(events, str(tmp_path / "landing")))
+    query = LiveSessionLog(spark, tmp_path / "job").start(EVENTS.backlog(spark, small_shop))
     query.awaitTermination()
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
     assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
