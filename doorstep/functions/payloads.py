@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
@@ -57,20 +58,26 @@ _JSON_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
 )
 
+# A member name that no sender can know.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+_PAYLOAD = f"doc.{_SEAL}[0]"
+
 
 def _read(column: str, members: Mapping[str, str], result: str) -> str:
     """SQL for ``result``, an expression over ``doc``: the payload parsed once with the given member types.
 
     Spark stops reading after the first JSON value. To make it see any text that follows, the payload is parsed as
-    the first element of the array ``doc.pair``. Any error, in syntax or in a member's type, fills ``doc.flaw``.
+    the first element of an array. The array's name and its second element are sealed, so a payload cannot close the
+    array early or open another in its place. Any error, in syntax or in a member's type, fills ``doc.flaw``.
     """
-    schema = f"pair array<struct<{', '.join(f'{name} {kind}' for name, kind in members.items())}>>, flaw string"
-    parsed = f"""from_json('{{"pair":[' || {column} || ',null]}}', '{schema}', {_JSON_OPTIONS})"""
+    fields = ", ".join(f"{name} {kind}" for name, kind in {**members, _SEAL: "boolean"}.items())
+    wrapped = f"""'{{"{_SEAL}":[' || {column} || ',{{"{_SEAL}":true}}]}}'"""
+    parsed = f"from_json({wrapped}, '{_SEAL} array<struct<{fields}>>, flaw string', {_JSON_OPTIONS})"
     return f"transform(array({parsed}), doc -> {result})[0]"
 
 
 def _checked(name: str, kind: str) -> str:
-    member = f"doc.pair[0].{name}"
+    member = f"{_PAYLOAD}.{name}"
     return f"if(schema_of_variant({member}) {_ACCEPTED_JSON[kind]}, try_cast({member} as {kind}), null) as {name}"
 
 
@@ -86,14 +93,15 @@ def parsed_payload(properties: Collection[str], column: str = "payload") -> Colu
     The few for which that fails or leaves a doubt are read again as variants, which tell their type but cost more.
     """
     kinds = {name: PROPERTY_TYPES[name] for name in properties}
-    is_object = "doc.flaw is null and size(doc.pair) = 2 and get(doc.pair, 0) is not null"
-    doubts = [_maybe_not_text(f"doc.pair[0].{name}") for name, kind in kinds.items() if kind == "string"]
+    is_object = f"doc.flaw is null and get(doc.{_SEAL}, 1).{_SEAL} is true and get(doc.{_SEAL}, 0) is not null"
+    doubts = [_maybe_not_text(f"{_PAYLOAD}.{name}") for name, kind in kinds.items() if kind == "string"]
     doubts += [
-        f"exists(doc.pair[0].{name}, item -> {_maybe_not_text('item')}) is true"
+        f"exists({_PAYLOAD}.{name}, item -> {_maybe_not_text('item')}) is true"
         for name, kind in kinds.items()
         if kind == "array<string>"
     ]
     checked = ", ".join(_checked(name, kind) for name, kind in kinds.items())
     carefully = _read(column, dict.fromkeys(kinds, "variant"), f"if({is_object}, struct({checked}), null)")
     beyond_doubt = " and ".join([is_object, *(f"not ({doubt})" for doubt in doubts)])
-    return F.expr(_read(column, kinds, f"if({beyond_doubt}, doc.pair[0], {carefully})"))
+    directly = ", ".join(f"{_PAYLOAD}.{name} as {name}" for name in kinds)
+    return F.expr(_read(column, kinds, f"if({beyond_doubt}, struct({directly}), {carefully})"))

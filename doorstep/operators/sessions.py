@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from doorstep.functions import payloads
 from doorstep.functions.columns import holds
 from doorstep.functions.economics import NO_FRICTION, STANDARD_ECONOMICS, Economics
-from doorstep.operators.events import EVENT_ORDER, events_of, once_each
+from doorstep.operators.events import EVENT_ORDER, events_of, once_each, payload_of
 
 LOG_COLUMNS = (
     "order_session_id",
@@ -73,21 +73,21 @@ def _reached(event: str, condition: str = "true") -> str:
 def summarize_sessions(events: DataFrame, *more: Column) -> DataFrame:
     """Everything the log knows about a session but its refunds, and ``more`` aggregates. May be a stream.
 
-    Payloads are parsed after the aggregation, so only for the chosen events of the sessions that a reader keeps.
+    Events are cut down to their typed properties first, so no raw payload is sorted, shuffled or kept as state.
     """
     columns = {"started_at": "min(event_time)"}
     columns |= {name: _chosen("min", f"{name} is not null", name) for name in SHARED_FIELDS}
     for event, (extreme, _) in _SPEAKING_EVENTS.items():
-        columns[event] = _chosen(extreme, f"event_name = '{event}'", "payload")
+        columns[event] = _chosen(extreme, f"event_name = '{event}'", event)
     columns |= {step: _reached(event) for step, event in STEP_EVENTS.items()}
     columns["abandoned"] = f"{_reached(payloads.ABANDONED)} and not {_reached(payloads.COMPLETED)}"
     columns["got_score"] = _reached(payloads.SCORED, "risk_score is not null")
-    parsed = {event: payloads.parsed_payload(properties, event) for event, (_, properties) in _SPEAKING_EVENTS.items()}
+    parsed = {event: payload_of(event, *properties) for event, (_, properties) in _SPEAKING_EVENTS.items()}
     return (
         events.where("order_session_id is not null")
+        .withColumns(parsed)
         .groupBy("order_session_id")
         .agg(*(F.expr(f"{aggregate} as {name}") for name, aggregate in columns.items()), *more)
-        .withColumns(parsed)
         .selectExpr("*", *(f"{event}.*" for event in parsed))
         .drop(*parsed)
     )
