@@ -55,7 +55,7 @@ def _ranged(
         F.struct(*(offset.alias(name) for name, offset in outside.items())).alias("_offset"),
     )
     inside = _windowed(cut.repartitionById(ranges, "_range"), piece, order, columns)
-    # Ranges are contiguous, so there is at most one offset per range plus one per hot key; both are capped.
+    # Ranges are contiguous, so there is at most one offset per range plus one per hot key, a few per partition.
     joined = inside.withColumn("_piece", F.struct(*piece)).join(F.broadcast(offsets), "_piece")
     return joined.select(*frame.columns, *((F.col(name) + F.col("_offset")[name]).alias(name) for name in outside))
 

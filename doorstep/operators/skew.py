@@ -7,20 +7,21 @@ joined, and results are the same whichever keys it finds.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.functions.columns import first_match
 from doorstep.sources.scratch import materialize
 
 ROWS_PER_TASK_SETTING = "spark.doorstep.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 
-# A key outside the heaviest thousand holds under a thousandth of the rows, which any task can take.
-MAX_HOT_KEYS = 1_000
-MAX_PARTS = 8_192
+# A key need not be cut finer than this many parts to an average shuffle partition. That bounds the number of hot keys
+# and of their parts by a multiple of the partitions, whatever the size of the table.
+_PARTS_PER_PARTITION = 8
 _SAMPLES_PER_TASK = 100
 
 # A narrow table is broadcast up to this many times the rows per task: a million rows by default.
@@ -34,45 +35,42 @@ def rows_per_task(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys too heavy for one task: the number of parts for each, by the key's ``digest``."""
+    """All keys too heavy for one task: the number of parts for each, a power of two, by the key's ``digest`` in SQL."""
 
-    digest: Column
+    digest: str
     parts_by_digest: Mapping[int, int]
 
     def __bool__(self) -> bool:
         return bool(self.parts_by_digest)
 
     def matches(self) -> Column:
-        return self.digest.isin(*self.parts_by_digest)
+        return self._among(self.parts_by_digest)
 
     def parts(self) -> Column:
-        """The number of parts for the row's key, 1 for an ordinary key."""
-        pairs = ", ".join(f"{digest}L, {parts}" for digest, parts in self.parts_by_digest.items())
-        return F.when(self.matches(), F.expr(f"map({pairs})")[self.digest]).otherwise(1)
+        """The number of parts for the row's key, 1 for an ordinary key, from one set lookup per power of two."""
+        digests: dict[int, list[int]] = {}
+        for digest, parts in self.parts_by_digest.items():
+            digests.setdefault(parts, []).append(digest)
+        return first_match(((self._among(found), parts) for parts, found in digests.items()), 1)
 
     def total_parts(self) -> int:
-        return min(sum(self.parts_by_digest.values()), MAX_PARTS)
+        return sum(self.parts_by_digest.values())
+
+    def _among(self, digests: Iterable[int]) -> Column:
+        return F.expr(f"{self.digest} in ({', '.join(f'{digest}L' for digest in digests)})")
 
 
 def find_hot_keys(frame: DataFrame, key: Sequence[str]) -> HotKeys:
     """Scan the key columns once. Null is a key like any other; with no columns the frame is one key."""
-    limit = rows_per_task(frame.sparkSession)
-    rate = min(1.0, _SAMPLES_PER_TASK / limit)
-    digest = F.xxhash64(F.lit(0), *key)
-    counts = frame.select(*key).sample(rate, seed=1).groupBy(digest.alias("digest")).count()
-    heaviest = counts.where(F.col("count") > limit * rate).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return HotKeys(digest, {found: min(math.ceil(seen / rate / limit), MAX_PARTS) for found, seen in heaviest})
-
-
-def _salted(heavy: DataFrame, other: DataFrame, hot: HotKeys, spread_by: str, salt: str) -> tuple[DataFrame, DataFrame]:
-    """Deal the hot keys' rows of ``heavy`` out over salts, and give each salt its copy of their ``other`` rows."""
-    if not hot:
-        return heavy.withColumn(salt, F.lit(0)), other.withColumn(salt, F.lit(0))
-    parts = hot.parts()
-    return (
-        heavy.withColumn(salt, F.pmod(F.hash(spread_by), parts)),
-        other.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1))),
-    )
+    spark = frame.sparkSession
+    rate = min(1.0, _SAMPLES_PER_TASK / rows_per_task(spark))
+    most_parts = _PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    digest, fits_a_task = f"xxhash64({', '.join(['0', *key])})", rows_per_task(spark) * rate
+    counts = frame.select(*key).sample(rate, seed=1).groupBy(F.expr(digest)).count()
+    heaviest = counts.where(F.col("count") > fits_a_task).orderBy(F.desc("count")).take(most_parts)
+    # Any key beyond these is lighter than their mean, and so no heavier than one part.
+    part = max(fits_a_task, sum(seen for _, seen in heaviest) / most_parts)
+    return HotKeys(digest, {found: 1 << math.ceil(math.log2(seen / part)) for found, seen in heaviest if seen > part})
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, *, spread_by: str, how: str = "left") -> DataFrame:
@@ -83,7 +81,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, *, spread_by: str,
     hot = find_hot_keys(facts, [key])
     if not hot:
         return facts.join(dimension, key, how)
-    facts, dimension = _salted(facts, dimension, hot, spread_by, "_salt")
+    facts = facts.withColumn("_salt", F.pmod(F.hash(spread_by), hot.parts()))
+    dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.parts() - 1)))
     return facts.join(dimension, [key, "_salt"], how).drop("_salt")
 
 
@@ -102,11 +101,3 @@ def lookup_summary(facts: DataFrame, summary: DataFrame, key: str, *, spread_by:
     if _is_small(summary):
         return facts.join(F.broadcast(summary), key, how)
     return lookup(facts, summary, key, spread_by=spread_by, how=how)
-
-
-def balanced_join(left: DataFrame, right: DataFrame, key: str, *, left_id: str, right_id: str) -> DataFrame:
-    """Inner join where a key may be hot on either side or both."""
-    hot_left, hot_right = find_hot_keys(left, [key]), find_hot_keys(right, [key])
-    left, right = _salted(left, right, hot_left, left_id, "_left_salt")
-    right, left = _salted(right, left, hot_right, right_id, "_right_salt")
-    return left.join(right, [key, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")

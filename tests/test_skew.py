@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from doorstep.operators import components
 from doorstep.operators.ordered import quantile, rank_values, running_totals, upper_quartile, value_counts
-from doorstep.operators.skew import balanced_join, find_hot_keys, lookup, lookup_summary
+from doorstep.operators.skew import find_hot_keys, lookup, lookup_summary
 from doorstep.session import configured
 from doorstep.sources.literals import small_table
 from tests.support import MANY_PARTITIONS, assert_same_rows, by_key, physical_plan, rows_of
@@ -66,10 +66,11 @@ def test_a_summary_is_broadcast_only_when_counted_small(facts, dimension):
     assert "Broadcast" not in physical_plan(lookup_summary(facts, dimension, "key", spread_by="id"))
 
 
-def test_balanced_join_pairs_each_row_once_when_both_sides_are_hot(facts):
-    left, right = facts.where("id < 300").drop("amount"), facts.where("id >= 2700").selectExpr("key", "id as other")
-    pairs = balanced_join(left, right, "key", left_id="id", right_id="other")
-    assert_same_rows(rows_of(pairs), rows_of(left.join(right, "key")))
+def test_thousands_of_hot_keys_are_all_split_on_a_cluster_with_many_partitions(spark):
+    facts = spark.range(2_500 * 60).selectExpr("id % 2500 as key")
+    with configured(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        hot = find_hot_keys(facts, ["key"])
+    assert rows_of(facts.select(hot.parts().alias("parts")).distinct()) == [{"parts": 4}]
 
 
 @pytest.mark.parametrize("by", [["key"], []])
