@@ -11,8 +11,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.jobs import checkout, interventions, risk_model
-from doorstep.jobs.chain import PolicyChain
+from doorstep.jobs.chain import PolicyChain, intervene_on_written_scores, intervene_with_shipped_model
 from doorstep.jobs.order_feed import OrderFeed
+from doorstep.models.boosted import Boosting
 from doorstep.plans.catalog import all_queries
 from doorstep.plans.streams import SCORING_STARTS
 from doorstep.session import build_session
@@ -52,6 +53,10 @@ def _orders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_orders_csv(spark, args.orders_csv) if args.orders_csv else ORDERS.read(spark, args.data)
 
 
+def _boosting(args: argparse.Namespace) -> Boosting:
+    return Boosting(trees=args.trees, max_training_rows=args.max_training_rows)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Run a named query and, with --out, write its result."""
     result = all_queries()[args.name](spark, args.data)
@@ -77,17 +82,17 @@ def export_orders(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Write the orders as date-ordered CSV files."""
     export = OrderExport(spark, args.out)
     export.replace(_orders(spark, args))
-    return {export.path: export.read()}
+    return {export.folder: export.read()}
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Train, calibrate and compare both risk models, and score the test orders."""
-    return risk_model.train_and_score(_orders(spark, args), args.out)
+    return risk_model.train_and_score(_orders(spark, args), args.out, _boosting(args))
 
 
 def ship(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Train and save the model that the score command uses."""
-    risk_model.ship_model(_orders(spark, args), args.out)
+    risk_model.ship_model(_orders(spark, args), args.out, _boosting(args))
     return {}
 
 
@@ -96,15 +101,27 @@ def score(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     return {"scores": risk_model.score_with_shipped_model(_orders(spark, args), args.out)}
 
 
+def explain(spark: SparkSession, args: argparse.Namespace) -> Outputs:
+    """Write every order's three leading risk factors, and the coefficients behind them."""
+    return risk_model.publish_factors(_orders(spark, args), args.out)
+
+
 def intervene(spark: SparkSession, args: argparse.Namespace) -> Outputs:
-    """Choose every order's intervention and compare policies; without a scores table the heuristic is used."""
+    """Choose every order's intervention and compare policies, by a --model's scores, the live ones or the heuristic."""
+    if args.model:
+        return intervene_on_written_scores(_orders(spark, args), args.model, args.out)
     scores = SCORES.read(spark, args.data) if SCORES.exists(spark, args.data) else None
     return interventions.run(_orders(spark, args), scores, args.out)
 
 
+def production(spark: SparkSession, args: argparse.Namespace) -> Outputs:
+    """Run ship, unless --out has a model already, then score and intervene for all orders."""
+    return intervene_with_shipped_model(_orders(spark, args), args.out, _boosting(args))
+
+
 def chain(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Run export, training and interventions, going on from the last complete hand-off, or just one --stage."""
-    stages = PolicyChain(spark, args.out)
+    stages = PolicyChain(spark, args.out, _boosting(args))
     if args.stage is None:
         return {interventions.POLICY_COMPARISON: stages.run(_orders(spark, args))}
     if args.stage == "export":
@@ -155,9 +172,14 @@ def _parser() -> argparse.ArgumentParser:
 
     add(query).add_argument("name", choices=all_queries(), metavar="NAME")
     add(sql).add_argument("text")
-    for command in (merge_orders, export_orders, train, ship, score, intervene, chain):
+    for command in (merge_orders, export_orders, train, ship, score, explain, intervene, production, chain):
         options = add(command)
         options.add_argument("--orders-csv", help="read the orders from these CSV files instead of from --data")
+        if command in (train, ship, production, chain):
+            options.add_argument("--trees", type=int, default=Boosting.trees)
+            options.add_argument("--max-training-rows", type=int, help="fit on a sample; all orders are still scored")
+        if command is intervene:
+            options.add_argument("--model", help="use the scores that the score command wrote to this folder")
         if command is chain:
             options.add_argument("--stage", choices=("export", "score", "intervene"))
     add(decide)

@@ -81,7 +81,7 @@ def fee_chatter(tickets: DataFrame, arms: DataFrame) -> DataFrame:
         "user_id",
         F.col("opened_at").cast("date").alias("ticket_day"),
         "on_fee",
-        (F.col("on_fee") & compares_fees(message)).alias("chatter"),
+        holds(compares_fees(message)).alias("chatter"),
     )
     return (
         lookup(read, arms, "user_id", spread_by="ticket_id")
@@ -96,3 +96,17 @@ def fee_chatter(tickets: DataFrame, arms: DataFrame) -> DataFrame:
             F.min(F.when(F.col("chatter"), F.col("ticket_id"))).alias("first_chatter_ticket_id"),
         )
     )
+
+
+def chatter_accuracy(reviewed: DataFrame) -> DataFrame:
+    """Per channel: how the chatter rule agrees with readers; undecided messages are left out."""
+    flagged, compares = F.col("flagged"), F.col("compares_fees")
+    judged = reviewed.dropna(subset="compares_fees").withColumn("flagged", holds(compares_fees(F.col("message_text"))))
+    agreed = F.count_if(flagged & compares)
+    return judged.groupBy("channel").agg(
+        F.count("*").alias("messages"),
+        F.count_if(compares).alias("comparing_messages"),
+        F.count_if(flagged).alias("flagged_messages"),
+        F.try_divide(agreed, F.count_if(flagged)).alias("precision"),
+        F.try_divide(agreed, F.count_if(compares)).alias("recall"),
+    )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +33,14 @@ class Design:
     emergency_stop_points: int = 5
     uninstall_days: int = 7
 
-    def day_of(self, time: Column) -> Column:
+    @property
+    def ramp_end(self) -> datetime:
+        """The first moment after the ramp."""
+        return datetime.combine(self.first_day + timedelta(self.ramp_days), time.min)
+
+    def day_of(self, moment: Column) -> Column:
         """The experiment's calendar day, counted from 1."""
-        return F.datediff(time, F.lit(self.first_day.isoformat())) + 1
+        return F.datediff(moment, F.lit(self.first_day.isoformat())) + 1
 
 
 PLANNED = Design()

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from doorstep.experiment.design import ARMS, PLANNED, Design
 from doorstep.experiment.estimates import arm_sum
-from doorstep.experiment.population import after_ramp, readout_count, readout_users
+from doorstep.experiment.population import after_ramp, eligible_sessions, kept_for_reuse, readout_count, readout_users
 from doorstep.functions.bands import is_elevated
-from doorstep.functions.clock import hours
-from doorstep.functions.columns import holds, record, sum_or_zero
+from doorstep.functions.clock import hours, moment
+from doorstep.functions.columns import first_match, holds, record, sum_or_zero
 from doorstep.functions.payloads import ABANDONED, COMPLETED
 from doorstep.functions.proportions import Z_95, compare_gap, pooled_z_score
-from doorstep.operators.events import is_event
+from doorstep.operators.events import is_event, without_copies
+from doorstep.operators.sessions import session_log
 from doorstep.operators.skew import lookup
 from doorstep.operators.summaries import fixed_report
 from doorstep.sources.scratch import materialize
@@ -51,33 +52,66 @@ def _uninstallers(sessions: DataFrame, signals: DataFrame, days: int) -> DataFra
     )
 
 
+def _compared(guardrail: str, units: Column, hits: Column, design: Design) -> Column:
+    """Aggregate over users: a guardrail's figures in both arms, and whether it is breached, if it can be."""
+    figures = {}
+    for side, arm in ARMS.items():
+        figures |= {f"{side}_units": arm_sum(arm, units), f"{side}_hits": arm_sum(arm, hits)}
+        figures[f"{side}_rate"] = F.try_divide(figures[f"{side}_hits"], figures[f"{side}_units"])
+    counts = [figures[name] for name in ("variant_hits", "variant_units", "control_hits", "control_units")]
+    z_score = pooled_z_score(*counts) if guardrail == "uninstall" else F.lit(None).cast("double")
+    over_limit = compare_gap(*counts, design.abandonment_limit_points) > 0
+    return record(
+        guardrail=guardrail,
+        **figures,
+        difference=figures["variant_rate"] - figures["control_rate"],
+        z_score=z_score,
+        breached=holds(over_limit if guardrail == "abandonment" else z_score > Z_95),
+    )
+
+
+def _watched_users(sessions: DataFrame, signals: DataFrame, design: Design) -> DataFrame:
+    users = readout_users(
+        sessions,
+        sessions=F.count_if("in_readout"),
+        abandoned=readout_count(F.col("abandoned")),
+        joined_at=F.min(after_ramp(F.col("started_at"))),
+    )
+    return users.join(_uninstallers(sessions, signals, design.uninstall_days), "user_id", "left")
+
+
+def _hard_comparisons(design: Design) -> list[Column]:
+    return [
+        _compared("abandonment", F.col("sessions"), F.col("abandoned"), design),
+        _compared("uninstall", F.lit(1), F.col("uninstalled"), design),
+    ]
+
+
 def hard_guardrails(sessions: DataFrame, signals: DataFrame, design: Design = PLANNED) -> DataFrame:
     """Two rows: has abandonment risen by more than the limit, and have uninstalls risen significantly?
 
     ``sessions`` is read twice, so pass it through ``kept_for_reuse`` with its ``abandoned`` column.
     """
-    users = readout_users(sessions, sessions=F.count_if("in_readout"), abandoned=readout_count(F.col("abandoned")))
-    users = users.join(_uninstallers(sessions, signals, design.uninstall_days), "user_id", "left")
-
-    def counted(guardrail: str, units: Column, hits: Column) -> Column:
-        figures = {}
-        for side, arm in ARMS.items():
-            figures |= {f"{side}_units": arm_sum(arm, units), f"{side}_hits": arm_sum(arm, hits)}
-            figures[f"{side}_rate"] = F.try_divide(figures[f"{side}_hits"], figures[f"{side}_units"])
-        return record(guardrail=guardrail, **figures, difference=figures["variant_rate"] - figures["control_rate"])
-
-    rows = [
-        counted("abandonment", F.col("sessions"), F.col("abandoned")),
-        counted("uninstall", F.lit(1), F.col("uninstalled")),
-    ]
-    counts = [F.col(name) for name in ("variant_hits", "variant_units", "control_hits", "control_units")]
-    tested = F.col("guardrail") == "uninstall"
-    over_limit = compare_gap(*counts, design.abandonment_limit_points) > 0
-    return (
-        fixed_report(users, rows)
-        .withColumn("z_score", F.when(tested, pooled_z_score(*counts)))
-        .withColumn("breached", holds(F.when(tested, F.col("z_score") > Z_95).otherwise(over_limit)))
+    return fixed_report(_watched_users(sessions, signals, design), _hard_comparisons(design))
+
+
+def ramp_gate(events: DataFrame, signals: DataFrame, tickets: DataFrame, design: Design = PLANNED) -> DataFrame:
+    """The hard guardrails and the fee complaints as known when the ramp ends, and whether the experiment may widen.
+
+    Whatever arrives later is left out, so the decision can be reproduced at any time. Complaints are only tracked.
+    """
+    end = moment(design.ramp_end)
+    known = eligible_sessions(session_log(events.where(F.col("received_at") < end)), design)
+    sessions = kept_for_reuse(known.withColumn("in_readout", F.lit(True)), "abandoned")
+    complaints = tickets.where((F.col("topic") == FEE_TOPIC) & (F.col("opened_at") < end))
+    users = _watched_users(sessions, signals.where(F.col("signal_time") < end), design).join(
+        complaints.groupBy("user_id").agg(F.max("opened_at").alias("last_complaint")), "user_id", "left"
     )
+    complained = _compared("fee_contact", F.lit(1), F.col("last_complaint") >= F.col("joined_at"), design)
+    empty_arm = F.exists("rows", lambda row: (row["control_units"] == 0) | (row["variant_units"] == 0))
+    gate = first_match([(empty_arm, "NO_DATA"), (F.array_contains("rows.breached", True), "HOLD")], "WIDEN")
+    report = users.agg(F.array(*_hard_comparisons(design), complained).alias("rows"))
+    return report.select(F.inline("rows"), gate.alias("gate"))
 
 
 def soft_guardrails(sessions: DataFrame, tickets: DataFrame, signals: DataFrame) -> DataFrame:
@@ -140,7 +174,7 @@ def daily_abandonment(marks: DataFrame, design: Design = PLANNED) -> DataFrame:
     for side, arm in ARMS.items():
         figures[f"{side}_sessions"] = arm_sum(arm, ended)
         figures[f"{side}_abandoned"] = arm_sum(arm, ended) - arm_sum(arm, completed)
-    daily = marks.distinct().groupBy("event_day").agg(*(value.alias(name) for name, value in figures.items()))
+    daily = without_copies(marks).groupBy("event_day").agg(*(value.alias(name) for name, value in figures.items()))
     variant, control = ([F.col(f"{side}_abandoned"), F.col(f"{side}_sessions")] for side in ("variant", "control"))
     return daily.withColumns(
         {

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.experiment.design import ARMS, CONTROL, PLANNED, Design, session_position
 from doorstep.experiment.estimates import clustered_mean
-from doorstep.functions.bands import MEDIUM_MAX
+from doorstep.functions.bands import MEDIUM_MAX, is_elevated
+from doorstep.functions.columns import record, sum_or_zero
 from doorstep.functions.economics import STANDARD_ECONOMICS, Economics
 from doorstep.operators.policies import with_live_scores
+from doorstep.operators.sessions import realized_profit
+from doorstep.operators.summaries import fixed_report
 from doorstep.sources.scratch import materialize
 
 # Normal quantiles for a two-sided alpha of 0.05 and a power of 0.80, and the smallest lift worth shipping.
 Z_ALPHA, Z_POWER = 1.959964, 0.841621
 MIN_RELATIVE_LIFT = 0.05
 
+# The day on which the planned size is first checked against the live sessions.
+RESIZING_DAY = 3
+
 
 def _eligible_profits(orders: DataFrame, scores: DataFrame, economics: Economics) -> DataFrame:
     """The high-risk orders with what each is expected to earn if left alone."""
@@ -65,3 +74,51 @@ def clustered_sample_size(orders: DataFrame, scores: DataFrame, economics: Econo
         _orders_per_arm(F.sqrt(effective_variance), stats["mean"]).alias("orders_per_arm"),
     )
     return _with_duration(sized, orders)
+
+
+def resized(log: DataFrame, design: Design = PLANNED, economics: Economics = STANDARD_ECONOMICS) -> DataFrame:
+    """``clustered_sample_size`` from the live sessions, once as of the third day and once over the whole log.
+
+    Only the control arm's realised profit and the eligible volume are used, so looking cannot bias the readout.
+    """
+    day, variant = design.day_of(F.col("started_at")), F.col("experiment_variant")
+    bases = {f"day_{RESIZING_DAY}": day.between(1, RESIZING_DAY), "whole_log": day >= 1}
+
+    def own_figures(counts: Column) -> Column:
+        profit = F.when(counts, realized_profit(economics))
+        sums = {"size": F.count(profit), "total": F.sum(profit), "squares": F.sum(profit * profit)}
+        return record(sessions=F.count_if(counts), **sums, lowest=F.min(profit), highest=F.max(profit))
+
+    arm = F.min_by(variant, F.when(variant.isin(*ARMS.values()), session_position()))
+    users = log.where(is_elevated()).dropna(subset="user_id").groupBy("user_id").agg(
+        arm.alias("arm"), F.max(day).alias("last_day"), *(own_figures(counts).alias(name) for name, counts in bases.items())
+    )
+
+    def basis(name: str, days: Column) -> Column:
+        own, sessions = F.when(F.col("arm") == CONTROL, F.col(name)), sum_or_zero(f"{name}.sessions")
+        stats = clustered_mean(own["total"], own["size"])
+        squares = F.greatest(F.sum(own["squares"]) - stats["mean"] * F.sum(own["total"]), F.lit(0.0))
+        spread = F.when(F.min(own["lowest"]) < F.max(own["highest"]), squares).otherwise(0.0)
+        variance = F.when(stats["sessions"] > 1, spread / (stats["sessions"] - 1))
+        return record(basis=name, sessions=sessions, per_day=F.try_divide(sessions, days), stats=stats, variance=variance)
+
+    last_day = F.max(F.when(F.col("last_day") >= 1, F.col("last_day")))
+    stats, last_ramp_day = F.col("stats"), design.ramp_end.date() - timedelta(1)
+    effective_variance = stats["variance"] * stats["sessions"]
+    per_arm = _orders_per_arm(F.sqrt(effective_variance), stats["mean"])
+    duration = F.ceil(F.try_divide(per_arm, F.col("per_day") / 2))
+    in_calendar = F.when(duration <= (date.max - last_ramp_day).days, duration).cast("int")
+    return fixed_report(users, map(basis, bases, (F.lit(RESIZING_DAY), last_day))).select(
+        "basis",
+        F.col("sessions").alias("eligible_sessions"),
+        F.col("per_day").alias("eligible_per_day"),
+        stats["sessions"].alias("baseline_sessions"),
+        stats["users"].alias("baseline_users"),
+        stats["mean"].alias("mean_profit_inr"),
+        F.sqrt("variance").alias("sd_profit_inr"),
+        (MIN_RELATIVE_LIFT * F.abs(stats["mean"])).alias("mde_inr"),
+        F.try_divide(effective_variance, "variance").alias("design_effect"),
+        per_arm.alias("sessions_per_arm"),
+        duration.alias("duration_days"),
+        F.date_add(F.lit(last_ramp_day.isoformat()), in_calendar).alias("end_date"),
+    )

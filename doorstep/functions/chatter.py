@@ -1,44 +1,84 @@
-"""Recognising support messages in which a customer compares their fee with someone else's."""
+"""Recognising support messages in which a customer says that someone else is charged differently.
+
+Three things must meet: the fee, another person, account or device, and a contrast. They may stand in one sentence, or
+a sentence may leave the fee or the person to its neighbours, as in "I was charged Rs 50. My friend was not."
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Ways of naming the cash-on-delivery fee, in English and Hindi.
+from doorstep.functions.columns import let, record
+
+# All lists hold English, Hindi, and Hindi in Latin letters. First, ways of naming the cash-on-delivery fee.
 FEE_TERMS = (
-    r"fees?",
-    r"(?:sur)?charge[sd]?",
-    r"(?:pay|pays|paid|paying|asked for)(?:\s+\S+){0,2}\s+(?:more|less|extra|nothing)",
-    r"free (?:cod|cash on delivery)",
-    r"शुल्क|फीस|चार्ज",
+    r"fees?|(?:sur)?charge[sd]?|shulk|शुल्क|फ़?ीस|चार्ज",
+    r"(?:pays?|paid|paying|costs?|asked for)(?:\s+\S+){0,3}\s+(?:more|less|extra|nothing|rupees)",
+    r"free (?:cod|cash)|(?:cod|cash|delivery) (?:is|was) free",
+)
+
+# Uses of those words for something else: batteries, responsibility and card payments.
+OTHER_MEANINGS = (
+    r"(?:not|\w+n.t|never) charge(?! (?:me|us|him|her|them|my|other))|(?:holds?|keeps?|loses?) (?:\w+ )?charge",
+    r"in charge|charged twice|(?:charge nahi|चार्ज नहीं) (?:ho|हो)",
 )
 
-# Ways of pointing at other customers, accounts or devices, or of feeling singled out.
+# Ways of pointing at other customers, accounts or devices.
 OTHERS_TERMS = (
-    r"(?:friend|cousin|brother|sister|neighbou?r|colleague|roommate|relative|parent)s?",
-    r"wife|husband|mother|father|mom|mum|dad|son|daughter|uncle|aunt|family",
-    r"(?:other|another|different|some|certain) (?:phone|device|account|number|customer|user|shopper|people|person)s?",
-    r"others|(?:some|every|any|no)\s?(?:one|body) else|not every(?:one|body)",
-    r"(?:only|just|why) me|singled out",
-    r"(?:he|she) (?:pays|paid|has|had|gets|got|was|wasn.t|did|didn.t)",
-    r"दोस्त(?:ों)?|भाई|बहन|पड़ोसी|दूसरों|दूसरे (?:फोन|खाते|ग्राहक|लोग)|कुछ (?:लोग|लोगों|खातों)|सिर्फ मुझ(?:े|से)",
+    r"(?:friend|cousin|brother|sister|neighbou?r|colleague|co-?worker|\w*mate|relative|parent|landlord|boss)s?",
+    r"wife|husband|mother|father|mom|mum|dad|son|daughter|uncle|aunt|family|lady|guy|next door",
+    r"(?:other|another|different|second|fresh|new) (?:phone|mobile|tablet|device|account|number|login|profile)",
+    r"(?:account|customer|user|shopper|buyer)s|people|others|(?:some|every)(?:one|body)|he|she|his|hers?|theirs",
+    r"dost|bhai|behen|padosi|logon?|doosr[eo]n?|दोस्त(?:ों)?|भाई|बहन|पड़ोसी|दूसर(?:ों|े)|लोग(?:ों)?|खातों",
+)
+
+# Ways of saying that one side has the fee and the other has not.
+CONTRAST_TERMS = (
+    r"(?:no|without(?: the| any| a)?)(?: \w+){0,3} (?:fee|(?:sur)?charge)s?",
+    r"(?:not|never|\w+n.t)(?: \w+){0,2} (?:asked|charged|sees?|pays?|paid|gets?|ha(?:s|ve|d))|not (?:on|for|to|every\w+)",
+    r"nothing|exempt|free|waived|gone|discount|unlike|while|whereas|only|just for|(?:more|less|higher|lower) than",
+    r"why me|nahi (?:laga|liya|diya|lagta)|sirf|नहीं (?:लगा|लिया|दिया|लगता)|सिर्फ़?|केवल",
 )
 
+# Phrases that name the others and the contrast at once.
+SINGLED_OUT_TERMS = (r"(?:nobody|no one) else|the only one|(?:only|just) (?:me|mine)|singled out|pick who|सिर्फ़? मुझ(?:े|से)",)
+
+# Contrasts that leave out what is contrasted: "My friend was not", "Nothing like that on theirs", "No fee on it".
+ELLIPSES = (r"(?:(?:do|does|did|is|am|are|was|were|has|have) not|\w+n.t)(?=\W*$)", r"nothing like (?:that|this|it)|no such")
+BACK_REFERENCES = (r"on (?:it|that|that one)(?=\W*$)",)
+
 # A full stop ends a sentence only before white space, and not in "Rs. 50".
-_SENTENCE_END = r"(?i)(?<!\brs)\.(?=\s)|[!?।\r\n]"
+_SENTENCE_END = r"(?i)(?:(?<!\brs)\.(?=\s)|[!?।\r\n])[\s.!?]*"
 
 
-def _mentions(text: Column, terms: tuple[str, ...]) -> Column:
-    """Any term occurs as whole words in any case, so "coffee" names no fee."""
-    return text.rlike(rf"(?iU)\b(?:{'|'.join(terms)})\b")
+def _any_of(terms: tuple[str, ...]) -> str:
+    """Any term as whole words in any case, so "coffee" names no fee."""
+    return rf"(?iU)\b(?:{'|'.join(terms)})\b"
 
 
 def mentions_fee(message: Column) -> Column:
-    return _mentions(message, FEE_TERMS)
+    return F.regexp_replace(message, _any_of(OTHER_MEANINGS), " ").rlike(_any_of(FEE_TERMS))
 
 
 def compares_fees(message: Column) -> Column:
-    """Some sentence of the message speaks both of the fee and of other people."""
-    sentences = F.split(message, _SENTENCE_END)
-    return F.exists(sentences, lambda sentence: mentions_fee(sentence) & _mentions(sentence, OTHERS_TERMS))
+    """Whether the whole message, of any length, says so anywhere."""
+
+    def cues(sentence: Column) -> Column:
+        lists = {
+            "others": OTHERS_TERMS + SINGLED_OUT_TERMS,
+            "contrast": CONTRAST_TERMS + SINGLED_OUT_TERMS + ELLIPSES,
+            "elliptic": ELLIPSES,
+            "refers_back": BACK_REFERENCES,
+        }
+        return record(fee=mentions_fee(sentence), **{cue: sentence.rlike(_any_of(terms)) for cue, terms in lists.items()})
+
+    def any_compares(sentences: Column) -> Column:
+        def compares(own: Column, place: Column) -> Column:
+            before, earlier = F.get(sentences, place - 1), F.get(sentences, place - 2)
+            fee = own["fee"] | own["elliptic"] & (before["fee"] | earlier["fee"] & before["others"])
+            return own["contrast"] & fee & (own["others"] | own["refers_back"] & before["others"])
+
+        return F.array_contains(F.array_compact(F.transform(sentences, compares)), True)
+
+    return mentions_fee(message) & let(F.transform(F.split(message, _SENTENCE_END), cues), any_compares)

@@ -27,12 +27,20 @@ MIN_CONVERSION, MAX_RETURN_PROBABILITY = 0.01, 0.98
 
 @dataclass(frozen=True)
 class Action:
-    """An intervention: the share of checkouts it loses, the share of returns it prevents, and its fee in rupees."""
+    """An intervention: the share of checkouts it loses, the share of returns it prevents, and its fee in rupees.
+
+    A fee that ``is_deposit`` is handed back on delivery, so only returned orders leave it with the shop.
+    """
 
     name: str
     conversion_drop: float
     return_reduction: float
     fee: float
+    is_deposit: bool = False
+
+    def fee_kept(self, risk: Column) -> Column:
+        """What a placed order with this probability of a return leaves of the fee on average."""
+        return risk * self.fee if self.is_deposit else F.lit(float(self.fee))
 
 
 # The assumed effects of the five interventions, in the order that settles ties.

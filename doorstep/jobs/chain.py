@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from doorstep.jobs import interventions, risk_model
 from doorstep.models.boosted import STANDARD_BOOSTING, Boosting
 from doorstep.sources.order_csv import OrderExport
-from doorstep.sources.scratch import materialize
-from doorstep.sources.versioned import VersionedTable
+from doorstep.sources.scratch import stored
+from doorstep.sources.versioned import VersionedModel, VersionedTable
 
 log = logging.getLogger(__name__)
 
+SCORE_COLUMNS = ("unresolved", "rto_risk_score", "risk_band")
+
 
 class PolicyChain:
     """The stages and hand-offs of one run, all inside ``folder``."""
@@ -35,7 +37,7 @@ class PolicyChain:
 
     def score(self) -> None:
         # Training reads the orders several times, and CSV is parsed in full every time.
-        risk_model.train_and_score(materialize(self.orders_csv.read()), self.risk_folder, self.boosting)
+        risk_model.train_and_score(stored(self.orders_csv.read(), "orders"), self.risk_folder, self.boosting)
 
     def intervene(self) -> None:
         scored = self.scored_orders.read().withColumn("rto_prob", F.col("rto_risk_score") / 100)
@@ -53,3 +55,20 @@ class PolicyChain:
             log.info("Writing %s", output.folder)
             stage()
         return self.comparison.read()
+
+
+def intervene_with_shipped_model(
+    orders: DataFrame, folder: str, boosting: Boosting = STANDARD_BOOSTING
+) -> dict[str, DataFrame]:
+    """The production chain: score every order with the model in ``folder``, trained only if none is, and treat it."""
+    if not VersionedModel(orders.sparkSession, f"{folder}/{risk_model.MODEL}").exists():
+        risk_model.ship_model(orders, folder, boosting)
+    risk_model.score_with_shipped_model(orders, folder)
+    return intervene_on_written_scores(orders, folder, f"{folder}/interventions")
+
+
+def intervene_on_written_scores(orders: DataFrame, model_folder: str, folder: str) -> dict[str, DataFrame]:
+    """The intervention job on the scores that the model in ``model_folder`` wrote there; results keep those scores."""
+    scores = VersionedTable(orders.sparkSession, f"{model_folder}/{risk_model.SCORES}").read()
+    scored = orders.join(scores, "order_id").withColumn("rto_prob", F.col("rto_risk_score") / 100)
+    return interventions.run_on_scored(scored, "shipped_model", folder, carried=SCORE_COLUMNS)

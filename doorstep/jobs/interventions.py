@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -30,15 +31,20 @@ def run(
 
 
 def run_on_scored(
-    scored: DataFrame, risk_source: str, folder: str, economics: Economics = STANDARD_ECONOMICS
+    scored: DataFrame,
+    risk_source: str,
+    folder: str,
+    economics: Economics = STANDARD_ECONOMICS,
+    carried: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
     """Replace the per-order results and their reports, for orders that have an ``rto_prob``.
 
-    The ``basis`` of the run, its source of risk and its cut-offs, is written last and so marks it as complete.
+    The results keep the orders' own columns and the ``carried`` ones. The ``basis`` of the run, its source of risk
+    and its cut-offs, is written last and so marks it as complete.
     """
     cutoffs = learn_cutoffs(scored)
     treated = apply_policies(scored, economics, cutoffs)
-    results = publish_table(treated.select(*ORDERS.columns, *RESULT_COLUMNS), f"{folder}/{RESULTS}")
+    results = publish_table(treated.select(*ORDERS.columns, *carried, *RESULT_COLUMNS), f"{folder}/{RESULTS}")
     # The reports read the written results; two of them need the choices behind those, which are a projection away.
     choices = apply_policies(results, economics, cutoffs)
     reports = {

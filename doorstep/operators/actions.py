@@ -38,15 +38,11 @@ class PriceList:
     def attach(self, frame: DataFrame, probability: Column) -> DataFrame:
         """Price rows that have an ``order_value_inr``; a null value or probability gives null profits."""
         economics, value = self.economics, F.col("order_value_inr")
-        profits = {
-            self.columns[action.name]: economics.expected_profit(
-                value,
-                economics.conversion(action.conversion_drop),
-                economics.remaining_risk(probability, action.return_reduction),
-                action.fee,
-            )
-            for action in economics.actions
-        }
+        profits = {}
+        for action in economics.actions:
+            conversion = economics.conversion(action.conversion_drop)
+            risk = economics.remaining_risk(probability, action.return_reduction)
+            profits[self.columns[action.name]] = economics.expected_profit(value, conversion, risk, action.fee_kept(risk))
         return frame.withColumns(profits)
 
     def detach(self, frame: DataFrame) -> DataFrame:
@@ -77,7 +73,7 @@ def expected_profit_by_action(scored: DataFrame, economics: Economics = STANDARD
             intervention=action.name,
             conversion_prob=economics.conversion(action.conversion_drop),
             adj_rto_prob=economics.remaining_risk(F.col("rto_prob"), action.return_reduction),
-            fee=float(action.fee),
+            fee=action.fee_kept(economics.remaining_risk(F.col("rto_prob"), action.return_reduction)),
         )
         for action in economics.actions
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.clock import day_part
-from doorstep.functions.columns import WIDE_INTEGER, record, rounded_quotient
+from doorstep.functions.columns import WIDE_INTEGER, clip, record, rounded_quotient
 from doorstep.functions.orders import NEW, RETURNING, user_stage
 from doorstep.operators.summaries import fixed_report
 
@@ -69,6 +69,8 @@ def derived_fields(orders: DataFrame) -> DataFrame:
     hour, count = F.hour("order_date"), F.col("historical_orders")
     saved = F.try_subtract("cart_value", "order_value_inr")
     thousandths = rounded_quotient(F.col("historical_rto_count").cast(WIDE_INTEGER) * 1000, F.when(count > 0, count))
+    value = clip(F.col("order_value_inr"), MIN_ORDER_VALUE, MAX_ORDER_VALUE)
+    cod_bounds = [F.col(name) for name in ("previous_cod_rtos", "previous_cod_orders", "historical_rto_count")]
     return orders.select(
         "order_id",
         hour.alias("order_hour"),
@@ -79,6 +81,8 @@ def derived_fields(orders: DataFrame) -> DataFrame:
         (thousandths / 1000).alias("historical_rto_rate"),
         (count <= 1).alias("is_first_order"),
         user_stage().alias("new_vs_returning_user"),
+        (F.rint(value / ORDER_VALUE_STEP).cast("bigint") * ORDER_VALUE_STEP).alias("order_value_inr"),
+        _given(*cod_bounds, check=F.least(*cod_bounds)).alias("previous_cod_rtos"),
     )
 
 

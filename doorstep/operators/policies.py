@@ -21,7 +21,7 @@ from doorstep.operators.actions import PriceList, reaches
 from doorstep.operators.ordered import UPPER_QUARTILE, quantile, rank_values, running_totals, upper_quartile
 from doorstep.operators.summaries import fixed_report
 from doorstep.session import side_by_side
-from doorstep.sources.scratch import materialize
+from doorstep.sources.scratch import materialize, stored
 
 FEE_COHORT = ("payment_method", "city_tier", "item_category")
 FEE_COHORT_COUNT = 2
@@ -56,6 +56,12 @@ def with_live_scores(orders: DataFrame, scores: DataFrame) -> DataFrame:
     return orders.join(live, "order_id").withColumn("rto_prob", F.col("live_score") / 100)
 
 
+def kept_for_policies(scored: DataFrame) -> DataFrame:
+    """Store the few columns that policies read, so that the cut-offs and the result share one join with the scores."""
+    amounts = ("order_value_inr", "customer_lifetime_value", "historical_orders", "live_score", "rto_prob")
+    return stored(scored.select("order_id", "user_id", *FEE_COHORT, *amounts), "scored-orders")
+
+
 def _cohort_risk() -> list[Column]:
     return [F.count("*").alias("orders"), F.avg("rto_prob").alias("mean_rto_prob")]
 

@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import as_rows, first_match, record, sum_or_zero
-from doorstep.functions.economics import HARSH_ACTIONS, PREPAID_INCENTIVE, STANDARD_ECONOMICS, Economics
-from doorstep.operators.policies import FEE_COHORT, apply_policies, learn_cutoffs
+from doorstep.functions.bands import BANDS, risk_band
+from doorstep.functions.columns import as_rows, first_match, record, sum_or_zero, total
+from doorstep.functions.economics import (
+    FEE_20,
+    HARSH_ACTIONS,
+    NO_FRICTION,
+    PREPAID_INCENTIVE,
+    STANDARD_ECONOMICS,
+    Economics,
+)
+from doorstep.operators.policies import apply_policies, learn_cutoffs
 from doorstep.operators.summaries import fixed_report, with_blank_row
-from doorstep.sources.scratch import materialize
 
 POLICY_PROFITS = {
     "No Intervention": "profit_no_intervention",
@@ -115,14 +122,15 @@ def sensitivity(
 
     def assumed(choice: str) -> Column:
         return first_match(
-            (F.col(choice) == action.name, F.lit([action.conversion_drop, action.return_reduction, float(action.fee)]))
+            (F.col(choice) == action.name, record(**asdict(action) | {"fee": float(action.fee)}))
             for action in economics.actions
         )
 
     def repriced(effects: Column) -> Column:
-        conversion = economics.conversion(effects[0] * F.col("drop_factor"))
-        risk = economics.remaining_risk(F.col("rto_prob"), effects[1] * F.col("reduction_factor"))
-        return economics.expected_profit(F.col("order_value_inr"), conversion, risk, effects[2])
+        conversion = economics.conversion(effects["conversion_drop"] * F.col("drop_factor"))
+        risk = economics.remaining_risk(F.col("rto_prob"), effects["return_reduction"] * F.col("reduction_factor"))
+        fee = effects["fee"] * F.when(effects["is_deposit"], risk).otherwise(1)
+        return economics.expected_profit(F.col("order_value_inr"), conversion, risk, fee)
 
     scenarios = as_rows(
         record(drop_factor=float(drop), reduction_factor=float(reduction))
@@ -145,25 +153,65 @@ def sensitivity(
 
 def accounting_variants(base: Economics = STANDARD_ECONOMICS) -> dict[str, Economics]:
     """The standard profit model beside versions that each give up one of its simplifications."""
-    discounted = tuple(
-        replace(action, fee=-PREPAID_DISCOUNT) if action.name == PREPAID_INCENTIVE else action
-        for action in base.actions
-    )
+
+    def with_action(name: str, **changes: float) -> Economics:
+        actions = (replace(action, **changes) if action.name == name else action for action in base.actions)
+        return replace(base, actions=tuple(actions))
+
     return {
         "standard": base,
-        "incentive_costs_its_discount": replace(base, actions=discounted),
+        "incentive_costs_its_discount": with_action(PREPAID_INCENTIVE, fee=-PREPAID_DISCOUNT),
+        "small_fee_returned_on_delivery": with_action(FEE_20, is_deposit=True),
         "incentive_raises_conversion": replace(base, max_conversion=float("inf")),
         "returns_lose_their_margin": replace(base, margin_lost_on_return=True),
     }
 
 
 def comparison_by_accounting(scored: DataFrame, variants: Mapping[str, Economics]) -> DataFrame:
-    """The policy comparison of scored orders once per profit model, with the actions chosen afresh under each."""
-    needed = (*FEE_COHORT, "order_value_inr", "customer_lifetime_value", "historical_orders", "rto_prob")
-    scored = materialize(scored.select(*needed))
+    """The policy comparison of stored scored orders once per profit model, with the actions chosen afresh."""
     cutoffs = learn_cutoffs(scored)
     reports = (
         policy_comparison(apply_policies(scored, economics, cutoffs)).select(F.lit(name).alias("accounting"), "*")
         for name, economics in variants.items()
     )
     return reduce(DataFrame.union, reports)
+
+
+def rollout_steps(treated: DataFrame, economics: Economics = STANDARD_ECONOMICS) -> DataFrame:
+    """One row per risk band, riskiest first: what the per-order policy does once that band is eligible too.
+
+    Orders are summed per user with a column for each band, so one pass gives the sums and the distinct users.
+    """
+    bands, action, risk = BANDS[::-1], F.col("dynamic_intervention"), F.col("rto_prob")
+    conversion = first_match((action == each.name, economics.conversion(each.conversion_drop)) for each in economics.actions)
+    reduction = first_match((action == each.name, each.return_reduction) for each in economics.actions)
+    avoided = economics.remaining_risk(risk, 0.0) - conversion * economics.remaining_risk(risk, reduction)
+    measures = {
+        "eligible_orders": F.lit(1),
+        "treated_orders": (action != NO_FRICTION).cast("int"),
+        "friction_orders": (~action.isin(NO_FRICTION, PREPAID_INCENTIVE)).cast("int"),
+        "expected_lost_orders": 1 - conversion,
+        "expected_returns_avoided": avoided,
+        "gain_inr": F.col("profit_dynamic") - F.col("profit_no_intervention"),
+    }
+    orders = treated.dropna(subset="order_value_inr").withColumns(measures | {"band": risk_band(F.col("live_score"))})
+    per_user = orders.groupBy("user_id").agg(
+        *(
+            sum_or_zero(F.when(F.col("band") == band, F.col(name))).alias(f"{name}_{index}")
+            for name, (index, band) in product(measures, enumerate(bands))
+        )
+    )
+
+    def step(last: int) -> Column:
+        so_far = {name: total(F.col(f"{name}_{index}") for index in range(last + 1)) for name in measures}
+        sums = [(name, sum_or_zero(value)) for name, value in so_far.items()]
+        return record(
+            rollout_step=last + 1,
+            added_band=bands[last],
+            **dict(sums[:3]),
+            friction_users=F.count(F.when(so_far["friction_orders"] > 0, F.col("user_id"))),
+            **dict(sums[3:]),
+            step_gain_inr=sum_or_zero(f"gain_inr_{last}"),
+        )
+
+    return fixed_report(per_user, map(step, range(len(bands))))

@@ -1,4 +1,4 @@
-"""How checkouts went and what they earned. The input is ``sessions.session_log``."""
+"""How checkouts went and what they earned. Unless stated, the input is ``sessions.session_log``."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.columns import first_match, sum_or_zero
 from doorstep.functions.economics import STANDARD_ECONOMICS, Economics
-from doorstep.functions.payloads import RETURNED
+from doorstep.functions.payloads import COMPLETED, RETURNED, SHOWN
+from doorstep.operators.events import event_position, events_of, is_event
 from doorstep.operators.ordered import quantile, rank_values, value_counts
-from doorstep.operators.sessions import is_returned, realized_profit
-from doorstep.operators.skew import broadcast_if_small
+from doorstep.operators.sessions import is_returned, is_settled, realized_profit, summarize_sessions
+from doorstep.operators.skew import broadcast_if_small, lookup
+from doorstep.sources.scratch import materialize
 
 FUNNEL_STEPS = ("scored", "assigned", "shown", "interacted", "selected", "completed", "abandoned", "resolved")
 
@@ -89,3 +91,57 @@ def refund_reconciliation(log: DataFrame, reasons: DataFrame) -> DataFrame:
             status.alias("refund_status"),
         )
     )
+
+
+def undisclosed_fees(events: DataFrame, economics: Economics = STANDARD_ECONOMICS) -> DataFrame:
+    """From the raw events: each session that was charged a fee, against the last notice shown up to its order."""
+    fee, notice = F.col("fee_charged_inr"), F.col("notice")
+    log = summarize_sessions(events, F.min(F.when(is_event(COMPLETED), F.col("event_time"))).alias("ordered_at"))
+    charged = materialize(log.where(fee > 0).select("order_session_id", "user_id", "order_id", fee, "ordered_at"))
+    shown = events_of(events, SHOWN, "intervention_type")
+    notices = (
+        lookup(shown, charged.select("order_session_id", "ordered_at"), "order_session_id", spread_by="event_id", how="inner")
+        .where(F.col("event_time") <= F.col("ordered_at"))
+        .groupBy("order_session_id")
+        .agg(F.max_by(F.struct("intervention_type"), event_position()).alias("notice"))
+    )
+    named = notice["intervention_type"]
+    fee_shown = first_match(((named == action.name, int(action.fee)) for action in economics.actions), 0)
+    findings = [(notice.isNull(), "not_shown"), (named.isNull(), "unreadable"), (fee > fee_shown, "above_shown")]
+    return charged.join(notices, "order_session_id", "left").select(
+        "order_session_id",
+        "user_id",
+        "order_id",
+        fee,
+        named.alias("shown_intervention"),
+        first_match(findings, "disclosed").alias("disclosure"),
+        F.when(notice.isNull() | named.isNotNull(), F.greatest(fee - fee_shown, F.lit(0))).alias("undisclosed_inr"),
+    )
+
+
+def return_loss_by_cause(
+    log: DataFrame, requests: DataFrame, reasons: DataFrame, economics: Economics = STANDARD_ECONOMICS
+) -> DataFrame:
+    """Returns and what they cost, by item category and cause; an unknown category or cause is null."""
+    loss = economics.flat_return_cost + economics.restock_rate * F.coalesce("order_value_inr", F.lit(0))
+    cells = materialize(
+        log.where(is_settled())
+        .join(requests.select("order_session_id", "item_category"), "order_session_id", "left")
+        .join(broadcast_if_small(reasons), "rto_reason_code", "left")
+        .groupBy("item_category", "cause")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(is_returned()).alias("rto_count"),
+            F.sum(F.when(is_returned(), loss)).alias("loss_inr"),
+        )
+    )
+    resolved = F.sum("orders").over(Window.partitionBy("item_category"))
+    return cells.select(
+        "item_category",
+        "cause",
+        "rto_count",
+        resolved.alias("resolved_orders"),
+        (F.col("rto_count") / resolved).alias("rto_rate"),
+        "loss_inr",
+        F.try_divide("loss_inr", cells.agg(F.sum("loss_inr")).scalar()).alias("loss_share"),
+    ).where(F.col("rto_count") > 0)

@@ -48,6 +48,17 @@ def fee_refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_reports.refund_reconciliation(logged_sessions(spark, data_dir), RETURN_REASONS.read(spark, data_dir))
 
 
+def undisclosed_fee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fee charged, and whether the customer was shown it before placing the order."""
+    return session_reports.undisclosed_fees(EVENTS.read(spark, data_dir))
+
+
+def return_loss_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's return losses by cause, to size what friction, calls, couriers or sellers could recover."""
+    requests, reasons = REQUESTS.read(spark, data_dir), RETURN_REASONS.read(spark, data_dir)
+    return session_reports.return_loss_by_cause(logged_sessions(spark, data_dir), requests, reasons)
+
+
 def app_version_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which app versions can show the fee screen, and how often the others were given friction anyway."""
     return checkout_rules.app_version_audit(REQUESTS.read(spark, data_dir), logged_sessions(spark, data_dir))

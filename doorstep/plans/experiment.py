@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.experiment import contamination, design, effects, guardrails, population, secondary, sizing, verdict
 from doorstep.plans.inputs import experiment_sessions, logged_sessions
-from doorstep.sources.tables import EVENTS, ORDERS, PROFILES, REQUESTS, SCORES, SIGNALS, TICKETS
+from doorstep.sources.tables import EVENTS, ORDERS, PROFILES, REQUESTS, REVIEWED_MESSAGES, SCORES, SIGNALS, TICKETS
 
 
 def sample_size_and_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +19,11 @@ def clustered_sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizing.clustered_sample_size(ORDERS.read(spark, data_dir), SCORES.read(spark, data_dir))
 
 
+def experiment_resizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions and the end date needed, going by the control arm's realised profit and the live volume."""
+    return sizing.resized(logged_sessions(spark, data_dir))
+
+
 def sticky_arm_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eligible user's lasting arm, with the 5% ramp group inside the variant."""
     return design.assign_arms(EVENTS.read(spark, data_dir))
@@ -29,6 +34,11 @@ def ramp_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return design.ramp_exposure(logged_sessions(spark, data_dir))
 
 
+def ramp_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the guardrails, as known after 48 hours, let the experiment widen from 5% to half of the users."""
+    return guardrails.ramp_gate(*(table.read(spark, data_dir) for table in (EVENTS, SIGNALS, TICKETS)))
+
+
 def experiment_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis table: eligible sessions with their user's arm and realised profit."""
     return population.analysis_table(experiment_sessions(spark, data_dir))
@@ -57,6 +67,11 @@ def fee_chatter_in_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination.fee_chatter(TICKETS.read(spark, data_dir), arms)
 
 
+def fee_chatter_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the chatter rule on messages that readers have checked, by channel."""
+    return contamination.chatter_accuracy(REVIEWED_MESSAGES.read(spark, data_dir))
+
+
 def primary_metric_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variant's effect on realised profit per eligible checkout, with an interval clustered by user."""
     return effects.primary_effect(experiment_sessions(spark, data_dir))

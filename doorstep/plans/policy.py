@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.jobs import interventions
-from doorstep.jobs.chain import PolicyChain
+from doorstep.jobs.chain import SCORE_COLUMNS, PolicyChain, intervene_with_shipped_model
 from doorstep.operators import actions, policies, policy_reports
 from doorstep.plans.inputs import scored_orders
 from doorstep.sources.scratch import fresh_folder
 from doorstep.sources.tables import ORDERS, SCORES
 
 
+def _policy_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return policies.kept_for_policies(scored_orders(spark, data_dir))
+
+
 def _treated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return policies.apply_policies(scored_orders(spark, data_dir))
+    return policies.apply_policies(_policy_inputs(spark, data_dir))
 
 
 def _intervention_results(orders: DataFrame, scores: DataFrame | None) -> DataFrame:
@@ -28,12 +32,12 @@ def expected_profit_by_action(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_action_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's most profitable intervention, and whether the lifetime-value guardrail changed it."""
-    return policies.best_actions(scored_orders(spark, data_dir))
+    return policies.best_actions(_policy_inputs(spark, data_dir))
 
 
 def order_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored order's customer segment by return risk and lifetime value."""
-    return policies.order_segments(scored_orders(spark, data_dir))
+    return policies.order_segments(_policy_inputs(spark, data_dir))
 
 
 def static_fee_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +47,7 @@ def static_fee_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_gated_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's action if only high-risk cash orders are touched, and the profit that gives up."""
-    return policies.band_gated_policy(scored_orders(spark, data_dir))
+    return policies.band_gated_policy(_policy_inputs(spark, data_dir))
 
 
 def quartile_thresholds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +81,14 @@ def policy_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def policy_comparison_by_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The policy comparison if the incentive cost its discount or raised conversion, or returns lost their margin."""
-    return policy_reports.comparison_by_accounting(scored_orders(spark, data_dir), policy_reports.accounting_variants())
+    """The policy comparison under stricter accounting for the incentive, the small fee and the margin of returns."""
+    variants = policy_reports.accounting_variants()
+    return policy_reports.comparison_by_accounting(_policy_inputs(spark, data_dir), variants)
+
+
+def band_rollout_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profit gained and the friction caused as the policy is opened band by band, from the riskiest down."""
+    return policy_reports.rollout_steps(_treated_orders(spark, data_dir))
 
 
 def intervention_results_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +104,9 @@ def intervention_results_without_scores(spark: SparkSession, data_dir: str) -> D
 def orders_to_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs export, risk job and intervention job in a chain, and returns the comparison on the test orders."""
     return PolicyChain(spark, fresh_folder(spark, "policy-chain")).run(ORDERS.read(spark, data_dir))
+
+
+def shipped_model_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ships a model, scores every order with it, and returns each one's segment, profits and action."""
+    outputs = intervene_with_shipped_model(ORDERS.read(spark, data_dir), fresh_folder(spark, "production"))
+    return outputs[interventions.RESULTS].select("order_id", *SCORE_COLUMNS, *policies.RESULT_COLUMNS).drop("rto_prob")

@@ -4,7 +4,7 @@ import pytest
 
 from doorstep.cli import main
 from doorstep.plans.catalog import all_queries
-from doorstep.sources.order_csv import OrderExport
+from doorstep.sources.tables import ORDERS
 from doorstep.sources.versioned import VersionedTable
 
 
@@ -20,6 +20,8 @@ def test_list_describes_every_query(capsys):
         (["query", "base_rto_rates"], "."),
         (["sql", "SELECT order_date::DATE AS order_day, count(*) AS orders FROM placed_orders GROUP BY 1"], "."),
         (["merge-orders"], "quarantine"),
+        (["explain"], "coefficients"),
+        (["production", "--trees", "2", "--max-training-rows", "300"], "interventions/results"),
         (["decide"], "manual_review"),
         (["stream", "latency"], "figures"),
     ],
@@ -31,6 +33,6 @@ def test_commands_write_where_they_are_told(spark, small_shop, tmp_path, command
 
 def test_interventions_from_csv_files_fall_back_to_the_heuristic(spark, small_shop, tmp_path, capsys):
     main(["export-orders", "--data", small_shop, "--out", str(tmp_path / "csv")])
-    files = OrderExport(spark, tmp_path / "csv").path
-    main(["intervene", "--orders-csv", files, "--data", str(tmp_path), "--out", str(tmp_path / "out")])
+    main(["intervene", "--orders-csv", str(tmp_path / "csv"), "--data", str(tmp_path), "--out", str(tmp_path / "out")])
     assert "heuristic" in capsys.readouterr().out
+    assert VersionedTable(spark, tmp_path / "out" / "results").read().count() == ORDERS.read(spark, small_shop).count()

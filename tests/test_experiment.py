@@ -4,14 +4,14 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from doorstep.experiment.contamination import fee_chatter
+from doorstep.experiment.contamination import chatter_accuracy, fee_chatter
 from doorstep.experiment.design import Design
 from doorstep.experiment.effects import primary_effect
 from doorstep.experiment.guardrails import hard_guardrails
 from doorstep.experiment.verdict import launch_decision
 from doorstep.plans import experiment
 from doorstep.sources.literals import small_table
-from doorstep.sources.tables import SIGNALS, TICKETS
+from doorstep.sources.tables import REVIEWED_MESSAGES, SIGNALS, TICKETS
 from tests.support import by_key, frame_of, rows_of
 
 MIDDAY = datetime(2025, 9, 10, 12)
@@ -111,3 +111,11 @@ def test_the_chatter_report_covers_every_ticket(spark, shop):
         sum(day[name] for day in days) for name in ("tickets", "fee_tickets", "chatter_tickets")
     )
     assert TICKETS.read(spark, shop).count() == tickets > on_fee > chatter > 0
+
+
+def test_chatter_on_reviewed_messages_that_the_rule_was_not_written_from(spark, large_shop):
+    # The word lists were written with some even-numbered messages in view.
+    reviewed = REVIEWED_MESSAGES.read(spark, large_shop)
+    unseen = reviewed.where("message_id % 2 = 1").join(reviewed.where("message_id % 2 = 0"), "message_text", "left_anti")
+    (figures,) = rows_of(chatter_accuracy(unseen.selectExpr("'all' as channel", "message_text", "compares_fees")))
+    assert figures["messages"] > 1_000 and figures["precision"] > 0.9 and figures["recall"] > 0.85

@@ -83,6 +83,9 @@ def test_only_a_whole_json_object_is_a_payload(spark):
         None, "", "null", "1", "[{}]", "{} x", "{}{}", "{},{}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "cut'
     ]
     broken += ['{"latency_ms": 1x}', '{"latency_ms": "a\\q"}', '{"a": "\t"}', '{"latency_ms": [1}', '{"a": 01}', "{"]
+    # Made-up attempts to close whatever the payload is wrapped in for parsing.
+    tails = [",null]} junk", ',null],"x":[1', ',null],"pair":[{}', "]}", ',{"seal":true}]}', ",{}"]
+    broken += ['{"latency_ms":5}' + tail for tail in tails]
     cases = [(payload, payload in readable) for payload in readable + broken]
     check(spark, "string", lambda _: parsed_payload(["latency_ms"]).isNotNull(), cases)
     check(spark, "string", lambda _: parsed_payload([]).isNotNull(), cases)
@@ -111,13 +114,14 @@ def test_a_property_of_another_type_is_null(spark, name, values):
     check(spark, "string", lambda _: parsed_payload([name])[name], [*cases, (f'{{"{name.upper()}": 1}}', None)])
 
 
-def test_chatter_needs_the_fee_and_other_people_in_one_sentence(spark):
+def test_chatter_needs_the_fee_other_people_and_a_contrast(spark):
     chatter = [
         "my cousin ordered the same thing and paid no fee",
         "hello. ONLY SOME ACCOUNTS GET THIS CHARGE",
         "the other phone at home shows no charge",
         "Why do I pay Rs. 50 more than my neighbour?",
         "My sister bought one too. She was not charged anything",
+        "I was charged Rs 50 for COD. My friend was not.",
         "मेरे दोस्त से कोई शुल्क नहीं लिया गया",
         "waiting for a reply. " * 5_000 + "nobody else has this fee",
     ]
@@ -127,6 +131,9 @@ def test_chatter_needs_the_fee_and_other_people_in_one_sentence(spark):
         "my friend's charger is missing",
         "can it come on another day, and return the fee too",
         "my wife will take the parcel\nwhy is there a booking charge",
+        "The phone I bought for my son does not charge",
+        "Please refund the fee to another account",
+        "My friend paid the same fee. Last week I paid no fee",
         "मेरे ऑर्डर पर यह शुल्क क्यों लगा",
         "",
     ]

@@ -32,7 +32,9 @@ def steps(plan, operator):
         ("cod_gap_adjusted", 1, 2),
         ("stratified_split", 1, 0),
         ("standardized_features", 1, 0),
-        ("best_action_per_order", 2, 2),
+        ("best_action_per_order", 1, 0),
+        ("band_rollout_steps", 1, 2),
+        ("experiment_resizing", 2, 5),
         ("checkout_funnel", 1, 2),
         ("cross_exposed_users", 1, 2),
     ],
@@ -61,6 +63,11 @@ def test_sessions_and_users_are_never_put_through_a_window(plan_of, name):
     assert steps(plan_of(name), "Window") == 0
 
 
+def test_no_raw_payload_is_sorted_or_shuffled_for_the_session_log(plan_of):
+    moving = re.findall(r"^\(\d+\) (?:Sort|Exchange)\n.*", plan_of("checkout_session_log"), re.MULTILINE)
+    assert moving and not any("payload" in step for step in moving)
+
+
 def test_the_third_refusal_is_found_before_the_shuffle(spark, small_shop):
     reported = reported_refusals(EVENTS.read(spark, small_shop), RETURN_REASONS.read(spark, small_shop))
     assert "row_number(), 3, Partial" in physical_plan(review_queue(reported))

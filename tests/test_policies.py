@@ -30,6 +30,7 @@ def scored(spark, *orders):
         ("standard", 6500, 0.5, [600.0, 555.2, 512.1, 699.0, 97.5]),
         ("standard", None, 0.5, [None] * 5),
         ("incentive_costs_its_discount", 1000, 0.2, [92.0, 100.44, 112.86, 77.4, 15.0]),
+        ("small_fee_returned_on_delivery", 1000, 0.2, [92.0, 85.4585, 112.86, 107.4, 15.0]),
         ("incentive_raises_conversion", 1000, 0.2, [92.0, 100.44, 112.86, 116.022, 15.0]),
         ("returns_lose_their_margin", 1000, 0.2, [56.0, 71.37, 90.18, 91.2, 15.0]),
     ],

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorstep.jobs import risk_model
-from doorstep.jobs.chain import PolicyChain
+from doorstep.jobs.chain import PolicyChain, intervene_with_shipped_model
 from doorstep.models.boosted import BoostedTrees, Boosting, score_orders
 from doorstep.models.folds import with_folds
 from doorstep.plans.catalog import sql_definition
@@ -108,7 +108,7 @@ def test_the_chain_resumes_from_complete_hand_offs_only(spark, small_shop, tmp_p
     assert_same_rows(run_after_stop_in("basis", "policy_comparison"), first)
     assert len(fits) == 1
     assert_same_rows(run_after_stop_in("basis", "policy_comparison", "scored_orders"), first)
-    assert len(fits) == 2 and len(list(tmp_path.glob("orders_csv/*"))) == 1
+    assert len(fits) == 2 and len(list(tmp_path.glob("orders_csv/_exports/*"))) == 1
 
 
 def test_the_shipped_model_scores_every_order_like_the_trained_one(spark, shop, awkward_shop, tmp_path):
@@ -130,3 +130,22 @@ def test_the_shipped_model_scores_every_order_like_the_trained_one(spark, shop,
     scores = rows_of(risk_model.score_with_shipped_model(strangers, tmp_path))
     assert len(scores) == strangers.count()
     assert_scores_follow_probabilities(scores)
+
+
+def test_the_shipped_model_drives_interventions_for_all_orders(spark, small_shop, tmp_path, monkeypatch):
+    orders = ORDERS.read(spark, small_shop)
+    results = rows_of(intervene_with_shipped_model(orders, tmp_path / "run", Boosting(trees=4))["results"])
+    assert len(results) == orders.count() and any(row["unresolved"] for row in results)
+
+    add_file(tmp_path, ORDERS, results)
+    add_file(tmp_path, SCORES, [{"order_id": row["order_id"], "live_score": row["rto_risk_score"]} for row in results])
+    expected = sql_rows(sql_definition("intervention_results_from_scores"), tmp_path)
+    assert_same_rows([{name: row[name] for name in expected[0]} for row in results], expected)
+
+    valued = [row for row in results if row["customer_lifetime_value"] is not None]
+    top_quartile = np.quantile([row["customer_lifetime_value"] for row in valued], 0.75)
+    harshly_treated = [row for row in valued if row["dynamic_intervention"] in ("Fee_50_COD", "COD_Restriction")]
+    assert harshly_treated and all(row["customer_lifetime_value"] < top_quartile for row in harshly_treated)
+
+    monkeypatch.setattr(BoostedTrees, "fit", lambda *_: pytest.fail("trained again"))
+    assert_same_rows(rows_of(intervene_with_shipped_model(orders, tmp_path / "run")["results"]), results)
