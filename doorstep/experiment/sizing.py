@@ -83,16 +83,17 @@ def resized(log: DataFrame, design: Design = PLANNED, economics: Economics = STA
     """
     day, variant = design.day_of(F.col("started_at")), F.col("experiment_variant")
     bases = {f"day_{RESIZING_DAY}": day.between(1, RESIZING_DAY), "whole_log": day >= 1}
+    enrolled = variant.isin(*ARMS.values())
 
     def own_figures(counts: Column) -> Column:
-        profit = F.when(counts, realized_profit(economics))
+        profit = F.when(counts & enrolled, realized_profit(economics))
         sums = {"size": F.count(profit), "total": F.sum(profit), "squares": F.sum(profit * profit)}
         return record(sessions=F.count_if(counts), **sums, lowest=F.min(profit), highest=F.max(profit))
 
-    arm = F.min_by(variant, F.when(variant.isin(*ARMS.values()), session_position()))
-    users = log.where(is_elevated()).dropna(subset="user_id").groupBy("user_id").agg(
-        arm.alias("arm"), F.max(day).alias("last_day"), *(own_figures(counts).alias(name) for name, counts in bases.items())
-    )
+    arm = F.min_by(variant, F.when(enrolled, session_position()))
+    figures = (own_figures(counts).alias(name) for name, counts in bases.items())
+    eligible = log.where(is_elevated()).dropna(subset="user_id")
+    users = eligible.groupBy("user_id").agg(arm.alias("arm"), F.max(day).alias("last_day"), *figures)
 
     def basis(name: str, days: Column) -> Column:
         own, sessions = F.when(F.col("arm") == CONTROL, F.col(name)), sum_or_zero(f"{name}.sessions")
@@ -100,7 +101,8 @@ def resized(log: DataFrame, design: Design = PLANNED, economics: Economics = STA
         squares = F.greatest(F.sum(own["squares"]) - stats["mean"] * F.sum(own["total"]), F.lit(0.0))
         spread = F.when(F.min(own["lowest"]) < F.max(own["highest"]), squares).otherwise(0.0)
         variance = F.when(stats["sessions"] > 1, spread / (stats["sessions"] - 1))
-        return record(basis=name, sessions=sessions, per_day=F.try_divide(sessions, days), stats=stats, variance=variance)
+        per_day = F.try_divide(sessions, days)
+        return record(basis=name, sessions=sessions, per_day=per_day, stats=stats, variance=variance)
 
     last_day = F.max(F.when(F.col("last_day") >= 1, F.col("last_day")))
     stats, last_ramp_day = F.col("stats"), design.ramp_end.date() - timedelta(1)

@@ -36,16 +36,22 @@ OTHERS_TERMS = (
 # Ways of saying that one side has the fee and the other has not.
 CONTRAST_TERMS = (
     r"(?:no|without(?: the| any| a)?)(?: \w+){0,3} (?:fee|(?:sur)?charge)s?",
-    r"(?:not|never|\w+n.t)(?: \w+){0,2} (?:asked|charged|sees?|pays?|paid|gets?|ha(?:s|ve|d))|not (?:on|for|to|every\w+)",
+    r"(?:not|never|\w+n.t)(?: \w+){0,2} (?:asked|charged|sees?|pays?|paid|gets?|ha(?:s|ve|d))",
+    r"not (?:on|for|to|every\w+)",
     r"nothing|exempt|free|waived|gone|discount|unlike|while|whereas|only|just for|(?:more|less|higher|lower) than",
     r"why me|nahi (?:laga|liya|diya|lagta)|sirf|नहीं (?:लगा|लिया|दिया|लगता)|सिर्फ़?|केवल",
 )
 
 # Phrases that name the others and the contrast at once.
-SINGLED_OUT_TERMS = (r"(?:nobody|no one) else|the only one|(?:only|just) (?:me|mine)|singled out|pick who|सिर्फ़? मुझ(?:े|से)",)
+SINGLED_OUT_TERMS = (
+    r"(?:nobody|no one) else|the only one|(?:only|just) (?:me|mine)|singled out|pick who|सिर्फ़? मुझ(?:े|से)",
+)
 
 # Contrasts that leave out what is contrasted: "My friend was not", "Nothing like that on theirs", "No fee on it".
-ELLIPSES = (r"(?:(?:do|does|did|is|am|are|was|were|has|have) not|\w+n.t)(?=\W*$)", r"nothing like (?:that|this|it)|no such")
+ELLIPSES = (
+    r"(?:(?:do|does|did|is|am|are|was|were|has|have) not|\w+n.t)(?=\W*$)",
+    r"nothing like (?:that|this|it)|no such",
+)
 BACK_REFERENCES = (r"on (?:it|that|that one)(?=\W*$)",)
 
 # A full stop ends a sentence only before white space, and not in "Rs. 50".
@@ -71,7 +77,8 @@ def compares_fees(message: Column) -> Column:
             "elliptic": ELLIPSES,
             "refers_back": BACK_REFERENCES,
         }
-        return record(fee=mentions_fee(sentence), **{cue: sentence.rlike(_any_of(terms)) for cue, terms in lists.items()})
+        found = {cue: sentence.rlike(_any_of(terms)) for cue, terms in lists.items()}
+        return record(fee=mentions_fee(sentence), **found)
 
     def any_compares(sentences: Column) -> Column:
         def compares(own: Column, place: Column) -> Column:

@@ -111,7 +111,7 @@ def explain_orders(model: BoostedTrees, orders: DataFrame, inputs: Sequence[str]
 
     def contributions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entries = (batch[part].flatten().to_numpy().reshape(-1, len(players)).T.copy() for part in ("places", "values"))
+            entries = (lists.flatten().to_numpy().reshape(-1, len(players)).T.copy() for lists in batch.columns[1:])
             shares = dict(zip(players, _contributions(trees, *entries)))
             columns = (shares.get(name, np.zeros(batch.num_rows)) for name in inputs)
             yield pa.record_batch([batch["order_id"], *columns], names=["order_id", *names])

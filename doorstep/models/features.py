@@ -81,8 +81,8 @@ def learn_scaling(rows: DataFrame, numeric: Mapping[str, str]) -> dict[str, str]
     The partitions' moments are merged by exact sums, so the order in which tasks finish changes no bit.
     """
     numbers = {name: f"cast({expression} as double)" for name, expression in numeric.items()}
-    moments = (F.expr(f"array(count({number}), avg({number}), var_pop({number})) as {name}") for name, number in numbers.items())
-    partitions = rows.groupBy(F.spark_partition_id()).agg(*moments).collect()
+    moments = (f"array(count({x}), avg({x}), var_pop({x})) as {name}" for name, x in numbers.items())
+    partitions = rows.groupBy(F.spark_partition_id()).agg(*map(F.expr, moments)).collect()
     scaling = dict.fromkeys(numbers, "0D")
     for name, number in numbers.items():
         if parts := [partition[name] for partition in partitions if partition[name][0]]:
@@ -153,8 +153,8 @@ class FeatureEncoder:
     @classmethod
     def learn(cls, rows: DataFrame, features: FeatureSet) -> FeatureEncoder:
         columns = {f"_input_{name}": scaled for name, scaled in learn_scaling(rows, features.numeric).items()}
-        extremes = rows.agg(F.count("*"), *(F.array(F.min(name), F.max(name)).alias(name) for name in features.categorical))
-        extremes = extremes.first()
+        spans = (F.array(F.min(name), F.max(name)).alias(name) for name in features.categorical)
+        extremes = rows.agg(F.count("*"), *spans).first()
         varied = [name for name in features.categorical if len(set(extremes[name])) > 1]
         for name in varied:
             # The first level comes from the data, so it enters the SQL text as bytes, which need no quoting.
@@ -164,9 +164,10 @@ class FeatureEncoder:
         if varied:
             named, numbered, vectors = ([f"_{kind}_{name}" for name in varied] for kind in ("level", "number", "input"))
             # Null and unseen levels get the last number, which is the one that the one-hot stage drops.
-            indexer = StringIndexer(inputCols=named, outputCols=numbered, handleInvalid="keep", stringOrderType="alphabetAsc")
-            coding.append(indexer.fit(coding[0].transform(rows)))
-            assembly.append(OneHotEncoder(inputCols=numbered, outputCols=vectors).fit(PipelineModel(coding).transform(rows)))
+            indexer = StringIndexer(inputCols=named, outputCols=numbered, handleInvalid="keep")
+            coding.append(indexer.setStringOrderType("alphabetAsc").fit(coding[0].transform(rows)))
+            indicators = OneHotEncoder(inputCols=numbered, outputCols=vectors)
+            assembly.append(indicators.fit(PipelineModel(coding).transform(rows)))
             levels = dict(zip(varied, coding[1].labelsArray))
         parts = [f"_input_{name}" for name in (*features.numeric, *varied)]
         assembly.append(VectorAssembler(inputCols=parts, outputCol="features"))

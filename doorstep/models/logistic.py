@@ -41,7 +41,8 @@ class LogisticRisk:
         if not training.size:
             raise TooFewLabels("There are no resolved orders to train on")
         if not training.has_both_labels:
-            return cls(training.encoder, [0.0] * len(training.encoder.inputs), math.inf if training.returned else -math.inf)
+            certainty = math.inf if training.returned else -math.inf
+            return cls(training.encoder, [0.0] * len(training.encoder.inputs), certainty)
         returned_weight, kept_weight = balanced_weights(training.returned, training.kept)
         weight = F.when(F.col("label") == 1, returned_weight).otherwise(kept_weight)
         # Spark averages the loss where INVERSE_PENALTY weighs its sum, and the weights add up to the row count.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.models.features import FeatureEncoder, FeatureSet
+from doorstep.operators.ordered import running_totals
 from doorstep.sources.scratch import materialize
 
 # A fit makes hundreds of passes: much smaller tasks cost more to schedule than to run, much larger ones spill.
@@ -56,7 +57,8 @@ def prepare(
     encoder = FeatureEncoder.learn(laid_out, features)
     # Without its metadata the vector is all numbers to the trees, so that every split is a threshold.
     vector, label = F.col("features").alias("features", metadata={}), F.col("rto_status").cast("double").alias("label")
-    return TrainingSet(encoder, materialize(encoder.transform(laid_out).select(vector, label)), returned, size - returned)
+    examples = materialize(encoder.transform(laid_out).select(vector, label))
+    return TrainingSet(encoder, examples, returned, size - returned)
 
 
 def bounded_sample(labelled: DataFrame, key: str, max_rows: int) -> DataFrame:

@@ -39,10 +39,10 @@ class PriceList:
         """Price rows that have an ``order_value_inr``; a null value or probability gives null profits."""
         economics, value = self.economics, F.col("order_value_inr")
         profits = {}
-        for action in economics.actions:
+        for action, column in zip(economics.actions, self.columns.values()):
             conversion = economics.conversion(action.conversion_drop)
             risk = economics.remaining_risk(probability, action.return_reduction)
-            profits[self.columns[action.name]] = economics.expected_profit(value, conversion, risk, action.fee_kept(risk))
+            profits[column] = economics.expected_profit(value, conversion, risk, action.fee_kept(risk))
         return frame.withColumns(profits)
 
     def detach(self, frame: DataFrame) -> DataFrame:

@@ -183,8 +183,9 @@ def rollout_steps(treated: DataFrame, economics: Economics = STANDARD_ECONOMICS)
     Orders are summed per user with a column for each band, so one pass gives the sums and the distinct users.
     """
     bands, action, risk = BANDS[::-1], F.col("dynamic_intervention"), F.col("rto_prob")
-    conversion = first_match((action == each.name, economics.conversion(each.conversion_drop)) for each in economics.actions)
+    drop = first_match((action == each.name, each.conversion_drop) for each in economics.actions)
     reduction = first_match((action == each.name, each.return_reduction) for each in economics.actions)
+    conversion = economics.conversion(drop)
     avoided = economics.remaining_risk(risk, 0.0) - conversion * economics.remaining_risk(risk, reduction)
     measures = {
         "eligible_orders": F.lit(1),

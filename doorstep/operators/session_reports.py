@@ -98,9 +98,9 @@ def undisclosed_fees(events: DataFrame, economics: Economics = STANDARD_ECONOMIC
     fee, notice = F.col("fee_charged_inr"), F.col("notice")
     log = summarize_sessions(events, F.min(F.when(is_event(COMPLETED), F.col("event_time"))).alias("ordered_at"))
     charged = materialize(log.where(fee > 0).select("order_session_id", "user_id", "order_id", fee, "ordered_at"))
-    shown = events_of(events, SHOWN, "intervention_type")
+    shown, orders = events_of(events, SHOWN, "intervention_type"), charged.select("order_session_id", "ordered_at")
     notices = (
-        lookup(shown, charged.select("order_session_id", "ordered_at"), "order_session_id", spread_by="event_id", how="inner")
+        lookup(shown, orders, "order_session_id", spread_by="event_id", how="inner")
         .where(F.col("event_time") <= F.col("ordered_at"))
         .groupBy("order_session_id")
         .agg(F.max_by(F.struct("intervention_type"), event_position()).alias("notice"))

@@ -30,3 +30,10 @@ def constant_array(values: Iterable, element_type: str) -> Column:
 
 def long_array(values: Iterable[int]) -> Column:
     return constant_array(values, "bigint")
+
+
+def constant_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Rows of texts, numbers and lists of them as a constant of the plan itself."""
+    fields = StructType.fromDDL(schema)
+    records = constant_array((dict(zip(fields.names, row)) for row in rows), fields.simpleString())
+    return spark.range(0, 1, 1, 1).select(F.inline(records))

@@ -49,8 +49,8 @@ class Table:
         """
         rows = self.read(spark, data_dir)
         if len(rows.inputFiles()) == 1:
-            data_dir = fresh_folder(spark, "backlog")
-            rows.write.option("maxRecordsPerFile", rows.count() // batches + 1).parquet(f"{data_dir}/{self.name}.parquet")
+            data_dir, rows_per_file = fresh_folder(spark, "backlog"), rows.count() // batches + 1
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{data_dir}/{self.name}.parquet")
         return self.stream(spark, data_dir, max(1, len(self.read(spark, data_dir).inputFiles()) // batches))
 
 
@@ -134,7 +134,9 @@ EVENTS = _table(
 
 TICKETS = _table("support_tickets", ticket_id=BIGINT, user_id=TEXT, opened_at=TIME, topic=TEXT, message_text=TEXT)
 
-REVIEWED_MESSAGES = _table("reviewed_messages", message_id=BIGINT, channel=TEXT, message_text=TEXT, compares_fees=BOOLEAN)
+REVIEWED_MESSAGES = _table(
+    "reviewed_messages", message_id=BIGINT, channel=TEXT, message_text=TEXT, compares_fees=BOOLEAN
+)
 
 SIGNALS = _table("app_signals", signal_id=BIGINT, user_id=TEXT, signal_time=TIME, signal_type=TEXT, rating_value=INT)
 

@@ -116,6 +116,7 @@ def test_the_chatter_report_covers_every_ticket(spark, shop):
 def test_chatter_on_reviewed_messages_that_the_rule_was_not_written_from(spark, large_shop):
     # The word lists were written with some even-numbered messages in view.
     reviewed = REVIEWED_MESSAGES.read(spark, large_shop)
-    unseen = reviewed.where("message_id % 2 = 1").join(reviewed.where("message_id % 2 = 0"), "message_text", "left_anti")
+    seen = reviewed.where("message_id % 2 = 0")
+    unseen = reviewed.where("message_id % 2 = 1").join(seen, "message_text", "left_anti")
     (figures,) = rows_of(chatter_accuracy(unseen.selectExpr("'all' as channel", "message_text", "compares_fees")))
     assert figures["messages"] > 1_000 and figures["precision"] > 0.9 and figures["recall"] > 0.85

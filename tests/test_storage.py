@@ -129,7 +129,7 @@ def test_an_export_is_ordered_across_files_and_replaces_the_last(spark, tmp_path
 
 def test_an_export_stays_ordered_past_a_thousand_files_from_one_task(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(order_csv, "ROWS_PER_FILE", 1)
-    orders = [{"order_id": f"O{number}", "order_date": datetime(2025, 1, 1) + timedelta(number)} for number in range(1_020)]
+    orders = [{"order_id": f"O{day}", "order_date": datetime(2025, 1, 1) + timedelta(day)} for day in range(1_020)]
     OrderExport(spark, tmp_path).replace(frame_of(spark, ORDERS, orders))
     first_fields = [path.read_text().splitlines()[1].split(",")[0] for path in sorted(tmp_path.glob("*.csv"))]
     assert first_fields == [order["order_id"] for order in orders]

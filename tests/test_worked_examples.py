@@ -190,13 +190,13 @@ def test_repair_values_for_order_value_and_cash_returns(expect):
 
 
 def test_segments_apply_in_their_order(expect):
-    placed = [("a", 90, 900, 1), ("b", 70, None, 1), ("c", 30, 500, 1), ("d", 20, 100, 1), ("e", 10, 0, 2), ("f", 10, 0)]
-    names = ["High RTO / High LTV", "High RTO / Low LTV", "Low RTO / High LTV", "New Users", "Returning / Core", "Other"]
+    placed = [("a", 90, 900, 1), ("b", 70, None, 1), ("c", 30, 500, 1), ("d", 20, 100, 1), ("e", 10, 0, 2)]
+    names = ["High RTO / High LTV", "High RTO / Low LTV", "Low RTO / High LTV", "New Users", "Returning / Core"]
     expect(
         policy.order_segments,
-        scored("customer_lifetime_value historical_orders", *placed, ("unscored", None, 9_999, 1)),
+        scored("customer_lifetime_value historical_orders", *placed, ("f", 10, 0), ("unscored", None, 9_999, 1)),
         "order_id rto_prob_p75 ltv_p75 segment",
-        *((order, 0.6, 500.0, name) for order, name in zip("abcdef", names)),
+        *((order, 0.6, 500.0, name) for order, name in zip("abcdef", [*names, "Other"])),
     )
 
 
@@ -366,14 +366,15 @@ def test_planned_sample_sizes(expect):
     eligible = [(f"O{number}", 50, f"U{number // 3}", 1000 * number, day(1)) for number in (1, 2, 3, 4)]
     tables = scored("user_id order_value_inr order_date", *eligible, ("safe", 45, "U0", 1000, day(2)))
     sizes = "eligible_orders orders_per_arm eligible_per_day duration_days"
-    expect(experiment.sample_size_and_duration, tables, f"{sizes} sd_profit_inr mde_inr", (4, 2617, 2, 2617, 129.0994, 10))
-    expect(experiment.clustered_sample_size, tables, f"{sizes} eligible_users design_effect", (4, 6280, 2, 6280, 2, 2.4))
+    independent, clustered = (4, 2617, 2, 2617, 129.0994, 10), (4, 6280, 2, 6280, 2, 2.4)
+    expect(experiment.sample_size_and_duration, tables, f"{sizes} sd_profit_inr mde_inr", independent)
+    expect(experiment.clustered_sample_size, tables, f"{sizes} eligible_users design_effect", clustered)
 
 
 def test_resizing_uses_all_volume_but_only_control_profits(expect):
     # The control sessions earn 120, 240, 360 and 480.
     control = [(f"c{number}", f"U{number // 3}", "Control", 3, 1000 * number, "Delivered") for number in (1, 2, 3, 4)]
-    others = [("a", "V", "Variant", 1, 90_000, "RTO"), ("b", "W", "Unassigned", 1), ("c", "V", "Control", 14)]
+    others = [("a", "V", "Variant", 1, 90_000, "RTO"), ("b", "U0", "Unassigned", 1), ("c", "V", "Control", 14)]
     expect(
         experiment.experiment_resizing,
         {EVENTS: log_of(*control, *others, ("too early", "U0", "Control", 0))},
@@ -387,9 +388,10 @@ def test_resizing_uses_all_volume_but_only_control_profits(expect):
 @pytest.mark.parametrize(("received", "abandoned", "gate"), [(2.9, 0, "WIDEN"), (3, 1, "HOLD")])
 def test_the_ramp_gate_knows_only_what_arrived_in_time(expect, received, abandoned, gate):
     events = log_of(("a", "U", "Control", 1.5, 500), ("b", "V", "Variant", 2), ("c", "W", "Variant", 3))
+    uninstalls = [(1, "U", "uninstall", day(2)), (2, "V", "uninstall", day(3))]
     tables = {
         EVENTS: [*events, event("b", "checkout_completed", 2.1, received=received)],
-        SIGNALS: table("signal_id user_id signal_type signal_time", (1, "U", "uninstall", day(2)), (2, "V", "uninstall", day(3))),
+        SIGNALS: table("signal_id user_id signal_type signal_time", *uninstalls),
         TICKETS: table("ticket_id user_id topic opened_at", (1, "U", "cod_fee", day(1)), (2, "V", "cod_fee", day(2))),
     }
     expect(
