@@ -54,7 +54,7 @@ class Leaders:
 
 @dataclass(frozen=True)
 class BallTree:
-    """A balanced tree in heap order: node ``n`` holds rows ``spans[n]``, and its children are ``2n + 1``, ``2n + 2``."""
+    """A balanced tree in heap order: node ``n`` holds rows ``spans[n]`` and has children ``2n + 1``, ``2n + 2``."""
 
     ids: np.ndarray
     vectors: np.ndarray

@@ -31,7 +31,8 @@ class BloomFilter:
         size = math.ceil(count * probes / math.log(2) / 64)
         probed = keys.select("key", F.explode(_probe_numbers(probes)).alias("probe"))
         word, bit = _place(F.col("key"), F.col("probe"), seed, size)
-        words = dict(probed.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))).collect())
+        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+        words = dict(probed.groupBy(word).agg(F.bit_or(mask)).collect())
         return cls(seed, probes, tuple(words.get(index, 0) for index in range(size)))
 
     def might_contain(self, key: Column) -> Column:

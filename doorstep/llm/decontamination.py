@@ -100,7 +100,8 @@ class SeedIndex:
         self._owners = items.owners().astype(np.int32)
         hashes = RollingHash(items.values).windows(tiling.min_match)
         starts = np.flatnonzero(self._owners[: len(hashes)] == self._owners[tiling.min_match - 1 :])
-        self._seeds, counts = np.unique(hashes[starts], return_counts=True)
+        self._seed_at = np.full(len(items.values), -1, np.int32)
+        self._seeds, self._seed_at[starts], counts = np.unique(hashes[starts], return_inverse=True, return_counts=True)
         self._places = Ragged.of_lengths(starts[np.argsort(hashes[starts])].astype(np.int32), counts)
         # A sparse table of the seeds' leading bits turns most runs of a document away before any search.
         bits = len(self._seeds).bit_length() + 4
@@ -110,29 +111,44 @@ class SeedIndex:
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the items it leaks with their coverage and tiles."""
         docs, found = Words(texts).hashed(), [[] for _ in range(len(texts))]
-        for doc, seeds in self._shared_seeds(docs):
-            for item in self._coverable_items(seeds):
-                words = self._items.row(item)
-                tiles = greedy_tiles(words, docs.row(doc), self._tiling.min_match)
+        for doc, seeds, starts in self._shared_seeds(docs):
+            for item in self._coverable_items(np.unique(seeds)):
+                words, tiles = self._items.row(item), self._tiles(item, docs.row(doc), seeds, starts)
                 if (coverage := sum(tile.length for tile in tiles) / len(words)) >= self._tiling.min_coverage:
                     found[doc].append((self._item_ids[item], coverage, sorted(tiles)))
         return pa.array(found, _LEAKS)
 
-    def _shared_seeds(self, docs: Ragged) -> Iterator[tuple[int, np.ndarray]]:
+    def _shared_seeds(self, docs: Ragged) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each document that has seeds, with their numbers in rising order and where in it they start."""
         hashes = RollingHash(docs.values).windows(self._tiling.min_match)
         starts = np.flatnonzero(self._occupied.take((hashes >> self._shift).view(np.int64)))
         seeds = np.searchsorted(self._seeds, hashes[starts])
         owners = np.searchsorted(docs.offsets, starts, "right") - 1
         within = starts + self._tiling.min_match <= docs.offsets[owners + 1]
-        hits = within & (self._seeds.take(seeds, mode="clip") == hashes[starts])
+        hits = np.flatnonzero(within & (self._seeds.take(seeds, mode="clip") == hashes[starts]))
+        hits = hits[np.lexsort((seeds[hits], owners[hits]))]
         hit_docs, firsts = np.unique(owners[hits], return_index=True)
-        return zip(hit_docs.tolist(), map(np.unique, np.split(seeds[hits], firsts[1:])))
+        for doc, own in zip(hit_docs.tolist(), np.split(hits, firsts[1:])):
+            yield doc, seeds[own], starts[own] - docs.offsets[doc]
 
     def _coverable_items(self, seeds: np.ndarray) -> list[int]:
         """Every word of a tile lies in a shared seed, so the seeds' words bound an item's coverage from above."""
         places, offsets = self._places
         starts = places[ranges(offsets[seeds], offsets[seeds + 1] - offsets[seeds]).values]
-        seeded_words = np.unique(starts[:, None] + np.arange(self._tiling.min_match))
-        items, covered = np.unique(self._owners[seeded_words], return_counts=True)
+        items, covered = np.unique(self._owners[self._seeded_words(starts)], return_counts=True)
         lengths = self._items.offsets[items + 1] - self._items.offsets[items]
         return items[covered / lengths >= self._tiling.min_coverage].tolist()
+
+    def _tiles(self, item: int, doc: np.ndarray, seeds: np.ndarray, starts: np.ndarray) -> list[Tile]:
+        """Tile just the document's runs of this item's seeds, so that the rest of a long document costs nothing."""
+        own = np.unique(Ragged(self._seed_at, self._items.offsets).row(item))
+        first, end = np.searchsorted(seeds, own), np.searchsorted(seeds, own, "right")
+        places = self._seeded_words(starts[ranges(first, end - first).values])
+        # Zero, the hash of no word, keeps the runs apart.
+        gaps = np.flatnonzero(np.diff(places) > 1) + 1
+        runs, places = np.insert(doc[places], gaps, 0), np.insert(places, gaps, -1)
+        tiles = greedy_tiles(self._items.row(item), runs, self._tiling.min_match)
+        return [tile._replace(doc_word=int(places[tile.doc_word])) for tile in tiles]
+
+    def _seeded_words(self, starts: np.ndarray) -> np.ndarray:
+        return np.unique(starts[:, None] + np.arange(self._tiling.min_match))

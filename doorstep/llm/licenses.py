@@ -16,9 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import computed_once, record
-from doorstep.llm.words import lower_ascii
-from doorstep.sources.literals import small_table
+from doorstep.functions.columns import computed_once, lower_ascii, record
+from doorstep.sources.literals import constant_table
 from doorstep.sources.scratch import stored
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -67,7 +66,8 @@ def scan_licenses(
     vocabulary = sorted(set().union(*(words for _, words in word_sets)))
     scanned = stored(_scan(docs, phrases, vocabulary, min(needed, default=1), block_end), "license-blocks")
     found = _containment_join(scanned.select("row", F.inline("blocks")), word_sets, needed, vocabulary)
-    per_row = found.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("block", "label", "containment"))).alias("found"))
+    match = F.struct("block", "label", "containment")
+    per_row = found.groupBy("row").agg(F.array_sort(F.collect_set(match)).alias("found"))
 
     def listed(labels: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
@@ -119,7 +119,8 @@ def _places(phrase: Sequence[str], label: str) -> Column:
         stands_here = (word == phrase[0]) & (F.slice("words", start + 1, len(phrase)) == F.lit(list(phrase)))
         return F.when(stands_here, record(start=start.cast("bigint"), label=label))
 
-    return F.when(F.array_contains("words", phrase[0]), F.array_compact(F.transform("words", place))).otherwise(F.array())
+    found = F.array_compact(F.transform("words", place))
+    return F.when(F.array_contains("words", phrase[0]), found).otherwise(F.array())
 
 
 def _containment_join(
@@ -137,7 +138,8 @@ def _containment_join(
     for (label, words), overlap in zip(templates, needed):
         ordered = [word for word in order if word in words]
         entries += [(word, label, ordered, overlap) for word in ordered[: len(ordered) - overlap + 1]]
-    index = small_table(blocks.sparkSession, entries, "token string, label string, template array<string>, needed int")
+    schema = "token string, label string, template array<string>, needed int"
+    index = constant_table(blocks.sparkSession, entries, schema)
 
     # An intersection keeps the order of its first argument.
     rarest_first = F.array_intersect(F.split(F.lit(" ".join(order)), " "), "tokens")

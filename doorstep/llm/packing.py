@@ -95,10 +95,11 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 2048) ->
     sequences = placed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("n_tokens"))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padded_length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
+    padded = F.rpad(joined, (padded_length * _ID_BYTES).cast("int"), F.lit(pad_id.to_bytes(_ID_BYTES, "little")))
     return sequences.select(
         "sequence_id",
         F.col("parts.doc_id").alias("doc_ids"),
         F.col("parts.length").alias("lengths"),
         "n_tokens",
-        F.rpad(joined, (padded_length * _ID_BYTES).cast("int"), F.lit(pad_id.to_bytes(_ID_BYTES, "little"))).alias("ids"),
+        padded.alias("ids"),
     )

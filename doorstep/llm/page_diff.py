@@ -31,6 +31,8 @@ from doorstep.operators.skew import lookup
 # A neighbour that would leave a page less than this share of its text is a copy of it, not its template.
 COPY_REMAINDER = 0.05
 
+_RESULT = "page_id bigint, url string, neighbour_id bigint, text string, n_shared_lines bigint, n_marked_lines bigint"
+
 
 class MainText(NamedTuple):
     text: str
@@ -55,8 +57,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
     own = pages.select("page_id", "url", "address", text_function(_packed_lines, "binary")("html").alias("lines"))
     paired = lookup(own, _nearest_outlines(pages.where("host <> ''")), "address", spread_by="page_id")
-    schema = "page_id bigint, url string, neighbour_id bigint, text string, n_shared_lines bigint, n_marked_lines bigint"
-    return paired.select("page_id", "url", "neighbour_id", "lines", "outline").mapInArrow(_extract, schema)
+    return paired.select("page_id", "url", "neighbour_id", "lines", "outline").mapInArrow(_extract, _RESULT)
 
 
 def main_text(lines: Sequence[Line], neighbour_outline: Sequence[int]) -> MainText:
@@ -118,7 +119,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decompressor = zstandard.ZstdDecompressor()
 
     def clean(packed: bytes, neighbour: bytes | None) -> MainText:
-        lines = [Line(line[2:], int(line[:2], 16)) for line in decompressor.decompress(packed).decode().split("\n")[:-1]]
+        marked = decompressor.decompress(packed).decode().split("\n")[:-1]
+        lines = [Line(line[2:], int(line[:2], 16)) for line in marked]
         return main_text(lines, np.frombuffer(neighbour or b"", "<i8").tolist())
 
     for batch in batches:

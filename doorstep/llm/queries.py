@@ -17,7 +17,7 @@ from doorstep.llm.token_files import read_token_files, write_token_files
 from doorstep.llm.tokenizer import SharedTokenizer, tokenizer_path
 from doorstep.llm.url_filter import ALLOW, BLOCK, judge_urls
 from doorstep.llm.vector_search import quantised, top_inner_products
-from doorstep.sources.literals import small_table
+from doorstep.sources.literals import constant_table
 from doorstep.sources.scratch import fresh_folder
 
 SHINGLE_WORDS = 4
@@ -74,7 +74,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host and path, the rule that fits them best, and whether the page is allowed."""
-    rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
+    rules = constant_table(spark, URL_RULES, "host string, path string, verdict string")
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 

@@ -76,11 +76,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     """Set each bit that over half of a text's shingles have in their XXH64; a shingle is words joined by spaces."""
     data, offsets = Ragged.of_texts(pc.ascii_lower(texts))
-    starts, ends = word_spans((data != ord(" ")) & (data - ord("\t") > ord("\r") - ord("\t")), offsets)
-    spaced = ranges(starts, ends - starts + 1)
-    joined = data.take(spaced.values, mode="clip")
-    joined[spaced.offsets[1:] - 1] = ord(" ")
-    joined = joined.tobytes()
+    inside = (data != ord(" ")) & (data - ord("\t") > ord("\r") - ord("\t"))
+    starts, ends = word_spans(inside, offsets)
+    spaced = Ragged.of_lengths(np.insert(data[inside], np.cumsum(ends - starts), ord(" ")), ends - starts + 1)
+    joined = spaced.values.tobytes()
 
     first_words = np.searchsorted(starts, offsets)
     words = np.diff(first_words)

@@ -12,10 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import computed_once
+from doorstep.functions.columns import computed_once, lower_ascii
 from doorstep.llm.bloom_cascade import BloomCascade
-from doorstep.llm.words import lower_ascii
-from doorstep.sources.literals import long_array
+from doorstep.sources.literals import constant_array
 from doorstep.sources.scratch import stored
 
 ALLOW, BLOCK = "allow", "block"
@@ -85,7 +84,7 @@ def _candidate_keys(label_counts: Sequence[int], path_lengths: Sequence[int]) ->
     """Only the suffix depths and prefix lengths that some rule has, so that a very long URL has no more keys."""
 
     def keys_of(labels: Column) -> Column:
-        suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -labels.cast("int"))
-        return F.transform(long_array(path_lengths), lambda length: F.concat(suffix, F.left("path", length.cast("int"))))
+        suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -labels)
+        return F.transform(constant_array(path_lengths, "int"), lambda length: F.concat(suffix, F.left("path", length)))
 
-    return F.flatten(F.transform(long_array(label_counts), keys_of))
+    return F.flatten(F.transform(constant_array(label_counts, "int"), keys_of))

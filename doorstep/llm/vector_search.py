@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from doorstep.llm.ball_tree import NO_ID, NO_SCORE, BallTree, Leaders
 from doorstep.session import ship_library
+from doorstep.sources.literals import small_table
 from doorstep.sources.scratch import stored
 
 _WAVE_GROWTH = 8
@@ -63,7 +64,7 @@ def top_inner_products(
     sharded = vectors.withColumn("shard", _dealt("vec_id", shards))
     trees = stored(sharded.groupBy("shard").applyInArrow(build, "shard int, tree binary"), "ball-trees")
     queries = queries.select(F.col("vec_id").alias("query_id"), "vector", _dealt("vec_id", blocks).alias("block"))
-    best = vectors.sparkSession.range(0).selectExpr("id AS query_id", "0 AS rank", "id AS vec_id", "id AS score").limit(0)
+    best = small_table(vectors.sparkSession, [], "query_id bigint, rank int, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     done = 0
     while done < shards:

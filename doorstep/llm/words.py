@@ -2,20 +2,11 @@
 
 from __future__ import annotations
 
-import string
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from doorstep.llm.ragged import GOLDEN, ByteWindows, Ragged
-
 
-def lower_ascii(text: Column | str) -> Column:
-    """Lower-case A to Z only, so that no result depends on a locale or a Unicode version."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+from doorstep.llm.ragged import GOLDEN, ByteWindows, Ragged, ranges
 
 
 def word_spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,12 +31,12 @@ class Words:
         """A 64-bit hash of every word, or of just its beginning, text by text."""
         starts, lengths = self._starts, self.byte_lengths.clip(0, first_bytes)
         hashes = _stirred(self._windows.read(starts, lengths))
-        longer, done = np.flatnonzero(lengths > 8), 8
-        while longer.size:
-            more = self._windows.read(starts[longer] + done, lengths[longer] - done)
-            hashes[longer] = _stirred(hashes[longer] ^ more)
-            done += 8
-            longer = longer[lengths[longer] > done]
+        # A longer word adds a hash of each further eight bytes and their place.
+        longer = np.flatnonzero(lengths > 8)
+        parts = ranges(np.ones_like(longer), (lengths[longer] - 1) // 8)
+        words, skipped = longer[parts.owners()], 8 * parts.values
+        more = _stirred(self._windows.read(starts[words] + skipped, lengths[words] - skipped))
+        np.add.at(hashes, words, _stirred(more + skipped.view(np.uint64)))
         return Ragged(hashes, self._offsets)
 
 

@@ -17,8 +17,8 @@ from doorstep.llm.tokenizer import tokenizer_path
 from doorstep.sources.literals import small_table
 
 # Names that the operators use for their own columns.
-CLASHING_COLUMNS = """address best block component_id count digest fingerprint grade grading host ids keep key length lines
-    offset path piece position rank row score sequence_id shard size start tokens words""".split()
+CLASHING_COLUMNS = """address best block component_id count digest fingerprint grade grading host ids keep key
+    length lines offset path piece position rank row score sequence_id shard size start tokens words""".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = "ka lo mi ne ru sa té vö zu ba di fo".split()
@@ -57,7 +57,8 @@ def odd_documents(ordinary: int = 20) -> list[tuple[int | None, str | None]]:
 def table_of(spark: SparkSession, rows: list[tuple], schema: str = "doc_id bigint, text string") -> DataFrame:
     """The rows over several partitions, with extra columns that no operator may trip over."""
     frame = small_table(spark, rows, schema)
-    return frame.withColumns({name: F.lit("x") for name in CLASHING_COLUMNS if name not in frame.columns}).repartition(3)
+    extras = {name: F.lit("x") for name in CLASHING_COLUMNS if name not in frame.columns}
+    return frame.withColumns(extras).repartition(3)
 
 
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:

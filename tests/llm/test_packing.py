@@ -41,7 +41,8 @@ def test_column_generation_reaches_the_optimum_over_all_patterns(seed):
     sizes, demand = np.sort(dice.choice(np.arange(5, 17), 3, replace=False)), dice.integers(100, 900, 3)
     patterns = [counts for counts in product(range(5), repeat=3) if 0 < sizes @ counts <= 23]
     bases = [basis for basis in map(np.transpose, combinations(patterns, 3)) if abs(np.linalg.det(basis)) > 0.5]
-    best = min(amounts.sum() for amounts in (np.linalg.solve(basis, demand) for basis in bases) if amounts.min() > -1e-9)
+    solutions = (np.linalg.solve(basis, demand) for basis in bases)
+    best = min(amounts.sum() for amounts in solutions if amounts.min() > -1e-9)
     assert solve_relaxation(sizes, demand, 23, gap=0)[1].sum() == pytest.approx(best, abs=1e-3)
     assert bins_of(dict(zip(sizes.tolist(), demand.tolist())), 23) <= math.ceil(best) + 1
 

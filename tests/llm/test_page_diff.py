@@ -85,7 +85,7 @@ def test_pages_pair_within_their_host_and_section_however_they_are_partitioned(s
         expected.append((number, story))
     long_story = prose(1, 80_000).split("\n")
     odd = [
-        *((1_000 + crawl, rows[0][1], unmarked_page("blog", "Crawled again."), "Crawled again.") for crawl in range(60)),
+        *((1_000 + crawl, rows[0][1], unmarked_page("blog", "Seen again."), "Seen again.") for crawl in range(60)),
         (*rows[1], expected[1][1]),
         (200, "http://big.example/news/long", unmarked_page("news", *long_story), "\n".join(long_story)),
         (201, "http://big.example.org/blog/alone", "<div>Sign in</div>alone", "Sign in\nalone"),

@@ -21,7 +21,7 @@ def test_the_sample_corpus_through_all_stages_and_a_restart(spark, shop, tmp_pat
     labels = stored_rows(shop, "labels", "doc_id", "quality", "toxic")
     assert all((doc_id in good) == bool(quality) for doc_id, quality, toxic in labels if not (quality and toxic))
     assert set(single) == {component for *_, component in plain_groups(good.items())}
-    leaking = {doc_id for (doc_id,) in tuples(queries.benchmark_contamination(spark, shop).where("contaminated"), "doc_id")}
+    leaking = {doc_id for doc_id, leaks, *_ in tuples(queries.benchmark_contamination(spark, shop)) if leaks}
     assert set(clean) == set(single) - leaking and len(good) > len(single) > len(clean)
     assert {(piece[0], piece[4]) for piece in pieces} == {
         (doc_id, len(library_ids(queries.BYTE_VOCABULARY, text)) + 1) for doc_id, text in clean.items()

@@ -70,9 +70,9 @@ def test_expected_grades_and_tails_of_unseen_texts_after_saving(spark, model, tm
 def test_odd_documents_each_get_a_row_and_wordless_ones_go(spark, model):
     docs, lenient = table_of(spark, odd_documents()), Selection(grade=1)
     wordless = [doc_id for doc_id, text in odd_documents() if not (text or "").strip()]
-    graded_rows = tuples(model.grade(docs, lenient))
-    assert len(graded_rows) == len(odd_documents())
-    assert [row for row in graded_rows if not row[-1]] == ordered((doc_id, None, 1.0, 0.0, False) for doc_id in wordless)
+    results = tuples(model.grade(docs, lenient))
+    assert len(results) == len(odd_documents())
+    assert [row for row in results if not row[-1]] == ordered((doc_id, None, 1.0, 0.0, False) for doc_id in wordless)
     kept = model.select(docs, lenient)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "text") == ordered(row for row in odd_documents() if row[0] not in wordless)

@@ -30,7 +30,8 @@ def signed(value):
 def plain_fingerprint(text, shingle_words=4):
     words = re.findall(r"[^\x20\x09-\x0D]+", lower_ascii(text))
     starts = range(max(len(words) - shingle_words + 1, bool(words)))
-    hashes = np.array([xxh64_intdigest(" ".join(words[at : at + shingle_words]).encode(), 42) for at in starts], np.uint64)
+    shingles = (" ".join(words[start : start + shingle_words]) for start in starts)
+    hashes = np.array([xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64)
     return signed(sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes)))
 
 

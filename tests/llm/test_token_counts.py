@@ -53,4 +53,5 @@ def test_no_documents(spark, cache):
 
 def test_the_sample_corpus(spark, small_shop):
     rows = expected(stored_rows(small_shop, "documents", "doc_id", "text"), None)
-    assert tuples(queries.document_token_counts(spark, small_shop)) == ordered((*row[:3], row[2] > 1024) for row in rows)
+    counts = tuples(queries.document_token_counts(spark, small_shop))
+    assert counts == ordered((*row[:3], row[2] > 1024) for row in rows)

@@ -93,4 +93,5 @@ def test_no_documents(spark, tokenizer, tmp_path):
 
 def test_the_sample_corpus(spark, small_shop):
     expected = expected_documents(stored_rows(small_shop, "documents", "doc_id", "text"))
-    assert tuples(queries.token_file_index(spark, small_shop)) == ordered((*row, zlib.crc32(ids)) for *row, ids in expected)
+    index = tuples(queries.token_file_index(spark, small_shop))
+    assert index == ordered((*row, zlib.crc32(ids)) for *row, ids in expected)

@@ -14,7 +14,8 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 
 def plain_search(asking, rows, k):
     for query_id, query in asking:
-        scores = sorted((-sum(a * b for a, b in zip(query, vector)), other) for other, vector in rows if other != query_id)
+        others = [row for row in rows if row[0] != query_id]
+        scores = sorted((-sum(a * b for a, b in zip(query, vector)), other) for other, vector in others)
         yield from ((query_id, rank, other, -score) for rank, (score, other) in enumerate(scores[:k], start=1))
 
 
