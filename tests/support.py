@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from doorstep.sources.tables import ALL_TABLES, Table
+from doorstep.sources.tables import Table
 
 
 # Keeps even a handful of rows spread over all shuffle partitions.
@@ -58,10 +58,9 @@ def by_key(frame: DataFrame, *key: str) -> dict:
 
 def sql_rows(sql: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
-        for table in ALL_TABLES:
-            path = Path(data_dir) / f"{table.name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
