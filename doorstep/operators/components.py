@@ -20,6 +20,7 @@ from doorstep.functions.columns import as_rows, record
 from doorstep.operators.skew import lookup
 from doorstep.sources.scratch import materialize
 
+# About a million edges, which take a task some tens of megabytes.
 _BATCHES_PER_SHORTCUT = 100
 
 
@@ -29,9 +30,9 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     ``edges`` has the same two columns, each edge pointing from its larger end to its smaller. The smallest
     node of a component gets no row.
     """
-    edges = materialize(_shortcut(edges.distinct()))
+    edges = _shortcut(edges.distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_shortcut(_small_star(materialize(_large_star(edges)))))
+        edges = _shortcut(_small_star(materialize(_large_star(edges))))
     return edges
 
 
@@ -72,7 +73,10 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def _shortcut(edges: DataFrame) -> DataFrame:
-    """Flatten the paths that happen to lie within one bounded run of a partition, which saves whole passes."""
+    """Flatten the paths that happen to lie within one bounded run of a partition, which saves whole passes.
+
+    Thinly filled partitions are merged until each holds about one run, since fuller runs hold longer paths.
+    """
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while run := list(islice(batches, _BATCHES_PER_SHORTCUT)):
@@ -83,4 +87,7 @@ def _shortcut(edges: DataFrame) -> DataFrame:
             yield pa.record_batch({"node": names.take(hung), "anchor": names.take(root[hung])})
 
     kind = edges.schema["node"].dataType.simpleString()
-    return edges.select("node", "anchor").mapInArrow(flatten, f"node {kind}, anchor {kind}")
+    run_edges = _BATCHES_PER_SHORTCUT * int(edges.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    edges = materialize(edges.select("node", "anchor"))
+    runs = edges.coalesce(edges.count() // max(run_edges, 1) + 1)
+    return materialize(runs.mapInArrow(flatten, f"node {kind}, anchor {kind}"))
