@@ -6,13 +6,14 @@ The scan is a single forgiving pass: unclosed and stray tags are taken as a brow
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
 # A line's marks, as bits.
-IN_ARTICLE, IN_MAIN, PROSE, FURNITURE, LINKS_ONLY, _HEADING, _IN_HEADER = (1 << bit for bit in range(7))
+IN_ARTICLE, IN_MAIN, PROSE, FURNITURE, LINKS_ONLY, TITLE, _HEADING, _IN_HEADER = (1 << bit for bit in range(8))
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
@@ -34,21 +35,40 @@ _BLOCKS = _PROSE | set(
     """address article aside body br center details dialog div dl fieldset figure footer form header hr html legend main
     menu nav ol section summary table tbody tfoot thead tr ul""".split()
 )
+_CONTAINERS = set("center div section td".split())
 _CLOSED_BY_SIBLING = set("dd dt li option td th tr".split())
 _FURNITURE_TAGS = set("aside audio button canvas dialog footer form menu nav object select svg template video".split())
 
 # Words in class names, ids and roles that mark page furniture, and words of names that only describe a layout.
 _FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related share sharing sidebar social sponsor sponsored subscribe""".split()
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment commentlist comments
+    complementary consent contentinfo cookie cookies copyright disqus foot footer gdpr login masthead menu modal nav
+    navbar navigation newsletter notice pagination popup promo recommended related replies reply respond share sharing
+    sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
 )
 _LAYOUT_WORDS = set("category closed has is layout no open tag with without".split())
 
+# Containers nested deeper than 40 are told apart by number only, so that paths stay short.
+_LONGEST_PATH = 4 * 40
+
 
 class Line(NamedTuple):
+    """``container`` numbers the nearest container, and ``path`` has four characters for the kind of each around it."""
+
     text: str
     marks: int
+    container: int
+    path: str
+
+
+class _Element(NamedTuple):
+    """An open element, with the marks inside it and those of the nearest block."""
+
+    tag: str
+    marks: int
+    block_marks: int
+    container: int
+    path: str
 
 
 def page_lines(html: str | None) -> list[Line]:
@@ -71,30 +91,33 @@ def page_lines(html: str | None) -> list[Line]:
 class _Reader:
     def __init__(self) -> None:
         self.lines: list[Line] = []
-        # For each open element: its tag, the marks inside it, and those of the nearest block.
-        self._stack = [("", 0, 0)]
+        self._stack = [_Element("", 0, 0, 0, "")]
+        self._containers = 0
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._links_only = LINKS_ONLY
+        # Whether the line has words inside links (True) and outside them (False).
+        self._linked: set[bool] = set()
 
     def add(self, text: str) -> None:
-        _, marks, block_marks = self._stack[-1]
-        if not marks & ~block_marks & FURNITURE:
+        if not self._stack[-1].marks & ~self._stack[-1].block_marks & FURNITURE:
             self._parts.append(unescape(_ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text)
-            if self._links_only and not self._open["a"] and text.strip(" \t\r\n|·"):
-                self._links_only = 0
+            if any(map(str.isalnum, self._parts[-1])):
+                self._linked.add(self._open["a"] > 0)
 
     def open(self, tag: str, attributes: str) -> None:
         if is_block := tag in _BLOCKS:
             self.end_line()
             if tag != "br" and self._open["p"]:
                 self.close("p")
-        if tag in _CLOSED_BY_SIBLING and self._stack[-1][0] == tag:
+        if tag in _CLOSED_BY_SIBLING and self._stack[-1].tag == tag:
             self.close(tag)
         if tag not in _VOID and not (attributes.endswith("/") and tag != "a"):
-            _, outer, block_marks = self._stack[-1]
+            _, outer, block_marks, container, path = self._stack[-1]
             marks = _marks_inside(outer, tag, attributes)
-            self._stack.append((tag, marks, marks if is_block else block_marks))
+            if tag in _CONTAINERS:
+                self._containers += 1
+                container, path = self._containers, (path + _kind(tag, attributes))[:_LONGEST_PATH]
+            self._stack.append(_Element(tag, marks, marks if is_block else block_marks, container, path))
             self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -102,18 +125,29 @@ class _Reader:
             self.end_line()
         depth = self._open[tag]
         while depth and self._open[tag] == depth:
-            if self._stack[-1][0] in _BLOCKS:
+            if self._stack[-1].tag in _BLOCKS:
                 self.end_line()
-            self._open[self._stack.pop()[0]] -= 1
+            self._open[self._stack.pop().tag] -= 1
 
     def end_line(self) -> None:
         if self._parts:
-            marks = self._stack[-1][2]
+            _, _, marks, container, path = self._stack[-1]
             if marks & _IN_HEADER and not (marks & _HEADING and marks & (IN_ARTICLE | IN_MAIN)):
                 marks |= FURNITURE
             if text := " ".join("".join(self._parts).split()):
-                self.lines.append(Line(text, marks | self._links_only))
-            self._parts, self._links_only = [], LINKS_ONLY
+                self.lines.append(Line(text, marks | LINKS_ONLY * (self._linked == {True}), container, path))
+            self._parts, self._linked = [], set()
+
+
+def _names(attributes: str) -> list[str]:
+    return [name for value in _NAMES.findall(attributes.lower()) for name in value.strip("\"'").split()]
+
+
+@lru_cache(maxsize=1024)
+def _kind(tag: str, attributes: str) -> str:
+    """A short hash of a container's tag and names, without digits. All sections are of one kind, whatever their ids."""
+    kind = tag if tag == "section" else re.sub("[0-9]", "", " ".join([tag, *_names(attributes)]))
+    return f"{zlib.crc32(kind.encode()) & 0xFFFF:04x}"
 
 
 @lru_cache(maxsize=1024)
@@ -121,8 +155,7 @@ def _marks_inside(outer: int, tag: str, attributes: str) -> int:
     """The marks within an element. Furniture is inherited, except by a main element inside a page-wide wrapper."""
     if tag in ("html", "body"):
         return outer
-    attributes = attributes.lower()
-    names = [name for value in _NAMES.findall(attributes) for name in value.strip("\"'").split()]
+    names = _names(attributes)
     split_names = [re.findall("[a-z]+", name) for name in names]
     words = {word for parts in split_names if _LAYOUT_WORDS.isdisjoint(parts) for word in parts}
     if tag == "main" or ("main" in names and not words & _FURNITURE_WORDS and not outer & FURNITURE):
@@ -132,8 +165,9 @@ def _marks_inside(outer: int, tag: str, attributes: str) -> int:
     return (
         outer
         | IN_ARTICLE * (tag == "article" or "articlebody" in names)
-        | FURNITURE * (tag in _FURNITURE_TAGS or bool(_HIDDEN.search(attributes)))
+        | FURNITURE * (tag in _FURNITURE_TAGS or bool(_HIDDEN.search(attributes.lower())))
         | PROSE * (tag in _PROSE)
+        | TITLE * (tag == "h1")
         | _HEADING * (tag in _HEADINGS)
         | _IN_HEADER * (tag == "header" or "header" in words)
     )

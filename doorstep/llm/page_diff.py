@@ -3,7 +3,8 @@
 Pages that are close in a site's paths share a template. Their lines are aligned by longest common subsequence and the
 shared ones are deleted, which needs no knowledge of the site. Differencing alone errs in two ways, and markup, where a
 page has it, corrects both: paragraphs of a declared article stay even if the neighbour quotes them, and declared
-furniture goes even if it changes from page to page, as adverts and comments do.
+furniture goes even if it changes from page to page, as adverts and comments do. Where nothing is declared, the bulk
+of what differs from the neighbour shows which part of the page is the article.
 
 Pairs are found from the URLs alone, a neighbour travels as eight bytes per line, and a page's own lines are shuffled
 once, compressed. No step gathers a host in one place.
@@ -11,7 +12,10 @@ once, compressed. No step gathers a host in one place.
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import dropwhile, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +27,7 @@ from xxhash import xxh3_64_intdigest
 
 from doorstep.llm.alignment import common_subsequence
 from doorstep.llm.frames import numbered
-from doorstep.llm.html_lines import FURNITURE, IN_ARTICLE, IN_MAIN, LINKS_ONLY, PROSE, Line, page_lines
+from doorstep.llm.html_lines import FURNITURE, IN_ARTICLE, IN_MAIN, LINKS_ONLY, PROSE, TITLE, Line, page_lines
 from doorstep.llm.tasks import text_function
 from doorstep.llm.url_filter import url_parts
 from doorstep.operators.skew import lookup
@@ -76,8 +80,29 @@ def main_text(lines: Sequence[Line], neighbour_outline: Sequence[int]) -> MainTe
     rest = [line for place, line in enumerate(lines) if place not in shared]
     if size(rest) < COPY_REMAINDER * size(lines):
         rest = lines
-    kept = [line.text for line in rest if in_content(line)]
-    return MainText("\n".join(kept), len(lines) - len(rest), len(rest) - len(kept))
+    kept = [line for line in rest if in_content(line)]
+    kept = kept if region else _around_the_bulk(kept)
+    return MainText("\n".join(line.text for line in kept), len(lines) - len(rest), len(rest) - len(kept))
+
+
+def _around_the_bulk(lines: list[Line]) -> list[Line]:
+    """Leave out containers of other kinds that stand beside the fullest one, if that has a third of the text.
+
+    The title stays, and so does the container of the first paragraph after it, in case a comment outweighs the article.
+    """
+    sizes: Counter[tuple[int, str]] = Counter()
+    for line in lines:
+        sizes[line.container, line.path] += len(line.text)
+    if not lines or 3 * max(sizes.values()) < sizes.total():
+        return lines
+    after_title = dropwhile(lambda line: not line.marks & TITLE, lines)
+    opening = (line.path for line in after_title if line.marks & (PROSE | TITLE) == PROSE)
+    paths = [max(sizes, key=sizes.get)[1], *islice(opening, 1)]
+    return [
+        line
+        for line in lines
+        if line.marks & TITLE or any(line.path.startswith(path) or path.startswith(line.path) for path in paths)
+    ]
 
 
 def outline(lines: Sequence[Line]) -> list[int]:
@@ -109,9 +134,8 @@ def _outlines(pages: pa.Array) -> pa.Array:
 
 
 def _packed_lines(pages: pa.Array) -> pa.Array:
-    """Each page's lines for the shuffle, every line led by its marks in two hexadecimal digits."""
     compressor = zstandard.ZstdCompressor(level=1)
-    texts = ("".join(f"{marks:02x}{text}\n" for text, marks in page_lines(html)) for html in pages.to_pylist())
+    texts = (json.dumps(page_lines(html), ensure_ascii=False, separators=",:") for html in pages.to_pylist())
     return pa.array([compressor.compress(text.encode()) for text in texts], pa.binary())
 
 
@@ -119,8 +143,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decompressor = zstandard.ZstdDecompressor()
 
     def clean(packed: bytes, neighbour: bytes | None) -> MainText:
-        marked = decompressor.decompress(packed).decode().split("\n")[:-1]
-        lines = [Line(line[2:], int(line[:2], 16)) for line in marked]
+        lines = [Line(*line) for line in json.loads(decompressor.decompress(packed))]
         return main_text(lines, np.frombuffer(neighbour or b"", "<i8").tolist())
 
     for batch in batches:

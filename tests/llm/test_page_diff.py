@@ -73,6 +73,21 @@ def test_an_article_keeps_shared_paragraphs_and_loses_shared_widgets():
     assert extracted(page, neighbour) == "A\nAs was said."
 
 
+@pytest.mark.parametrize("remark", ["Nice.", "A remark that goes on and on. " * 3])
+def test_undeclared_furniture_that_varies_is_told_from_the_bulk_of_the_difference(remark):
+    def page(name):
+        return (
+            f'<div class="x1"><h1>On {name}</h1></div><div class="l"><p>{"Terms apply. " * 50}</div>'
+            f'<div class="t" id="part1"><p>What there is to know about {name}, at some length.<ul><li>{name}</ul></div>'
+            f'<div class="t" id="part2"><p>More on {name}.</div><div class="k">Buy {name}</div>'
+        )
+
+    lines = extracted(f'{page("owls")}<div class="u"><p>{remark}</div>', page("bats")).split("\n")
+    assert lines[:4] == ["On owls", "What there is to know about owls, at some length.", "owls", "More on owls."]
+    # A remark that outweighs the article cannot be told from it, but must not displace it.
+    assert lines[4:] == [remark.strip()] * (len(remark) > 60)
+
+
 def test_a_copy_is_not_taken_for_a_template():
     assert extracted("<nav>menu</nav><div>the story</div>", "<div>the story</div>") == "the story"
 
