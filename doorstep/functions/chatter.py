@@ -37,7 +37,7 @@ OTHERS_TERMS = (
 CONTRAST_TERMS = (
     r"(?:no|without(?: the| any| a)?)(?: \w+){0,3} (?:fee|(?:sur)?charge)s?",
     r"(?:not|never|\w+n.t)(?: \w+){0,2} (?:asked|charged|sees?|pays?|paid|gets?|ha(?:s|ve|d))",
-    r"not (?:on|for|to|every\w+)",
+    r"not (?:on|for|to|every\w+)|(?:some|certain)(?: \w+){1,3} (?:charged|pay|paid|get|see)",
     r"nothing|exempt|free|waived|gone|discount|unlike|while|whereas|only|just for|(?:more|less|higher|lower) than",
     r"why me|nahi (?:laga|liya|diya|lagta)|sirf|नहीं (?:लगा|लिया|दिया|लगता)|सिर्फ़?|केवल",
 )
