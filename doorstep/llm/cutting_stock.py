@@ -47,13 +47,12 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap:
     """Revised simplex over all patterns: one basic pattern per size, as rows of counts, and their fractional bins."""
     # A slightly uneven demand keeps the simplex from cycling among equally good bases.
     wanted = demand + np.random.default_rng(0).uniform(1e-5, 2e-5, len(sizes))
-    columns, amounts = _first_fit_basis(sizes, wanted, capacity)
-    inverse = np.linalg.inv(columns.T)
+    columns, amounts, inverse = _first_fit_basis(sizes, wanted, capacity)
     lower_bound = wanted @ sizes / capacity
     while True:
         prices = inverse.sum(axis=0)
         candidates = _most_valuable_patterns(sizes, prices, capacity)
-        values = candidates @ prices
+        values = _worth(candidates, prices)
         # No pattern is worth more than the best, so the prices scaled down by its value are feasible duals.
         lower_bound = max(lower_bound, amounts.sum() / values.max())
         if amounts.sum() <= lower_bound * (1 + max(gap, 10 * _EPSILON)):
@@ -68,13 +67,22 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap:
             inverse[moving] -= np.outer(direction[moving], pivot_row)
             amounts = np.maximum(amounts - step * direction, 0)
             inverse[leaving], amounts[leaving], columns[leaving] = pivot_row, step, candidates[entering]
-            values -= (values[entering] - 1) * (candidates @ pivot_row)
+            values -= (values[entering] - 1) * _worth(candidates, pivot_row)
 
 
-def _first_fit_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """A start for the simplex: fill a bin largest first and repeat it until one size runs out, once for each size."""
+def _worth(patterns: np.ndarray, prices: np.ndarray) -> np.ndarray:
+    """Too small a product to be worth the threads of the linear algebra library."""
+    return np.einsum("ij,j->i", patterns, prices)
+
+
+def _first_fit_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
+    """A start for the simplex: fill a bin largest first and repeat it until one size runs out, once for each size.
+
+    Such a basis is triangular, so its inverse follows by substitution. ``numpy.linalg.inv`` must not be used: its
+    threads can deadlock in a process that has forked, as a PySpark driver has.
+    """
     columns, amounts, left = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes)), demand.copy()
-    remaining = np.arange(len(sizes))
+    remaining, inverse = np.arange(len(sizes)), np.zeros(columns.shape)
     for index, column in enumerate(columns):
         room = capacity
         while fitting := np.searchsorted(sizes[remaining], room, "right"):
@@ -84,7 +92,10 @@ def _first_fit_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
         exhausted = used[(left[used] / column[used]).argmin()]
         amounts[index] = left[exhausted] / column[exhausted]
         left, remaining = np.maximum(left - amounts[index] * column, 0), remaining[remaining != exhausted]
-    return columns, amounts
+        earlier = np.flatnonzero(columns[:index, exhausted])
+        inverse[index] = -_worth(inverse[earlier].T, columns[earlier, exhausted]) / column[exhausted]
+        inverse[index, exhausted] = 1 / column[exhausted]
+    return columns, amounts, inverse
 
 
 def _most_valuable_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
