@@ -1,6 +1,6 @@
 """Reading a page's text blocks as lines, each with what the markup around it says about its role.
 
-The scan is a single forgiving pass: unclosed and stray tags are taken as a browser would mostly take them.
+The scan is forgiving: unclosed and stray tags are taken as a browser would mostly take them.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from collections.abc import Set
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -36,6 +37,7 @@ _BLOCKS = _PROSE | set(
     menu nav ol section summary table tbody tfoot thead tr ul""".split()
 )
 _CONTAINERS = set("center div section td".split())
+_WRAPPERS = _CONTAINERS | {"article", "form", "table"}
 _CLOSED_BY_SIBLING = set("dd dt li option td th tr".split())
 _FURNITURE_TAGS = set("aside audio button canvas dialog footer form menu nav object select svg template video".split())
 
@@ -48,8 +50,8 @@ _FURNITURE_WORDS = set(
 )
 _LAYOUT_WORDS = set("category closed has is layout no open tag with without".split())
 
-# Containers nested deeper than 40 are told apart by number only, so that paths stay short.
-_LONGEST_PATH = 4 * 40
+# Nesting beyond this depth is not taken for layout, which keeps the work per element constant. Its text still counts.
+_LAYOUT_DEPTH = 40
 
 
 class Line(NamedTuple):
@@ -69,34 +71,44 @@ class _Element(NamedTuple):
     block_marks: int
     container: int
     path: str
+    number: int
 
 
 def page_lines(html: str | None) -> list[Line]:
     """The non-empty blocks in page order, with references decoded and white space made single spaces.
 
-    Scripts, styles, comments and the title give no text. A line break ends a block.
+    Scripts, styles, comments and the title give no text. A line break ends a block. If no paragraph lies outside
+    furniture, the elements around the last main heading are tried as wrappers, such as a page-wide form.
     """
-    reader = _Reader()
-    for _, closing, tag, attributes, text in _TOKEN.findall(html or ""):
-        if text:
-            reader.add(text)
-        elif closing:
-            reader.close(tag.lower())
-        elif tag:
-            reader.open(tag.lower(), attributes)
-    reader.end_line()
+    tokens = _TOKEN.findall(html or "")
+    reader = _Reader(tokens)
+    if reader.around_title and not reader.found_paragraph():
+        again = _Reader(tokens, wrappers=reader.around_title)
+        reader = again if again.found_paragraph() else reader
     return reader.lines
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, tokens: list[tuple[str, ...]], wrappers: Set[int] = frozenset()) -> None:
         self.lines: list[Line] = []
-        self._stack = [_Element("", 0, 0, 0, "")]
-        self._containers = 0
+        self.around_title: Set[int] = frozenset()
+        self._wrappers = wrappers
+        self._stack = [_Element("", 0, 0, 0, "", 0)]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         # Whether the line has words inside links (True) and outside them (False).
         self._linked: set[bool] = set()
+        for number, (_, closing, tag, attributes, text) in enumerate(tokens, start=1):
+            if text:
+                self.add(text)
+            elif closing:
+                self.close(tag.lower())
+            elif tag:
+                self.open(tag.lower(), attributes, number)
+        self.end_line()
+
+    def found_paragraph(self) -> bool:
+        return any(line.marks & (PROSE | _HEADING | FURNITURE | LINKS_ONLY) == PROSE for line in self.lines)
 
     def add(self, text: str) -> None:
         if not self._stack[-1].marks & ~self._stack[-1].block_marks & FURNITURE:
@@ -104,7 +116,7 @@ class _Reader:
             if any(map(str.isalnum, self._parts[-1])):
                 self._linked.add(self._open["a"] > 0)
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, number: int) -> None:
         if is_block := tag in _BLOCKS:
             self.end_line()
             if tag != "br" and self._open["p"]:
@@ -112,12 +124,15 @@ class _Reader:
         if tag in _CLOSED_BY_SIBLING and self._stack[-1].tag == tag:
             self.close(tag)
         if tag not in _VOID and not (attributes.endswith("/") and tag != "a"):
-            _, outer, block_marks, container, path = self._stack[-1]
+            _, outer, block_marks, container, path, _ = self._stack[-1]
             marks = _marks_inside(outer, tag, attributes)
+            if number in self._wrappers and tag in _WRAPPERS:
+                marks = marks & ~FURNITURE | outer & FURNITURE
+            if tag == "h1":
+                self.around_title = {element.number for element in self._stack[:_LAYOUT_DEPTH]}
             if tag in _CONTAINERS:
-                self._containers += 1
-                container, path = self._containers, (path + _kind(tag, attributes))[:_LONGEST_PATH]
-            self._stack.append(_Element(tag, marks, marks if is_block else block_marks, container, path))
+                container, path = number, (path + _kind(tag, attributes))[: 4 * _LAYOUT_DEPTH]
+            self._stack.append(_Element(tag, marks, marks if is_block else block_marks, container, path, number))
             self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -131,7 +146,7 @@ class _Reader:
 
     def end_line(self) -> None:
         if self._parts:
-            _, _, marks, container, path = self._stack[-1]
+            _, _, marks, container, path, _ = self._stack[-1]
             if marks & _IN_HEADER and not (marks & _HEADING and marks & (IN_ARTICLE | IN_MAIN)):
                 marks |= FURNITURE
             if text := " ".join("".join(self._parts).split()):

@@ -53,11 +53,14 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         ('<article><p>body<section class="comments"><article><p>first!</article></section></article>', "body"),
         ('<form><div>menu</div><main><p>body<p hidden>x<p style="display: none">y</main></form>', "body"),
         ('<div class="layout-sidebar"><article class="post comments-open"><p>body</article></div>', "body"),
+        ('<div class="content-sidebar"><article><h1>T</h1><p>body</article><p class="sidebar">s</div>', "T\nbody"),
+        ('<form><div class="nav">n</div><div><h1>T</h1><p>body</div></form>', "T\nbody"),
+        ('<div class="masthead"><h1>Site</h1></div><footer><p>f</footer>', ""),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000 + '<a b="' * 20_001, "deep"),
         ("&#" + "9" * 5_000 + ";", "\ufffd"),
         (None, ""),
     ],
-    ids=range(13),
+    ids=range(16),
 )
 def test_a_page_on_its_own(page, text):
     assert extracted(page) == text
