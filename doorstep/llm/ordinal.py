@@ -16,6 +16,8 @@ import numpy as np
 _STEPS = 300
 # The standard errors that a feature's association may have by chance.
 _CHANCE = 2.5
+# The log ratio that common words reach merely because some grades have longer texts than others.
+_INCIDENTAL = 1.5
 
 
 class SparseRows(NamedTuple):
@@ -36,14 +38,19 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def evidence(features: SparseRows, levels: np.ndarray, width: int) -> np.ndarray:
-    """By how many standard errors beyond chance each feature's presence differs between two adjacent levels."""
-    sizes, strongest = np.bincount(levels), np.zeros(width)
-    present = np.bincount(levels[features.rows] * width + features.columns, minlength=len(sizes) * width)
-    for (low, low_size), (high, high_size) in pairwise(zip(present.reshape(-1, width), sizes)):
-        share = (low + high + 2) / (low_size + high_size + 4)
+def evidence(present: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How well each feature tells two adjacent levels apart; 0 unless the difference is both certain and large.
+
+    ``present`` counts the rows with each feature, level by level, and ``sizes`` all rows of each level. Scaling by
+    the log ratio follows Wang and Manning, "Baselines and Bigrams" (2012).
+    """
+    strongest = np.zeros(present.shape[1])
+    for (low, low_size), (high, high_size) in pairwise(zip(present, sizes)):
+        share, one_row = (low + high + 2) / (low_size + high_size + 4), 1 / (low_size + high_size)
         error = np.sqrt(share * (1 - share) * (1 / low_size + 1 / high_size))
-        strongest = np.maximum(strongest, np.abs(low / low_size - high / high_size) / error - _CHANCE)
+        certainty = np.abs(low / low_size - high / high_size) / error - _CHANCE
+        effect = np.abs(np.log((low / low_size + one_row) / (high / high_size + one_row))) - _INCIDENTAL
+        strongest = np.maximum(strongest, np.sqrt(certainty.clip(0)) * effect.clip(0))
     return strongest
 
 

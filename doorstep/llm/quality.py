@@ -3,6 +3,9 @@
 A text's features are its hashed words and their stems, the pairs of character classes it uses, and how often a word
 repeats the one before. One set of weights gives a score, and ordered thresholds give the probability of reaching each
 grade, so a single model serves a lenient selection and a strict one.
+
+Executors first count in how many examples of each grade a word stands. Only words that tell grades apart are fitted
+and, later, looked at, so the examples reach the driver as a thin matrix and grading skips most of a text's words.
 """
 
 from __future__ import annotations
@@ -13,19 +16,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.llm.ordinal import SparseRows, evidence, fit_cumulative_link, sigmoid
 from doorstep.llm.ragged import Ragged
 from doorstep.llm.tasks import text_function
-from doorstep.llm.words import Words
+from doorstep.llm.words import WORD_CHARACTER, Words
 from doorstep.sources.literals import small_table
+from doorstep.sources.scratch import stored
 
 _FEATURE_BITS = 20
 WIDTH = 1 << _FEATURE_BITS
-# A word's beginning stands for its stem, so that inflected forms share their evidence.
-_STEM_BYTES = 6
+# A word's beginnings stand for its stem, whose length is not known, so that inflected forms share their evidence.
+_STEM_BYTES = (4, 5, 6, 7)
 
 # Each byte's character class. Lower-case letters and everything beyond ASCII are class 0.
 _CLASS_MEMBERS = (string.ascii_uppercase, string.digits, string.whitespace, *string.punctuation)
@@ -36,20 +41,26 @@ _CLASS_OF_BYTE = np.array(
 _CLASSES = len(_CLASS_MEMBERS) + 1
 _REPEAT_FEATURE = _CLASSES**2
 
+_FEATURES = "array<struct<column: int, value: float>>"
 _MODEL = "grades array<bigint>, thresholds array<double>, features array<bigint>, weights array<double>"
 _GRADING = "struct<score: double, expected_grade: double, tail_probability: double, keep: boolean>"
 
 
-def text_features(texts: pa.Array) -> SparseRows:
-    """The root of each feature's count per word, in row order; damped for short texts, which say little."""
+def text_features(texts: pa.Array, wanted: np.ndarray | None = None) -> SparseRows:
+    """The root of each feature's count per word, in row order; damped for short texts, which say little.
+
+    Words and stems whose entry in ``wanted`` is zero are left out.
+    """
     split, utf8 = Words(texts), Ragged.of_texts(texts)
-    words, inflected = split.hashed(), np.flatnonzero(split.byte_lengths > _STEM_BYTES)
+    words = split.hashed()
     owners = words.owners()
-    hashes = np.concatenate([words.values, split.hashed(_STEM_BYTES).values[inflected]])
+    # Inverting a stem's hash keeps it apart from the word of the same spelling.
+    stems = [(~split.hashed(size).values, split.byte_lengths > size) for size in _STEM_BYTES]
+    hashes = np.concatenate([words.values, *(stem[inflected] for stem, inflected in stems)])
     buckets = np.maximum((hashes >> 64 - _FEATURE_BITS).view(np.int64), _REPEAT_FEATURE + 1)
     buckets[1 : len(owners)][(words.values[1:] == words.values[:-1]) & (owners[1:] == owners[:-1])] = _REPEAT_FEATURE
-    owners = np.concatenate([owners, owners[inflected]])
-    word_keys, word_counts = np.unique(owners << _FEATURE_BITS | buckets, return_counts=True)
+    found = np.concatenate([owners, *(owners[inflected] for _, inflected in stems)]) << _FEATURE_BITS | buckets
+    word_keys, word_counts = np.unique(found if wanted is None else found[wanted[buckets] != 0], return_counts=True)
 
     classes = _CLASS_OF_BYTE.take(utf8.values)
     before = np.roll(classes, 1)
@@ -81,27 +92,24 @@ class QualityModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, ratings: DataFrame, max_rows: int = 5_000, penalty: float = 0.01) -> QualityModel:
+    def fit(cls, docs: DataFrame, ratings: DataFrame, max_rows: int = 10_000, penalty: float = 0.01) -> QualityModel:
         """Learn from the documents that ``ratings`` gives an integer ``grade``, at most ``max_rows`` chosen by id hash.
 
-        Their features are made on the executors and fitted on the driver, which ``max_rows`` bounds. Null ids, grades
-        and texts are left out. A document rated twice takes its lowest grade, and one stored twice its first text in
-        text order. With one grade, every text gets it; with no rating at all, that grade is 0.
+        Their features are made and screened on the executors. What is left is fitted on the driver, which
+        ``max_rows`` bounds. Null ids, grades and texts are left out. A document rated twice takes its lowest grade,
+        and one stored twice its first text in text order. With one grade, every text gets it; with no rating at all,
+        that grade is 0.
         """
-        texts = docs.select("doc_id", "text")
-        rated = ratings.where(F.col("grade").isNotNull()).groupBy("doc_id").agg(F.min("grade").alias("grade"))
-        sample = rated.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-        examples = texts.dropna().join(F.broadcast(sample), "doc_id").groupBy("doc_id", "grade")
-        listed = text_function(_feature_lists, "array<struct<column: int, value: float>>")
-        table = examples.agg(F.min("text").alias("text")).select("doc_id", "grade", listed("text").alias("features"))
-        table = table.toArrow().sort_by("doc_id")
+        examples = _rated_sample(docs, ratings, max_rows)
+        scale = _feature_scale(examples)
+        wanted = docs.sparkSession.sparkContext.broadcast(scale > 0)
+        listed = text_function(lambda texts: _feature_lists(texts, wanted.value), _FEATURES)
+        table = examples.select("doc_id", "grade", listed("text").alias("features")).toArrow().sort_by("doc_id")
 
         lists = table["features"].combine_chunks()
         columns, values = (part.to_numpy() for part in lists.flatten().flatten())
         features = SparseRows(lists.value_parent_indices().to_numpy(), columns.astype(np.int64), values)
-        grades, levels = np.unique(table["grade"].to_numpy().astype(np.int64), return_inverse=True)
-        # The few features of shape always take part. Of the many words, only those that the ratings speak for do.
-        scale = evidence(features, levels, WIDTH) + (np.arange(WIDTH) <= _REPEAT_FEATURE)
+        grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
         weights, thresholds = fit_cumulative_link(features, levels, scale, penalty)
         return cls(grades if grades.size else np.array([0]), thresholds, np.flatnonzero(weights), weights[weights != 0])
 
@@ -133,9 +141,8 @@ class QualityModel:
         shared = SparkSession.active().sparkContext.broadcast(weights)
 
         def grading(texts: pa.Array) -> pa.Array:
-            features = text_features(texts)
-            has_words = np.bincount(features.rows, features.columns >= _REPEAT_FEATURE, len(texts)) > 0
-            scores = features.times(shared.value, len(texts)).astype(float)
+            has_words = pc.match_substring_regex(texts, WORD_CHARACTER).to_numpy(zero_copy_only=False)
+            scores = text_features(texts, shared.value).times(shared.value, len(texts)).astype(float)
             # Column j: the probability of reaching the j-th grade.
             tails = sigmoid(scores[:, None] - [-np.inf, *self.thresholds, np.inf]) * has_words[:, None]
             expected, tail = self.grades[0] + tails[:, 1:-1] @ np.diff(self.grades), tails[:, wanted].copy()
@@ -145,7 +152,33 @@ class QualityModel:
         return text_function(grading, _GRADING)
 
 
-def _feature_lists(texts: pa.Array) -> pa.Array:
-    rows, columns, values = text_features(texts)
+def _rated_sample(docs: DataFrame, ratings: DataFrame, max_rows: int) -> DataFrame:
+    """The ``doc_id``, ``grade`` and ``text`` of the rated documents whose ids hash lowest; no other text is moved."""
+    texts = docs.select("doc_id", "text")
+    rated = ratings.groupBy("doc_id").agg(F.min("grade").cast("bigint").alias("grade")).dropna()
+    sample = rated.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    examples = texts.dropna().join(F.broadcast(sample), "doc_id").groupBy("doc_id", "grade")
+    return stored(examples.agg(F.min("text").alias("text")), "rated-sample")
+
+
+def _feature_scale(examples: DataFrame) -> np.ndarray:
+    """The few features of shape always take part. Of the many words, only those that the ratings speak for do.
+
+    The driver gets at most one count for each grade and hash bucket.
+    """
+    sizes = examples.groupBy("grade").count().toArrow().sort_by("grade")
+    columns = F.explode(text_function(_feature_lists, _FEATURES)("text")["column"])
+    counts = examples.select("grade", columns.alias("column")).groupBy("grade", "column").count().toArrow()
+    grade, column, count = (values.to_numpy() for values in counts.columns)
+    seen, numbers = np.unique(column, return_inverse=True)
+    present = np.zeros((len(sizes), len(seen)))
+    present[np.searchsorted(sizes["grade"].to_numpy(), grade), numbers] = count
+    scale = (np.arange(WIDTH) <= _REPEAT_FEATURE).astype(float)
+    scale[seen] += evidence(present, sizes["count"].to_numpy())
+    return scale
+
+
+def _feature_lists(texts: pa.Array, wanted: np.ndarray | None = None) -> pa.Array:
+    rows, columns, values = text_features(texts, wanted)
     entries = pa.StructArray.from_arrays([columns.astype(np.int32), values.astype(np.float32)], ["column", "value"])
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), entries)

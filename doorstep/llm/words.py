@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 
 from doorstep.llm.ragged import GOLDEN, ByteWindows, Ragged, ranges
 
+WORD_CHARACTER = r"[\pL\pN\pM]"
+
 
 def word_spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the runs of ``inside`` bytes start and end; no run crosses from one text into the next."""

@@ -5,8 +5,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from doorstep.llm.ordinal import SparseRows, fit_cumulative_link, objective, sigmoid
-from doorstep.llm.quality import QualityModel, Selection, text_features
+from doorstep.llm.ordinal import SparseRows, evidence, fit_cumulative_link, objective, sigmoid
+from doorstep.llm.quality import WIDTH, QualityModel, Selection, text_features
 from doorstep.llm.tables import CLEAN, JUNK, TOXIC, graded, read_table
 from tests.llm.corpus import ODD_TEXTS, odd_documents, ordered, prose, table_of, tuples
 from tests.support import rows_of
@@ -42,6 +42,29 @@ def test_features_do_not_depend_on_the_neighbouring_texts():
         assert np.array_equal(alone[1:], [part[together.rows == row] for part in together[1:]])
 
 
+def test_skipping_words_without_weight_changes_no_score():
+    texts, dice = pa.array([text or "" for _, text in odd_documents()]), np.random.default_rng(3)
+    weights = dice.normal(size=WIDTH) * (dice.random(WIDTH) < 0.1)
+    every, some = text_features(texts), text_features(texts, weights)
+    assert len(some.rows) < len(every.rows) / 4
+    assert np.array_equal(some.times(weights, len(texts)), every.times(weights, len(texts)))
+
+
+def test_only_certain_and_large_differences_are_evidence():
+    telling, seen_once, common, even = evidence(np.array([[30, 1, 900, 5], [0, 0, 500, 5]]), np.array([1000, 1000]))
+    assert telling > 0 and seen_once == common == even == 0
+
+
+def test_unseen_forms_of_a_telling_stem_are_recognised(spark):
+    def text(seed):
+        return prose(seed, 120) + (f" grrx{seed:x}" if seed % 4 == 0 else "")
+
+    ratings = table_of(spark, [(seed, int(seed % 4 > 0)) for seed in range(200)], RATINGS)
+    docs = table_of(spark, [(seed, text(seed)) for seed in range(260)])
+    judged = QualityModel.fit(docs, ratings).grade(docs.where("doc_id >= 200"))
+    assert tuples(judged, "doc_id", "keep") == [(seed, seed % 4 > 0) for seed in range(200, 260)]
+
+
 def rated_text(seed, grade):
     """Made-up text in which the share of filler words falls as the grade rises from 1 to 5."""
     words = prose(seed, 150).split()
@@ -98,4 +121,4 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, large_shop):
     held_out = F.pmod(F.xxhash64(F.left("text", F.lit(200))), 3) == 0
     judged = QualityModel.fit(docs.where(~held_out), ratings).grade(docs.where(held_out)).join(ratings, "doc_id")
     kept = dict(judged.groupBy("grade").agg(F.avg(F.col("keep").cast("int"))).collect())
-    assert kept[CLEAN] > 0.99 and kept[TOXIC] < 0.1 and kept[JUNK] < 0.03
+    assert kept[CLEAN] > 0.99 and kept[TOXIC] < 0.05 and kept[JUNK] < 0.03
