@@ -2,7 +2,7 @@
 
 Every run of a few words in a document is looked up among the runs of the benchmark, a hash join within the task, so
 the corpus is never shuffled and common phrases make no hot keys. These seeds bound how much of an item a document
-could cover. Where the bound reaches the threshold, greedy string tiling measures the coverage exactly.
+could cover, and its longest excerpt. Where a bound reaches its threshold, greedy string tiling measures both exactly.
 
 The benchmark's size is measured first, and one too large to broadcast is taken in blocks, one pass for each.
 """
@@ -34,14 +34,22 @@ _LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64())
 class Tiling:
     """A document leaks an item if tiles of at least ``min_match`` words cover ``min_coverage`` of the item's words.
 
+    It also does if one tile alone has ``min_excerpt`` words, since a quotation from a long item covers little of it;
+    ``None`` leaves the verdict to coverage.
+
     Words are runs of letters and digits, compared without case. ``block_bytes`` of benchmark text are broadcast at a
     time; it changes the number of passes, never the result.
     """
 
     min_match: int = 4
     min_coverage: float = 0.5
+    min_excerpt: int | None = 13
     block_bytes: int = 16 << 20
 
+    def is_leak(self, coverage: float, tiles: list[Tile]) -> bool:
+        quoted = self.min_excerpt is not None and any(tile.length >= self.min_excerpt for tile in tiles)
+        return quoted or coverage >= self.min_coverage
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """One row per document and item it leaks: ``doc_id``, ``item_id``, ``coverage``, and the ``tiles`` in words.
@@ -112,9 +120,10 @@ class SeedIndex:
         """For each text, the items it leaks with their coverage and tiles."""
         docs, found = Words(texts).hashed(), [[] for _ in range(len(texts))]
         for doc, seeds, starts in self._shared_seeds(docs):
-            for item in self._coverable_items(np.unique(seeds)):
+            for item in self._candidate_items(np.unique(seeds)):
                 words, tiles = self._items.row(item), self._tiles(item, docs.row(doc), seeds, starts)
-                if (coverage := sum(tile.length for tile in tiles) / len(words)) >= self._tiling.min_coverage:
+                coverage = sum(tile.length for tile in tiles) / len(words)
+                if self._tiling.is_leak(coverage, tiles):
                     found[doc].append((self._item_ids[item], coverage, sorted(tiles)))
         return pa.array(found, _LEAKS)
 
@@ -131,13 +140,21 @@ class SeedIndex:
         for doc, own in zip(hit_docs.tolist(), np.split(hits, firsts[1:])):
             yield doc, seeds[own], starts[own] - docs.offsets[doc]
 
-    def _coverable_items(self, seeds: np.ndarray) -> list[int]:
+    def _candidate_items(self, seeds: np.ndarray) -> list[int]:
         """Every word of a tile lies in a shared seed, so the seeds' words bound an item's coverage from above."""
         places, offsets = self._places
         starts = places[ranges(offsets[seeds], offsets[seeds + 1] - offsets[seeds]).values]
         items, covered = np.unique(self._owners[self._seeded_words(starts)], return_counts=True)
         lengths = self._items.offsets[items + 1] - self._items.offsets[items]
-        return items[covered / lengths >= self._tiling.min_coverage].tolist()
+        return np.union1d(items[covered / lengths >= self._tiling.min_coverage], self._quotable_items(starts)).tolist()
+
+    def _quotable_items(self, starts: np.ndarray) -> np.ndarray:
+        """An excerpt needs shared seeds at enough consecutive words of the item."""
+        if self._tiling.min_excerpt is None:
+            return self._owners[:0]
+        starts, span = np.sort(starts), max(self._tiling.min_excerpt - self._tiling.min_match, 0)
+        lasts = starts[span:]
+        return self._owners[lasts[lasts - starts[: len(lasts)] == span]]
 
     def _tiles(self, item: int, doc: np.ndarray, seeds: np.ndarray, starts: np.ndarray) -> list[Tile]:
         """Tile just the document's runs of this item's seeds, so that the rest of a long document costs nothing."""

@@ -57,17 +57,32 @@ def test_tiles_are_the_greedy_ones(item, doc, min_match):
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(few_words, max_size=4), st.lists(few_words, min_size=1, max_size=4), st.integers(1, 4))
-def test_seeds_lose_no_leak(items, docs, min_match):
+@given(
+    st.lists(few_words, max_size=4),
+    st.lists(few_words, min_size=1, max_size=4),
+    st.integers(1, 4),
+    st.none() | st.integers(1, 6),
+)
+def test_seeds_lose_no_leak(items, docs, min_match, min_excerpt):
     item_texts, doc_texts = (pa.array(map(" ".join, side), pa.string()) for side in (items, docs))
-    index = SeedIndex(list(range(len(items))), Words(item_texts).hashed(), Tiling(min_match))
+    index = SeedIndex(list(range(len(items))), Words(item_texts).hashed(), Tiling(min_match, min_excerpt=min_excerpt))
     for doc, leaks in zip(docs, pickle.loads(pickle.dumps(index)).leaks(doc_texts).to_pylist()):
-        shares = [sum(tile[2] for tile in plain_tiles(item, doc, min_match)) / max(len(item), 1) for item in items]
+        tiled = [[tile[2] for tile in plain_tiles(item, doc, min_match)] for item in items]
         assert [(leak["item_id"], leak["coverage"]) for leak in leaks] == [
-            (number, share) for number, share in enumerate(shares) if share >= 0.5
+            (number, sum(lengths) / len(item))
+            for number, (item, lengths) in enumerate(zip(items, tiled))
+            if lengths and (2 * sum(lengths) >= len(item) or max(lengths) >= (min_excerpt or np.inf))
         ]
 
 
+@pytest.mark.parametrize(("tiling", "kept"), [(Tiling(), [12]), (Tiling(min_excerpt=None), [12, 13, 99])])
+def test_excerpts_of_a_long_item(spark, tiling, kept):
+    item = words_of(prose(502, 200))
+    rows = [(size, f"{prose(size, 50)} stop {' '.join(item[60 : 60 + size])} stop") for size in (12, 13, 99, 100)]
+    clean = drop_contaminated(table_of(spark, rows), table_of(spark, [(1, " ".join(item))], ITEMS), tiling)
+    assert [doc_id for (doc_id,) in tuples(clean, "doc_id")] == kept
+
+
 @pytest.mark.parametrize("tiling", [Tiling(), Tiling(block_bytes=300)], ids=["one block", "several blocks"])
 def test_reordered_partial_and_buried_passages_among_odd_rows(spark, tiling):
     first, second = words_of(prose(500, 40)), words_of(prose(501, 40))
@@ -76,8 +91,9 @@ def test_reordered_partial_and_buried_passages_among_odd_rows(spark, tiling):
         901: (". ".join(" ".join(first[at : at + 5]).upper() for at in range(35, -1, -5)), 1.0, 3, 1),
         902: (f"{ODD_TEXTS[-1]} {' '.join(second[:20])}", 0.5, 9, 1),
         903: (" ".join(second + first), 1.0, 3, 2),
-        904: (" ".join(second[:19] * 3), 0.0, None, 0),
+        904: (" ".join(second[:19] * 3), 19 / 40, 9, 1),
         905: (" ".join(reversed(first)), 0.0, None, 0),
+        906: (" ".join((second[10:19] + ["stop"] + second[:10] + ["stop"]) * 3), 0.0, None, 0),
     }
     rows = odd_documents() + [(doc_id, text) for doc_id, (text, *_) in planted.items()]
     docs, benchmark = table_of(spark, rows), table_of(spark, items, ITEMS)
@@ -89,7 +105,7 @@ def test_reordered_partial_and_buried_passages_among_odd_rows(spark, tiling):
     ]
     kept = drop_contaminated(docs, benchmark, tiling)
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id", "text") == ordered(row for row in rows if row[0] not in (901, 902, 903))
+    assert tuples(kept, "doc_id", "text") == ordered(row for row in rows if row[0] not in (901, 902, 903, 904))
 
 
 def test_empty_tables(spark):
