@@ -33,7 +33,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold half or more of a benchmark item, in any order; null and empty texts stay."""
+    """Drop documents with half of a benchmark item in any order, or 13 words of it in a row; null and empty stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
