@@ -39,3 +39,19 @@ def keep_rows(frame: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
     kept, dropped = verdicts.agg(F.count_if("keep"), F.count_if(~F.col("keep"))).first()
     rarer = broadcast_if_small(verdicts.where(F.col("keep") == (kept < dropped)).select(name))
     return frame.join(rarer, key == F.col(name), "left_semi" if kept < dropped else "left_anti")
+
+
+def keep_once(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
+    """One row for each key that any of the ``verdicts``, one per row of ``docs``, lets stay: its first in text order.
+
+    Only the rows of repeated keys are grouped, and they are thinned out before the shuffle.
+    """
+    name = f"key_{uuid.uuid4().hex}"
+    keys = verdicts.groupBy("key").agg(F.bool_or("keep").alias("wanted"), (F.count("*") > 1).alias("repeated"))
+    keys = stored(keys, "wanted-keys")
+    single = keep_rows(docs, key, keys.withColumn("keep", F.expr("wanted AND NOT repeated")))
+    repeated = keys.where("wanted AND repeated").select(F.col("key").alias(name))
+    if repeated.isEmpty():
+        return single
+    copies = docs.join(broadcast_if_small(repeated), key == F.col(name), "left_semi").groupBy(key.alias(name))
+    return single.union(copies.agg(F.min_by(F.struct("*"), F.struct("text")).alias("row")).select("row.*"))

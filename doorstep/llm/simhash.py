@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from doorstep.llm.frames import keep_rows
+from doorstep.llm.frames import keep_once
 from doorstep.llm.ragged import Ragged, ranges
 from doorstep.llm.tasks import text_function
 from doorstep.llm.words import word_spans
 from doorstep.operators.components import local_roots, smallest_connected
-from doorstep.operators.skew import broadcast_if_small, lookup
+from doorstep.operators.skew import lookup
 from doorstep.session import ship_library
 from doorstep.sources.scratch import stored
 
@@ -58,19 +58,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Rows that share a ``doc_id``, or have none, count as one document, and one of them stays.
+    Rows that share a ``doc_id``, or have none, count as one document, and the first of them in text order stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, radius)
-    ids = groups.groupBy(F.struct("doc_id").alias("key")).agg(
-        F.expr("bool_or(doc_id <=> component_id)").alias("leads"), (F.count("*") > 1).alias("repeated")
-    )
-    ids = stored(ids, "group-leaders")
-    single = keep_rows(docs, F.struct("doc_id"), ids.withColumn("keep", F.expr("leads AND NOT repeated")))
-    repeated = ids.where("leads AND repeated").select("key")
-    if repeated.isEmpty():
-        return single
-    copies = docs.join(broadcast_if_small(repeated), F.struct(docs["doc_id"]) == repeated["key"], "left_semi")
-    return single.union(copies.groupBy("doc_id").agg(F.first(F.struct("*")).alias("row")).select("row.*"))
+    verdicts = groups.select(F.struct("doc_id").alias("key"), F.expr("doc_id <=> component_id").alias("keep"))
+    return keep_once(docs, F.struct("doc_id"), verdicts)
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:

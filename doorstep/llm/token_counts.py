@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doorstep.llm.frames import keep_rows
+from doorstep.llm.frames import keep_once
 from doorstep.llm.tasks import text_function
 from doorstep.llm.tokenizer import SharedTokenizer
 from doorstep.operators.skew import lookup
@@ -41,7 +41,7 @@ def count_tokens(docs: DataFrame, tokenizer: SharedTokenizer, cache: CountCache)
     """One row per input row: ``doc_id``, ``n_bytes``, ``n_tokens``, and whether the count was ``cached`` before.
 
     Content is normalised only as far as no count can change, null to empty and text to UTF-8, and identified by its
-    SHA-256. Of each content that the cache lacks, the document with the smallest id is encoded and its count is
+    SHA-256. Of each content that the cache lacks, one row with the smallest id is encoded and its count is
     appended. Repeated rows and null ids each get their row, other columns are ignored, and no rows give no rows.
     """
     content = F.coalesce("text", F.lit(""))
@@ -59,7 +59,7 @@ def count_tokens(docs: DataFrame, tokenizer: SharedTokenizer, cache: CountCache)
         F.struct("doc_id", "digest").alias("key"), F.expr("NOT cached AND doc_id <=> first_id").alias("keep")
     )
     count = text_function(lambda texts: pa.array(tokenizer.encode(texts).lengths()), "bigint")
-    misses = keep_rows(docs.select("doc_id", "text"), key, verdicts)
+    misses = keep_once(docs.select("doc_id", "text"), key, verdicts)
     cache.append(misses.select(key["digest"].alias("digest"), count("text").alias("n_tokens")), tokenizer.version)
     counted = lookup(rows, with_counts(contents), "digest", spread_by="doc_id")
     return counted.select("doc_id", "n_bytes", "n_tokens", "cached")
