@@ -24,8 +24,8 @@ SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 SEQUENCE_TOKENS = 2048
 TOKEN_LIMIT = 1024
-BYTE_VOCABULARY = "byte_bpe_50k.json"
-WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY, BYTE_END_ID = "byte_bpe_50k.json", 1
+WORD_VOCABULARY, WORD_END_ID = "word_bpe_49k.json", 2
 
 # The crawl's rules: host, path and verdict.
 URL_RULES = (
@@ -45,7 +45,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of the documents lies in the training sequences, with a checksum in place of its ids."""
     tokenizer = SharedTokenizer.load(docs.sparkSession, tokenizer_path(BYTE_VOCABULARY))
-    pieces = cut_documents(docs, tokenizer, end_id=1, capacity=SEQUENCE_TOKENS)
+    pieces = cut_documents(docs, tokenizer, end_id=BYTE_END_ID, capacity=SEQUENCE_TOKENS)
     summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return place_pieces(summed, SEQUENCE_TOKENS)
 
@@ -82,7 +82,7 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as compressed token files, and list each one's place, length and checksum as read back."""
     folder = fresh_folder(spark, "token-files")
     tokenizer = SharedTokenizer.load(spark, tokenizer_path(WORD_VOCABULARY))
-    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, end_id=2)
+    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, end_id=WORD_END_ID)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
