@@ -4,6 +4,10 @@ Two kinds of evidence are gathered. Phrases are found where their words stand co
 exact set-similarity join, after Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008): a block
 of text matches a template if it contains enough of the template's distinct words, in any order, which also catches
 notices that were reworded or filled in.
+
+A notice may be wrapped over any number of blocks. So each whole text enters the join too, and where it holds enough of
+a template's words, every run of words shorter than twice the template is compared with it. That leaves room for a
+notice to be filled in, without making one of words that merely occur in neighbouring paragraphs.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import computed_once, lower_ascii, record
+from doorstep.functions.columns import computed_once, let, lower_ascii, record
 from doorstep.sources.literals import constant_table
 from doorstep.sources.scratch import stored
 
@@ -55,17 +59,20 @@ def scan_licenses(
 
     ``n_base`` counts the places of phrases, ``first_word`` and ``last_word`` are the first and last such place, and
     ``base_labels`` their labels. ``matches`` lists every block, by default a line, that holds at least ``threshold``
-    of a template's words, with its label and that containment. ``score`` is the highest containment, else 0, and
-    ``labels`` joins the labels of both kinds. ``block_end`` is a pattern that matches no word character.
+    of a template's words or starts a run of words that does, with its label and the best such containment. ``score``
+    is the highest containment, else 0, and ``labels`` joins the labels of both kinds. ``block_end`` is a pattern that
+    matches no word character.
 
     A null or empty text has no words and no labels. Repeated rows and null ids each get their row, other columns are
     ignored, and no rows give no rows. Texts are read once and never shuffled.
     """
-    word_sets = [(label, words) for label, text in templates if (words := set(_words_of(text)))]
-    needed = [max(1, math.ceil(threshold * len(words) - 1e-9)) for _, words in word_sets]
-    vocabulary = sorted(set().union(*(words for _, words in word_sets)))
+    word_lists = [(label, words) for label, text in templates if (words := _words_of(text))]
+    needed = [max(1, math.ceil(threshold * len(set(words)) - 1e-9)) for _, words in word_lists]
+    vocabulary = sorted(set().union(*(words for _, words in word_lists)))
     scanned = stored(_scan(docs, phrases, vocabulary, min(needed, default=1), block_end), "license-blocks")
-    found = _containment_join(scanned.select("row", F.inline("blocks")), word_sets, needed, vocabulary)
+    whole_texts = scanned.where(F.size("tokens") >= min(needed, default=1)).select("row", "tokens", "hits")
+    blocks = scanned.select("row", F.inline("blocks")).unionByName(whole_texts, allowMissingColumns=True)
+    found = _best_per_block(_containment_join(blocks, word_lists, needed, vocabulary))
     match = F.struct("block", "label", "containment")
     per_row = found.groupBy("row").agg(F.array_sort(F.collect_set(match)).alias("found"))
 
@@ -91,7 +98,10 @@ def _words_of(text: str) -> list[str]:
 
 
 def _scan(docs: DataFrame, phrases: Mapping[str, str], vocabulary: list[str], fewest: int, block_end: str) -> DataFrame:
-    """Find the phrases, and cut each block down to its template words, since no other word adds to an overlap."""
+    """Find the phrases, and cut each block down to its template words, since no other word adds to an overlap.
+
+    ``hits`` are all template words of the text, each with its place and block, and ``tokens`` the distinct ones.
+    """
     blocks = F.split(lower_ascii(F.coalesce("text", F.lit(""))), block_end)
     block_words = F.transform(blocks, lambda block: F.regexp_extract_all(block, F.lit(WORD), 0))
     split = docs.select("doc_id", computed_once(block_words).alias("block_words"))
@@ -102,6 +112,12 @@ def _scan(docs: DataFrame, phrases: Mapping[str, str], vocabulary: list[str], fe
     def reduced(words: Column, number: Column) -> Column:
         return record(block=number, tokens=F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary))))
 
+    def hit(word: Column, place: Column) -> Column:
+        return F.when(word.isin(vocabulary), record(word=word, place=place, block=F.col("word_blocks")[place]))
+
+    word_blocks = F.flatten(F.transform("block_words", lambda words, number: F.array_repeat(number, F.size(words))))
+    split = split.withColumn("word_blocks", computed_once(word_blocks))
+    split = split.withColumn("hits", computed_once(F.array_compact(F.transform("words", hit))))
     return split.withColumn("places", computed_once(places)).select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
@@ -111,6 +127,8 @@ def _scan(docs: DataFrame, phrases: Mapping[str, str], vocabulary: list[str], fe
         F.array_max("places.start").alias("last_word"),
         F.array_distinct("places.label").alias("base_labels"),
         F.filter(F.transform("block_words", reduced), lambda block: F.size(block["tokens"]) >= fewest).alias("blocks"),
+        F.array_distinct("hits.word").alias("tokens"),
+        "hits",
     )
 
 
@@ -124,7 +142,7 @@ def _places(phrase: Sequence[str], label: str) -> Column:
 
 
 def _containment_join(
-    blocks: DataFrame, templates: Sequence[tuple[str, set[str]]], needed: Sequence[int], vocabulary: list[str]
+    blocks: DataFrame, templates: Sequence[tuple[str, list[str]]], needed: Sequence[int], vocabulary: list[str]
 ) -> DataFrame:
     """Every block and template that share the ``needed`` number of words.
 
@@ -137,18 +155,48 @@ def _containment_join(
     entries = []
     for (label, words), overlap in zip(templates, needed):
         ordered = [word for word in order if word in words]
-        entries += [(word, label, ordered, overlap) for word in ordered[: len(ordered) - overlap + 1]]
-    schema = "token string, label string, template array<string>, needed int"
+        span = 2 * len(words) - 1
+        entries += [(word, label, ordered, overlap, span) for word in ordered[: len(ordered) - overlap + 1]]
+    schema = "token string, label string, template array<string>, needed int, span int"
     index = constant_table(blocks.sparkSession, entries, schema)
 
     # An intersection keeps the order of its first argument.
     rarest_first = F.array_intersect(F.split(F.lit(" ".join(order)), " "), "tokens")
-    blocks = blocks.select("row", "block", computed_once(rarest_first).alias("tokens"))
+    blocks = blocks.select("row", "block", "hits", computed_once(rarest_first).alias("tokens"))
     prefix = F.slice("tokens", 1, F.size("tokens") - min(needed, default=1) + 1)
     probes = blocks.select("*", F.posexplode(prefix).alias("position", "token")).join(F.broadcast(index), "token")
     long_enough = F.size("tokens") >= F.col("needed")
     enough_left = F.size("tokens") - F.col("position") >= F.col("needed")
-    overlap = F.size(F.array_intersect("template", "tokens"))
-    return probes.where(long_enough & enough_left & (overlap >= F.col("needed"))).select(
-        "row", "block", "label", (overlap / F.size("template")).alias("containment")
+    shared = F.array_intersect("template", "tokens")
+    first_meeting = F.get(shared, 0) == F.col("token")
+    return probes.where(long_enough & enough_left & first_meeting & (F.size(shared) >= F.col("needed"))).select(
+        "row", "block", "hits", "label", "template", "needed", "span", F.size(shared).alias("overlap")
     )
+
+
+def _best_per_block(pairs: DataFrame) -> DataFrame:
+    """Each template's best containment in a block, or in a run of ``span`` words that starts there and goes beyond."""
+
+    def run_from(first: Column, index: Column) -> Column:
+        def within(hit: Column) -> Column:
+            return hit["place"] - first["place"] < F.col("span")
+
+        def overlap(run: Column) -> Column:
+            return F.size(F.array_distinct(run["word"]))
+
+        def judged(run: Column) -> Column:
+            # If the first word comes again, the next run holds all that this one does.
+            starts_here = F.size(F.array_remove(run["word"], first["word"])) == F.size(run) - 1
+            goes_beyond = overlap(run) > overlap(F.filter(run, lambda hit: hit["block"] == first["block"]))
+            matches = (overlap(run) >= F.col("needed")) & starts_here & goes_beyond
+            return F.when(matches, record(block=first["block"], overlap=overlap(run)))
+
+        enough_hits = within(F.get("hits", index + F.col("needed") - 1))
+        return F.when(enough_hits, let(F.filter(F.slice("hits", index + 1, F.col("span")), within), judged))
+
+    own_hits = F.filter("hits", lambda hit: F.array_contains("template", hit["word"]))
+    runs = F.array_compact(F.transform("hits", run_from))
+    found = F.when(F.col("block").isNull(), runs).otherwise(F.array(F.struct("block", "overlap")))
+    located = pairs.withColumn("hits", computed_once(own_hits)).select("row", "label", "template", F.inline(found))
+    containment = F.max("overlap") / F.size("template")
+    return located.groupBy("row", "block", "label", "template").agg(containment.alias("containment"))

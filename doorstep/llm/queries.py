@@ -95,7 +95,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's licence phrases and the licence templates that its lines contain."""
+    """Every document's licence phrases and the licence templates that it contains, on one line or wrapped."""
     return scan_licenses(read_table(spark, data_dir, "documents")).drop("matches")
 
 

@@ -1,7 +1,8 @@
-"""Licence scans against comparing every block with every template."""
+"""Licence scans against comparing every block and every run of words with every template."""
 
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -15,6 +16,17 @@ def words_of(text):
     return re.findall(WORD, lower_ascii(text))
 
 
+def plain_shares(text, template):
+    """For each line, the best share of the template's words in it or in a run that needs a word of it to start."""
+    lines, wanted = [words_of(line) for line in (text or "").split("\n")], set(template)
+    words, start = [word for line in lines for word in line], 0
+    for line in lines:
+        runs = (words[at : at + 2 * len(template) - 1] for at, word in enumerate(line, start) if word in wanted)
+        candidates = [line, *(run for run in runs if run.count(run[0]) == 1)]
+        yield max(len(wanted.intersection(candidate)) for candidate in candidates) / len(wanted)
+        start += len(line)
+
+
 def plain_scan(doc_id, text, templates=TEMPLATES, threshold=0.8):
     words = words_of(text)
     places = [
@@ -23,12 +35,11 @@ def plain_scan(doc_id, text, templates=TEMPLATES, threshold=0.8):
         for start in range(len(words))
         if words[start : start + len(phrase.split())] == phrase.split()
     ]
-    word_sets = [(label, set(words_of(template))) for label, template in templates]
     matches = {
         (block, label, share)
-        for block, line in enumerate(map(words_of, (text or "").split("\n")))
-        for label, wanted in word_sets
-        if (share := len(wanted.intersection(line)) / len(wanted)) >= threshold
+        for label, template in templates
+        for block, share in enumerate(plain_shares(text, words_of(template)))
+        if share >= threshold
     }
     starts, base = [start for start, _ in places], {label for _, label in places}
     return (
@@ -59,6 +70,34 @@ def test_hand_worked_notices(spark):
     ]
 
 
+def test_wrapped_headers(spark):
+    texts = [
+        "Redistribution and use in source and binary forms, with or without\n"
+        "modification, are permitted provided that the following conditions\nare met:",
+        "  This Source Code Form is subject to the terms of the Mozilla Public\n"
+        "  License, v. 2.0. If a copy of the MPL was not distributed with this\n  file, You can obtain one",
+        "Read the\nnotes. Released under the MIT\nLicense.",
+        " * under\r\n *\r\n * the very permissive MIT\r\n * License",
+    ]
+    assert tuples(scan_licenses(table_of(spark, list(enumerate(texts)))), "doc_id", "labels", "score", "matches") == [
+        (number, label, 1.0, [{"block": block, "label": label, "containment": 1.0}])
+        for number, (label, block) in enumerate([("bsd", 0), ("mpl-2.0", 0), ("mit", 1), ("mit", 0)])
+    ]
+
+
+def test_every_template_is_found_whole_at_every_line_width(spark):
+    wrapped = sorted(
+        {
+            (label, textwrap.fill(f"Some words before. {text} and some after.", width, break_long_words=False))
+            for label, text in TEMPLATES
+            for width in range(1, 130)
+        }
+    )
+    rows = scan_licenses(table_of(spark, [(number, text) for number, (_, text) in enumerate(wrapped)])).collect()
+    found = {(row.doc_id, match.label) for row in rows for match in row.matches if match.containment == 1.0}
+    assert found >= {(number, label) for number, (label, _) in enumerate(wrapped)}
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_the_filters_lose_no_match(spark, threshold):
     dice, vocabulary = random.Random(5), [f"w{number}" for number in range(18)]
