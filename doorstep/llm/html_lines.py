@@ -14,7 +14,9 @@ from html import unescape
 from typing import NamedTuple
 
 # A line's marks, as bits.
-IN_ARTICLE, IN_MAIN, PROSE, FURNITURE, LINKS_ONLY, TITLE, _HEADING, _IN_HEADER = (1 << bit for bit in range(8))
+IN_ARTICLE, IN_MAIN, PROSE, FURNITURE, LINKS_ONLY, TITLE, _HEADING, _IN_HEADER, MOSTLY_LINKS = (
+    1 << bit for bit in range(9)
+)
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
@@ -96,8 +98,8 @@ class _Reader:
         self._stack = [_Element("", 0, 0, 0, "", 0)]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
-        # Whether the line has words inside links (True) and outside them (False).
-        self._linked: set[bool] = set()
+        # The length of the line's wording outside links and inside them.
+        self._lengths = [0, 0]
         for number, (_, closing, tag, attributes, text) in enumerate(tokens, start=1):
             if text:
                 self.add(text)
@@ -114,7 +116,7 @@ class _Reader:
         if not self._stack[-1].marks & ~self._stack[-1].block_marks & FURNITURE:
             self._parts.append(unescape(_ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text)
             if any(map(str.isalnum, self._parts[-1])):
-                self._linked.add(self._open["a"] > 0)
+                self._lengths[self._open["a"] > 0] += len(self._parts[-1].strip())
 
     def open(self, tag: str, attributes: str, number: int) -> None:
         if is_block := tag in _BLOCKS:
@@ -150,8 +152,11 @@ class _Reader:
             if marks & _IN_HEADER and not (marks & _HEADING and marks & (IN_ARTICLE | IN_MAIN)):
                 marks |= FURNITURE
             if text := " ".join("".join(self._parts).split()):
-                self.lines.append(Line(text, marks | LINKS_ONLY * (self._linked == {True}), container, path))
-            self._parts, self._linked = [], set()
+                plain, linked = self._lengths
+                if linked > plain:
+                    marks |= MOSTLY_LINKS | LINKS_ONLY * (not plain)
+                self.lines.append(Line(text, marks, container, path))
+            self._parts, self._lengths = [], [0, 0]
 
 
 def _names(attributes: str) -> list[str]:

@@ -3,8 +3,8 @@
 Pages that are close in a site's paths share a template. Their lines are aligned by longest common subsequence and the
 shared ones are deleted, which needs no knowledge of the site. Differencing alone errs in two ways, and markup, where a
 page has it, corrects both: paragraphs of a declared article stay even if the neighbour quotes them, and declared
-furniture goes even if it changes from page to page, as adverts and comments do. Where nothing is declared, the bulk
-of what differs from the neighbour shows which part of the page is the article.
+furniture goes even if it changes from page to page, as adverts and comments do. Where nothing is declared, what
+differs from the neighbour stays, except for links and for stray scraps outside the bulk of the text.
 
 Pairs are found from the URLs alone, a neighbour travels as eight bytes per line, and a page's own lines are shuffled
 once, compressed. No step gathers a host in one place.
@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import dropwhile, islice
+from itertools import chain, compress, dropwhile, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,13 +27,25 @@ from xxhash import xxh3_64_intdigest
 
 from doorstep.llm.alignment import common_subsequence
 from doorstep.llm.frames import numbered
-from doorstep.llm.html_lines import FURNITURE, IN_ARTICLE, IN_MAIN, LINKS_ONLY, PROSE, TITLE, Line, page_lines
+from doorstep.llm.html_lines import (
+    FURNITURE,
+    IN_ARTICLE,
+    IN_MAIN,
+    LINKS_ONLY,
+    MOSTLY_LINKS,
+    PROSE,
+    TITLE,
+    Line,
+    page_lines,
+)
 from doorstep.llm.tasks import text_function
 from doorstep.llm.url_filter import url_parts
 from doorstep.operators.skew import lookup
 
 # A neighbour that would leave a page less than this share of its text is a copy of it, not its template.
 COPY_REMAINDER = 0.05
+# Containers of one kind that hold fewer characters than this in all have a label or a slogan, not a passage.
+SHORTEST_PASSAGE = 40
 
 _RESULT = "page_id bigint, url string, neighbour_id bigint, text string, n_shared_lines bigint, n_marked_lines bigint"
 
@@ -48,9 +60,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per input row: ``page_id``, ``url``, the main ``text`` with one block per line, and how it came about.
 
     ``neighbour_id`` is the page compared with, ``n_shared_lines`` counts the lines that the comparison deleted and
-    ``n_marked_lines`` those that went for their markup. An address is a host, path and query. The nearest is the
-    adjacent one with the longer common prefix, the earlier on a tie, and its page with the smallest id stands for it,
-    so a page is never compared with another crawl of itself.
+    ``n_marked_lines`` those that went for their markup or as scraps beside the bulk of the text. An address is a host,
+    path and query. The nearest is the adjacent one with the longer common prefix, the earlier on a tie, and its page
+    with the smallest id stands for it, so a page is never compared with another crawl of itself.
 
     A page without a host or a neighbour is cleaned by markup alone. Null or empty ``html`` gives empty text. Repeated
     rows and null ids each get their row, other columns are ignored, and no rows give no rows.
@@ -86,23 +98,33 @@ def main_text(lines: Sequence[Line], neighbour_outline: Sequence[int]) -> MainTe
 
 
 def _around_the_bulk(lines: list[Line]) -> list[Line]:
-    """Leave out containers of other kinds that stand beside the fullest one, if that has a third of the text.
+    """Leave out scraps and links in containers of other kinds beside the fullest one, if that has a third of the text.
 
     The title stays, and so does the container of the first paragraph after it, in case a comment outweighs the article.
+    Any other line that is not mostly links stays if its kind of container holds a passage, or if it is a paragraph or
+    heading, however short, that adjoins text that stays.
     """
     sizes: Counter[tuple[int, str]] = Counter()
+    kind_sizes: Counter[str] = Counter()
     for line in lines:
         sizes[line.container, line.path] += len(line.text)
+        kind_sizes[line.path] += 0 if line.marks & MOSTLY_LINKS else len(line.text)
     if not lines or 3 * max(sizes.values()) < sizes.total():
         return lines
     after_title = dropwhile(lambda line: not line.marks & TITLE, lines)
     opening = (line.path for line in after_title if line.marks & (PROSE | TITLE) == PROSE)
     paths = [max(sizes, key=sizes.get)[1], *islice(opening, 1)]
-    return [
-        line
+    stays = [
+        bool(line.marks & TITLE)
+        or any(line.path.startswith(path) or path.startswith(line.path) for path in paths)
+        or (not line.marks & MOSTLY_LINKS and kind_sizes[line.path] >= SHORTEST_PASSAGE)
         for line in lines
-        if line.marks & TITLE or any(line.path.startswith(path) or path.startswith(line.path) for path in paths)
     ]
+    places = [place for place, line in enumerate(lines) if stays[place] or not line.marks & MOSTLY_LINKS]
+    for beside, place in chain(pairwise(places), pairwise(reversed(places))):
+        if stays[beside] and lines[place].marks & PROSE:
+            stays[place] = True
+    return list(compress(lines, stays))
 
 
 def outline(lines: Sequence[Line]) -> list[int]:

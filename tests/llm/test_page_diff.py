@@ -91,6 +91,26 @@ def test_undeclared_furniture_that_varies_is_told_from_the_bulk_of_the_differenc
     assert lines[4:] == [remark.strip()] * (len(remark) > 60)
 
 
+@pytest.mark.parametrize("ending", ["So owls hunt by ear as much as by eye, and need no light.", "That is all."])
+def test_an_article_in_sibling_containers_keeps_its_conclusion(ending):
+    body = " ".join(["Owls fly without a sound."] * 20)
+    page = (
+        f'<h1>Owls</h1><div class="lead"><p>How do they hunt?</div><div class="body"><p>{body}</div>'
+        f'<div class="conclusion"><h2>In short</h2><p>{ending}</div>'
+    )
+    assert extracted(page).split("\n") == ["Owls", "How do they hunt?", body, "In short", ending]
+
+
+def test_a_passage_apart_from_the_bulk_stays_while_scraps_and_links_go():
+    body, verse = " ".join(["Owls fly without a sound."] * 20), ["The owl sat in the oak", "and all night never spoke"]
+    page = (
+        f'<div class="body"><p>{body}</div><div class="k">Buy owls</div>'
+        '<div class="m"><p>See <a href=/bats>all that there is to know about bats and how they hunt</a></div>'
+        f'<div class="verse">{"<br>".join(verse)}</div>'
+    )
+    assert main_text(page_lines(page), []) == ("\n".join([body, *verse]), 0, 2)
+
+
 def test_a_copy_is_not_taken_for_a_template():
     assert extracted("<nav>menu</nav><div>the story</div>", "<div>the story</div>") == "the story"
 
