@@ -2,14 +2,17 @@
 
 The probability of the next id mixes three predictions: the id that usually follows the last two ids (order 2), the
 one that usually follows the last id (order 1), and the frequency of every id so far (order 0). The mixing weights are
-learned from how often each prediction was right at the same confidence. Every block starts from a blank model, so
-blocks are written and read independently, and all arithmetic is on integers, so any machine reads the same ids.
+learned from how often each prediction was right at the same confidence. Frequencies and weights are brought up to date
+at least every 64 steps, to the end of the block. Every block starts from a blank model, so blocks are written and read
+independently, and all arithmetic is on integers, so any machine reads the same ids.
 
 A block is cut into lanes that share the model and advance in step, one id each, which makes a step a handful of
 array operations. The layout, all little-endian:
 
-    "CMR1", u32 ids, u32 alphabet size, u32 CRC-32 of the ids as u32 | u16 digits per lane | u32 digits, lane by lane
+    "CMR2", u32 ids, u32 alphabet size, u32 CRC-32 of the ids as u32 | u16 digits per lane | u32 digits, lane by lane
     | u32 CRC-32 of all bytes before
+
+Blocks marked "CMR1" have the same layout and can still be read; their frequencies and weights stay fixed from step 192.
 """
 
 from __future__ import annotations
@@ -23,14 +26,14 @@ from doorstep.llm.ragged import ranges
 
 MAX_ALPHABET = 1 << 19
 
-_MAGIC = b"CMR1"
+_MAGIC = b"CMR2"
 _HEADER = struct.Struct("<4sIII")
 _LANE_IDS = 512
 _FREQUENCY_BITS = 20
 _WEIGHT_BITS = 8
 _CONTEXT_BITS = 17
-# Frequencies and weights are renewed after these steps: often while the model is young, rarely later.
-_RENEWALS = (1, 4, 16, 64, 192)
+# By format, the steps after which frequencies and weights are renewed: often while the model is young, then steadily.
+_RENEWALS = {_MAGIC: (1, 4, 16, *range(64, _LANE_IDS, 64)), b"CMR1": (1, 4, 16, 64, 192)}
 # A lane's range stays between 2**31 and 2**63; below that it gives off a digit of 32 bits.
 _FLOOR_BITS = 31
 _FULL_RANGE = 1 << 63
@@ -48,7 +51,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     lanes, steps = _shape(len(ids))
     grid = np.zeros(lanes * steps, np.int32)
     grid[: len(ids)] = ids
-    model = _Mixture(alphabet, lanes, steps)
+    model = _Mixture(alphabet, lanes, steps, _RENEWALS[_MAGIC])
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, _FULL_RANGE, np.uint64)
     digits, cursor = np.zeros((steps + 1) * lanes, np.uint64), np.arange(lanes)
     for step_ids in np.ascontiguousarray(grid.reshape(lanes, steps).T):
@@ -75,9 +78,9 @@ def encode_block(ids: np.ndarray) -> bytes:
 
 def decode_block(block: bytes) -> np.ndarray:
     """The ids of a block, as little-endian unsigned 32-bit integers."""
-    if not block.startswith(_MAGIC) or struct.pack("<I", zlib.crc32(block[:-4])) != block[-4:]:
+    if not block.startswith(tuple(_RENEWALS)) or struct.pack("<I", zlib.crc32(block[:-4])) != block[-4:]:
         raise CorruptBlock("A block of token ids is damaged.")
-    _, count, alphabet, checksum = _HEADER.unpack_from(block)
+    magic, count, alphabet, checksum = _HEADER.unpack_from(block)
     lanes, steps = _shape(count)
     counts = np.frombuffer(block, "<u2", lanes, _HEADER.size).astype(np.int64)
     ends = np.cumsum(counts)
@@ -86,7 +89,7 @@ def decode_block(block: bytes) -> np.ndarray:
     cursor = ends - counts + np.arange(lanes) + 1
     # The distance from the low end of the range, with one bit more than the range has.
     code = digits[cursor - 1].astype(np.uint64) << 32 | digits[cursor]
-    model, width = _Mixture(alphabet, lanes, steps), np.full(lanes, _FULL_RANGE, np.uint64)
+    model, width = _Mixture(alphabet, lanes, steps, _RENEWALS[magic]), np.full(lanes, _FULL_RANGE, np.uint64)
     for _ in range(steps):
         unit = width >> _FREQUENCY_BITS + _WEIGHT_BITS
         doubled = unit << 1
@@ -128,7 +131,8 @@ class _Predictor:
 class _Mixture:
     """The mixed distribution of every lane's next id, as whole-number intervals in id order."""
 
-    def __init__(self, alphabet: int, lanes: int, steps: int) -> None:
+    def __init__(self, alphabet: int, lanes: int, steps: int, renewals: tuple[int, ...]) -> None:
+        self._renewals = renewals
         self.history = np.zeros((steps, lanes), np.int32)
         self._outcomes = np.zeros((steps, lanes), np.uint8)
         self._order1, self._order2 = _Predictor(alphabet), _Predictor(1 << _CONTEXT_BITS)
@@ -152,10 +156,9 @@ class _Mixture:
         order1.learn(ids, hit1)
         order2.learn(ids, hit2)
         self.history[self._step] = ids
-        if self._step < _RENEWALS[-1]:
-            self._outcomes[self._step] = self._state << 2 | hit2 << 1 | hit1
+        self._outcomes[self._step] = self._state << 2 | hit2 << 1 | hit1
         self._step += 1
-        if self._step in _RENEWALS:
+        if self._step in self._renewals:
             self._renew()
         self._predict(ids)
         return start.astype(np.uint64), size.astype(np.uint64)

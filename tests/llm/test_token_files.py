@@ -40,6 +40,27 @@ def test_order_0_learns_frequencies():
     assert bits_per_id(DICE.choice([7, 900, 40_000, 50_000], 200_000)) < 2.9
 
 
+def test_frequencies_are_learned_to_the_end_of_a_lane():
+    # Eight free bits an id, from another part of the alphabet in the second half of each lane.
+    lanes = np.random.default_rng(1).integers(0, 256, (400, 512))
+    lanes[:, 256:] += 256
+    assert bits_per_id(lanes.ravel()) < 11
+
+
+def test_weights_are_learned_to_the_end_of_a_lane():
+    # Eight free bits an id in the first half of each lane; in the second, each id fixes the next.
+    lanes = np.random.default_rng(2).integers(0, 256, (400, 512))
+    lanes[:, 256:] = (lanes[:, 256:257] + np.arange(256)) % 256
+    assert bits_per_id(lanes.ravel()) < 4.8
+
+
+def test_a_block_of_the_first_format_is_still_read():
+    block = bytes.fromhex(
+        "434d5231f401000007000000e573584a07000b2d8d4c887f732154cbe53b3ab0a4e40108ad51647b46103b3dab35b2d09ff6"
+    )
+    assert decode_block(block).tolist() == [number % 7 for number in range(500)]
+
+
 def test_order_1_learns_successors():
     # Every other id is free, ten bits, and fixes the next one.
     free = DICE.integers(0, 1_024, 200_000)
