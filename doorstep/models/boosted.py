@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.bands import score_and_band
 from doorstep.functions.columns import clip
+from doorstep.models.binning import binned_blocks, learn_bins
 from doorstep.models.calibration import fit_calibration, identity_calibration
+from doorstep.models.ensembles import as_spark_model
 from doorstep.models.features import FeatureEncoder
 from doorstep.models.folds import SEED
+from doorstep.models.histograms import grow_trees
 from doorstep.models.logistic import TOP_DRIVERS
 from doorstep.models.training import TooFewLabels, TrainingSet
+from doorstep.session import ship_library
 from doorstep.sources.literals import small_table
 from doorstep.sources.scratch import fresh_folder
 
@@ -44,6 +48,9 @@ IMPORTANCE_SCHEMA = "driver_rank int, feature string, importance double"
 # Trees between two checkpoints of the running predictions, which is the most work a lost executor costs.
 _TREES_PER_CHECKPOINT = 20
 
+# Spark's estimator starts a pass sooner but pays far more for each row, so larger sets are fitted in packed blocks.
+MAX_ROWS_UNPACKED = 250_000
+
 
 def _raw_probability() -> Column:
     return vector_to_array(F.col("probability"))[1].alias("raw_probability")
@@ -68,7 +75,14 @@ class BoostedTrees:
             seed=boosting.seed,
             checkpointInterval=_TREES_PER_CHECKPOINT,
         )
-        return cls(training.encoder, estimator.fit(training.examples))
+        if training.size <= MAX_ROWS_UNPACKED:
+            return cls(training.encoder, estimator.fit(training.examples))
+        spark = training.rows.sparkSession
+        ship_library(spark)
+        features = learn_bins(training, boosting.seed)
+        blocks = binned_blocks(training, features, boosting.trees, boosting.row_share, boosting.seed)
+        trees = grow_trees(blocks, features, boosting.trees, boosting.depth, boosting.learning_rate)
+        return cls(training.encoder, as_spark_model(spark, estimator, trees, features, len(training.encoder.inputs)))
 
     def weighted_trees(self, spark: SparkSession) -> list[tuple[dict[int, Row], float]]:
         """Each tree's nodes by id, and its weight. A saved model is the only place where Spark shows the nodes."""

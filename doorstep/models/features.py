@@ -189,6 +189,12 @@ class FeatureEncoder:
     def transform(self, rows: DataFrame) -> DataFrame:
         return PipelineModel(self.stages()).transform(rows).select(*rows.columns, "features")
 
+    def coded(self, rows: DataFrame, *others: Column | str) -> DataFrame:
+        """One column for each of the ``sources``, with its scaled number or its level's number; then the ``others``."""
+        kinds = {name: "number" if name in self.indicator_counts else "input" for name in self.sources}
+        columns = (F.col(f"_{kind}_{name}").alias(name) for name, kind in kinds.items())
+        return PipelineModel(list(self.coding)).transform(rows).select(*columns, *others)
+
     def with_entries(self, rows: DataFrame) -> DataFrame:
         """Add the vector as arrays with one element for each of the ``sources``: its ``places`` and its ``values``."""
         places, values, first = [], [], 0

@@ -23,13 +23,20 @@ class TooFewLabels(ValueError):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded ``examples`` with ``features`` and ``label``, the encoder learned from them, and the label counts."""
+    """Labelled ``rows`` as laid out for fitting, the encoder learned from them, and the label counts."""
 
     encoder: FeatureEncoder
-    examples: DataFrame
+    rows: DataFrame
     returned: int
     kept: int
 
+    @property
+    def examples(self) -> DataFrame:
+        """The rows as ``features`` and ``label``."""
+        # Without its metadata the vector is all numbers to the trees, so that every split is a threshold.
+        vector = F.col("features").alias("features", metadata={})
+        return self.encoder.transform(self.rows).select(vector, F.col("rto_status").cast("double").alias("label"))
+
     @property
     def size(self) -> int:
         return self.returned + self.kept
@@ -54,11 +61,7 @@ def prepare(
         size, returned = _label_counts(labelled)
     tasks = max(1, min(math.ceil(size / MIN_ROWS_PER_TASK), SMALL_TASKS), math.ceil(size / MAX_ROWS_PER_TASK))
     laid_out = materialize(labelled.repartition(tasks, key).sortWithinPartitions(key))
-    encoder = FeatureEncoder.learn(laid_out, features)
-    # Without its metadata the vector is all numbers to the trees, so that every split is a threshold.
-    vector, label = F.col("features").alias("features", metadata={}), F.col("rto_status").cast("double").alias("label")
-    examples = materialize(encoder.transform(laid_out).select(vector, label))
-    return TrainingSet(encoder, examples, returned, size - returned)
+    return TrainingSet(FeatureEncoder.learn(laid_out, features), laid_out, returned, size - returned)
 
 
 def bounded_sample(labelled: DataFrame, key: str, max_rows: int) -> DataFrame:
