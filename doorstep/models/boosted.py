@@ -16,7 +16,7 @@ from doorstep.functions.columns import clip
 from doorstep.models.binning import binned_blocks, learn_bins
 from doorstep.models.calibration import fit_calibration, identity_calibration
 from doorstep.models.ensembles import as_spark_model
-from doorstep.models.features import FeatureEncoder
+from doorstep.models.features import FeatureEncoder, apply_stages
 from doorstep.models.folds import SEED
 from doorstep.models.histograms import grow_trees
 from doorstep.models.logistic import TOP_DRIVERS
@@ -123,6 +123,6 @@ class BoostedTrees:
 def score_orders(model: PipelineModel, orders: DataFrame) -> DataFrame:
     """Add the trees' ``raw_probability``, and the calibrated ``rto_probability`` with its score and band."""
     probability = clip(F.col("calibrated_probability"), 0.0, 1.0)
-    return model.transform(orders).select(
+    return apply_stages(model.stages, orders).select(
         *orders.columns, _raw_probability(), probability.alias("rto_probability"), *score_and_band(probability)
     )

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,9 @@ from doorstep.sources.scratch import materialize
 # Merging partial variances leaves a constant column a deviation of about this size, relative to its mean.
 _CONSTANT_NOISE = 1e-12
 
+# Longer vectors stay sparse, so that the cost of a row does not grow with the number of levels.
+_MAX_DENSE_ENTRIES = 128
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -130,6 +134,33 @@ def one_hot(orders: DataFrame, learn_from: DataFrame, features: FeatureSet = ORD
     return lookup_summary(levels, indicators, "level", spread_by="order_id", how="inner").drop("level")
 
 
+def apply_stages(stages: Sequence[Transformer], rows: DataFrame) -> DataFrame:
+    """Run an encoder's stages and any that follow, with a short vector built densely by one expression.
+
+    The values are the same. It spares a vector for each category, and trees a search for every entry they ask about.
+    """
+    indicators: dict[str, tuple[str, int]] = {}
+    for stage in stages:
+        if isinstance(stage, OneHotEncoderModel):
+            counts = (size - 1 for size in stage.categorySizes)
+            indicators = dict(zip(stage.getOutputCols(), zip(stage.getInputCols(), counts)))
+        dense = _dense_vector(stage.getInputCols(), indicators) if isinstance(stage, VectorAssembler) else None
+        rows = stage.transform(rows) if dense is None else rows.withColumn(stage.getOutputCol(), dense)
+    return rows
+
+
+def _dense_vector(parts: Sequence[str], indicators: Mapping[str, tuple[str, int]]) -> Column | None:
+    """The parts as one vector, or None if that is too long. Like the assembler, it refuses NaN."""
+    entries = []
+    for part in parts:
+        if part in indicators:
+            number, count = indicators[part]
+            entries += (f"double({number} = {level}D)" for level in range(count))
+        else:
+            entries.append(f"nanvl({part}, double(raise_error('Encountered NaN in {part}')))")
+    return array_to_vector(F.expr(f"array({', '.join(entries)})")) if 0 < len(entries) <= _MAX_DENSE_ENTRIES else None
+
+
 class ModelInput(NamedTuple):
     """One entry of a model's vector: its name, and the feature or column it comes from."""
 
@@ -187,7 +218,7 @@ class FeatureEncoder:
         return [*self.coding, *self.assembly]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return PipelineModel(self.stages()).transform(rows).select(*rows.columns, "features")
+        return apply_stages(self.stages(), rows).select(*rows.columns, "features")
 
     def coded(self, rows: DataFrame, *others: Column | str) -> DataFrame:
         """One column for each of the ``sources``, with its scaled number or its level's number; then the ``others``."""
