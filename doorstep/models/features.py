@@ -185,7 +185,9 @@ class FeatureEncoder:
     def learn(cls, rows: DataFrame, features: FeatureSet) -> FeatureEncoder:
         columns = {f"_input_{name}": scaled for name, scaled in learn_scaling(rows, features.numeric).items()}
         spans = (F.array(F.min(name), F.max(name)).alias(name) for name in features.categorical)
-        extremes = rows.agg(F.count("*"), *spans).first()
+        # The levels take two passes, for which one row of each combination is enough.
+        combinations = materialize(rows.select(*features.categorical).distinct())
+        extremes = combinations.agg(F.count("*"), *spans).first()
         varied = [name for name in features.categorical if len(set(extremes[name])) > 1]
         for name in varied:
             # The first level comes from the data, so it enters the SQL text as bytes, which need no quoting.
@@ -196,7 +198,8 @@ class FeatureEncoder:
             named, numbered, vectors = ([f"_{kind}_{name}" for name in varied] for kind in ("level", "number", "input"))
             # Null and unseen levels get the last number, which is the one that the one-hot stage drops.
             indexer = StringIndexer(inputCols=named, outputCols=numbered, handleInvalid="keep")
-            coding.append(indexer.setStringOrderType("alphabetAsc").fit(coding[0].transform(rows)))
+            seen = combinations.selectExpr(*(f"{columns[name]} as {name}" for name in named))
+            coding.append(indexer.setStringOrderType("alphabetAsc").fit(seen))
             indicators = OneHotEncoder(inputCols=numbered, outputCols=vectors)
             assembly.append(indicators.fit(PipelineModel(coding).transform(rows)))
             levels = dict(zip(varied, coding[1].labelsArray))
