@@ -6,12 +6,13 @@ out among the features that take part, and the indicators of one category play a
 
 The game is a sum over leaves, and a leaf's part depends only on which features on its path an order agrees with.
 Explaining an order therefore takes one small table lookup per leaf, at any depth, in Arrow batches and with no shuffle.
+A tree that asks few questions has its leaves' tables added up beforehand, and takes one lookup per feature it uses.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,9 @@ from doorstep.session import ship_library
 # Spark's trees add up to half the log-odds.
 _LOG_ODDS_PER_MARGIN = 2.0
 
+# The answers to this many questions fit a byte.
+_MAX_TABULATED_QUESTIONS = 8
+
 
 class _Turn(NamedTuple):
     """A split on the way to a leaf: the vector entry it asks about, the side taken, and the rows' share on it."""
@@ -76,14 +80,33 @@ def _leaves(tree: Mapping[int, Row], scale: float, player_of: Sequence[int]) ->
             paths.append((child, turns | {player_of[place]: (*turns.get(player_of[place], ()), turn)}))
 
 
-def _contributions(trees: Sequence[Sequence[_Leaf]], places: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Shapley values by player and order, from the encoder's entries in the same shape."""
-    shares = np.zeros(values.shape)
-    for leaves in trees:
+class _Tree:
+    """A tree's leaves, its ``questions`` as player, place and limit, and for few of those the values of all answers."""
+
+    def __init__(self, leaves: Sequence[_Leaf], players: int) -> None:
         asked = {(player, *turn[:2]) for leaf in leaves for player, turns in leaf.turns.items() for turn in turns}
-        left = {(place, limit): values[player] * (places[player] == place) <= limit for player, place, limit in asked}
-        for leaf in leaves:
-            pattern = np.zeros(values.shape[1], np.intp)
+        self.leaves, self.questions, self.tables = leaves, sorted(asked), None
+        if len(asked) <= _MAX_TABULATED_QUESTIONS:
+            patterns = np.arange(1 << len(asked))
+            shares = np.zeros((players, len(patterns)))
+            self._add_by_leaf([patterns >> bit & 1 == 1 for bit in range(len(asked))], shares)
+            self.tables = {player: shares[player] for player, _, _ in self.questions}
+
+    def add_values(self, goes_left: Sequence[np.ndarray], shares: np.ndarray) -> None:
+        """Add the tree's part to ``shares``, given each order's answer to each of the questions."""
+        if self.tables is None:
+            return self._add_by_leaf(goes_left, shares)
+        pattern = np.zeros(shares.shape[1], np.uint8)
+        for answers in reversed(goes_left):
+            pattern += pattern + answers.view(np.uint8)
+        pattern = pattern.astype(np.intp)
+        for player, table in self.tables.items():
+            shares[player] += table.take(pattern, mode="clip")
+
+    def _add_by_leaf(self, goes_left: Sequence[np.ndarray], shares: np.ndarray) -> None:
+        left = {question[1:]: answers for question, answers in zip(self.questions, goes_left)}
+        for leaf in self.leaves:
+            pattern = np.zeros(shares.shape[1], np.intp)
             for bit, turns in enumerate(leaf.turns.values()):
                 pattern += reduce(np.logical_and, (left[turn[:2]] == turn.goes_left for turn in turns)) << bit
             if 1 << len(leaf.turns) <= len(pattern):
@@ -92,6 +115,18 @@ def _contributions(trees: Sequence[Sequence[_Leaf]], places: np.ndarray, values:
                 patterns, pattern = np.unique(pattern, return_inverse=True)
             for player, table in zip(leaf.turns, leaf.shapley_values(patterns)):
                 shares[player] += table.take(pattern)
+
+
+def _contributions(trees: Sequence[_Tree], places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Shapley values by player and order, from the encoder's entries in the same shape."""
+
+    @lru_cache(maxsize=1_024)
+    def goes_left(player: int, place: int, limit: float) -> np.ndarray:
+        return values[player] * (places[player] == place) <= limit
+
+    shares = np.zeros(values.shape)
+    for tree in trees:
+        tree.add_values([goes_left(*question) for question in tree.questions], shares)
     return shares
 
 
@@ -105,8 +140,9 @@ def explain_orders(model: BoostedTrees, orders: DataFrame, inputs: Sequence[str]
     players = model.encoder.sources
     player_of = [players.index(entry.source) for entry in model.encoder.inputs]
     weighted = model.weighted_trees(orders.sparkSession)
-    trees = [list(_leaves(tree, weight * _LOG_ODDS_PER_MARGIN, player_of)) for tree, weight in weighted]
-    base = float(sum(leaf.output * leaf.shares().prod() for leaves in trees for leaf in leaves))
+    by_tree = (list(_leaves(tree, weight * _LOG_ODDS_PER_MARGIN, player_of)) for tree, weight in weighted)
+    trees = [_Tree(leaves, len(players)) for leaves in by_tree]
+    base = float(sum(leaf.output * leaf.shares().prod() for tree in trees for leaf in tree.leaves))
     names = [f"{name}_contribution" for name in inputs]
 
     def contributions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
