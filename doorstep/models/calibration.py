@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.orders import is_labelled
+from doorstep.sources.scratch import materialize
 
 
 def fit_calibration(outcomes: DataFrame, raw: str, calibrated: str) -> IsotonicRegressionModel | None:
@@ -17,7 +18,8 @@ def fit_calibration(outcomes: DataFrame, raw: str, calibrated: str) -> IsotonicR
     points = outcomes.groupBy(raw).agg(
         F.avg(F.col("rto_status").cast("double")).alias("label"), F.count("*").cast("double").alias("weight")
     )
-    fitted = IsotonicRegression(featuresCol=raw, weightCol="weight", predictionCol=calibrated).fit(points)
+    # The estimator runs its input's plan twice, and with it the model behind the outputs.
+    fitted = IsotonicRegression(featuresCol=raw, weightCol="weight", predictionCol=calibrated).fit(materialize(points))
     return fitted if len(fitted.boundaries) else None
 
 
