@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.models.training import TrainingSet
-from doorstep.session import configured
+from doorstep.session import SHORT_METHODS, configured
 
 # As in Spark ML, the candidate thresholds are quantiles of a sample. Every row is then binned by them.
 MAX_BINS, QUANTILE_ROWS = 32, 10_000
@@ -43,7 +43,7 @@ class Bins(NamedTuple):
         return np.searchsorted(self.thresholds, values) if self.levels is None else values.astype(np.intp)
 
     def unpack(self, codes: np.ndarray) -> np.ndarray:
-        digits = codes[self.column] // self.stride
+        digits = codes[self.column] // self.stride if self.stride > 1 else codes[self.column]
         # NumPy divides by a constant many times faster than it takes a remainder.
         return digits - digits // self.size * self.size
 
@@ -154,5 +154,5 @@ def binned_blocks(training: TrainingSet, features: Sequence[Bins], trees: int, r
     cores = packed.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(training.size / (cores * _ROWS_PER_TASK))
     # In one generated method, the draws would be too long for the JVM to compile.
-    with configured(packed.sparkSession, {"spark.sql.codegen.hugeMethodLimit": "8000"}):
+    with configured(packed.sparkSession, SHORT_METHODS):
         return packed.rdd.coalesce(cores * waves).map(lambda row: pickle.loads(row.block))

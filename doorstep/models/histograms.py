@@ -8,10 +8,11 @@ counted: the other is the rest of its parent.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import partial
-from operator import add
+from functools import partial, reduce
+from operator import add, or_
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -19,7 +20,9 @@ from pyspark import RDD, StorageLevel
 from doorstep.models.binning import BLOCK_ROWS, TREES_PER_DRAW, Bins, Block, column_widths
 
 # Trees between two checkpoints. A lost executor costs applying them to its rows again, not growing them again.
-_TREES_PER_CHECKPOINT = 12 * TREES_PER_DRAW
+_TREES_PER_CHECKPOINT = 8 * TREES_PER_DRAW
+# PySpark compresses a serialized cache, and every pass would spend longer on unpacking it than on counting.
+_READ_OFTEN = StorageLevel.MEMORY_AND_DISK_DESER
 _MAX_RESIDUAL = 4.0
 # One word tallies a block's rows in its upper bits, and below them their residuals, raised so that none is negative.
 _SUM_BITS = 64 - BLOCK_ROWS.bit_length()
@@ -56,30 +59,50 @@ class Tree:
 
 
 class _Router:
-    """Sends rows down trees, unpacking each feature when it is first asked about."""
+    """Sends rows down trees, unpacking each feature and answering each question when it first comes up."""
 
     def __init__(self, features: Sequence[Bins], codes: np.ndarray) -> None:
-        self.features, self.codes, self.unpacked = features, codes, {}
+        self.features, self.codes, self.unpacked, self.answers = features, codes, {}, {}
+
+    def _goes_right(self, feature: int, split: int) -> np.ndarray:
+        if (feature, split) not in self.answers:
+            bins = self.features[feature]
+            if feature not in self.unpacked:
+                self.unpacked[feature] = bins.unpack(self.codes)
+            self.answers[feature, split] = bins.goes_right(split, self.unpacked[feature]).view(np.uint8)
+        return self.answers[feature, split]
 
     def leaves(self, tree: Tree) -> np.ndarray:
         reached = np.zeros(self.codes.shape[1], np.min_scalar_type(len(tree.nodes)))
         for at, node in enumerate(tree.nodes):
             if node.children:
-                bins = self.features[node.feature]
-                if node.feature not in self.unpacked:
-                    self.unpacked[node.feature] = bins.unpack(self.codes)
-                right = bins.goes_right(node.split, self.unpacked[node.feature]).view(np.uint8)
-                reached += (reached == at).view(np.uint8) * (right + reached.dtype.type(node.children[0] - at))
+                steps = self._goes_right(node.feature, node.split) + reached.dtype.type(node.children[0] - at)
+                if at:
+                    steps *= (reached == at).view(np.uint8)
+                reached += steps
         return reached
 
+    def added(self, trees: Iterable[Tree], margins: np.ndarray) -> np.ndarray:
+        """The margins with the trees' outputs added, one tree after the other."""
+        for tree in trees:
+            outputs = tree.outputs().take(self.leaves(tree).astype(np.intp), mode="clip")
+            margins = np.add(margins, outputs, out=outputs)
+        return margins
+
 
 def _residuals(labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
     """The negative gradient of the log loss."""
-    odds = 2 * labels * margins
+    doubled = (2 * labels).astype(float)
+    odds = doubled * margins
     with np.errstate(over="ignore"):
         np.exp(odds, out=odds)
     odds += 1
-    return np.divide(int(_MAX_RESIDUAL) * labels, odds, out=odds)
+    doubled *= _MAX_RESIDUAL / 2
+    return np.divide(doubled, odds, out=odds)
+
+
+def _joined(parts: Sequence[list[np.ndarray]]) -> list[np.ndarray]:
+    return parts[0] if len(parts) == 1 else [np.concatenate(column, axis=-1) for column in zip(*parts)]
 
 
 def _total(parts: RDD) -> np.ndarray:
@@ -98,32 +121,39 @@ class _Stretch:
         """What a tree is fitted to, which for the very first is the label."""
         return _residuals(labels, margins) if self.first + index else labels.astype(float)
 
+    def _drawn_rows(self, nodes: Sequence[int], blocks: Iterable[Block]) -> Iterator[list[np.ndarray]]:
+        """Codes, labels, margins and leaves of the drawn rows in some leaves of the last tree, in refilled blocks."""
+        waiting, size, bit = [], 0, 1 << len(self.trees) - 1
+        for codes, labels, margins, draws in blocks:
+            leaves = _Router(self.features, codes).leaves(self.trees[-1])
+            rows = np.flatnonzero((draws[0] & bit > 0) & reduce(or_, (leaves == node for node in nodes)))
+            if size + len(rows) > BLOCK_ROWS:
+                yield _joined(waiting)
+                waiting, size = [], 0
+            waiting.append([column.take(rows, axis=-1, mode="clip") for column in (codes, labels, margins, leaves)])
+            size += len(rows)
+        if size:
+            yield _joined(waiting)
+
     def histograms(self, nodes: Sequence[int], blocks: Iterable[Block]) -> Iterator[np.ndarray]:
         """For some leaves of the last tree: the drawn rows and their residuals in units, by each feature's bins."""
         widths, (*earlier, growing) = column_widths(self.features), self.trees
         slots = np.zeros(len(growing.nodes), np.min_scalar_type(len(nodes) * max(widths)))
         slots[nodes] = range(len(nodes))
         joint = [np.zeros((2, len(nodes) * width), np.int64) for width in widths]
-        for codes, labels, margins, draws in blocks:
-            drawn, slot = draws[0] & 1 << len(earlier) > 0, 0
-            if len(growing.nodes) > 1:
-                leaves = _Router(self.features, codes).leaves(growing)
-                rows = np.flatnonzero(drawn & np.logical_or.reduce([leaves == node for node in nodes]))
-                codes, labels, margins, leaves = (
-                    column.take(rows, axis=-1, mode="clip") for column in (codes, labels, margins, leaves)
-                )
-                drawn, slot = True, slots.take(leaves, mode="clip")
-            router, margins = _Router(self.features, codes), margins.copy()
-            for tree in earlier:
-                margins += tree.outputs().take(router.leaves(tree), mode="clip")
-            targets = self._targets(len(earlier), labels, margins)
+        for codes, labels, margins, leaves in self._drawn_rows(nodes, blocks):
+            if len(nodes) > 1:
+                slot = slots.take(leaves.astype(np.intp), mode="clip")
+                places = [column + slot * width for column, width in zip(codes, widths)]
+            else:
+                places = codes
+            targets = self._targets(len(earlier), labels, _Router(self.features, codes).added(earlier, margins))
             targets *= 1 / _UNIT
             words = np.rint(targets, out=targets).astype(np.int64)
             words += 2**_SUM_BITS + _MAX_UNITS
-            words *= drawn
-            for cells, width, (counts, sums) in zip(codes, widths, joint):
+            for cells, width, (counts, sums) in zip(places, widths, joint):
                 tally = np.zeros(len(counts), np.uint64)
-                np.add.at(tally, (cells + slot * width).astype(np.intp), words.view(np.uint64))
+                np.add.at(tally, cells.astype(np.intp), words.view(np.uint64))
                 tallied = (tally >> _SUM_BITS).view(np.int64)
                 counts += tallied
                 sums += (tally & 2**_SUM_BITS - 1).view(np.int64) - tallied * _MAX_UNITS
@@ -187,29 +217,54 @@ class _Stretch:
             nodes[:] = [Node(nodes[0].rows, nodes[0].total)]
 
 
-def _with_next_draws(advanced: tuple[Block, np.ndarray]) -> Block:
+def _with_next_draws(trees: int, block: Block) -> tuple[Block, None]:
     """A block without the draws of later trees, which would double what each pass has to read."""
-    return advanced[0]._replace(draws=advanced[0].draws[:1])
+    return block._replace(draws=block.draws[: math.ceil(trees / TREES_PER_DRAW)]), None
 
 
-def grow_trees(blocks: RDD, features: Sequence[Bins], trees: int, depth: int, learning_rate: float) -> list[Tree]:
-    """Fit trees to the rows in ``blocks``. The first counts in full, and the others at the learning rate."""
+def _after(features: Sequence[Bins], trees: Sequence[Tree], block: Block) -> Block:
+    """A block with the trees added to its margins, and without their draws."""
+    margins = _Router(features, block.codes).added(trees, block.margins)
+    return block._replace(margins=margins, draws=block.draws[len(trees) // TREES_PER_DRAW :])
+
+
+def _grow_span(blocks: RDD, features: Sequence[Bins], numbers: range, depth: int, learning_rate: float) -> list[Tree]:
+    """The trees with these numbers, from a copy of the blocks that holds only what their passes read."""
     grown: list[Tree] = []
-    cached = [blocks.map(lambda block: (block, None)).persist(StorageLevel.MEMORY_AND_DISK)]
+    cached = [blocks.map(partial(_with_next_draws, len(numbers))).persist(_READ_OFTEN)]
     try:
-        while len(grown) < trees:
-            stretch = _Stretch(features, len(grown), [])
-            cached.append(cached[0].map(_with_next_draws).persist(StorageLevel.MEMORY_AND_DISK))
-            for number in range(len(grown), min(trees, len(grown) + TREES_PER_DRAW)):
-                stretch.grow(cached[1], learning_rate if number else 1.0, depth)
-            cached.pop().unpersist()
+        for first in numbers[::TREES_PER_DRAW]:
+            stretch = _Stretch(features, first, [])
+            for number in range(first, min(numbers.stop, first + TREES_PER_DRAW)):
+                stretch.grow(cached[0].keys(), learning_rate if number else 1.0, depth)
             grown += stretch.trees
-            cached.append(cached[0].mapPartitions(stretch.advance).persist(StorageLevel.MEMORY_AND_DISK))
-            if len(grown) % _TREES_PER_CHECKPOINT == 0:
-                cached[1].checkpoint()
+            cached.append(cached[0].mapPartitions(stretch.advance).persist(_READ_OFTEN))
             stretch.record_squares(_total(cached[1].values()))
             cached.pop(0).unpersist()
     finally:
         for version in cached:
             version.unpersist()
     return grown
+
+
+def grow_trees(blocks: RDD, features: Sequence[Bins], trees: int, depth: int, learning_rate: float) -> list[Tree]:
+    """Fit trees to the rows in ``blocks``. The first counts in full, and the others at the learning rate.
+
+    The blocks with the draws of all trees stay on disk, and are written again only at a checkpoint.
+    """
+    grown: list[Tree] = []
+    stored = [blocks.persist(StorageLevel.DISK_ONLY)]
+    try:
+        for first in range(0, trees, _TREES_PER_CHECKPOINT):
+            if first:
+                caught_up = stored[0].map(partial(_after, features, grown[-_TREES_PER_CHECKPOINT:]))
+                stored.append(caught_up.persist(StorageLevel.DISK_ONLY))
+                caught_up.checkpoint()
+            numbers = range(first, min(trees, first + _TREES_PER_CHECKPOINT))
+            grown += _grow_span(stored[-1], features, numbers, depth, learning_rate)
+            if first:
+                stored.pop(0).unpersist()
+    finally:
+        for version in stored:
+            version.unpersist()
+    return grown

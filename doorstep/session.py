@@ -29,6 +29,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The JVM compiles no method longer than this, so a plan over many columns runs faster as separate operators.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session or start one; without ``master`` the launcher's choice applies."""
