@@ -14,11 +14,11 @@ from doorstep.models.boosted import STANDARD_BOOSTING, BoostedTrees, Boosting, s
 from doorstep.models.features import ORDER_FEATURES, PRE_DELIVERY_FEATURES, FeatureSet
 from doorstep.models.folds import TEST, TRAIN, VALIDATION, fold_summary, with_folds
 from doorstep.models.logistic import LogisticRisk
-from doorstep.models.training import TooFewLabels, TrainingSet, prepare
+from doorstep.models.training import MAX_ROWS_UNPACKED, TooFewLabels, TrainingSet, prepare, task_count
 from doorstep.operators import score_quality
-from doorstep.session import side_by_side
+from doorstep.session import SHORT_METHODS, configured, side_by_side
 from doorstep.sources.literals import small_table
-from doorstep.sources.scratch import materialize
+from doorstep.sources.scratch import stored
 from doorstep.sources.versioned import VersionedModel, publish_table, publish_tables
 
 LOGISTIC, BOOSTED, CALIBRATED = "LogisticRegression", "GradientBoosting", "GBM_Calibrated"
@@ -71,14 +71,17 @@ class Candidates:
     def fit(
         cls, orders: DataFrame, features: FeatureSet = ORDER_FEATURES, boosting: Boosting = STANDARD_BOOSTING
     ) -> Candidates:
-        folded = with_folds(orders)
+        spark, folded = orders.sparkSession, with_folds(orders)
         training = _training_fold(folded, features, boosting)
-        logistic, trees = side_by_side(
-            orders.sparkSession, lambda: LogisticRisk.fit(training), lambda: BoostedTrees.fit(training, boosting)
-        )
-        calibrated = trees.calibrate(folded.where(_in_fold(VALIDATION)))
-        held_out = score_orders(calibrated, folded.where(_in_fold(VALIDATION, TEST)))
-        judged = materialize(logistic.with_probability(held_out, "logistic_probability"))
+        fits = (lambda: LogisticRisk.fit(training), lambda: BoostedTrees.fit(training, boosting))
+        # Packed blocks stay on the executors that first compute them, and only an idle cluster deals them out evenly.
+        logistic, trees = side_by_side(spark, *fits) if training.size <= MAX_ROWS_UNPACKED else (fit() for fit in fits)
+        # Scoring an order costs far more than reading it, so tasks cut by file size would be too few and uneven.
+        unseen = folded.where(_in_fold(VALIDATION, TEST)).repartition(task_count(training.size), "order_id")
+        with configured(spark, SHORT_METHODS):
+            calibrated = trees.calibrate(unseen.where(_in_fold(VALIDATION)))
+            held_out = score_orders(calibrated, unseen)
+            judged = stored(logistic.with_probability(held_out, "logistic_probability"), "held-out")
         return cls(folded, logistic, trees, calibrated, judged)
 
     def predictions(self) -> DataFrame:

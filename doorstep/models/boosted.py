@@ -20,7 +20,7 @@ from doorstep.models.features import FeatureEncoder, apply_stages
 from doorstep.models.folds import SEED
 from doorstep.models.histograms import grow_trees
 from doorstep.models.logistic import TOP_DRIVERS
-from doorstep.models.training import TooFewLabels, TrainingSet
+from doorstep.models.training import MAX_ROWS_UNPACKED, TooFewLabels, TrainingSet
 from doorstep.session import ship_library
 from doorstep.sources.literals import small_table
 from doorstep.sources.scratch import fresh_folder
@@ -48,9 +48,6 @@ IMPORTANCE_SCHEMA = "driver_rank int, feature string, importance double"
 # Trees between two checkpoints of the running predictions, which is the most work a lost executor costs.
 _TREES_PER_CHECKPOINT = 20
 
-# Spark's estimator starts a pass sooner but pays far more for each row, so larger sets are fitted in packed blocks.
-MAX_ROWS_UNPACKED = 250_000
-
 
 def _raw_probability() -> Column:
     return vector_to_array(F.col("probability"))[1].alias("raw_probability")

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.columns import record
 from doorstep.models.features import FeatureEncoder
-from doorstep.models.training import TooFewLabels, TrainingSet
+from doorstep.models.newton import MAX_INPUTS, minimize_log_loss
+from doorstep.models.training import MAX_ROWS_UNPACKED, TooFewLabels, TrainingSet
 from doorstep.sources.literals import constant_array, small_table
 
 # The weight of the summed log-loss against half the sum of squared coefficients.
 INVERSE_PENALTY = 0.5
 TOP_DRIVERS = 15
 FACTORS_PER_ORDER = 3
+_MAX_ITERATIONS = 1_000
 
 COEFFICIENT_SCHEMA = "feature string, coefficient double, driver_rank int, is_top_driver boolean"
 
@@ -44,10 +46,16 @@ class LogisticRisk:
             certainty = math.inf if training.returned else -math.inf
             return cls(training.encoder, [0.0] * len(training.encoder.inputs), certainty)
         returned_weight, kept_weight = balanced_weights(training.returned, training.kept)
+        if training.size > MAX_ROWS_UNPACKED and len(training.encoder.inputs) <= MAX_INPUTS:
+            optimum = minimize_log_loss(training, (returned_weight, kept_weight), 1 / INVERSE_PENALTY, _MAX_ITERATIONS)
+            return cls(training.encoder, optimum[:-1], optimum[-1])
         weight = F.when(F.col("label") == 1, returned_weight).otherwise(kept_weight)
         # Spark averages the loss where INVERSE_PENALTY weighs its sum, and the weights add up to the row count.
         estimator = LogisticRegression(
-            regParam=1 / (INVERSE_PENALTY * training.size), standardization=False, weightCol="weight", maxIter=1_000
+            regParam=1 / (INVERSE_PENALTY * training.size),
+            standardization=False,
+            weightCol="weight",
+            maxIter=_MAX_ITERATIONS,
         )
         fitted = estimator.fit(training.examples.withColumn("weight", weight))
         return cls(training.encoder, fitted.coefficients.toArray().tolist(), fitted.intercept)
@@ -59,7 +67,10 @@ class LogisticRisk:
 
     def with_probability(self, orders: DataFrame, name: str) -> DataFrame:
         """Add the model's probability. The class weights inflate it; it ranks well but is not calibrated."""
-        log_odds = F.aggregate(self._terms(), F.lit(self.intercept), lambda so_far, term: so_far + term)
+        coefficients, places, values = constant_array(self.coefficients, "double"), F.col("places"), F.col("values")
+        # Spark compiles a plain sum, whereas it interprets a function over an array for every element.
+        terms = (coefficients[places[index]] * values[index] for index in range(len(self.encoder.sources)))
+        log_odds = sum(terms, F.lit(self.intercept))
         return self.encoder.with_entries(orders).select(*orders.columns, (1 / (1 + F.exp(-log_odds))).alias(name))
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:

@@ -16,6 +16,9 @@ from doorstep.sources.scratch import materialize
 # Tasks stay small until there are this many of them.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK, SMALL_TASKS = 30_000, 1_000_000, 64
 
+# Spark's estimators start a pass sooner but pay far more for each row, so larger sets are fitted in packed blocks.
+MAX_ROWS_UNPACKED = 250_000
+
 
 class TooFewLabels(ValueError):
     """There are not enough resolved orders to fit a model."""
@@ -46,6 +49,11 @@ class TrainingSet:
         return self.returned > 0 and self.kept > 0
 
 
+def task_count(rows: int) -> int:
+    """The number of tasks that share the work of a model with so many training rows."""
+    return max(1, min(math.ceil(rows / MIN_ROWS_PER_TASK), SMALL_TASKS), math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
 def prepare(
     labelled: DataFrame, features: FeatureSet, key: str = "order_id", max_rows: int | None = None
 ) -> TrainingSet:
@@ -59,8 +67,7 @@ def prepare(
     if max_rows is not None and size > max_rows:
         labelled = bounded_sample(labelled, key, max_rows)
         size, returned = _label_counts(labelled)
-    tasks = max(1, min(math.ceil(size / MIN_ROWS_PER_TASK), SMALL_TASKS), math.ceil(size / MAX_ROWS_PER_TASK))
-    laid_out = materialize(labelled.repartition(tasks, key).sortWithinPartitions(key))
+    laid_out = materialize(labelled.repartition(task_count(size), key).sortWithinPartitions(key))
     return TrainingSet(FeatureEncoder.learn(laid_out, features), laid_out, returned, size - returned)
 
 
